@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import or_zero, percent, total
+from starmart.functions.amounts import or_zero, percent, sums, total
+from starmart.functions.dates import month_index, month_of_index
 from starmart.functions.labels import label
-from starmart.operators.combining import union_all
+from starmart.operators.combining import lookup_table, union_all
 from starmart.operators.components import connected_components
+from starmart.operators.history import latest_rows
 from starmart.operators.timelines import as_of_join
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
@@ -24,64 +26,94 @@ def repeat_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lines = SourceStar(Sources(spark, source_dir)).lines("customer_id", "customer_unique_id")
     person = ["person_id", "is_lone_account"]
-    orders = lines.groupBy(
-        "order_id",
-        F.expr("nvl(customer_unique_id, customer_id) AS person_id"),
-        F.expr("customer_unique_id IS NULL AS is_lone_account"),
-        F.expr("year(purchased_at) * 12 + month(purchased_at) - 1 AS month_index"),
-    ).agg(F.sum("price").alias("revenue"))
-    months = orders.groupBy(*person, "month_index").agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
-    cells = (
-        months.withColumn("first_index", F.min("month_index").over(Window.partitionBy(*person)))
-        .groupBy(
-            F.expr("int(first_index div 12 * 100 + first_index % 12 + 1) AS cohort_month"),
-            F.expr("month_index - first_index AS months_since"),
+    active_months = (
+        lines.withColumns(
+            {
+                "person_id": F.coalesce("customer_unique_id", "customer_id"),
+                "is_lone_account": F.isnull("customer_unique_id"),
+                "month": month_index("purchased_at"),
+            }
         )
-        .agg(F.count("*").alias("active_persons"), F.sum("orders").alias("order_count"), total("revenue").alias("revenue"))
-        .withColumn("cohort_size", F.max("active_persons").over(Window.partitionBy("cohort_month")))
+        .groupBy("order_id", *person, "month")
+        .agg(F.sum("price").alias("revenue"))
+        .groupBy(*person, "month")
+        .agg(F.count("*").alias("order_count"), *sums("revenue"))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy(*person)))
     )
+    cells = active_months.groupBy(
+        month_of_index("first_month").alias("cohort_month"), F.expr("month - first_month").alias("months_since")
+    ).agg(F.count("*").alias("active_persons"), *sums("order_count"), total("revenue").alias("revenue"))
+    # Everyone in a cohort is active in its first month.
+    cohort_size = F.max("active_persons").over(Window.partitionBy("cohort_month"))
     return cells.select(
-        *("cohort_month", "months_since", "cohort_size", "active_persons", "order_count", "revenue"),
-        percent("active_persons", "cohort_size").alias("retention_percent"),
-    )
+        "cohort_month", "months_since", cohort_size.alias("cohort_size"), "active_persons", "order_count", "revenue"
+    ).withColumn("retention_percent", percent("active_persons", "cohort_size"))
 
 
 def revenue_by_state_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines and revenue by the state customers lived in when they bought, and by their state now."""
+    """Lines and revenue by the state customers lived in when they bought, and by their state now.
+
+    Only purchases made before a customer's last update are looked up in the history. All others
+    happened in the current state and are summed up beforehand.
+    """
     sources = Sources(spark, source_dir)
-    states = union_all([sources.customers, update_states(sources.customer_updates)]).selectExpr(
-        "customer_id", "start_date AS moment", "customer_state"
+    changes = update_states(sources.customer_updates).select(
+        "customer_id", F.col("start_date").alias("moment"), label("customer_state").alias("updated_state")
     )
-    # "Now" is looked up like a purchase that happens after every update.
-    moments = "stack(2, 'then', purchased_at, 'now', TIMESTAMP_NTZ '9999-12-31 23:59:59.999999') AS (view, moment)"
+    last_changes = latest_rows(changes, ["customer_id"], ["moment"]).toDF("customer_id", "last_update", "last_state")
+    customers = sources.customers.join(last_changes, "customer_id", "left")
+    star = SourceStar(sources.replacing(raw_customers=customers))
+    first_state = label("customer_state")
+    state_now = F.coalesce("last_state", first_state)
+    is_outdated = F.col("purchased_at") < F.col("last_update")
     sales = (
-        SourceStar(sources)
-        .lines("customer_id")
-        .selectExpr("customer_id", moments, "price")
-        .groupBy("customer_id", "view", "moment")
+        star.lines("customer_id", "customer_state", "last_update", "last_state")
+        .groupBy(
+            F.when(is_outdated, F.col("customer_id")).alias("customer_id"),
+            F.when(is_outdated, F.col("purchased_at")).alias("moment"),
+            F.when(is_outdated, first_state).otherwise(state_now).alias("default_state"),
+            state_now.alias("now"),
+        )
         .agg(F.count("*").alias("lines"), F.sum("price").alias("revenue"))
     )
+    views = (
+        as_of_join(sales, changes, "customer_id", "moment", "updated_state")
+        .withColumn("then", F.coalesce("updated_state", "default_state"))
+        .unpivot(["lines", "revenue"], ["then", "now"], "view", "customer_state")
+    )
     figures = []
     for view in ("then", "now"):
-        figures.append(or_zero(F.expr(f"sum(lines) FILTER (WHERE view = '{view}')")).alias(f"lines_{view}"))
-        figures.append(total(F.expr(f"IF(view = '{view}', revenue, NULL)")).alias(f"revenue_{view}"))
-    return as_of_join(sales, states, "customer_id", "moment", "customer_state").groupBy(label("customer_state")).agg(*figures)
+        in_view = F.col("view") == view
+        figures.append(or_zero(F.sum(F.when(in_view, F.col("lines")))).alias(f"lines_{view}"))
+        figures.append(total(F.when(in_view, F.col("revenue"))).alias(f"revenue_{view}"))
+    return views.groupBy("customer_state").agg(*figures)
 
 
-def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group accounts into persons through every person id they ever shared, along chains of any length.
+def account_links(held: DataFrame) -> DataFrame:
+    """Pairs of accounts that have ``held`` the same person id.
 
-    Each account is linked to the first account of each of its person ids, not to all the others,
-    so an id shared by very many accounts gives one edge per account.
+    Each account is linked to the id's first account, not to all the others, so an id shared by
+    very many accounts gives one link per account.
     """
+    known = held.where(F.isnotnull("customer_unique_id"))
+    shared = (
+        known.groupBy("customer_unique_id")
+        .agg(F.min("customer_id").alias("first_account"), F.max("customer_id").alias("last_account"))
+        .where("first_account != last_account")
+        .drop("last_account")
+    )
+    return known.join(lookup_table(shared), "customer_unique_id").select("customer_id", "first_account")
+
+
+def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group accounts into persons through every person id they ever shared, along chains of any length."""
     sources = Sources(spark, source_dir)
-    held = union_all(rows.select("customer_id", "customer_unique_id") for rows in (sources.customers, sources.customer_updates))
-    known = held.where("customer_unique_id IS NOT NULL")
-    ends = known.groupBy("customer_unique_id").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
-    shared = checkpoint(ends.where("first != last").drop("last"))
-    linked = checkpoint(connected_components(known.join(shared, "customer_unique_id").select("customer_id", "first")))
-    groups = checkpoint(linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size")))
-    grouped = linked.join(groups, "component").withColumnRenamed("node", "customer_id")
-    return held.select("customer_id").distinct().join(grouped, "customer_id", "left").selectExpr(
-        "customer_id", "nvl(group_id, customer_id) AS group_id", "nvl(group_size, 1) AS group_size"
+    held = union_all([sources.customers, sources.customer_updates]).select("customer_id", "customer_unique_id")
+    linked = checkpoint(connected_components(account_links(held)).withColumnRenamed("node", "customer_id"))
+    groups = linked.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))
+    return (
+        held.select("customer_id")
+        .distinct()
+        .join(linked.join(lookup_table(groups), "component"), "customer_id", "left")
+        .selectExpr("customer_id", "nvl(group_id, customer_id) AS group_id", "nvl(group_size, 1) AS group_size")
     )

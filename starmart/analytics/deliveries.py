@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import percent, ratio
-from starmart.functions.dates import seconds_of_keys, whole_seconds, year_month
+from starmart.functions.amounts import percent, ratio, sums
+from starmart.functions.dates import whole_seconds, year_month
 from starmart.functions.geo import great_circle_km
 from starmart.functions.labels import TOTALLED, label
 from starmart.operators.quantiles import exact_quantiles
@@ -53,9 +53,9 @@ def approx_delivery_percentiles(spark: SparkSession, folder: str, accuracy: int
 
     Each estimate's rank is off by at most ``1 / accuracy`` of the lines.
     """
-    seconds = seconds_of_keys("delivered") - seconds_of_keys("purchase")
-    lines = open_star(spark, folder).lines("customer_state").where("NOT delivery_is_estimate")
-    durations = lines.select(label("customer_state"), seconds.alias("seconds")).where("seconds >= 0")
+    seconds = whole_seconds("delivered_at") - whole_seconds("purchased_at")
+    lines = open_star(spark, folder).lines("customer_state").where("delivered_at >= purchased_at")
+    durations = lines.select(label("customer_state"), seconds.alias("seconds"))
     states = durations.rollup("customer_state").agg(
         F.count("*").alias("line_count"), F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy).alias("quantiles")
     )
@@ -90,7 +90,7 @@ def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
         """stack(3, opens, 1, 0, 0, closes, 0, 1, -gets_overdue, lapses, 0, 0, gets_overdue)
            AS (day, opened, closed, overdue)"""
     )
-    days = steps.where("day IS NOT NULL").groupBy("day").agg(*(F.sum(n).alias(n) for n in ("opened", "closed", "overdue")))
+    days = steps.where("day IS NOT NULL").groupBy("day").agg(*sums("opened", "closed", "overdue"))
 
     # At most one row per day of the calendar is left, so one task can take them in order.
     by_day = Window.orderBy("day")
@@ -125,7 +125,7 @@ def late_deliveries_by_route(spark: SparkSession, folder: str) -> DataFrame:
     delivered = open_star(spark, folder).lines(*route).where("delivery_days IS NOT NULL")
     return delivered.groupBy(*map(label, route)).agg(
         F.count("*").alias("delivered_lines"),
-        F.count_if("delivery_is_estimate").alias("imputed_lines"),
+        F.count_if(F.isnull("delivered_at")).alias("imputed_lines"),
         F.count_if("is_late").alias("late_lines"),
         percent(F.count_if("is_late"), F.count("*")).alias("late_percent"),
         F.avg("delivery_days").alias("avg_delivery_days"),
@@ -144,7 +144,7 @@ def freight_by_distance(spark: SparkSession, folder: str, band_km: int = 250) ->
         F.count("*").alias("line_count"),
         F.avg("km").alias("avg_km"),
         ratio(F.sum("freight_value"), F.count("freight_value")).alias("avg_freight"),
-        F.expr("avg(IF(delivery_is_estimate, NULL, delivery_days))").alias("avg_delivery_days"),
+        F.avg(F.datediff("delivered_at", "purchased_at")).alias("avg_delivery_days"),
     )
 
 
@@ -165,7 +165,9 @@ def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     scored = sources.reviews.where("review_score BETWEEN 1 AND 5").select(*REVIEW_KEY, "review_score").distinct()
     per_order = scored.groupBy("order_id").agg(
-        F.count("*").alias("reviews"), F.sum("review_score").alias("points"), F.expr("count_if(review_score <= 2) AS low")
+        F.count("*").alias("reviews"),
+        F.sum("review_score").alias("points"),
+        F.count_if(F.col("review_score") <= 2).alias("low"),
     )
     return per_order.join(bands.dropDuplicates(["order_id"]), "order_id").groupBy("delay_band").agg(
         F.sum("reviews").alias("review_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import all_finite
-from starmart.operators.combining import broadcast_if_small
+from starmart.operators.combining import broadcast_if_small, join_for_grouping
 from starmart.operators.geometric_median import geometric_medians
 from starmart.operators.kmeans import weighted_kmeans
 from starmart.runtime import checkpoint
@@ -27,7 +27,7 @@ def robust_zip_centres(spark: SparkSession, source_dir: str, tolerance: float =
         .where(f"{ZIP} IS NOT NULL AND x BETWEEN -90 AND 90 AND y BETWEEN -180 AND 180")
     )
     centres = broadcast_if_small(geometric_medians(points, ZIP, tolerance))
-    return points.join(centres, ZIP).groupBy(ZIP).agg(
+    return join_for_grouping(points, centres, ZIP).groupBy(ZIP).agg(
         F.count("*").alias("point_count"),
         F.any_value("centre_x").alias("centre_lat"),
         F.any_value("centre_y").alias("centre_lng"),
@@ -35,7 +35,9 @@ def robust_zip_centres(spark: SparkSession, source_dir: str, tolerance: float =
     )
 
 
-def cluster_delivery_regions(spark: SparkSession, source_dir: str, regions: int = 8, max_iterations: int = 20) -> DataFrame:
+def cluster_delivery_regions(
+    spark: SparkSession, source_dir: str, regions: int = 8, max_iterations: int = 20
+) -> DataFrame:
     """Divide the customers' zips into regions around centres weighted by orders.
 
     The centres start at the zips with most orders, so region 1 grows from the busiest.

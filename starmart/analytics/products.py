@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import money, percent, ratio, total
+from starmart.functions.dates import month_index, month_of_index
 from starmart.functions.labels import UNKNOWN
+from starmart.operators.combining import union_all
 from starmart.operators.ordering import running_totals
 from starmart.runtime import checkpoint
 from starmart.warehouse.star import open_star
@@ -14,22 +16,17 @@ from starmart.warehouse.star import open_star
 
 def category_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's revenue in every month, beside the month before, the year before and the year so far."""
-    month_index = F.expr("int(purchase_date_fk div 10000 * 12 + purchase_date_fk div 100 % 100 - 1) AS month_index")
-    lines = open_star(spark, folder).lines("category")
-    sold = checkpoint(lines.groupBy("category", month_index).agg(F.sum("price").alias("revenue")))
-    all_months = sold.agg(F.sequence(F.min("month_index"), F.max("month_index"))).scalar()
-    grid = sold.select("category").distinct().withColumn("months", all_months)
-    monthly = (
-        grid.selectExpr("category", "explode(months) AS month_index")
-        .unionByName(sold, allowMissingColumns=True)
-        .groupBy("category", "month_index")
-        .agg(total("revenue").alias("revenue"))
-    )
-    by_month = Window.partitionBy("category").orderBy("month_index")
-    within_year = Window.partitionBy("category", F.expr("month_index div 12")).orderBy("month_index")
+    lines = open_star(spark, folder).lines("category").withColumn("month", month_index("purchased_at"))
+    sold = checkpoint(lines.groupBy("category", "month").agg(F.sum("price").alias("revenue")))
+    all_months = sold.agg(F.sequence(F.min("month"), F.max("month"))).scalar()
+    categories = sold.select("category").distinct().withColumn("months", all_months)
+    grid = categories.select("category", F.explode("months").alias("month"))
+    monthly = union_all([sold, grid]).groupBy("category", "month").agg(total("revenue").alias("revenue"))
+    by_month = Window.partitionBy("category").orderBy("month")
+    within_year = Window.partitionBy("category", F.expr("month div 12")).orderBy("month")
     growth = monthly.select(
         "category",
-        F.expr("int(month_index div 12 * 100 + month_index % 12 + 1) AS purchase_month"),
+        month_of_index("month").alias("purchase_month"),
         "revenue",
         F.lag("revenue", 1).over(by_month).alias("previous_month_revenue"),
         F.lag("revenue", 12).over(by_month).alias("previous_year_revenue"),
@@ -45,7 +42,8 @@ def product_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     product that crosses a boundary belongs to the better class.
     """
     products = open_star(spark, folder).lines("product_id").groupBy("product_id").agg(total("price").alias("revenue"))
-    ranked = running_totals(products, [F.desc("revenue"), "product_id"], {"place": F.lit(1), "revenue": F.col("revenue")})
+    best_first = [F.desc("revenue"), "product_id"]
+    ranked = running_totals(products, best_first, {"place": F.lit(1), "revenue": F.col("revenue")})
     cumulative, whole = money("running_revenue"), money("total_revenue")
     earlier = (cumulative - F.col("revenue")) * 100
     return ranked.select(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import money, or_zero, percent, ratio, total
-from starmart.functions.dates import MISSING_DATE_KEY, date_of_key
+from starmart.functions.amounts import or_zero, percent, ratio, total
+from starmart.functions.dates import MISSING_DATE_KEY
+from starmart.operators.combining import union_all
 from starmart.runtime import checkpoint
 from starmart.warehouse.star import open_star
 
@@ -14,18 +15,22 @@ from starmart.warehouse.star import open_star
 def holiday_revenue_lift(spark: SparkSession, folder: str, days_around: int = 3, baseline_weeks: int = 4) -> DataFrame:
     """Revenue on and around each holiday, against the mean of the same weekday in the weeks before."""
     star = open_star(spark, folder)
-    daily = checkpoint(star.lines().groupBy(date_of_key("purchase_date_fk").alias("day")).agg(F.sum("price").alias("sold")))
-    first_day, last_day = (daily.agg(end("day")).scalar() for end in (F.min, F.max))
-    compared_days = (
+    lines = star.lines().withColumn("day", F.to_date("purchased_at"))
+    daily = checkpoint(lines.groupBy("day").agg(F.sum("price").alias("sold")))
+    first_day, last_day = daily.agg(F.min("day")).scalar(), daily.agg(F.max("day")).scalar()
+    compared = (
         star.calendar()
         .where(F.isnotnull("holiday_name") & F.col("date").between(first_day, last_day))
-        .selectExpr("date AS holiday_date", "holiday_name", f"explode(sequence({-days_around}, {days_around})) AS day_offset")
-        .selectExpr("*", f"explode(sequence(0, {baseline_weeks})) AS weeks_back")
+        .select(F.col("date").alias("holiday_date"), "holiday_name")
+        .withColumn("day_offset", F.explode(F.sequence(F.lit(-days_around), F.lit(days_around))))
+        .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(baseline_weeks))))
         .withColumn("day", F.expr("holiday_date + (day_offset - 7 * weeks_back)"))
-    )
-    compared = compared_days.join(daily, "day", "left").groupBy("holiday_date", "day_offset", "holiday_name").agg(
-        total(F.expr("IF(weeks_back = 0, sold, 0)")).alias("revenue"),
-        ratio(total(F.expr("IF(weeks_back > 0, sold, 0)")), F.lit(baseline_weeks)).alias("baseline_revenue"),
+        .join(daily, "day", "left")
+        .groupBy("holiday_date", "day_offset", "holiday_name")
+        .agg(
+            total(F.expr("IF(weeks_back = 0, sold, 0)")).alias("revenue"),
+            ratio(total(F.expr("IF(weeks_back > 0, sold, 0)")), F.lit(baseline_weeks)).alias("baseline_revenue"),
+        )
     )
     return compared.withColumn("lift", ratio("revenue", "baseline_revenue"))
 
@@ -33,21 +38,22 @@ def holiday_revenue_lift(spark: SparkSession, folder: str, days_around: int = 3,
 def purchases_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, orders and revenue for each of the week's 168 hours, empty ones included."""
     star = open_star(spark, folder)
-    orders = star.lines().groupBy("order_id", "purchase_date_fk", "purchase_time_fk").agg(
-        F.count("*").alias("lines"), F.sum("price").alias("revenue")
-    )
-    hours = orders.groupBy(F.expr("purchase_date_fk AS date_sk"), F.expr("int((purchase_time_fk - 1) div 3600) AS hour")).agg(
-        F.sum("lines").alias("lines"), F.count("*").alias("orders"), F.sum("revenue").alias("revenue")
+    orders = (
+        star.lines("purchase_weekday")
+        .groupBy("order_id", F.col("purchase_weekday").alias("weekday_name"), F.hour("purchased_at").alias("hour"))
+        .agg(F.count("*").alias("lines"), F.sum("price").alias("revenue"))
     )
-    days = star.calendar().where(F.col("date_sk") != MISSING_DATE_KEY)
-    calendar_hours = days.selectExpr("date_sk", "weekday AS weekday_name", "explode(sequence(0, 23)) AS hour")
+    weekdays = star.calendar().where(F.col("date_sk") != MISSING_DATE_KEY).select("weekday").distinct()
+    empty_hours = weekdays.selectExpr("weekday AS weekday_name", "explode(sequence(0, 23)) AS hour")
     week = (
-        calendar_hours.join(hours, ["date_sk", "hour"], "left")
-        .groupBy("weekday_name", F.expr("lpad(hour, 2, '0') AS military_hour"))
+        union_all([orders, empty_hours])
+        .withColumn("military_hour", F.lpad("hour", 2, "0"))
+        .groupBy("weekday_name", "military_hour")
         .agg(
             or_zero(F.sum("lines")).alias("line_count"),
-            or_zero(F.sum("orders")).alias("order_count"),
-            money(F.sum("revenue")).alias("revenue"),
+            F.count("order_id").alias("order_count"),
+            total("revenue").alias("revenue"),
         )
     )
-    return week.withColumn("order_percent", percent("order_count", F.sum("order_count").over(Window.partitionBy())))
+    all_orders = F.sum("order_count").over(Window.partitionBy())
+    return week.withColumn("order_percent", percent("order_count", all_orders))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import money, or_zero, ratio, total
-from starmart.functions.dates import date_of_key
 from starmart.operators.combining import union_all
 from starmart.operators.ordering import with_rank
 from starmart.warehouse.star import open_star
@@ -19,21 +18,27 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     of its order, however many lines that seller has there.
     """
     star = open_star(spark, folder)
-    sales = star.lines("seller_id").groupBy("order_id", "seller_id").agg(
-        F.count("*").alias("lines"), F.sum("price").alias("revenue"), F.max("is_late").alias("is_late")
+    sales = (
+        star.lines("seller_id")
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("lines"), F.sum("price").alias("revenue"), F.max("is_late").alias("is_late"))
+        .join(star.order_scores(), "order_id", "left")
     )
-    scores = star.reviews().groupBy("order_id").agg(F.count("review_score").alias("scores"), F.sum("review_score").alias("points"))
-    cards = union_all([sales.join(scores, "order_id", "left"), star.seller_ids()]).groupBy("seller_id").agg(
-        or_zero(F.sum("lines")).alias("line_count"),
-        F.count("order_id").alias("order_count"),
-        total("revenue").alias("revenue"),
-        F.count_if("is_late").alias("late_orders"),
-        or_zero(F.sum("scores")).alias("review_count"),
-        ratio(F.sum("points"), F.sum("scores")).alias("avg_review_score"),
-    )
-    return with_rank(cards, "revenue", "revenue_rank").select(
-        "seller_id", "line_count", "order_count", "revenue", "revenue_rank", "late_orders", "review_count", "avg_review_score"
+    cards = (
+        union_all([sales, star.seller_ids()])
+        .groupBy("seller_id")
+        .agg(
+            or_zero(F.sum("lines")).alias("line_count"),
+            F.count("order_id").alias("order_count"),
+            total("revenue").alias("revenue"),
+            F.count_if("is_late").alias("late_orders"),
+            or_zero(F.sum("scores")).alias("review_count"),
+            ratio(F.sum("points"), F.sum("scores")).alias("avg_review_score"),
+        )
     )
+    volume = ("line_count", "order_count", "revenue", "revenue_rank")
+    service = ("late_orders", "review_count", "avg_review_score")
+    return with_rank(cards, "revenue", "revenue_rank").select("seller_id", *volume, *service)
 
 
 def seller_rolling_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +49,7 @@ def seller_rolling_revenue(spark: SparkSession, folder: str) -> DataFrame:
     days = (
         open_star(spark, folder)
         .lines("seller_id")
-        .groupBy("seller_id", date_of_key("purchase_date_fk").alias("purchase_date"))
+        .groupBy("seller_id", F.to_date("purchased_at").alias("purchase_date"))
         .agg(F.count("*").alias("line_count"), total("price").alias("revenue"))
     )
     by_day = Window.partitionBy("seller_id").orderBy(F.unix_date("purchase_date"))

@@ -1,7 +1,9 @@
 WITH lines AS (SELECT category, date_trunc('month', purchase) AS first_day, amount FROM (${order_lines})),
 months AS (SELECT generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH) FROM lines),
 monthly AS (
-    SELECT category, strftime(first_day, '%Y%m')::INT AS purchase_month, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS revenue
+    SELECT
+        category, strftime(first_day, '%Y%m')::INT AS purchase_month,
+        coalesce(sum(amount), 0)::DECIMAL(28, 2) AS revenue
     FROM (SELECT category, unnest((FROM months)) AS first_day FROM (SELECT DISTINCT category FROM lines))
     LEFT JOIN lines USING (category, first_day)
     GROUP BY ALL

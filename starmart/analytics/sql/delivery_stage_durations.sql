@@ -2,8 +2,11 @@ WITH durations AS (
     SELECT
         strftime(purchase, '%Y%m')::INT AS purchase_month,
         unnest(['approval', 'handover', 'transit', 'total']) AS stage,
-        date_diff('second', unnest([purchase, approved, carrier, purchase]), unnest([approved, carrier, delivered, delivered]))
-            AS seconds
+        date_diff(
+            'second',
+            unnest([purchase, approved, carrier, purchase]),
+            unnest([approved, carrier, delivered, delivered])
+        ) AS seconds
     FROM (${calendar_orders})
 )
 SELECT

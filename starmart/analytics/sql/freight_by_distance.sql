@@ -1,5 +1,6 @@
 WITH directions AS (
-    SELECT zip, [cos(radians(lat)) * cos(radians(lng)), cos(radians(lat)) * sin(radians(lng)), sin(radians(lat))] AS unit
+    SELECT
+        zip, [cos(radians(lat)) * cos(radians(lng)), cos(radians(lat)) * sin(radians(lng)), sin(radians(lat))] AS unit
     FROM (${zip_positions})
     WHERE isfinite(lat) AND isfinite(lng)
 ), measured AS (

@@ -4,7 +4,9 @@ WITH states AS (
 ), latest AS (
     SELECT customer_id, arg_max(state, extracted_at) AS state FROM states GROUP BY ALL
 ), views AS (
-    SELECT unnest([true, false]) AS is_then, coalesce(unnest([s.state, latest.state]), customer_state, 'unknown') AS state, amount
+    SELECT
+        unnest([true, false]) AS is_then,
+        coalesce(unnest([s.state, latest.state]), customer_state, 'unknown') AS state, amount
     FROM (${order_lines}) l
     ASOF LEFT JOIN states s ON l.customer_id = s.customer_id AND purchase >= extracted_at
     LEFT JOIN latest ON latest.customer_id = l.customer_id

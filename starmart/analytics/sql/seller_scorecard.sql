@@ -1,7 +1,8 @@
 WITH lines AS (${order_lines}),
 scores AS (
     SELECT seller_id, count(review_score) AS reviews, avg(review_score) AS avg_review_score
-    FROM (SELECT DISTINCT seller_id, order_id, review_id, review_score FROM lines JOIN raw_order_reviews USING (order_id))
+    FROM (SELECT DISTINCT seller_id, order_id, review_id, review_score
+          FROM lines JOIN raw_order_reviews USING (order_id))
     GROUP BY seller_id
 )
 SELECT

@@ -23,6 +23,11 @@ def total(amount: Column | str) -> Column:
     return money(F.sum(amount))
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column under its own name, to combine partial aggregates."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double; null if the whole is 0 or null."""
     return F.try_divide(_double(part), _double(whole))

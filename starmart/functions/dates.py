@@ -57,8 +57,13 @@ def fit_calendar(*timestamps: str) -> Column:
     return F.expr(" AND ".join(f"({name} IS NULL OR {_in_calendar(name, span)})" for name in timestamps))
 
 
-def _second_of_day(timestamp: str) -> str:
-    return f"(hour({timestamp}) * 3600 + minute({timestamp}) * 60 + second({timestamp}))"
+def _whole_seconds(timestamp: str) -> str:
+    """SQL for the seconds since 1970, which is several times faster than taking the time apart.
+
+    ``unix_timestamp`` cuts towards zero, so a fraction of a second before 1970 needs correcting.
+    """
+    was_cut_upwards = f"{timestamp} < TIMESTAMP_NTZ '1970-01-01' AND extract(SECOND FROM {timestamp}) % 1 > 0"
+    return f"(unix_timestamp({timestamp}) - int({was_cut_upwards}))"
 
 
 def date_key(timestamp: str) -> Column:
@@ -75,7 +80,7 @@ def date_key(timestamp: str) -> Column:
 
 def time_key(timestamp: str) -> Column:
     """The time dimension's key: whole seconds since midnight plus 1, and 1 for a missing time."""
-    return F.expr(f"coalesce({_second_of_day(timestamp)} + 1, {MISSING_TIME_KEY})")
+    return F.expr(f"nvl(int(pmod({_whole_seconds(timestamp)}, {SECONDS_PER_DAY})) + 1, {MISSING_TIME_KEY})")
 
 
 def date_of_key(key: str) -> Column:
@@ -88,17 +93,21 @@ def month_of_key(key: str) -> Column:
     return F.expr(f"IF({key} > 0, int({key} div 100), NULL)")
 
 
-def seconds_of_keys(role: str) -> Column:
-    """Whole seconds since 1970 of a role's date and time keys; null for the sentinel."""
-    days = F.unix_date(date_of_key(f"{role}_date_fk")).cast("long")
-    return days * SECONDS_PER_DAY + F.col(f"{role}_time_fk") - 1
-
-
 def whole_seconds(timestamp: str) -> Column:
     """Whole wall-clock seconds since 1970, for differences that ignore daylight saving."""
-    return F.expr(f"unix_date(date({timestamp})) * {SECONDS_PER_DAY}L + {_second_of_day(timestamp)}")
+    return F.expr(_whole_seconds(timestamp))
 
 
 def year_month(day: str) -> Column:
     """The month of a date or timestamp as yyyymm."""
     return F.expr(f"year({day}) * 100 + month({day})")
+
+
+def month_index(day: str) -> Column:
+    """The month of a date or timestamp as a number that rises by 1 from each month to the next."""
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
+
+
+def month_of_index(index: str) -> Column:
+    """The month, as yyyymm, that a ``month_index`` stands for."""
+    return F.expr(f"int({index} div 12) * 100 + {index} % 12 + 1")

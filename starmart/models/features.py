@@ -34,7 +34,8 @@ def with_shipment(orders: DataFrame, sources: Sources) -> DataFrame:
     positions = lookup_table(zip_positions(sources.geolocation))
 
     def located(parties: DataFrame, side: str) -> DataFrame:
-        return parties.join(positions.toDF(f"{side}_zip_code_prefix", f"{side}_lat", f"{side}_lng"), f"{side}_zip_code_prefix", "left")
+        zip_code = f"{side}_zip_code_prefix"
+        return parties.join(positions.toDF(zip_code, f"{side}_lat", f"{side}_lng"), zip_code, "left")
 
     items = (
         distinct_items(sources.items)

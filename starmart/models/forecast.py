@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.amounts import sums
 from starmart.functions.labels import label
+from starmart.operators.combining import union_all
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
 from starmart.sources.schemas import MILESTONES
@@ -30,23 +32,26 @@ def forecast(daily: DataFrame, series: str, start: date, days: int) -> DataFrame
     """
     past = daily.withColumn("t", F.datediff("day", F.lit(start))).where("t < 0")
     recency = F.expr(f"orders * pow(2, t / {SHARE_HALF_LIFE_DAYS})")
-    weights = past.groupBy(series).agg(F.sum(recency).alias("weight"))
+    # The horizon is a fixed number of days, so every series can carry it as one small array.
     outlook = _total_outlook(past, days).agg(F.collect_list(F.struct("t", "expected"))).scalar()
-    shares = weights.select(series, (F.col("weight") / past.agg(F.sum(recency)).scalar()).alias("share"), outlook.alias("days"))
-    return shares.selectExpr(series, "share", "inline(days)").select(
-        series, F.date_add(F.lit(start), "t").alias("day"), F.expr("share * expected AS predicted_orders")
+    return (
+        past.groupBy(series)
+        .agg(F.sum(recency).alias("weight"))
+        .withColumns({"share": F.col("weight") / past.agg(F.sum(recency)).scalar(), "outlook": outlook})
+        .select(series, "share", F.inline("outlook"))
+        .select(series, F.date_add(F.lit(start), "t").alias("day"), F.expr("share * expected AS predicted_orders"))
     )
 
 
 def _total_outlook(past: DataFrame, days: int) -> DataFrame:
-    """The ``expected`` total on each day ``t`` of the horizon. There is one row per day throughout."""
-    recent = past.where(f"t >= {-HISTORY_DAYS}").select("t", "orders")
+    """The ``expected`` total on each day ``t`` of the horizon. Its windows hold one row per day."""
     every_day = past.selectExpr(f"explode(sequence(greatest(min(t), {-HISTORY_DAYS}), {days - 1})) AS t")
-    totals = recent.unionByName(every_day.selectExpr("t", "IF(t < 0, 0L, NULL) AS orders")).groupBy("t").agg(
-        F.sum("orders").alias("orders")
-    )
-    whole, weekday = Window.partitionBy(), Window.partitionBy(F.expr("pmod(t, 7)"))
-    slope = F.when(F.count("orders").over(whole) >= MIN_TREND_DAYS, F.regr_slope("orders", "t").over(whole)).otherwise(0)
+    quiet_days = every_day.selectExpr("t", "IF(t < 0, 0L, NULL) AS orders")
+    totals = union_all([past.where(F.col("t") >= -HISTORY_DAYS), quiet_days]).groupBy("t").agg(*sums("orders"))
+
+    whole, weekday = Window.partitionBy(), Window.partitionBy(F.pmod("t", F.lit(7)))
+    has_trend = F.count("orders").over(whole) >= MIN_TREND_DAYS
+    slope = F.when(has_trend, F.regr_slope("orders", "t").over(whole)).otherwise(0)
     line = F.avg("orders").over(whole) + slope * (F.col("t") - F.regr_avgx("orders", "t").over(whole))
     rhythm = F.try_divide(F.sum("orders").over(weekday), F.sum(F.expr("IF(t < 0, trend, 0)")).over(weekday))
     return (
@@ -61,9 +66,16 @@ def forecast_daily_orders(
 ) -> DataFrame:
     """Forecast each state's daily orders from ``start`` on, beside the orders that were then placed."""
     sources = Sources(spark, source_dir)
-    orders = within_calendar(sources.orders).selectExpr("order_id", "customer_id", f"date({MILESTONES['purchase']}) AS day")
-    placed = orders.where(F.col("day") < start + timedelta(days)).distinct().join(sources.customers, "customer_id", "left")
-    daily = checkpoint(placed.groupBy(label("customer_state"), "day").agg(F.count("*").alias("orders")))
-    return forecast(daily, "customer_state", start, days).join(daily, ["customer_state", "day"], "left").selectExpr(
-        "customer_state", "day AS purchase_date", "nvl(orders, 0) AS actual_orders", "predicted_orders"
+    daily = checkpoint(
+        within_calendar(sources.orders)
+        .select("order_id", "customer_id", F.to_date(MILESTONES["purchase"]).alias("day"))
+        .distinct()
+        .join(sources.customers, "customer_id", "left")
+        .groupBy(label("customer_state"), "day")
+        .agg(F.count("*").alias("orders"))
+    )
+    return (
+        forecast(daily, "customer_state", start, days)
+        .join(daily, ["customer_state", "day"], "left")
+        .selectExpr("customer_state", "day AS purchase_date", "nvl(orders, 0) AS actual_orders", "predicted_orders")
     )

@@ -41,11 +41,14 @@ class LinearModel:
         return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in self._features().items()))
 
     def train(self, examples: DataFrame, path: str) -> None:
-        """Fit on rows from ``with_features`` and save the model to a new folder."""
+        """Fit on rows from ``with_features`` and save the model to a new folder.
+
+        If the label never varies there is nothing to learn, and the model is that constant.
+        """
         training = examples.selectExpr(*self._features(), f"double({self.label}) AS label")
-        row_count, label_count, mean = training.agg(F.count("*"), F.expr("int(min(label) < max(label)) + 1"), F.avg("label")).first()
-        if label_count != 2:
-            stages = [SQLTransformer(statement=f"SELECT *, {mean or 0.0}D AS prediction FROM __THIS__")]
+        row_count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            stages = [SQLTransformer(statement=f"SELECT *, {lowest or 0.0}D AS prediction FROM __THIS__")]
         else:
             learner = LogisticRegression if self.is_binary else LinearRegression
             stages = [

@@ -49,7 +49,7 @@ LOW_REVIEW = LinearModel(
         "days_overdue": f"log1p(greatest(datediff({_WAIT_END}, estimated), 0))",
     },
     categories={
-        "experience": f"concat_ws(' ', nvl(delivered <= review_created_at, false), date({_WAIT_END}) > date(estimated))",
+        "experience": f"struct({_WAIT_END} <=> delivered, date({_WAIT_END}) > date(estimated))",
         "shipped": "nvl(carrier <= review_created_at, false)",
     },
     is_binary=True,
@@ -60,7 +60,9 @@ def _new_model_path(spark: SparkSession, target_dir: str | None, name: str) -> s
     return f"{output_folder(spark, target_dir)}/{name}/{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _backtest_at_purchase(model: LinearModel, orders: DataFrame, sources: Sources, split: datetime, path: str) -> DataFrame:
+def _backtest_at_purchase(
+    model: LinearModel, orders: DataFrame, sources: Sources, split: datetime, path: str
+) -> DataFrame:
     moment = f"TIMESTAMP_NTZ '{split}'"
     is_past = f"purchase < {moment} AND delivered < {moment}"
     return model.backtest(with_shipment(orders, sources), is_past, f"purchase >= {moment}", path)

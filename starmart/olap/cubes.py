@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import money, or_zero, ratio
+from starmart.functions.amounts import money, or_zero, ratio, sums
 from starmart.functions.labels import UNKNOWN, label
 from starmart.operators.cubes import cube, cube_with_distinct
 from starmart.warehouse.schema import ORDER_ROLES, REVIEW_ROLE
@@ -32,7 +32,7 @@ def orders_cube(star: Star, axes: Sequence[str]) -> DataFrame:
     cells = cube_with_distinct(
         lines,
         axes,
-        sums={"line_count": F.lit(1), "revenue": F.col("price"), "freight": F.col("freight_value")},
+        additive={"line_count": F.lit(1), "revenue": F.col("price"), "freight": F.col("freight_value")},
         member="order_id",
         count_as="order_count",
         fixed_axes=[axis for axis in axes if not star.varies_within_order(axis)],
@@ -43,9 +43,16 @@ def orders_cube(star: Star, axes: Sequence[str]) -> DataFrame:
 
 def reviews_cube(star: Star, axes: Sequence[str]) -> DataFrame:
     """Review counts and scores for every combination of kept and totalled axes."""
-    parts = {"review_count": F.count("*"), "scored_count": F.count("review_score"), "score_sum": F.sum("review_score")}
-    cells = star.reviews(*axes).groupBy(*map(axis_member, axes)).agg(*(part.alias(name) for name, part in parts.items()))
-    totals = cube(cells, axes, *(or_zero(F.sum(name)).alias(name) for name in parts))
+    cells = (
+        star.reviews(*axes)
+        .groupBy(*map(axis_member, axes))
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count("review_score").alias("scored_count"),
+            or_zero(F.sum("review_score")).alias("score_sum"),
+        )
+    )
+    totals = cube(cells, axes, *sums("review_count", "scored_count", "score_sum"))
     return totals.withColumn("avg_review_score", ratio("score_sum", "scored_count"))
 
 
@@ -59,7 +66,7 @@ def build_orders_cube(
 def build_reviews_cube(
     spark: SparkSession, folder: str, target_dir: str | None = None, axes: Sequence[str] = REVIEW_AXES
 ) -> DataFrame:
-    """Process the reviews cube and store its cells. If the hour appears only once, it is ``review_hour``."""
+    """Process the reviews cube and store its cells. Without a 12-hour axis, the 24-hour one is ``review_hour``."""
     cells = reviews_cube(open_star(spark, folder), axes)
     if "review_hour" not in axes:
         cells = cells.withColumnRenamed("review_military_hour", "review_hour")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import percent, total
+from starmart.functions.amounts import percent, sums, total
 from starmart.functions.dates import MISSING_DATE_KEY
 from starmart.functions.labels import TOTALLED, UNKNOWN
 from starmart.operators.cubes import rollup
@@ -16,31 +16,35 @@ from starmart.warehouse.star import open_star
 TOTALLED_LEVEL = -1
 
 
-def _per_role(lines: DataFrame, *columns: str) -> DataFrame:
-    """Each line five times, with a ``role`` and that role's ``date_sk`` and ``time_sk``."""
-    roles = ", ".join(f"struct('{role}', {role}_date_fk AS date, {role}_time_fk AS time)" for role in ORDER_ROLES)
-    return lines.selectExpr(f"inline(array({roles})) AS (role, date_sk, time_sk)", *columns)
-
-
 def rollup_calendar_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Subtotal lines, orders, revenue and freight by year, quarter, month and day under each date role.
 
     An order has one date per role, so its count adds up along the hierarchy like the others.
     """
     star = open_star(spark, folder)
-    sums = [F.sum("line_count").alias("line_count"), F.sum("order_count").alias("order_count")]
-    amounts = [total("revenue").alias("revenue"), total("freight").alias("freight")]
-    orders = star.lines().groupBy("order_id").agg(
-        *(F.expr(f"min({role}_{part}_fk) AS {role}_{part}_fk") for role in ORDER_ROLES for part in ("date", "time")),
-        F.count("*").alias("line_count"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
+    measures = ("line_count", "order_count", "revenue", "freight")
+    orders = (
+        star.lines()
+        .groupBy("order_id", *(f"{role}_date_fk" for role in ORDER_ROLES))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.lit(1).alias("order_count"),
+            F.sum("price").alias("revenue"),
+            F.sum("freight_value").alias("freight"),
+        )
+    )
+    roles = ", ".join(f"'{role}', {role}_date_fk" for role in ORDER_ROLES)
+    days = (
+        orders.selectExpr(f"stack({len(ORDER_ROLES)}, {roles}) AS (date_role, date_sk)", *measures)
+        .groupBy("date_role", "date_sk")
+        .agg(*sums(*measures))
     )
-    days = _per_role(orders, "line_count", "1L AS order_count", "revenue", "freight").groupBy("role", "date_sk")
-    levels = ("year_number", "quarter_number", "month_number", "day_number")
-    calendar = star.calendar().selectExpr("date_sk", *(f"int({name.removesuffix('_number')}) AS {name}" for name in levels))
-    cells = days.agg(*sums, *amounts).join(F.broadcast(calendar), "date_sk").withColumnRenamed("role", "date_role")
-    return rollup(cells, ["date_role"], levels, *sums, *amounts).fillna(TOTALLED_LEVEL, levels)
+    levels = {f"{level}_number": F.col(level).cast("int") for level in ("year", "quarter", "month", "day")}
+    # The calendar has one row per day, whatever the size of the data.
+    cells = days.join(F.broadcast(star.calendar()), "date_sk").withColumns(levels)
+    amounts = (total("revenue").alias("revenue"), total("freight").alias("freight"))
+    subtotals = rollup(cells, ["date_role"], list(levels), *sums("line_count", "order_count"), *amounts)
+    return subtotals.fillna(TOTALLED_LEVEL, list(levels))
 
 
 def rollup_clock_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,20 +52,23 @@ def rollup_clock_roles(spark: SparkSession, folder: str) -> DataFrame:
 
     A missing time has the same key as midnight, so it is recognised by its date and left out.
     """
+    roles = ", ".join(f"'{role}', {role}_date_fk, {role}_time_fk - 1" for role in ORDER_ROLES)
     seconds = (
-        _per_role(open_star(spark, folder).lines(), "price")
+        open_star(spark, folder)
+        .lines()
+        .selectExpr(f"stack({len(ORDER_ROLES)}, {roles}) AS (time_role, date_sk, second_of_day)", "price")
         .where(F.col("date_sk") != MISSING_DATE_KEY)
-        .groupBy("role", "time_sk")
+        .groupBy("time_role", "second_of_day")
         .agg(F.count("*").alias("line_count"), F.sum("price").alias("revenue"))
     )
     levels = {
-        "hour_number": F.expr("int((time_sk - 1) div 3600)"),
-        "minute_number": F.expr("int((time_sk - 1) div 60 % 60)"),
-        "second_number": F.expr("(time_sk - 1) % 60"),
+        "hour_number": F.expr("int(second_of_day div 3600)"),
+        "minute_number": F.expr("int(second_of_day div 60) % 60"),
+        "second_number": F.expr("second_of_day % 60"),
     }
-    cells = seconds.withColumnRenamed("role", "time_role").withColumns(levels)
-    measures = (F.sum("line_count").alias("line_count"), total("revenue").alias("revenue"))
-    return rollup(cells, ["time_role"], list(levels), *measures).fillna(TOTALLED_LEVEL, list(levels))
+    measures = (*sums("line_count"), total("revenue").alias("revenue"))
+    subtotals = rollup(seconds.withColumns(levels), ["time_role"], list(levels), *measures)
+    return subtotals.fillna(TOTALLED_LEVEL, list(levels))
 
 
 def rollup_geography(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +102,7 @@ def rollup_geography(spark: SparkSession, folder: str) -> DataFrame:
         "CASE geo_level WHEN 'city' THEN 'state' WHEN 'state' THEN 'total' END AS parent_level",
         f"IF(geo_level = 'city', state_name, '{TOTALLED}') AS parent_state",
     )
-    return children.join(parents, ["side", "parent_level", "parent_state"], "left").select(
-        *("side", "geo_level", "state_name", "city_name", "line_count", "member_count", "revenue"),
-        percent("revenue", "parent_revenue").alias("percent_of_parent"),
-    )
+    shares = children.join(parents, ["side", "parent_level", "parent_state"], "left")
+    place = ("side", "geo_level", "state_name", "city_name")
+    share = percent("revenue", "parent_revenue").alias("percent_of_parent")
+    return shares.select(*place, "line_count", "member_count", "revenue", share)

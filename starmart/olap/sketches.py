@@ -36,5 +36,6 @@ def approx_distinct_cube(
     spark: SparkSession, folder: str, target_dir: str | None = None, axes: Sequence[str] = SKETCH_AXES
 ) -> DataFrame:
     """Store the sketches, and estimate distinct customers, orders and sellers at every level from them."""
-    stored = Warehouse(spark, target_dir).table("distinct_sketches").replace(sketch_cells(open_star(spark, folder), axes))
+    stored = Warehouse(spark, target_dir).table("distinct_sketches")
+    stored.replace(sketch_cells(open_star(spark, folder), axes))
     return cube(stored.read(), axes, *estimates())

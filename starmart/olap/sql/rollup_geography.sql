@@ -18,6 +18,7 @@ WITH parties AS (
     FROM parties
     GROUP BY side, ROLLUP (state, city)
 )
-SELECT *, if(geo_level = 'total', NULL, 100 * revenue / nullif(sum(revenue) OVER siblings, 0))::DOUBLE AS percent_of_parent
+SELECT
+    *, if(geo_level = 'total', NULL, 100 * revenue / nullif(sum(revenue) OVER siblings, 0))::DOUBLE AS percent_of_parent
 FROM cells
 WINDOW siblings AS (PARTITION BY side, geo_level, if(geo_level = 'city', state_name, NULL))

@@ -40,8 +40,8 @@ def drill_across_facts(spark: SparkSession, folder: str, by: Sequence[str] = ("c
     The facts are stacked and never joined row to row, which would weigh a review by its order's lines.
     """
     star = open_star(spark, folder)
-    lines = star.lines(*by).select(*by, month_of_key("purchase_date_fk").alias("year_month"), "order_item_id", "price")
-    reviews = star.reviews(*by).select(*by, month_of_key("review_date_fk").alias("year_month"), "review_id", "review_score")
+    lines = star.lines(*by).withColumn("year_month", month_of_key("purchase_date_fk"))
+    reviews = star.reviews(*by).withColumn("year_month", month_of_key("review_date_fk"))
     return (
         union_all([lines, reviews])
         .fillna({"year_month": MISSING_DATE_KEY})

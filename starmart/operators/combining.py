@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -42,6 +42,15 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
+def join_for_grouping(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join whose result is then grouped by the same ``key``.
+
+    Spark will not split a hot key in a join whose partitioning the next step can reuse. Taking
+    the key from a copy hides that it could, so the grouping gets its own, pre-aggregated shuffle.
+    """
+    return rows.join(lookup.withColumn("_key", F.col(key)), key).drop(key).withColumnRenamed("_key", key)
+
+
 def key_set(rows: DataFrame, *key: str) -> DataFrame:
     """The distinct keys of ``rows``, ready for ``having_keys`` and ``lacking_keys``."""
     return lookup_table(rows.select(*key).distinct())
@@ -55,3 +64,11 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is not among ``keys``."""
     return rows.join(keys, keys.columns, "left_anti").selectExpr(*rows.columns)
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The checkpointed ``rows`` whose unique key is not in a much larger ``stored`` table.
+
+    An anti join alone would shuffle that table. With few rows it is only scanned here.
+    """
+    return lacking_keys(rows, having_keys(stored.select(*key), broadcast_if_small(rows.select(*key))))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.runtime import checkpoint
+from starmart.runtime import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simple_graph(edges.toDF("a", "b"))
     merges = []
     while not edges.isEmpty():
-        leaders = checkpoint(_leaders(edges, seed=len(merges)))
+        leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         relabelled = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
         edges = _simple_graph(relabelled.selectExpr("leader_a AS a", "leader_b AS b"))
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

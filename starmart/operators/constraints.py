@@ -18,7 +18,8 @@ class DataQualityError(Exception):
 
 def require_none(violations: DataFrame, problem: str) -> None:
     """Fail, with a few examples, if there are any violations."""
-    examples = violations.take(3)
+    # Sorted, this is one job. Unsorted, Spark would search an empty result in ever larger waves.
+    examples = violations.orderBy(*violations.columns).take(3)
     if examples:
         raise DataQualityError(f"{problem}, such as {[row.asDict() for row in examples]}")
 

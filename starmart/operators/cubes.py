@@ -11,6 +11,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.amounts import sums
 from starmart.functions.labels import TOTALLED
 
 
@@ -27,12 +28,12 @@ def cube(cells: DataFrame, axes: Sequence[str], *measures: Column) -> DataFrame:
 def cube_with_distinct(
     rows: DataFrame,
     axes: Sequence[str],
-    sums: Mapping[str, Column],
+    additive: Mapping[str, Column],
     member: str,
     count_as: str,
     fixed_axes: Collection[str] = (),
 ) -> DataFrame:
-    """A cube of additive ``sums`` with the exact number of distinct ``member`` values per cell.
+    """A cube of sums of ``additive`` values, with the exact number of distinct ``member`` values.
 
     Along the ``fixed_axes`` each member has a single value, so there its counts simply add up.
     Only the other axes are totalled member by member. With two such axes out of five, that
@@ -42,14 +43,13 @@ def cube_with_distinct(
     varying = {axis: bit for axis, bit in bits.items() if axis not in fixed_axes}
     fixed = {axis: bit for axis, bit in bits.items() if axis in fixed_axes}
     cell = ["totalled_mask", *axes]
-    added = [F.sum(name).alias(name) for name in sums]
     members = (
         _also_totalled(rows.withColumn("totalled_mask", F.lit(0)), varying)
         .groupBy(member, *cell)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .agg(*(F.sum(value).alias(name) for name, value in additive.items()))
     )
-    cells = members.groupBy(*cell).agg(F.count(member).alias(count_as), *added)
-    return _also_totalled(cells, fixed).groupBy(*cell).agg(F.sum(count_as).alias(count_as), *added)
+    cells = members.groupBy(*cell).agg(F.count(member).alias(count_as), *sums(*additive))
+    return _also_totalled(cells, fixed).groupBy(*cell).agg(*sums(count_as, *additive))
 
 
 def rollup(cells: DataFrame, within: Sequence[str], levels: Sequence[str], *measures: Column) -> DataFrame:

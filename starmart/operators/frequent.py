@@ -14,12 +14,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     The first pass keeps a Misra-Gries summary of fixed size, which names every such value and
     some others. The second pass counts only those candidates. No pass shuffles a row per value.
     """
-    pairs = ", ".join(f"'{name}', string({name})" for name in columns)
-    values = rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, key_text)").where("key_text IS NOT NULL")
-    # Nulls can take a counter too; twice as many counters as needed more than makes up for it.
-    summary = rows.selectExpr(*(f"string({name}) AS {name}" for name in columns)).freqItems(list(columns), share / 2)
-    candidates = summary.toDF(*columns).unpivot([], list(columns), "column_name", "keys")
-    candidates = candidates.select("column_name", F.explode("keys").alias("key_text"), F.lit(True).alias("is_candidate"))
+    texts = rows.select(*(F.col(name).cast("string") for name in columns))
+    values = texts.unpivot([], texts.columns, "column_name", "key_text").dropna()
+    summary = texts.freqItems(texts.columns, share / 2).toDF(*columns).unpivot([], texts.columns, "column_name", "keys")
+    candidates = summary.selectExpr("column_name", "explode(keys) AS key_text", "true AS is_candidate")
     # There are at most 2 / share candidates per column; all other values are counted together.
     counts = (
         values.join(F.broadcast(candidates), ["column_name", "key_text"], "left")

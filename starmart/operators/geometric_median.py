@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.combining import broadcast_if_small, lookup_table, union_all
+from starmart.operators.combining import broadcast_if_small, join_for_grouping, lookup_table, union_all
 from starmart.runtime import checkpoint
 
 # Ships the solver with the tasks, so that executors do not need this package installed.
@@ -44,7 +44,8 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float) -> DataFram
     is_proven = F.col("upper") <= F.col("lower") * (1 + tolerance) + 2 * RESOLUTION
     settled, sectors = [], SECTORS
     while True:
-        solved = checkpoint(_solve_groups(_condense(points.join(anchors, key), key, sectors), key, tolerance / 4))
+        groups = _condense(join_for_grouping(points, anchors, key), key, sectors)
+        solved = checkpoint(_solve_groups(groups, key, tolerance / 4))
         settled.append(solved.where(is_proven).drop("lower", "upper"))
         unproven = solved.where(~is_proven).drop("lower", "upper")
         if unproven.isEmpty():

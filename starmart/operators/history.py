@@ -47,17 +47,21 @@ class History:
         closed = with_next(openings, self.key, "start_date", F.col("start_date"), "end_date")
         return closed.withColumn("is_current", F.isnull("end_date"))
 
-    def revise(self, current: DataFrame, states: DataFrame) -> DataFrame:
-        """The versions that replace the ``current`` ones of the members named in ``states``.
+    def pending(self, current: DataFrame, states: DataFrame) -> DataFrame:
+        """The states that are later than their member's ``current`` version, or whose member is new.
 
-        These are the current versions, closed if something changed, and all new versions, in
-        which any further column of ``current`` is null. States that are no later than the
-        current version are ignored, so applying the same states again changes nothing.
+        Merging only these makes a merge repeatable: the second time, none of them changes anything.
         """
-        touched = having_keys(current, states.select(self.key).distinct()).drop("end_date", "is_current")
         since = current.select(self.key, F.col("start_date").alias("_since"))
-        later = states.join(since, self.key, "left").where("_since IS NULL OR start_date > _since").drop("_since")
-        return self.versions(union_all([touched, later]))
+        return states.join(since, self.key, "left").where("_since IS NULL OR start_date > _since").drop("_since")
+
+    def revise(self, current: DataFrame, pending: DataFrame) -> DataFrame:
+        """The versions that replace the ``current`` ones of the members with ``pending`` states.
+
+        These are the current versions, closed if something changed, and all new versions.
+        """
+        touched = having_keys(current, pending.select(self.key).distinct()).drop("end_date", "is_current")
+        return self.versions(union_all([touched, pending]))
 
     def broken_chains(self, versions: DataFrame) -> DataFrame:
         """The members whose versions overlap, leave a gap or do not end in one current version.

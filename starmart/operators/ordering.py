@@ -65,12 +65,13 @@ def running_totals(rows: DataFrame, order_by: Sequence[Column | str], values: Ma
     # One row per range, which bounds both this window and the broadcast.
     offsets = sums.coalesce(1).select(
         "_range",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in values),
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in values),
         *(F.sum(name).over(everything).alias(f"total_{name}") for name in values),
     )
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far) for name, value in values.items()}
-    return ranged.join(F.broadcast(offsets), "_range").withColumns(running).drop("_range")
+    running = {f"running_{name}": F.sum(value).over(so_far) + F.col(f"_{name}") for name, value in values.items()}
+    helpers = ["_range", *(f"_{name}" for name in values)]
+    return ranged.join(F.broadcast(offsets), "_range").withColumns(running).drop(*helpers)
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -78,7 +79,8 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     rows = checkpoint(rows)
     ties = rows.groupBy(value).agg(F.count("*").alias("_ties"))
     counted = running_totals(ties, [F.desc(value)], {"rows": F.col("_ties")})
-    return rows.join(counted.selectExpr(value, f"running_rows - _ties + 1 AS {name}"), value).select(*rows.columns, name)
+    ranks = counted.selectExpr(value, f"running_rows - _ties + 1 AS {name}")
+    return rows.join(ranks, value).select(*rows.columns, name)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], count: int) -> DataFrame:

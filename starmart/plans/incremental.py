@@ -16,7 +16,7 @@ from starmart.plans.cutoffs import CUTOFFS, Cutoff
 from starmart.sources.export import Sources
 from starmart.sources.schemas import ITEM_KEY, MILESTONES
 from starmart.warehouse.dimensions import load_entities
-from starmart.warehouse.facts import LineBatch, Lookups, stage_orders, stage_unloaded
+from starmart.warehouse.facts import LineBatch, stage_unloaded
 from starmart.warehouse.star import SourceStar
 from starmart.warehouse.storage import Warehouse
 
@@ -24,9 +24,8 @@ NO_LOOKBACK = timedelta(0)
 
 
 def latest_purchase(warehouse: Warehouse, at_least: datetime | None) -> datetime | None:
-    """The fact's latest purchase time, never below ``at_least``, whose earlier months are not read."""
-    recent = F.expr(f"year * 100 + month >= {at_least:%Y%m}") if at_least else None
-    return warehouse.fact_orders.read(recent).agg(F.greatest(F.max("purchased_at"), wall_clock(at_least))).first()[0]
+    """The fact's latest purchase time, but never less than ``at_least``."""
+    return warehouse.lines_since(at_least).agg(F.greatest(F.max("purchased_at"), wall_clock(at_least))).first()[0]
 
 
 class IncrementalRun:
@@ -35,31 +34,31 @@ class IncrementalRun:
     A run takes the orders bought strictly after the watermark. That skips an order which arrives
     after a later purchase was loaded; a ``lookback`` reaches back for those.
 
-    The run's number and watermark come from the control table, which is written last, and each
-    earlier step records the run's number with its rows. So a restart needs nothing but the
-    warehouse, and it skips exactly the steps that were completed.
+    The fact and the log record the run's number together with its rows, and the control table is
+    written last. So a restart needs nothing but the warehouse, and skips exactly the steps that
+    were completed.
     """
 
     def __init__(self, warehouse: Warehouse, sources: Sources, lookback: timedelta = NO_LOOKBACK) -> None:
-        self.warehouse, self.sources, self.lookback = warehouse, sources, lookback
+        self.warehouse, self.sources = warehouse, sources
         self.before = warehouse.load_state()
-        self.run_no = self.before.run_no + 1
+        self.bought_after = self.before.high_water and self.before.high_water - lookback
+        last_appended = warehouse.fact_orders.mark("incremental_run")
+        self.run_no = last_appended if last_appended > self.before.run_no else warehouse.next_run_no()
 
     def stage(self) -> LineBatch:
         """Look up and number the items that this run takes."""
-        orders, items = self.sources.orders, self.sources.items
-        if self.before.high_water:
-            orders = orders.where(F.col(MILESTONES["purchase"]) > wall_clock(self.before.high_water - self.lookback))
-        if self.lookback:
-            staged = stage_unloaded(self.warehouse, items, orders)
-        else:
-            staged = stage_orders(items, orders, Lookups.of_warehouse(self.warehouse))
+        orders = self.sources.orders
+        if self.bought_after:
+            orders = orders.where(F.col(MILESTONES["purchase"]) > wall_clock(self.bought_after))
+        loaded = self.warehouse.lines_since(self.bought_after)
+        staged = stage_unloaded(self.warehouse, self.sources.items, orders, loaded)
         return LineBatch.of(self.warehouse, staged, self.run_no)
 
     def append(self) -> None:
         """Add this run's lines and rejects, unless the fact has them already."""
-        if self.warehouse.fact_orders.mark("run_no") < self.run_no:
-            self.stage().append()
+        if self.warehouse.fact_orders.mark("incremental_run") < self.run_no:
+            self.stage().append(incremental_run=self.run_no)
 
     def complete(self, audit: bool = False) -> None:
         """Do whatever is left of the run. An ``audit`` logs it, at the cost of reading all orders."""

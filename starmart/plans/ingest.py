@@ -41,7 +41,7 @@ def ingest_csv_files(
     def ingest(name: str, path: str | None) -> list[DataFrame]:
         table = Table(spark, f"{target_dir}/{name}", RAW_TABLES[name].ddl)
         if path is None:
-            table.replace(table.read().limit(0))
+            table.truncate()
             return []
         records = checkpoint(read_records(spark.read, path, RAW_TABLES[name], name in multi_line, line_end))
         table.replace(loadable(records))
@@ -78,8 +78,8 @@ def _ingest_landing_records(spark: SparkSession, source_dir: str, names: Collect
     """Lay the landed records of the named sources out as CSV files, and ingest those."""
     records = Sources(spark, source_dir).landing_records.where(F.col("source_name").isin(*names))
     drop = Folder(spark, output_folder(spark))
-    write_records(records, drop.path, {"source": F.col("source_name")})
-    paths = {name: f"{drop.path}/source={name}" if drop.has(f"source={name}") else None for name in names}
+    write_records(records, drop.path, "source_name")
+    paths = {name: f"{drop.path}/source_name={name}" if drop.has(f"source_name={name}") else None for name in names}
     return ingest_csv_files(spark, paths, target_dir, multi_line=names)
 
 

@@ -62,10 +62,10 @@ def backfill_categories(spark: SparkSession, source_dir: str, target_dir: str |
 
 def source_violations(tables: Sources) -> DataFrame:
     """The keys that break one of the nine primary keys, and the rows that break a foreign key."""
-    found = [
-        key_violations(tables[name], table.key).selectExpr(f"'{name}' AS table_name", "'primary_key' AS rule", "key_text")
-        for name, table in RAW_TABLES.items()
-    ]
+    found = []
+    for name, table in RAW_TABLES.items():
+        keys = key_violations(tables[name], table.key)
+        found.append(keys.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), "key_text"))
     for link in FOREIGN_KEYS:
         found.append(
             orphans(tables[link.child], link.column, tables[link.parent], link.parent_column).select(

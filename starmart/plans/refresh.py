@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import during, wall_clock
-from starmart.operators.combining import broadcast_if_small, having_keys, lacking_keys
+from starmart.operators.combining import broadcast_if_small, having_keys
+from starmart.operators.constraints import missing_keys
 from starmart.plans.cutoffs import CUTOFFS, Cutoff
 from starmart.plans.incremental import latest_purchase
 from starmart.runtime import checkpoint, concurrently
@@ -38,7 +39,7 @@ def refresh(
     One whose ``run_no`` has finished returns at once.
     """
     before = warehouse.load_state()
-    run_no = run_no or before.run_no + 1
+    run_no = run_no or warehouse.next_run_no()
     if run_no <= before.run_no:
         return
 
@@ -54,17 +55,18 @@ def refresh(
         return checkpoint(arrived.unionByName(waiting).distinct())
 
     _, orders = concurrently(warehouse.spark, update_dimensions, due_orders)
-    batch = LineBatch.of(warehouse, stage_unloaded(warehouse, sources.items, orders), run_no)
+    staged = stage_unloaded(warehouse, sources.items, orders, warehouse.lines_in_months_of(orders))
+    batch = LineBatch.of(warehouse, staged, run_no)
     batch.append()
-    finish_run(batch, sources.replacing(raw_orders=orders), before)
+    their_items = having_keys(sources.items, broadcast_if_small(orders.select("order_id")))
+    finish_run(batch, sources.replacing(raw_orders=orders, raw_order_items=their_items), before)
 
 
 def finish_run(batch: LineBatch, seen: Sources, before: LoadState) -> None:
     """Store which of the ``seen`` orders must wait, and then the watermark."""
     warehouse = batch.warehouse
-    order_ids = seen.orders.select("order_id").distinct()
-    with_items = having_keys(seen.items.select("order_id"), order_ids).distinct()
-    waiting = batch.rejects.select("order_id").distinct().unionByName(lacking_keys(order_ids, with_items))
+    without_items = missing_keys(seen.orders, "order_id", seen.items, "order_id").select("order_id")
+    waiting = batch.rejects.select("order_id").distinct().unionByName(without_items)
     _, high_water, (arrived_through,) = concurrently(
         warehouse.spark,
         lambda: warehouse.waiting_orders.replace(waiting),

@@ -4,7 +4,8 @@ WITH sizes(table_name, row_count, rejected_rows, measure_total) AS (
     UNION ALL SELECT 'dim_seller', count(*), 0, 0 FROM raw_sellers
     UNION ALL SELECT 'dim_customer', count(*), 0, 0 FROM raw_customers
     UNION ALL SELECT 'dim_order_payments', count(DISTINCT t), 0, 0 FROM raw_order_payments t
-    UNION ALL SELECT 'fact_reviews', count(*), 0, sum(review_score)::BIGINT FROM (SELECT DISTINCT * FROM raw_order_reviews)
+    UNION ALL
+    SELECT 'fact_reviews', count(*), 0, sum(review_score)::BIGINT FROM (SELECT DISTINCT * FROM raw_order_reviews)
     UNION ALL
     SELECT 'fact_orders', count(*), (SELECT count(DISTINCT t) FROM raw_order_items t) - count(*), sum(price)
     FROM (${order_lines})

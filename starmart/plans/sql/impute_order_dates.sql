@@ -7,4 +7,6 @@ SELECT DISTINCT
     coalesce(order_delivered_customer_date, if(unshipped, NULL, order_estimated_delivery_date), sentinel)
         AS order_delivered_customer_date,
     order_estimated_delivery_date
-FROM (SELECT *, order_status IN ('canceled', 'created') AS unshipped, TIMESTAMP '1900-01-01' AS sentinel FROM raw_orders)
+FROM (
+    SELECT *, order_status IN ('canceled', 'created') AS unshipped, TIMESTAMP '1900-01-01' AS sentinel FROM raw_orders
+)

@@ -12,7 +12,8 @@ WITH counts(table_name, rows_in, rows_kept, placeholders, orphan_rows) AS (
     FROM raw_geolocation
     UNION ALL
     SELECT 'raw_orders', count(*), count(DISTINCT t), 0,
-        count(DISTINCT t) FILTER (customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM raw_customers))
+        count(DISTINCT t)
+            FILTER (customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM raw_customers))
     FROM raw_orders t
     UNION ALL
     SELECT 'raw_order_items', count(*), count(DISTINCT t), 0, count(DISTINCT t) FILTER (
@@ -29,5 +30,7 @@ WITH counts(table_name, rows_in, rows_kept, placeholders, orphan_rows) AS (
         count(DISTINCT t) FILTER (order_id NOT IN (SELECT order_id FROM raw_orders))
     FROM raw_order_reviews t
 )
-SELECT table_name, rows_in, rows_in - rows_kept AS rows_removed, placeholders, rows_kept + placeholders AS rows_out, orphan_rows
+SELECT
+    table_name, rows_in, rows_in - rows_kept AS rows_removed, placeholders,
+    rows_kept + placeholders AS rows_out, orphan_rows
 FROM counts

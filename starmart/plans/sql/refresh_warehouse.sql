@@ -3,7 +3,8 @@ WITH runs(run_no, cutoff) AS (
 ), addresses AS (
     SELECT *
     FROM runs JOIN (FROM raw_customers UNION ALL BY NAME FROM customer_updates) ON coalesce(extracted_at < cutoff, true)
-    QUALIFY row_number() OVER (PARTITION BY run_no, customer_id ORDER BY extracted_at DESC NULLS LAST, update_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY run_no, customer_id ORDER BY extracted_at DESC NULLS LAST, update_id DESC) = 1
 )
 SELECT order_id, order_item_id, run_no, customer_id, customer_zip_code_prefix, customer_city, customer_state, price
 FROM raw_order_items

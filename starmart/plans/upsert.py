@@ -11,7 +11,7 @@ from starmart.sources.export import Sources
 from starmart.sources.merging import replace_keys
 from starmart.sources.schemas import ITEM_KEY, ORDER_COLUMNS
 from starmart.warehouse.dimensions import load_entities
-from starmart.warehouse.facts import LineBatch, Lookups, replace_orders_fact, stage_orders
+from starmart.warehouse.facts import LineBatch, replace_orders_fact, stage_orders
 from starmart.warehouse.star import StoredStar
 from starmart.warehouse.storage import Warehouse
 
@@ -50,8 +50,8 @@ def merge_order_updates(warehouse: Warehouse, sources: Sources, updates: DataFra
     changed = winners.where("is_change")
     order_ids = broadcast_if_small(changed.select("order_id"))
     stored_keys = having_keys(fact.read(), order_ids).select(*ITEM_KEY, "order_item_sk")
-    staged = stage_orders(sources.items, changed, Lookups.of_warehouse(warehouse), order_ids)
-    batch = LineBatch.of(warehouse, staged.join(stored_keys, ITEM_KEY, "left"), fact.mark("run_no") + 1)
+    staged = stage_orders(warehouse, sources.items, changed, order_ids)
+    batch = LineBatch.of(warehouse, staged.join(stored_keys, ITEM_KEY, "left"), warehouse.next_run_no())
     batch.record_rejects()
     replace_keys(fact, order_ids, batch.lines, **batch.marks)
     warehouse.order_changes.append(winners)

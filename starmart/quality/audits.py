@@ -12,7 +12,12 @@ from starmart.sources.export import Sources
 from starmart.sources.schemas import ITEM_KEY, MILESTONES, PAYMENT_KEY, ZIP
 
 # Pairs of milestones that should happen in this order.
-MILESTONE_ORDER = (("purchase", "approved"), ("approved", "carrier"), ("carrier", "delivered"), ("purchase", "delivered"))
+MILESTONE_ORDER = (
+    ("purchase", "approved"),
+    ("approved", "carrier"),
+    ("carrier", "delivered"),
+    ("purchase", "delivered"),
+)
 
 
 def audit_order_timelines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,7 +30,8 @@ def audit_order_timelines(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for first, second in MILESTONE_ORDER
     }
-    checks["delivered_without_date"] = (F.expr(f"order_status = 'delivered' AND {MILESTONES['delivered']} IS NULL"), no_gap)
+    is_delivered = F.col("order_status") == "delivered"
+    checks["delivered_without_date"] = (is_delivered & F.isnull(MILESTONES["delivered"]), no_gap)
     checks["outside_calendar"] = (~fit_calendar(*MILESTONES.values()), no_gap)
     findings = [
         F.when(applies, F.struct(F.lit(finding).alias("finding"), gap.alias("gap_seconds")))
@@ -41,7 +47,8 @@ def audit_zip_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     Cleaning takes a zip's greatest city and greatest state; ``greatest_points`` shows how few
     points may carry that pair.
     """
-    points = Sources(spark, source_dir).geolocation.selectExpr(ZIP, "geolocation_city AS city", "geolocation_state AS state")
+    sources = Sources(spark, source_dir)
+    points = sources.geolocation.selectExpr(ZIP, "geolocation_city AS city", "geolocation_state AS state")
     labels = points.dropna().groupBy(ZIP, "city", "state").agg(F.count("*").alias("points"))
     zips = labels.groupBy(ZIP).agg(
         F.sum("points").alias("point_count"),
@@ -90,4 +97,4 @@ def reconcile_payments(spark: SparkSession, source_dir: str) -> DataFrame:
                 WHEN paid - billed < -0.01 THEN 'underpaid' END"""
     )
     difference = money(F.expr("paid - billed")).alias("difference")
-    return orders.select("order_id", finding.alias("finding"), "billed", "paid", difference).where("finding IS NOT NULL")
+    return orders.select("order_id", finding.alias("finding"), "billed", "paid", difference).dropna(subset="finding")

@@ -13,7 +13,7 @@ from starmart.runtime import checkpoint, concurrently
 from starmart.sources.export import Sources
 from starmart.sources.schemas import ITEM_KEY, MILESTONES
 from starmart.warehouse.dimensions import load_calendar_and_clock, load_entities
-from starmart.warehouse.facts import replace_orders_fact, replace_reviews_fact
+from starmart.warehouse.facts import open_rejects, replace_orders_fact, replace_reviews_fact
 from starmart.warehouse.schema import RELATIONSHIPS
 from starmart.warehouse.storage import Warehouse
 from starmart.warehouse.validation import broken_foreign_keys
@@ -53,11 +53,11 @@ def monthly_balance(sources: Sources, warehouse: Warehouse) -> DataFrame:
     offered = copies.selectExpr(
         "order_id",
         "copies AS source_rows",
-        "price * int(copies) AS source_revenue",
+        "price * copies AS source_revenue",
         "copies - 1 AS repeated_rows",
-        "price * int(copies - 1) AS repeated_revenue",
+        "price * (copies - 1) AS repeated_revenue",
     )
-    rejected = warehouse.rejected_items.read().selectExpr("order_id", "1L AS rejected_rows", "price AS rejected_revenue")
+    rejected = open_rejects(warehouse).selectExpr("order_id", "1L AS rejected_rows", "price AS rejected_revenue")
     months = sources.orders.groupBy("order_id").agg(F.min(year_month(MILESTONES["purchase"])).alias("purchase_month"))
     dated = union_all([offered, rejected]).join(months, "order_id", "left").fillna({"purchase_month": UNKNOWN_MONTH})
     loaded = warehouse.fact_orders.read().selectExpr(

@@ -4,7 +4,8 @@ WITH keys(column_name, key_text) AS (
     UNION ALL SELECT 'product_id', product_id FROM raw_order_items
     UNION ALL SELECT 'customer_id', customer_id FROM raw_orders
 )
-SELECT column_name, key_text, sum(count(*)) OVER (PARTITION BY column_name)::BIGINT AS total_rows, count(*) AS approx_rows
+SELECT
+    column_name, key_text, sum(count(*)) OVER (PARTITION BY column_name)::BIGINT AS total_rows, count(*) AS approx_rows
 FROM keys
 WHERE key_text IS NOT NULL
 GROUP BY column_name, key_text

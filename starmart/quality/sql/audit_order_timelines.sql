@@ -9,7 +9,8 @@ WITH orders AS (
     UNION ALL SELECT order_id, 'delivered_before_carrier', delivered, carrier FROM orders
     UNION ALL SELECT order_id, 'delivered_before_purchase', delivered, purchase FROM orders
 )
-SELECT order_id, finding, (floor(epoch(late)) - floor(epoch(early)))::BIGINT AS gap_seconds FROM pairs WHERE early < late
+SELECT order_id, finding, (floor(epoch(late)) - floor(epoch(early)))::BIGINT AS gap_seconds
+FROM pairs WHERE early < late
 UNION ALL
 SELECT order_id, 'delivered_without_date', NULL FROM orders WHERE order_status = 'delivered' AND delivered IS NULL
 UNION ALL

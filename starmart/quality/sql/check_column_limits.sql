@@ -10,12 +10,12 @@ WITH rules AS (
 )
 SELECT
     table_name, column_name, rule_name,
-    count(*) AS rows_checked,
-    count(*) FILTER (CASE rule_name
+    count(contents) AS rows_checked,
+    count(contents) FILTER (CASE rule_name
         WHEN 'not_null' THEN contents[ordinal_position] IS NULL
         WHEN 'max_length' THEN length(contents[ordinal_position]) > 50
         ELSE contents[ordinal_position]::INT NOT BETWEEN 0 AND 255
     END) AS violations
-FROM (SELECT DISTINCT * FROM (${raw_rows})) JOIN rules USING (table_name)
-WHERE rule_name IS NOT NULL AND table_name != 'raw_geolocation'
+FROM rules LEFT JOIN (SELECT DISTINCT * FROM (${raw_rows})) USING (table_name)
+WHERE rule_name IS NOT NULL AND starts_with(table_name, 'raw_') AND table_name != 'raw_geolocation'
 GROUP BY ALL

@@ -5,7 +5,8 @@ WITH staged AS (
         order_estimated_delivery_date AS estimated,
         coalesce(order_approved_at, if(order_status = 'delivered', purchase, NULL)) AS approved,
         coalesce(order_delivered_carrier_date, if(order_status IN ('canceled', 'created'), NULL, purchase)) AS carrier,
-        coalesce(order_delivered_customer_date, if(order_status IN ('canceled', 'created'), NULL, estimated)) AS delivered
+        coalesce(order_delivered_customer_date, if(order_status IN ('canceled', 'created'), NULL, estimated))
+            AS delivered
     FROM raw_order_items JOIN raw_orders USING (order_id)
 ), roles(role) AS (
     VALUES ('purchase'), ('approved'), ('carrier'), ('delivered'), ('estimated')

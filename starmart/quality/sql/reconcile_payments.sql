@@ -2,7 +2,8 @@ WITH bills AS (
     SELECT order_id, sum(coalesce(price, 0)) + sum(coalesce(freight_value, 0)) AS owed
     FROM (SELECT DISTINCT * FROM raw_order_items) GROUP BY ALL
 ), payments AS (
-    SELECT order_id, sum(coalesce(payment_value, 0)) AS received FROM (SELECT DISTINCT * FROM raw_order_payments) GROUP BY ALL
+    SELECT order_id, sum(coalesce(payment_value, 0)) AS received
+    FROM (SELECT DISTINCT * FROM raw_order_payments) GROUP BY ALL
 ), orders AS (
     SELECT
         *,

@@ -31,7 +31,9 @@ HEADLINE_MEASURES = (
 def top_categories_by_revenue(spark: SparkSession, folder: str, period: Period = ALL_TIME, top: int = 10) -> DataFrame:
     """The categories with the highest revenue, with their lines and their share of all revenue."""
     lines = open_star(spark, folder).lines("category", period=period)
-    categories = checkpoint(lines.groupBy("category").agg(total("price").alias("revenue"), F.count("*").alias("line_count")))
+    categories = checkpoint(
+        lines.groupBy("category").agg(total("price").alias("revenue"), F.count("*").alias("line_count"))
+    )
     share = percent("revenue", categories.agg(F.sum("revenue")).scalar()).alias("revenue_percent")
     best = top_per_group(categories, [], [F.desc("revenue"), "category"], top)
     return best.select("category", "place", "revenue", "line_count", share)

@@ -15,7 +15,9 @@ SELECT
 FROM lines
 GROUP BY slice_year, slice_month
 UNION ALL
-SELECT *, row_number() OVER (PARTITION BY slice_year, slice_month, widget ORDER BY count(*) DESC, label)::INT AS place, count(*)
+SELECT
+    *, row_number() OVER (PARTITION BY slice_year, slice_month, widget ORDER BY count(*) DESC, label)::INT AS place,
+    count(*)
 FROM labelled
 GROUP BY slice_year, slice_month, widget, label
 QUALIFY place <= 10

@@ -10,7 +10,8 @@ SELECT
 FROM lines
 GROUP BY slice_year, slice_month
 UNION ALL
-SELECT slice_year, slice_month, 'delivery_days_by_month', strftime(purchase, '%m'), avg(delivery_days) FROM lines GROUP BY ALL
+SELECT slice_year, slice_month, 'delivery_days_by_month', strftime(purchase, '%m'), avg(delivery_days)
+FROM lines GROUP BY ALL
 UNION ALL
 SELECT slice_year, slice_month, 'orders_by_status', label, n FROM statuses
 UNION ALL

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import percent
+from starmart.functions.amounts import percent, sums
 from starmart.functions.labels import UNKNOWN
 from starmart.operators.combining import union_all
 from starmart.operators.ordering import top_per_group
@@ -58,6 +58,7 @@ def series(star: Star, chart: Chart, period: Period = ALL_TIME) -> DataFrame:
     rows = measure.fact.read(star, attributes, period)
     points = rows.groupBy(F.expr(chart.label).alias(chart.by)).agg(measure.column).where(F.isnotnull(chart.by))
     if chart.as_percent:
+        points = checkpoint(points)
         whole = points.agg(F.sum(measure.name)).scalar()
         points = points.withColumn(chart.name, percent(measure.name, whole))
     if chart.top:
@@ -92,8 +93,9 @@ def _page_cells(star: Star, figures: Sequence[Measure], charts: Sequence[Chart])
     measures = list(dict.fromkeys([*figures, *(chart.measure for chart in charts)]))
     facts = dict.fromkeys(measure.fact for measure in measures)
     monthly = union_all(_monthly_parts(star, fact, figures, charts) for fact in facts)
-    chosen = ", ".join(f"({year} AS year, {month} AS month)" for year in ("0", "year") for month in ("0", "month"))
-    selected = monthly.selectExpr("*", f"inline(array({chosen})) AS (slice_year, slice_month)").dropna(subset=SELECTION)
+    # An undated row has no year or month, and so is left only in the selection of everything.
+    selections = "stack(4, 0, 0, 0, month, year, 0, year, month) AS (slice_year, slice_month)"
+    selected = monthly.selectExpr("*", selections).dropna(subset=SELECTION)
     return selected.groupBy(*SELECTION, "axis", "label").agg(*(measure.column for measure in measures))
 
 
@@ -105,16 +107,16 @@ def _monthly_parts(star: Star, fact: Fact, figures: Sequence[Measure], charts: S
     counted[WHOLE_SELECTION] = _members(fact, figures)
     members = _members(fact, [*figures, *(chart.measure for chart in charts)])
 
-    def position(axis: str) -> str:
-        kept = [f"{member if member in counted[axis] else 'NULL'} AS {member}" for member in members]
-        return f"struct({', '.join([f'{axis!r} AS axis', f'{labels[axis]} AS label', *kept])})"
+    def position(axis: str) -> Column:
+        kept = [F.col(member) if member in counted[axis] else F.lit(None).alias(member) for member in members]
+        return F.struct(F.lit(axis).alias("axis"), F.expr(labels[axis]).alias("label"), *kept)
 
     rows = fact.read(star, [*members, *(chart.by for chart in charts if chart.by != MONTH)], ALL_TIME)
     return (
-        rows.selectExpr("year", "month", f"inline(array({', '.join(map(position, labels))}))", *fact.parts)
+        rows.select("year", "month", F.inline(F.array(*map(position, labels))), *fact.parts)
         .where("label IS NOT NULL")
         .groupBy("year", "month", "axis", "label", *members)
-        .agg(*(F.expr(f"sum({part}) AS {part}") for part in fact.parts))
+        .agg(*sums(*fact.parts))
     )
 
 

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each run of a load repeats the plans of the one before, whose generated code is then still cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,6 +59,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that Spark knows the result's true size.
+
+    Loops of joins need this. A checkpoint inherits the estimated size of its plan, and those
+    estimates multiply with every pass until planning takes longer than the work.
+    """
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that a small one does not leave the cluster idle.
 

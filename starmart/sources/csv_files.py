@@ -1,13 +1,12 @@
 """Strict reading of RFC 4180 files into typed rows and quarantined records.
 
-Spark's CSV reader splits the fields, but its conversions are lenient: it takes ``1,5`` for a
-decimal and ``+7`` for an integer. So fields are read as text and converted here, by exact rules.
+Spark's readers find the records. Their fields are split and converted here, by exact rules,
+because the CSV reader is lenient: it accepts stray quotes, takes ``1,5`` for a decimal and ``+7``
+for an integer, and can drop a control character from quoted text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -43,12 +42,20 @@ def _quoted(text: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
-def _unquoted(text: Column) -> Column:
-    return F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+def _split(record: Column) -> Column:
+    """The fields of a sound record, still in their quotes."""
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+
+
+def _content(field: str) -> str:
+    """SQL for a field without its quoting; null if it is empty."""
+    unquoted = f"replace(substring({field}, 2, length({field}) - 2), '\"\"', '\"')"
+    return f"nullif(IF(startswith({field}, '\"'), {unquoted}, {field}), '')"
 
 
-def write_records(records: DataFrame, path: str, folders: Mapping[str, Column]) -> None:
-    """Add the ``record_text`` of each row to CSV files under ``path``, divided into ``folders``.
+def write_records(records: DataFrame, path: str, folder_by: str) -> None:
+    """Add the ``record_text`` of each row to CSV files under ``path``, in a folder per value of a column.
 
     A record with an unbalanced quote would swallow the records after it. It is therefore written
     as one quoted field, which the reader quarantines under its original text. Files are kept
@@ -61,8 +68,8 @@ def write_records(records: DataFrame, path: str, folders: Mapping[str, Column])
         .when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text))
         .otherwise(text)
     )
-    lines = records.where(~text.rlike(_BLANK)).select(line, *(value.alias(name) for name, value in folders.items()))
-    lines.write.mode("append").option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(*folders).text(path)
+    lines = records.where(~text.rlike(_BLANK)).select(line, folder_by)
+    lines.write.mode("append").option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(folder_by).text(path)
 
 
 def read_records(
@@ -80,9 +87,9 @@ def read_records(
     texts = _spanning_texts(reader, path, line_end) if multi_line else _line_texts(reader, path)
     text = F.col("text")
     is_sound = F.col("is_verbatim") & _is_record(text, f"{{{len(table.columns) - 1}}}")
-    fields = F.from_csv(F.when(is_sound, text), ", ".join(f"{name} string" for name in table.columns), _DIALECT)
+    contents = ", ".join(f"{_content(f'raw_fields[{place}]')} AS {name}" for place, name in enumerate(table.columns))
     is_header = " AND ".join(f"fields.{name} <=> '{name}'" for name in table.columns)
-    unsplit = F.when(F.isnull("fields"), F.when(_is_record(text), "wrong_field_count").otherwise("broken_quoting"))
+    unsplit = F.when(F.isnull("raw_fields"), F.when(_is_record(text), "wrong_field_count").otherwise("broken_quoting"))
     misfits = [
         F.expr(f"IF(fields.{name} IS NOT NULL AND {name} IS NULL, 'bad_value: {name}', NULL)")
         for name, kind in table.columns.items()
@@ -90,8 +97,9 @@ def read_records(
     ]
     return (
         texts.where(~(F.col("is_verbatim") & text.rlike(_BLANK)))
-        # As the output of a generator a record is parsed once, not again in each later filter.
-        .withColumn("fields", F.explode(F.array(fields)))
+        # As the output of a generator a record is split once, not again in each later filter.
+        .withColumn("raw_fields", F.explode(F.array(F.when(is_sound, _split(text)))))
+        .withColumn("fields", F.expr(f"struct({contents})"))
         .where(f"NOT ({is_header})")
         .selectExpr("*", *(f"{_typed(f'fields.{name}', kind)} AS {name}" for name, kind in table.columns.items()))
         .withColumn("reason", F.coalesce(unsplit, *misfits))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.constraints import DataQualityError
 from starmart.runtime import concurrently
 from starmart.sources.files import Folder
-from starmart.sources.schemas import RAW_TABLES, SOURCE_TABLES
+from starmart.sources.schemas import FEEDS, RAW_TABLES, SOURCE_TABLES
 from starmart.sources.tables import Table
 
 
@@ -22,6 +22,7 @@ class Sources:
 
     A table is either plain Parquet at ``<name>.parquet`` or a stored table at ``<name>``, as the
     CSV ingestion writes them. DataFrames passed by table name take the place of either.
+    A feed that has delivered nothing yet reads as empty; a missing raw table is an error.
     """
 
     customers = _table("raw_customers")
@@ -50,7 +51,7 @@ class Sources:
     def _open(self, name: str, schema: str | None) -> DataFrame:
         if self.folder.has(f"{name}.parquet"):
             return self.spark.read.load(f"{self.folder.path}/{name}.parquet", "parquet", schema)
-        return Table(self.spark, f"{self.folder.path}/{name}").read()
+        return Table(self.spark, f"{self.folder.path}/{name}", schema if name in FEEDS else None).read()
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables exchanged, such as only the orders of one run."""

@@ -6,24 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.combining import broadcast_if_small, having_keys, lacking_keys
+from starmart.operators.combining import having_keys, lacking_keys, unseen_rows
 from starmart.runtime import checkpoint
 from starmart.sources.tables import Table
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> list[str]:
-    """Append those ``rows`` whose key the table lacks; returns the partitions that were searched.
+def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Append those ``rows`` whose key the table lacks.
 
     Rows with one key must be copies. A stored copy then lies in the same partition, so only the
     keys of those partitions are read, and with few ``rows`` none of them is shuffled.
     """
     offered = checkpoint(rows.distinct())
-    partitions = table.partitions_of(offered)
     if table.is_loaded():
-        stored = table.read_partitions(partitions).select(*key)
-        offered = lacking_keys(offered, having_keys(stored, broadcast_if_small(offered.select(*key))))
+        offered = unseen_rows(offered, table.read_partitions(table.partitions_of(offered)), key)
     table.append(offered)
-    return partitions
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **marks: int) -> None:

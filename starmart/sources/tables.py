@@ -157,6 +157,10 @@ class Table:
         self.draft(rows).replace(**marks)
         return self
 
+    def truncate(self) -> None:
+        """Leave the table with its declared schema and no rows."""
+        self.publish(self.version(), self.schema, [], {})
+
     def compact(self) -> Table:
         """Rewrite the table as one write, after many small appends."""
         rows = self.read()

@@ -9,8 +9,14 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def statement_names() -> set[str]:
+    """The names of all statements. One that is named after a job gives that job's whole result."""
+    return set(_FILES)
+
 
 def statement(name: str) -> str:
     """The SQL text of that name, with all inserted statements filled in."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return re.sub(r"\$\{(\w+)\}", lambda insert: statement(insert[1]), path.read_text(encoding="utf-8"))
+    return re.sub(r"\$\{(\w+)\}", lambda insert: statement(insert[1]), _FILES[name].read_text(encoding="utf-8"))

@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.amounts import sums
+from starmart.operators.combining import lacking_keys
 from starmart.runtime import checkpoint, concurrently
 from starmart.sources.csv_files import loadable, quarantined, read_records, write_records
 from starmart.sources.export import Sources
@@ -58,19 +60,24 @@ def stream_order_csv(
     """Deliver the landed order records as CSV files, ingest them as a stream, and return the ledger.
 
     Each landed file becomes a folder, so that a very large one can be written and read in parts.
+    The folder is named by a digest, because a landed name need not be a safe path.
     """
     job = OrderCsvIngest(Warehouse(spark, target_dir))
     inbox = f"{job.folder}/inbox"
-    records = Sources(spark, source_dir).landing_records.where("source_name = 'raw_orders'")
-    folder_name = F.expr("concat('x', hex(file_name))")
-    file_name = F.expr("string(unhex(regexp_extract(file_path, 'file=x([0-9A-F]*)/[^/]*$'))) AS file_name")
-    undelivered = records.join(job.ledger.read().select(file_name), "file_name", "left_anti")
+    landed = Sources(spark, source_dir).landing_records.where("source_name = 'raw_orders'")
+    records = landed.withColumn("digest", F.sha2("file_name", 256))
+    digest = F.regexp_extract("file_path", "digest=([^/]+)/[^/]+$", 1).alias("digest")
+    undelivered = lacking_keys(records, job.ledger.read().select(digest))
     for delivery in deliveries(undelivered, F.hash("file_name"), batches):
-        write_records(delivery, inbox, {"file": folder_name})
+        write_records(delivery.hint("rebalance", "digest"), inbox, "digest")
         job.catch_up(order_csv_stream(spark, inbox, multi_line=True))
-    return job.ledger.read().groupBy(file_name).agg(
-        F.sum("loaded_records").alias("loaded_records"),
-        F.sum("quarantined_records").alias("quarantined_records"),
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
+    files = (
+        job.ledger.read()
+        .groupBy(digest)
+        .agg(
+            *sums("loaded_records", "quarantined_records"),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
     )
+    return records.select("file_name", "digest").distinct().join(files, "digest").drop("digest")

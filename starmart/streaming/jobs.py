@@ -8,9 +8,9 @@ this changes nothing, wherever the first attempt stopped.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.combining import union_all
-from starmart.runtime import concurrently
 from starmart.sources.schemas import SOURCE_TABLES
 from starmart.warehouse.storage import Warehouse
 
@@ -58,9 +57,9 @@ def row_position() -> Column:
 
 def deliveries(rows: DataFrame, sent: Column, count: int) -> list[DataFrame]:
     """Divide all ``rows`` into ``count`` parts of about equal size, in order of the number ``sent``."""
-    shares = [step / count for step in range(1, count)]
-    cuts = rows.select(sent.alias("sent")).approxQuantile("sent", shares, 0.01) or [0] * len(shares)
-    return [rows.where((sent > low) & (sent <= high)) for low, high in pairwise([float("-inf"), *cuts, float("inf")])]
+    ends = rows.agg(F.percentile_approx(sent, [step / count for step in range(1, count + 1)], 100)).first()[0]
+    cuts = (ends or [0] * count)[:-1]
+    return [rows.where((sent > low) & (sent <= high)) for low, high in pairwise([-math.inf, *cuts, math.inf])]
 
 
 def replay(job: StreamJob, parts: Mapping[str, list[DataFrame]]) -> None:
@@ -70,5 +69,6 @@ def replay(job: StreamJob, parts: Mapping[str, list[DataFrame]]) -> None:
     """
     spark, inbox = job.warehouse.spark, f"{job.folder}/inbox"
     for delivery in zip(*parts.values()):
-        concurrently(spark, *(partial(rows.write.parquet, f"{inbox}/{name}", "append") for name, rows in zip(parts, delivery)))
+        for name, rows in zip(parts, delivery):
+            rows.write.mode("append").parquet(f"{inbox}/{name}")
         job.catch_up(file_stream(spark, inbox, *parts))

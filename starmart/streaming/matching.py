@@ -35,7 +35,8 @@ class ReviewMatcher(StreamJob):
         events = within_calendar(batch).selectExpr(*REVIEW_KEY, "customer_id", "review_score", happened_at)
         events = events.where("happened_at IS NOT NULL")
         days = events.selectExpr("date(happened_at) AS day").distinct()
-        in_reach = days.selectExpr(f"explode(sequence(day - {self.within_days}, day + {self.within_days})) AS happened_at")
+        reach = F.sequence(F.date_sub("day", self.within_days), F.date_add("day", self.within_days))
+        in_reach = days.select(F.explode(reach).alias("happened_at"))
         _, months, order_ids = concurrently(
             batch.sparkSession,
             lambda: self.log.append(events),

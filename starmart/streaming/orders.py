@@ -28,8 +28,8 @@ class FactLoader(StreamJob):
         self.items = items
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        run_no = self.warehouse.fact_orders.mark("run_no") + 1
-        LineBatch.of(self.warehouse, stage_unloaded(self.warehouse, self.items, batch), run_no).append()
+        staged = stage_unloaded(self.warehouse, self.items, batch, self.warehouse.lines_in_months_of(batch))
+        LineBatch.of(self.warehouse, staged, self.warehouse.next_run_no()).append()
 
 
 class OrderStates(StreamJob):
@@ -54,7 +54,8 @@ class OrderStates(StreamJob):
         order_ids = key_set(batch, "order_id")
         sent = batch.select("order_id", "update_id")
         self.received.append(sent.subtract(having_keys(self.received.read(), order_ids)))
-        counts = having_keys(self.received.read(), order_ids).groupBy("order_id").agg(F.count("*").alias("update_count"))
+        received = having_keys(self.received.read(), order_ids)
+        counts = received.groupBy("order_id").agg(F.count("*").alias("update_count"))
         candidates = union_all([having_keys(self.states.read(), order_ids).drop("update_count"), batch])
         latest = latest_rows(candidates, ["order_id"], ["updated_at", "update_id"])
         replace_keys(self.states, order_ids, checkpoint(latest.join(counts, "order_id")))

@@ -7,7 +7,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import ratio, total
+from starmart.functions.amounts import ratio, sums, total
 from starmart.functions.dates import date_of_key
 from starmart.functions.labels import label
 from starmart.operators.combining import having_keys, key_set
@@ -78,7 +78,7 @@ class DailyRevenue(RunningTotals):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("purchase_date", "category").agg(
-            F.sum("line_count").alias("line_count"), total("revenue").alias("revenue"), total("freight").alias("freight")
+            *sums("line_count"), total("revenue").alias("revenue"), total("freight").alias("freight")
         )
 
 
@@ -101,11 +101,11 @@ class ReviewWindows(RunningTotals):
             F.expr("count_if(review_score <= 2) AS low_score_count"),
             F.sum("review_score").alias("score_sum"),
         )
-        return days.withColumn("window_start", F.expr(f"explode(sequence(day - {self.window_days - 1}, day))")).drop("day")
+        starts = F.sequence(F.date_sub("day", self.window_days - 1), "day")
+        return days.withColumn("window_start", F.explode(starts)).drop("day")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("review_count", "low_score_count", "score_sum")]
-        return rows.groupBy("window_start", "customer_state").agg(*sums)
+        return rows.groupBy("window_start", "customer_state").agg(*sums("review_count", "low_score_count", "score_sum"))
 
 
 def stream_daily_revenue(

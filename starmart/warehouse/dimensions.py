@@ -13,7 +13,7 @@ from starmart.operators.combining import having_keys, lacking_keys, union_all
 from starmart.operators.constraints import require_none, require_unique
 from starmart.operators.history import History, latest_rows
 from starmart.operators.ordering import assign_keys
-from starmart.runtime import checkpoint, concurrently
+from starmart.runtime import checkpoint, concurrently, materialize
 from starmart.sources.export import Sources
 from starmart.sources.schemas import PAYMENT_KEY, ZIP
 from starmart.warehouse.calendars import calendar_days, clock_seconds
@@ -87,14 +87,15 @@ def extend_dimension(warehouse: Warehouse, name: str, members: DataFrame, load_n
     order, so a rebuild from the same loads gives the same keys.
     """
     table, declared = warehouse[name], STAR_TABLES[name]
-    stored = warehouse.current_customers() if name == "dim_customer" else table.read()
-    unseen = lacking_keys(members, stored.select(*declared.business_key)).withColumn("load_no", F.lit(load_no))
-    last_key = table.mark("last_key")
-    numbered = assign_keys(unseen, declared.key, declared.business_key, after=last_key)
-    if numbered.last_key > last_key:
-        draft = table.draft(numbered.rows, clustered=True)
-        require_unique(draft.rows, [declared.key], declared.business_key)
-        draft.append(last_key=numbered.last_key)
+    if table.is_loaded():
+        stored = warehouse.current_customers() if name == "dim_customer" else table.read()
+        members = checkpoint(lacking_keys(members, stored.select(*declared.business_key)))
+        if members.isEmpty():
+            return
+    numbered, last_key = assign_keys(members, declared.key, declared.business_key, after=table.mark("last_key"))
+    draft = table.draft(numbered.withColumn("load_no", F.lit(load_no)), clustered=True)
+    require_unique(draft.rows, [declared.key], declared.business_key)
+    draft.append(last_key=last_key)
 
 
 def load_calendar_and_clock(warehouse: Warehouse) -> None:
@@ -128,8 +129,9 @@ def load_sellers(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> No
 
 def load_customers(warehouse: Warehouse, sources: Sources, start: datetime = HISTORY_START) -> None:
     """Add a first version, valid from ``start``, for each unseen customer of the extract."""
-    versions = first_versions(sources.customers, start)
-    extend_dimension(warehouse, "dim_customer", with_coordinates(versions, "customer", load_locations(warehouse, sources)))
+    locations = load_locations(warehouse, sources)
+    versions = with_coordinates(first_versions(sources.customers, start), "customer", locations)
+    extend_dimension(warehouse, "dim_customer", versions)
 
 
 def load_entities(warehouse: Warehouse, sources: Sources, load_no: int = 1, start: datetime = HISTORY_START) -> None:
@@ -158,8 +160,9 @@ def merge_customer_updates(warehouse: Warehouse, updates: DataFrame, start: date
     ones. The result is checked before it replaces the current versions, all in one change.
     """
     dimension, current = warehouse.dim_customer, warehouse.current_customers()
-    states = checkpoint(update_states(updates.where(F.col("extracted_at") > wall_clock(start))).drop("update_id"))
-    located = with_coordinates(states, "customer", warehouse.locations.read())
+    states = update_states(updates.where(F.col("extracted_at") > wall_clock(start))).drop("update_id")
+    pending = materialize(CUSTOMER_HISTORY.pending(current, states))
+    located = with_coordinates(pending, "customer", warehouse.locations.read())
     last_key = dimension.mark("last_key")
     revised, new_last_key = assign_keys(
         CUSTOMER_HISTORY.revise(current, located),

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, time_key
-from starmart.operators.combining import having_keys, key_set, lacking_keys, union_all
+from starmart.operators.combining import having_keys, key_set, lacking_keys, union_all, unseen_rows
 from starmart.operators.constraints import DataQualityError
+from starmart.operators.history import latest_rows
 from starmart.operators.ordering import assign_keys
 from starmart.runtime import concurrently
 from starmart.sources.export import Sources
@@ -44,15 +45,10 @@ def role_keys(role: str, timestamp: str) -> list[Column]:
 
 def order_heads(orders: DataFrame) -> DataFrame:
     """What the lines of an order share: its customer, its status and the keys of its filled milestones."""
-    is_estimate = F.expr(f"{MILESTONES['delivered']} IS NOT NULL AND was_undelivered")
-    return fill_milestones(orders.withColumn("was_undelivered", F.isnull(MILESTONES["delivered"]))).select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        F.col(MILESTONES["purchase"]).alias("purchased_at"),
-        is_estimate.alias("delivery_is_estimate"),
-        *(key for role, timestamp in MILESTONES.items() for key in role_keys(role, timestamp)),
-    )
+    recorded = {"purchased_at": F.col(MILESTONES["purchase"]), "delivered_at": F.col(MILESTONES["delivered"])}
+    keys = [key for role, timestamp in MILESTONES.items() for key in role_keys(role, timestamp)]
+    filled = fill_milestones(orders.withColumns(recorded))
+    return filled.select("order_id", "customer_id", "order_status", *recorded, *keys)
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -83,11 +79,12 @@ class Lookups(NamedTuple):
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse) -> Lookups:
         """The stored dimensions' surrogate keys; for customers, those of the current versions."""
+        payments = warehouse.dim_order_payments.read()
         return cls(
             warehouse.current_customers().selectExpr("customer_id", "customer_sk AS customer_fk"),
             warehouse.dim_seller.read().selectExpr("seller_id", "seller_sk AS seller_fk"),
             warehouse.dim_product.read().selectExpr("product_id", "product_sk AS product_fk"),
-            warehouse.dim_order_payments.read().selectExpr("order_id", "payment_sequential", "payment_sk AS payment_fk"),
+            payments.selectExpr("order_id", "payment_sequential", "payment_sk AS payment_fk"),
         )
 
     @classmethod
@@ -126,22 +123,18 @@ def stage_items(items: DataFrame, orders: DataFrame, lookups: Lookups) -> DataFr
     )
 
 
-def stage_orders(items: DataFrame, orders: DataFrame, lookups: Lookups, order_ids: DataFrame | None = None) -> DataFrame:
-    """``stage_items`` for the items of some orders only. Other items and payments are not shuffled."""
-    order_ids = key_set(orders, "order_id") if order_ids is None else order_ids
+def stage_orders(warehouse: Warehouse, items: DataFrame, orders: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """``stage_items`` for some orders only. If their ids can be broadcast, no other item or payment is shuffled."""
+    lookups = Lookups.of_warehouse(warehouse)
     lookups = lookups._replace(payments=having_keys(lookups.payments, order_ids))
     return stage_items(having_keys(items, order_ids), orders, lookups)
 
 
-def stage_unloaded(warehouse: Warehouse, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """``stage_orders`` without the lines already in the fact, of which only the orders' months are read."""
-    fact = warehouse.fact_orders
+def stage_unloaded(warehouse: Warehouse, items: DataFrame, orders: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``stage_orders`` without the items that are among the ``loaded`` lines."""
     order_ids = key_set(orders, "order_id")
-    staged = stage_orders(items, orders, Lookups.of_warehouse(warehouse), order_ids)
-    if not fact.is_loaded():
-        return staged
-    months = fact.partitions_of(orders.withColumnRenamed(MILESTONES["purchase"], "purchased_at"))
-    return lacking_keys(staged, having_keys(fact.read_partitions(months).select(*ITEM_KEY), order_ids))
+    staged = stage_orders(warehouse, items, orders, order_ids)
+    return lacking_keys(staged, having_keys(loaded.select(*ITEM_KEY), order_ids))
 
 
 @dataclass(frozen=True)
@@ -159,15 +152,16 @@ class LineBatch:
 
         They are numbered in purchase order, so the same shuffle lays the fact out by date.
         """
-        is_new = "reason IS NULL AND order_item_sk IS NULL" if "order_item_sk" in staged.columns else "reason IS NULL"
+        if "order_item_sk" not in staged.columns:
+            staged = staged.withColumn("order_item_sk", F.lit(None).cast("long"))
         # Loaded lines store keys instead of these ids, so only rejects carry them through the shuffle.
-        slim = staged.withColumns({name: F.expr(f"IF(reason IS NULL, NULL, {name})") for name in ("product_id", "seller_id")})
+        ids_of_rejects = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("product_id", "seller_id")}
         numbered, last_key = assign_keys(
-            slim,
+            staged.withColumns(ids_of_rejects),
             "order_item_sk",
             ["purchase_date_fk", *ITEM_KEY],
             after=warehouse.fact_orders.mark("last_key") if after is None else after,
-            where=F.expr(is_new),
+            where=F.expr("reason IS NULL AND order_item_sk IS NULL"),
         )
         return cls(warehouse, numbered.withColumn("run_no", F.lit(run_no)), run_no, last_key)
 
@@ -193,20 +187,31 @@ class LineBatch:
     def record_rejects(self) -> None:
         """Append the rejects, except those that are stored already with the same reason."""
         table = self.warehouse.rejected_items
-        table.append(lacking_keys(self.rejects, table.read().select(*ITEM_KEY, "reason")))
+        rejects = self.rejects.select(*table.schema.names)
+        table.append(unseen_rows(rejects, table.read(), [*ITEM_KEY, "reason"]) if table.is_loaded() else rejects)
 
-    def append(self) -> None:
+    def append(self, **marks: int) -> None:
         """Add the batch to the warehouse. The fact is published last, and whole or not at all."""
         draft, _ = concurrently(self.warehouse.spark, self.draft, self.record_rejects)
-        draft.append(**self.marks)
+        draft.append(**self.marks, **marks)
+
+
+def open_rejects(warehouse: Warehouse) -> DataFrame:
+    """The latest rejection of each item that no later run has loaded."""
+    latest = latest_rows(warehouse.rejected_items.read(), ITEM_KEY, ["run_no"])
+    lines = warehouse.fact_orders.read()
+    is_loaded_later = [*(latest[name] == lines[name] for name in ITEM_KEY), latest["run_no"] < lines["run_no"]]
+    return latest.join(lines, is_loaded_later, "left_anti")
 
 
-def replace_orders_fact(warehouse: Warehouse, sources: Sources, run_no: int = 1) -> LineBatch:
+def replace_orders_fact(warehouse: Warehouse, sources: Sources) -> LineBatch:
     """Load all items into the orders fact or the rejects, replacing both."""
     staged = stage_items(sources.items, sources.orders, Lookups.of_warehouse(warehouse))
-    batch = LineBatch.of(warehouse, staged, run_no, after=0)
+    batch = LineBatch.of(warehouse, staged, warehouse.next_run_no(), after=0)
     lines, rejects = concurrently(warehouse.spark, batch.draft, lambda: warehouse.rejected_items.draft(batch.rejects))
     _require_all_written(sources.items.select(*ITEM_KEY), lines, rejects)
+    # The new fact shows the orders as exported, so their updates have to be merged anew.
+    warehouse.order_changes.truncate()
     rejects.replace()
     lines.replace(**batch.marks)
     return batch

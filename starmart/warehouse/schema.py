@@ -132,10 +132,10 @@ STAR_TABLES = {
             "price": "decimal(18,2)",
             "freight_value": "decimal(18,2)",
             "order_status": "string",
-            # The exact purchase time, which watermarks need; the time key is cut to seconds.
+            # The purchase and delivery exactly as recorded. The keys are cut to seconds, and those of
+            # the delivery may stand for the estimate.
             "purchased_at": "timestamp_ntz NOT NULL",
-            # Whether the delivery was never recorded and the estimate stands in for it.
-            "delivery_is_estimate": "boolean NOT NULL",
+            "delivered_at": "timestamp_ntz",
             "run_no": "int NOT NULL",
         },
         business_key=ITEM_KEY,

@@ -2,5 +2,6 @@
 SELECT
     *,
     coalesce(strftime(COLUMNS('^(purchase|approved|carrier|delivered|estimated)$'), '%Y%m%d')::INT, -1) AS "\1_date_fk",
-    coalesce(floor(epoch(COLUMNS('^(purchase|approved|carrier|delivered|estimated)$')::TIME))::INT + 1, 1) AS "\1_time_fk"
+    coalesce(floor(epoch(COLUMNS('^(purchase|approved|carrier|delivered|estimated)$')::TIME))::INT + 1, 1)
+        AS "\1_time_fk"
 FROM (${order_lines})

@@ -45,7 +45,7 @@ LINE_COLUMNS = (
     "freight_value",
     "order_status",
     "purchased_at",
-    "delivery_is_estimate",
+    "delivered_at",
     "delivery_days",
     "is_late",
 )
@@ -104,6 +104,14 @@ class Star(ABC):
         reviews = self._with_roles(self._reviews(attributes, period), [REVIEW_ROLE], attributes)
         return reviews.selectExpr(*dict.fromkeys(REVIEW_COLUMNS + attributes))
 
+    def order_scores(self) -> DataFrame:
+        """For each reviewed order, the number of its ``scores`` and the sum of their ``points``."""
+        return (
+            self.reviews()
+            .groupBy("order_id")
+            .agg(F.count("review_score").alias("scores"), F.sum("review_score").alias("points"))
+        )
+
     def varies_within_order(self, attribute: str) -> bool:
         """Whether the lines of one order can differ in an attribute."""
         own = ("order_item_id", "price", "freight_value", *ENTITY_ATTRIBUTES["seller"], *ENTITY_ATTRIBUTES["product"])
@@ -221,7 +229,8 @@ class SourceStar(Star):
         if set(_wanted("product", attributes)) - {"product_id"}:
             products = product_members(sources.products, sources.translations)
         sellers = self._parties(sources.sellers, "seller", attributes)
-        return distinct_items(sources.items).join(sellers, "seller_id").join(products, "product_id").join(heads, "order_id")
+        items = distinct_items(sources.items).join(sellers, "seller_id").join(products, "product_id")
+        return items.join(heads, "order_id")
 
     def _reviews(self, attributes: Sequence[str], period: Period) -> DataFrame:
         reviews = review_rows(self.sources.reviews).where(period.selects(REVIEW_ROLE))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
 from starmart.runtime import output_folder
-from starmart.sources.schemas import FEEDS
+from starmart.sources.schemas import FEEDS, MILESTONES
 from starmart.sources.tables import Partitioning, Table, by_month
 from starmart.warehouse import schema
 
@@ -90,7 +90,7 @@ class Warehouse:
 
     @cached_property
     def rejected_items(self) -> Table:
-        """The items each run could not load, and why."""
+        """A log of the items that runs could not load, and why."""
         return self.table("rejected_items", schema.REJECTED_ITEMS)
 
     @cached_property
@@ -117,6 +117,21 @@ class Warehouse:
         """The current version of each customer."""
         return self.dim_customer.read(F.col("closed") == 0)
 
+    def lines_since(self, moment: datetime | None) -> DataFrame:
+        """The stored lines of the month of ``moment`` and later; all of them for ``None``."""
+        recent = F.expr("year * 100 + month") >= moment.year * 100 + moment.month if moment else None
+        return self.fact_orders.read(recent)
+
+    def lines_in_months_of(self, orders: DataFrame) -> DataFrame:
+        """The stored lines of the months in which any of the ``orders`` were bought."""
+        fact = self.fact_orders
+        purchases = orders.withColumnRenamed(MILESTONES["purchase"], "purchased_at")
+        return fact.read_partitions(fact.partitions_of(purchases)) if fact.is_loaded() else fact.read()
+
+    def next_run_no(self) -> int:
+        """A run number above those of all loads of the orders fact so far, whatever their kind."""
+        return max(self.fact_orders.mark("run_no"), self.watermark.mark("run_no")) + 1
+
     def load_state(self) -> LoadState:
         """The stored watermark; empty before the first run."""
         return LoadState(*self.watermark.read().first()) if self.watermark.is_loaded() else LoadState()
@@ -128,5 +143,6 @@ class Warehouse:
                 F.lit(state.run_no).alias("run_no"),
                 wall_clock(state.high_water).alias("high_water"),
                 wall_clock(state.arrived_through).alias("arrived_through"),
-            )
+            ),
+            run_no=state.run_no,
         )
