@@ -12,6 +12,7 @@ from starmart.catalog import jobs, parameters
 from starmart.plans.incremental import IncrementalRun
 from starmart.plans.ingest import ingest_csv_files, ingestion_report
 from starmart.plans.refresh import refresh
+from starmart.plans.reviews import refresh_reviews
 from starmart.runtime import build_session
 from starmart.sources.export import Sources
 from starmart.sources.schemas import RAW_TABLES
@@ -41,14 +42,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--months", type=int, nargs="+", default=(), help="the Month slicer")
     run.set_defaults(command=_run)
 
+    sql = commands.add_parser("sql", help="run a SQL query on the tables of a warehouse")
+    sql.add_argument("warehouse", help="the folder of the warehouse")
+    sql.add_argument("query")
+    sql.set_defaults(command=_sql)
+
     ingest = commands.add_parser("ingest", help="read CSV files into typed source tables")
     ingest.add_argument("target", help="the folder for the source tables")
     ingest.add_argument("files", nargs="+", type=_table_and_path, metavar="table=path")
     ingest.add_argument("--crlf", action="store_true", help="review records end in CR LF instead of LF")
     ingest.set_defaults(command=_ingest)
 
-    by_arrival = commands.add_parser("refresh", help="merge customer history and load newly arrived orders")
-    by_arrival.add_argument("--cutoff", type=datetime.fromisoformat, help="take only what arrived before this time")
+    by_arrival = commands.add_parser("refresh", help="merge customer history and load new orders and reviews")
+    by_arrival.add_argument("--cutoff", type=datetime.fromisoformat, help="leave out later orders and updates")
     by_arrival.set_defaults(command=_refresh)
 
     by_purchase = commands.add_parser("increment", help="load the orders bought after the watermark")
@@ -92,6 +98,12 @@ def _run(options: argparse.Namespace) -> None:
         _show(result)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session()
+    Warehouse(spark, options.warehouse).create_views()
+    _show(spark.sql(options.query))
+
+
 def _ingest(options: argparse.Namespace) -> None:
     paths = dict(options.files)
     ingested = ingest_csv_files(build_session(), paths, options.target, line_end="\r\n" if options.crlf else "\n")
@@ -100,8 +112,9 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse)
-    refresh(warehouse, Sources(spark, options.sources), options.cutoff)
+    sources, warehouse = Sources(spark, options.sources), Warehouse(spark, options.warehouse)
+    refresh(warehouse, sources, options.cutoff)
+    refresh_reviews(warehouse, sources)
     _print_state(warehouse)
 
 

@@ -1,9 +1,13 @@
-"""Unions, and lookup tables that are broadcast only after their size has been measured."""
+"""Unions and joins that stay efficient whether a side turns out small or large.
+
+Nothing here is broadcast before its size has been measured against the session's
+``spark.sql.autoBroadcastJoinThreshold``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +21,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored or checkpointed ``rows`` for broadcast if they measure under the session's limit.
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``."""
+    return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
 
-    The limit is ``spark.sql.autoBroadcastJoinThreshold``. Larger rows join by shuffle.
-    """
+
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not among ``keys``."""
+    return rows.join(keys, keys.columns, "left_anti").selectExpr(*rows.columns)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small enough to broadcast. They are read to find out, so that should be cheap."""
     if not all(isinstance(column.dataType, AtomicType) for column in rows.schema):
-        return rows
+        return False
     texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType | BinaryType)]
     row_bytes = " + ".join([f"{8 * (len(rows.schema) + 1)}L", *(f"nvl(octet_length({name}), 0)" for name in texts)])
     (size,) = rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(rows) if size <= limit else rows
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored or checkpointed rows for broadcast if they fit; larger ones join by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -42,6 +57,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
+def key_set(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct keys of ``rows``, ready for ``having_keys`` and ``lacking_keys``."""
+    return lookup_table(rows.select(*key).distinct())
+
+
 def join_for_grouping(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """An inner join whose result is then grouped by the same ``key``.
 
@@ -51,24 +71,15 @@ def join_for_grouping(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame
     return rows.join(lookup.withColumn("_key", F.col(key)), key).drop(key).withColumnRenamed("_key", key)
 
 
-def key_set(rows: DataFrame, *key: str) -> DataFrame:
-    """The distinct keys of ``rows``, ready for ``having_keys`` and ``lacking_keys``."""
-    return lookup_table(rows.select(*key).distinct())
+def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that thins out a large table before it is joined to the rows with these ``keys``.
 
-
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is among ``keys``."""
-    return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
-
-
-def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is not among ``keys``."""
-    return rows.join(keys, keys.columns, "left_anti").selectExpr(*rows.columns)
+    A few keys are broadcast, so that the table is only scanned and its other rows are never
+    shuffled. With many keys the filter would cost a shuffle itself, and all rows pass.
+    """
+    return partial(having_keys, keys=F.broadcast(keys)) if fits_broadcast(keys) else lambda rows: rows
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The checkpointed ``rows`` whose unique key is not in a much larger ``stored`` table.
-
-    An anti join alone would shuffle that table. With few rows it is only scanned here.
-    """
-    return lacking_keys(rows, having_keys(stored.select(*key), broadcast_if_small(rows.select(*key))))
+    """The checkpointed ``rows`` whose key is not in a much larger ``stored`` table."""
+    return lacking_keys(rows, stored.select(*key).transform(prefilter(rows.select(*key))))

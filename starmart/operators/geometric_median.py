@@ -28,6 +28,7 @@ from starmart.runtime import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SECTORS = 64
+MAX_REFINEMENTS = 20
 # Distances below this are negligible: the radius of the innermost cells and the absolute tolerance.
 RESOLUTION = 1e-6
 SOLVER_STEPS = 500
@@ -42,15 +43,16 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float) -> DataFram
     middles = [F.percentile_approx(axis, 0.5, 100).alias(f"centre_{axis}") for axis in "xy"]
     anchors = lookup_table(points.groupBy(key).agg(*middles))
     is_proven = F.col("upper") <= F.col("lower") * (1 + tolerance) + 2 * RESOLUTION
-    settled, sectors = [], SECTORS
-    while True:
-        groups = _condense(join_for_grouping(points, anchors, key), key, sectors)
+    settled = []
+    for refinement in range(MAX_REFINEMENTS):
+        groups = _condense(join_for_grouping(points, anchors, key), key, SECTORS << refinement)
         solved = checkpoint(_solve_groups(groups, key, tolerance / 4))
         settled.append(solved.where(is_proven).drop("lower", "upper"))
         unproven = solved.where(~is_proven).drop("lower", "upper")
         if unproven.isEmpty():
             return union_all(settled)
-        anchors, sectors = broadcast_if_small(unproven), sectors * 2
+        anchors = broadcast_if_small(unproven)
+    raise ArithmeticError(f"A tolerance of {tolerance} could not be reached for every {key}.")
 
 
 def _condense(points: DataFrame, key: str, sectors: int) -> DataFrame:

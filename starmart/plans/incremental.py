@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import total
-from starmart.functions.dates import during, wall_clock
+from starmart.functions.dates import wall_clock
 from starmart.operators.combining import lacking_keys, union_all
 from starmart.operators.constraints import require_unique
-from starmart.plans.cutoffs import CUTOFFS, Cutoff
+from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
 from starmart.sources.export import Sources
 from starmart.sources.schemas import ITEM_KEY, MILESTONES
 from starmart.warehouse.dimensions import load_entities
@@ -87,11 +87,6 @@ class IncrementalRun:
         )
 
 
-def arrived_before(sources: Sources, cutoff: Cutoff) -> Sources:
-    """The sources as a run sees them: only the orders that arrived before its cutoff."""
-    return sources.replacing(raw_orders=sources.orders.where(during("arrived_at", None, cutoff)))
-
-
 def load_fact_orders_incremental(
     spark: SparkSession,
     source_dir: str,

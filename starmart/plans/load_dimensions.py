@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import during
 from starmart.operators.combining import having_keys, union_all
-from starmart.plans.cutoffs import CUTOFFS, Cutoff
+from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
 from starmart.sources.export import Sources
 from starmart.warehouse import dimensions
 from starmart.warehouse.dimensions import ADDRESS, CUSTOMER_HISTORY, HISTORY_START
@@ -59,8 +59,7 @@ def extend_dim_payment(
     for load_no, cutoff in enumerate(cutoffs, 1):
         members = dimensions.payment_members(sources.payments)
         if cutoff:
-            arrived = sources.orders.where(during("arrived_at", None, cutoff))
-            members = having_keys(members, arrived.select("order_id").distinct())
+            members = having_keys(members, arrived_before(sources, cutoff).orders.select("order_id").distinct())
         dimensions.extend_dimension(warehouse, "dim_order_payments", members, load_no)
     return warehouse.dim_order_payments.read()
 

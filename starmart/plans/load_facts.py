@@ -21,6 +21,12 @@ def lines_with_business_keys(warehouse: Warehouse, roles: tuple[str, ...], *colu
     return lines.select("order_item_sk", *ITEM_KEY, *members, *role_keys, *columns)
 
 
+def reviews_with_business_keys(warehouse: Warehouse) -> DataFrame:
+    """The stored reviews, showing the customer that their key points to."""
+    columns = ("review_sk", "review_id", "order_id", "customer_id", "review_date_fk", "review_time_fk", "review_score")
+    return StoredStar(warehouse).reviews(*columns).select(*columns)
+
+
 def load_fact_orders(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the entity dimensions, then replace the orders fact and its rejects from all items."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
@@ -34,8 +40,7 @@ def load_fact_reviews(spark: SparkSession, source_dir: str, target_dir: str | No
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
     load_customers(warehouse, sources)
     replace_reviews_fact(warehouse, sources)
-    columns = ("review_sk", "review_id", "order_id", "customer_id", "review_date_fk", "review_time_fk", "review_score")
-    return StoredStar(warehouse).reviews(*columns).select(*columns)
+    return reviews_with_business_keys(warehouse)
 
 
 def rejected_order_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

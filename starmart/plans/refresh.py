@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import during, wall_clock
-from starmart.operators.combining import broadcast_if_small, having_keys
+from starmart.operators.combining import broadcast_if_small, having_keys, prefilter
 from starmart.operators.constraints import missing_keys
 from starmart.plans.cutoffs import CUTOFFS, Cutoff
 from starmart.plans.incremental import latest_purchase
@@ -58,7 +58,7 @@ def refresh(
     staged = stage_unloaded(warehouse, sources.items, orders, warehouse.lines_in_months_of(orders))
     batch = LineBatch.of(warehouse, staged, run_no)
     batch.append()
-    their_items = having_keys(sources.items, broadcast_if_small(orders.select("order_id")))
+    their_items = sources.items.transform(prefilter(orders.select("order_id")))
     finish_run(batch, sources.replacing(raw_orders=orders, raw_order_items=their_items), before)
 
 

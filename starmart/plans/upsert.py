@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.combining import broadcast_if_small, having_keys, key_set, union_all
+from starmart.operators.combining import broadcast_if_small, prefilter, union_all
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
 from starmart.sources.merging import replace_keys
@@ -22,8 +22,7 @@ def winning_updates(orders: DataFrame, merged: DataFrame, updates: DataFrame) ->
     ``is_change`` says whether it differs from the order as known so far: the latest of the
     ``merged`` updates, or else the exported row.
     """
-    order_ids = key_set(updates, "order_id")
-    known = having_keys(union_all([orders.select(*ORDER_COLUMNS), merged]), order_ids)
+    known = union_all([orders.select(*ORDER_COLUMNS), merged]).transform(prefilter(updates.select("order_id")))
     rows = union_all([known.withColumn("is_known", F.lit(True)), updates.withColumn("is_known", F.lit(False))])
     content = f"struct({', '.join(ORDER_COLUMNS)})"
     # An exported row has no update time and sorts first; a known update beats its own copy.
@@ -48,12 +47,10 @@ def merge_order_updates(warehouse: Warehouse, sources: Sources, updates: DataFra
     fact = warehouse.fact_orders
     winners = checkpoint(winning_updates(sources.orders, warehouse.order_changes.read(), updates))
     changed = winners.where("is_change")
-    order_ids = broadcast_if_small(changed.select("order_id"))
-    stored_keys = having_keys(fact.read(), order_ids).select(*ITEM_KEY, "order_item_sk")
-    staged = stage_orders(warehouse, sources.items, changed, order_ids)
-    batch = LineBatch.of(warehouse, staged.join(stored_keys, ITEM_KEY, "left"), warehouse.next_run_no())
+    staged = stage_orders(warehouse, sources.items, changed, fact.read())
+    batch = LineBatch.of(warehouse, staged, warehouse.next_run_no())
     batch.record_rejects()
-    replace_keys(fact, order_ids, batch.lines, **batch.marks)
+    replace_keys(fact, broadcast_if_small(changed.select("order_id")), batch.lines, **batch.marks)
     warehouse.order_changes.append(winners)
     return batch
 

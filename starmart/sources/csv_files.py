@@ -7,6 +7,8 @@ for an integer, and can drop a control character from quoted text.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -42,16 +44,16 @@ def _quoted(text: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
-def _split(record: Column) -> Column:
-    """The fields of a sound record, still in their quotes."""
-    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+def _content(field: Column) -> Column:
+    """A field without its quoting; null if it is empty."""
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def _content(field: str) -> str:
-    """SQL for a field without its quoting; null if it is empty."""
-    unquoted = f"replace(substring({field}, 2, length({field}) - 2), '\"\"', '\"')"
-    return f"nullif(IF(startswith({field}, '\"'), {unquoted}, {field}), '')"
+def _split(record: Column) -> Column:
+    """The contents of a sound record's fields."""
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.transform(F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ",")), _content)
 
 
 def write_records(records: DataFrame, path: str, folder_by: str) -> None:
@@ -87,23 +89,21 @@ def read_records(
     texts = _spanning_texts(reader, path, line_end) if multi_line else _line_texts(reader, path)
     text = F.col("text")
     is_sound = F.col("is_verbatim") & _is_record(text, f"{{{len(table.columns) - 1}}}")
-    contents = ", ".join(f"{_content(f'raw_fields[{place}]')} AS {name}" for place, name in enumerate(table.columns))
-    is_header = " AND ".join(f"fields.{name} <=> '{name}'" for name in table.columns)
-    unsplit = F.when(F.isnull("raw_fields"), F.when(_is_record(text), "wrong_field_count").otherwise("broken_quoting"))
+    fields = {name: F.get("fields", place) for place, name in enumerate(table.columns)}
+    unsplit = F.when(F.isnull("fields"), F.when(_is_record(text), "wrong_field_count").otherwise("broken_quoting"))
     misfits = [
-        F.expr(f"IF(fields.{name} IS NOT NULL AND {name} IS NULL, 'bad_value: {name}', NULL)")
+        F.when(F.isnull(name) & fields[name].isNotNull(), f"bad_value: {name}")
         for name, kind in table.columns.items()
-        if kind in VALUE_PATTERNS
+        if kind != "string"
     ]
     return (
         texts.where(~(F.col("is_verbatim") & text.rlike(_BLANK)))
         # As the output of a generator a record is split once, not again in each later filter.
-        .withColumn("raw_fields", F.explode(F.array(F.when(is_sound, _split(text)))))
-        .withColumn("fields", F.expr(f"struct({contents})"))
-        .where(f"NOT ({is_header})")
-        .selectExpr("*", *(f"{_typed(f'fields.{name}', kind)} AS {name}" for name, kind in table.columns.items()))
-        .withColumn("reason", F.coalesce(unsplit, *misfits))
-        .selectExpr(*table.columns, "file_path", "reason", "IF(reason IS NULL, NULL, text) AS record_text")
+        .withColumn("fields", F.explode(F.array(F.when(is_sound, _split(text)))))
+        .where(~F.col("fields").eqNullSafe(F.lit(list(table.columns))))
+        .withColumns({name: _typed(fields[name], kind) for name, kind in table.columns.items()})
+        .withColumn("reason", F.get(F.array_compact(F.array(unsplit, *misfits)), 0))
+        .select(*table.columns, "file_path", "reason", F.when(F.isnotnull("reason"), text).alias("record_text"))
     )
 
 
@@ -117,13 +117,12 @@ def quarantined(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").select("file_path", "record_text", "reason")
 
 
-def _typed(text: str, kind: str) -> str:
-    """SQL that converts text to a type, giving null if it does not have the type's form or range."""
+def _typed(text: Column, kind: str) -> Column:
+    """Text converted to a type; null if it does not have the type's form or range."""
     if kind == "string":
         return text
-    value = f"try_cast({text} AS {kind})"
-    in_range = f"abs({value}) < double('inf')" if kind == "double" else "true"
-    return rf"IF({text} RLIKE r'\A{VALUE_PATTERNS[kind]}\z' AND {in_range}, {value}, NULL)"
+    value = F.when(text.rlike(rf"\A{VALUE_PATTERNS[kind]}\z"), text.try_cast(kind))
+    return F.when(F.abs(value) < math.inf, value) if kind == "double" else value
 
 
 def _line_texts(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -41,6 +41,8 @@ class OrderCsvIngest(StreamJob):
         self.ledger = warehouse.table("order_file_ledger", LEDGER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id < self.ledger.mark("batch_id"):
+            raise RuntimeError(f"The checkpoint in {self.folder} is older than the tables it has written.")
         records = checkpoint(batch)
         loaded_purchase = f"IF(reason IS NULL, {MILESTONES['purchase']}, NULL)"
         entries = records.groupBy("file_path").agg(

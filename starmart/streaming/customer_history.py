@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
-from starmart.operators.combining import having_keys, key_set, union_all
+from starmart.operators.combining import having_keys, join_for_grouping, key_set, union_all
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
 from starmart.sources.merging import replace_keys
@@ -43,7 +43,8 @@ class CustomerHistory(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         updates = batch.where(F.col("extracted_at") > wall_clock(self.start_date)).drop("customer_unique_id")
         customer_ids = key_set(updates, "customer_id")
-        logged = update_states(having_keys(self.log.append(updates).read(), customer_ids))
+        self.log.append(updates)
+        logged = update_states(join_for_grouping(self.log.read(), customer_ids, "customer_id"))
         states = union_all([having_keys(self.first_versions, customer_ids), logged])
         replace_keys(self.history, customer_ids, checkpoint(CUSTOMER_HISTORY.versions(states)))
 

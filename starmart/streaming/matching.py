@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import whole_seconds
-from starmart.operators.combining import having_keys, key_set
+from starmart.operators.combining import prefilter
 from starmart.runtime import concurrently
 from starmart.sources.export import Sources
 from starmart.sources.merging import append_unseen
@@ -37,13 +37,13 @@ class ReviewMatcher(StreamJob):
         days = events.selectExpr("date(happened_at) AS day").distinct()
         reach = F.sequence(F.date_sub("day", self.within_days), F.date_add("day", self.within_days))
         in_reach = days.select(F.explode(reach).alias("happened_at"))
-        _, months, order_ids = concurrently(
+        _, months, of_these_orders = concurrently(
             batch.sparkSession,
             lambda: self.log.append(events),
             lambda: self.log.partitions_of(in_reach),
-            lambda: key_set(events, "order_id"),
+            lambda: prefilter(events.select("order_id")),
         )
-        append_unseen(self.matches, self._match(having_keys(self.log.read_partitions(months), order_ids)), REVIEW_KEY)
+        append_unseen(self.matches, self._match(of_these_orders(self.log.read_partitions(months))), REVIEW_KEY)
 
     def _match(self, events: DataFrame) -> DataFrame:
         orders = events.where("review_id IS NULL").selectExpr("order_id", "customer_id", "happened_at AS purchased_at")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import whole_seconds
-from starmart.operators.combining import having_keys, key_set, union_all
+from starmart.operators.combining import having_keys, join_for_grouping, key_set, union_all, unseen_rows
 from starmart.operators.history import latest_rows
 from starmart.plans.load_facts import lines_with_business_keys
 from starmart.runtime import checkpoint
@@ -51,10 +51,10 @@ class OrderStates(StreamJob):
             self.states.replace(orders.select(*ORDER_COLUMNS).distinct().selectExpr("*", *never_updated))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        order_ids = key_set(batch, "order_id")
-        sent = batch.select("order_id", "update_id")
-        self.received.append(sent.subtract(having_keys(self.received.read(), order_ids)))
-        received = having_keys(self.received.read(), order_ids)
+        sent = checkpoint(batch.select("order_id", "update_id").distinct())
+        self.received.append(unseen_rows(sent, self.received.read(), ["update_id"]))
+        order_ids = key_set(sent, "order_id")
+        received = join_for_grouping(self.received.read(), order_ids, "order_id")
         counts = received.groupBy("order_id").agg(F.count("*").alias("update_count"))
         candidates = union_all([having_keys(self.states.read(), order_ids).drop("update_count"), batch])
         latest = latest_rows(candidates, ["order_id"], ["updated_at", "update_id"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import ratio, sums, total
 from starmart.functions.dates import date_of_key
 from starmart.functions.labels import label
-from starmart.operators.combining import having_keys, key_set
+from starmart.operators.combining import prefilter
 from starmart.sources.export import Sources
 from starmart.sources.merging import append_unseen
 from starmart.sources.schemas import ITEM_KEY, REVIEW_KEY
@@ -47,8 +47,8 @@ class RunningTotals(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._add_last_entry()
-        order_ids = key_set(batch, "order_id")
-        concerned = {name: having_keys(self.sources[name], order_ids) for name in ("raw_orders", "raw_order_payments")}
+        of_these_orders = prefilter(batch.select("order_id"))
+        concerned = {name: of_these_orders(self.sources[name]) for name in ("raw_orders", "raw_order_payments")}
         append_unseen(self.ledger, self.events(batch, self.sources.replacing(**concerned)), self.event_key)
         self._add_last_entry()
 

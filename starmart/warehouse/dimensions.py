@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
 from starmart.functions.labels import UNKNOWN, label
-from starmart.operators.combining import having_keys, lacking_keys, union_all
+from starmart.operators.combining import lacking_keys, prefilter, union_all
 from starmart.operators.constraints import require_none, require_unique
 from starmart.operators.history import History, latest_rows
 from starmart.operators.ordering import assign_keys
@@ -175,6 +175,6 @@ def merge_customer_updates(warehouse: Warehouse, updates: DataFrame, start: date
         return
     touched = revised.where("is_current").select("customer_id")
     draft = dimension.draft(union_all([lacking_keys(current, touched), revised]), clustered=True)
-    merged = having_keys(draft.rows.unionByName(dimension.read(F.col("closed") == 1)), touched)
+    merged = draft.rows.unionByName(dimension.read(F.col("closed") == 1)).transform(prefilter(touched))
     require_none(CUSTOMER_HISTORY.broken_chains(merged), "Customers have overlapping or no current versions")
     draft.replace_partitions(["closed=0"], last_key=new_last_key)

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, time_key
-from starmart.operators.combining import having_keys, key_set, lacking_keys, union_all, unseen_rows
+from starmart.operators.combining import prefilter, union_all, unseen_rows
 from starmart.operators.constraints import DataQualityError
 from starmart.operators.history import latest_rows
-from starmart.operators.ordering import assign_keys
+from starmart.operators.ordering import Numbered, assign_keys
 from starmart.runtime import concurrently
 from starmart.sources.export import Sources
 from starmart.sources.schemas import ITEM_KEY, MILESTONES, REVIEW_KEY
@@ -123,18 +123,18 @@ def stage_items(items: DataFrame, orders: DataFrame, lookups: Lookups) -> DataFr
     )
 
 
-def stage_orders(warehouse: Warehouse, items: DataFrame, orders: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """``stage_items`` for some orders only. If their ids can be broadcast, no other item or payment is shuffled."""
+def stage_orders(warehouse: Warehouse, items: DataFrame, orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """``stage_items`` for the items of some orders, with the ``order_item_sk`` of those among the ``stored`` lines."""
+    of_these_orders = prefilter(orders.select("order_id"))
     lookups = Lookups.of_warehouse(warehouse)
-    lookups = lookups._replace(payments=having_keys(lookups.payments, order_ids))
-    return stage_items(having_keys(items, order_ids), orders, lookups)
+    lookups = lookups._replace(payments=of_these_orders(lookups.payments))
+    staged = stage_items(of_these_orders(items), orders, lookups).where("has_order")
+    return staged.join(of_these_orders(stored.select(*ITEM_KEY, "order_item_sk")), ITEM_KEY, "left")
 
 
-def stage_unloaded(warehouse: Warehouse, items: DataFrame, orders: DataFrame, loaded: DataFrame) -> DataFrame:
-    """``stage_orders`` without the items that are among the ``loaded`` lines."""
-    order_ids = key_set(orders, "order_id")
-    staged = stage_orders(warehouse, items, orders, order_ids)
-    return lacking_keys(staged, having_keys(loaded.select(*ITEM_KEY), order_ids))
+def stage_unloaded(warehouse: Warehouse, items: DataFrame, orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """``stage_orders`` without the items that are among the ``stored`` lines."""
+    return stage_orders(warehouse, items, orders, stored).where("order_item_sk IS NULL")
 
 
 @dataclass(frozen=True)
@@ -217,11 +217,20 @@ def replace_orders_fact(warehouse: Warehouse, sources: Sources) -> LineBatch:
     return batch
 
 
+def with_customer_key(warehouse: Warehouse, reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give each review the key of the current version of its order's customer, if there is one."""
+    customers = warehouse.current_customers().selectExpr("customer_id", "customer_sk AS customer_fk")
+    return with_buyer(reviews, orders, customers).drop("customer_id")
+
+
+def number_reviews(reviews: DataFrame, after: int = 0) -> Numbered:
+    """Give reviews their surrogate keys in date order, which also lays them out for the fact."""
+    return assign_keys(reviews, "review_sk", ["review_date_fk", *REVIEW_KEY], after)
+
+
 def replace_reviews_fact(warehouse: Warehouse, sources: Sources) -> None:
     """Load all reviews into the reviews fact, replacing it."""
-    customers = warehouse.current_customers().selectExpr("customer_id", "customer_sk AS customer_fk")
-    staged = with_buyer(review_rows(sources.reviews), sources.orders, customers).drop("customer_id")
-    numbered, last_key = assign_keys(staged, "review_sk", ["review_date_fk", *REVIEW_KEY])
+    numbered, last_key = number_reviews(with_customer_key(warehouse, review_rows(sources.reviews), sources.orders))
     draft = warehouse.fact_reviews.draft(numbered, clustered=True)
     _require_all_written(sources.reviews.select(*REVIEW_KEY), draft)
     draft.replace(last_key=last_key)

@@ -113,6 +113,11 @@ class Warehouse:
         """One row per audited incremental run."""
         return self.table("run_log", schema.RUN_LOG)
 
+    def create_views(self) -> None:
+        """Let SQL in this session read the eight tables of the star, as they are now, under their names."""
+        for name in schema.STAR_TABLES:
+            self[name].read().createOrReplaceTempView(name)
+
     def current_customers(self) -> DataFrame:
         """The current version of each customer."""
         return self.dim_customer.read(F.col("closed") == 0)

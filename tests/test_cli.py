@@ -19,7 +19,7 @@ def test_a_slicer_is_refused_by_a_job_without_one():
         main(["run", "clean_products", "anywhere", "--years", "2023"])
 
 
-def test_from_csv_files_to_a_report(spark, tmp_path):
+def test_from_csv_files_to_a_report(spark, tmp_path, capsys):
     orders = [order("a", "2022-03-01"), order("b", "2023-01-01"), order("c", "2023-02-01"), order("d", "2023-03-01")]
     exported = Sources(spark, write_shop(tmp_path / "export", orders[:2]))
     for name, table in RAW_TABLES.items():
@@ -33,3 +33,6 @@ def test_from_csv_files_to_a_report(spark, tmp_path):
     main(["increment", write_shop(tmp_path / "march", orders), warehouse])
     main(["run", "revenue_by_month", warehouse, "--years", "2023", "--output", report])
     assert sorted(spark.read.parquet(report).collect()) == [("01", 10), ("02", 10), ("03", 10)]
+
+    main(["sql", warehouse, "SELECT max(holiday_name) FROM fact_orders JOIN dim_date ON purchase_date_fk = date_sk"])
+    assert "New Year's Day" in capsys.readouterr().out

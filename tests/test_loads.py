@@ -10,11 +10,13 @@ import pytest
 
 from starmart.operators.constraints import DataQualityError
 from starmart.plans.build import build_warehouse
-from starmart.plans.incremental import IncrementalRun, arrived_before
+from starmart.plans.cutoffs import arrived_before
+from starmart.plans.incremental import IncrementalRun
 from starmart.plans.load_dimensions import extend_dim_payment, merge_customer_history
 from starmart.plans.load_facts import load_fact_orders
 from starmart.plans.prepare import prepare_source_database
 from starmart.plans.refresh import refresh
+from starmart.plans.reviews import refresh_fact_reviews
 from starmart.plans.upsert import merge_order_updates
 from starmart.quality.load_checks import monthly_balance
 from starmart.sources.export import Sources
@@ -133,6 +135,14 @@ def test_a_merge_keeps_keys_and_survives_stops_replays_and_old_updates(spark, tm
         assert february_file in lines.inputFiles()
 
 
+def test_a_review_gets_its_customer_once_its_order_has_arrived(spark, tmp_path, warehouse):
+    orders = [order("late", "2023-05-01", arrived_at="2023-09-01")]
+    shop = write_shop(tmp_path, orders, raw_order_reviews=[("r", "late", 5, None, None, datetime(2023, 5, 9))])
+    for cutoff, customer_id in ((JUNE, None), (None, "c"), (None, "c")):
+        reviews = refresh_fact_reviews(spark, shop, warehouse.path, [cutoff])
+        assert reviews.select("review_sk", "customer_id").collect() == [(1, customer_id)]
+
+
 def test_an_increment_can_follow_a_full_load(spark, tmp_path, warehouse):
     orders = [order("a", "2023-01-01"), order("b", "2023-02-01")]
     for _ in range(2):
