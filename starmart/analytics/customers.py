@@ -61,7 +61,8 @@ def revenue_by_state_at_purchase(spark: SparkSession, source_dir: str) -> DataFr
         "customer_id", F.col("start_date").alias("moment"), label("customer_state").alias("updated_state")
     )
     last_changes = latest_rows(changes, ["customer_id"], ["moment"]).toDF("customer_id", "last_update", "last_state")
-    customers = sources.customers.join(last_changes, "customer_id", "left")
+    first_states = sources.customers.select("customer_id", "customer_state")
+    customers = lookup_table(first_states.join(last_changes, "customer_id", "left"))
     star = SourceStar(sources.replacing(raw_customers=customers))
     first_state = label("customer_state")
     state_now = F.coalesce("last_state", first_state)

@@ -12,7 +12,7 @@ from starmart.operators.kmeans import weighted_kmeans
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
 from starmart.sources.schemas import ZIP
-from starmart.warehouse.cleaning import reduce_points
+from starmart.warehouse.cleaning import mean_positions
 
 
 def robust_zip_centres(spark: SparkSession, source_dir: str, tolerance: float = 0.01) -> DataFrame:
@@ -52,7 +52,7 @@ def cluster_delivery_regions(
         .groupBy(F.col("customer_zip_code_prefix").alias(ZIP))
         .agg(F.sum("count").alias("weight"))
     )
-    positions = reduce_points(sources.geolocation).selectExpr(ZIP, "geolocation_lat AS x", "geolocation_lng AS y")
+    positions = mean_positions(sources.geolocation).selectExpr(ZIP, "geolocation_lat AS x", "geolocation_lng AS y")
     zips = checkpoint(demand.join(positions.where(all_finite("x", "y")), ZIP))
     busiest = [(row.x, row.y) for row in zips.orderBy(F.desc("weight"), ZIP).take(regions)]
     return weighted_kmeans(zips, busiest, max_iterations).selectExpr(

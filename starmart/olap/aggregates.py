@@ -36,7 +36,7 @@ class MonthlyAggregate:
             return
         if self.customer_sales.mark("run_no") < run_no:
             self.customer_sales.append(_customer_sales(new_lines, run_no), run_no=run_no)
-        months = self.cells.partitions_of(self.customer_sales.read_last_write())
+        months = self.cells.partitions_of(self.customer_sales.read_change())
         cells = self.customer_sales.read_partitions(months).groupBy(*CELL).agg(
             F.sum("line_count").alias("line_count"),
             F.count_distinct("customer_id").alias("customer_count"),

@@ -36,7 +36,7 @@ def weighted_kmeans(points: DataFrame, start: Sequence[Point], max_iterations: i
 
 
 def _as_array(centres: Sequence[Point]) -> str:
-    listed = ", ".join(f"({x!r}D, {y!r}D)" for x, y in centres)
+    listed = ", ".join(f"('{x!r}', '{y!r}')" for x, y in centres)
     return f"CAST(array({listed}) AS array<struct<x: double, y: double>>)"
 
 

@@ -51,9 +51,7 @@ class IncrementalRun:
         orders = self.sources.orders
         if self.bought_after:
             orders = orders.where(F.col(MILESTONES["purchase"]) > wall_clock(self.bought_after))
-        loaded = self.warehouse.lines_since(self.bought_after)
-        staged = stage_unloaded(self.warehouse, self.sources.items, orders, loaded)
-        return LineBatch.of(self.warehouse, staged, self.run_no)
+        return LineBatch.of(self.warehouse, stage_unloaded(self.warehouse, self.sources.items, orders), self.run_no)
 
     def append(self) -> None:
         """Add this run's lines and rejects, unless the fact has them already."""

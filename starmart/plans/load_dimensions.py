@@ -77,6 +77,7 @@ def merge_customer_history(
     for since, cutoff in pairwise([None, *cutoffs]):
         extracts = sources.customer_updates.where(during("extracted_at", since, cutoff))
         dimensions.merge_customer_updates(warehouse, extracts, start)
+    dimensions.require_sound_history(warehouse.dim_customer.read())
     return warehouse.dim_customer.read().drop("customer_zip_is_placeholder")
 
 

@@ -93,6 +93,9 @@ def _page_cells(star: Star, figures: Sequence[Measure], charts: Sequence[Chart])
     measures = list(dict.fromkeys([*figures, *(chart.measure for chart in charts)]))
     facts = dict.fromkeys(measure.fact for measure in measures)
     monthly = union_all(_monthly_parts(star, fact, figures, charts) for fact in facts)
+    if members := [member for fact in facts for member in _members(fact, measures)]:
+        # With a member's months in one task, its four selections need no shuffle to be made distinct.
+        monthly = monthly.repartition("axis", "label", *members)
     # An undated row has no year or month, and so is left only in the selection of everything.
     selections = "stack(4, 0, 0, 0, month, year, 0, year, month) AS (slice_year, slice_month)"
     selected = monthly.selectExpr("*", selections).dropna(subset=SELECTION)

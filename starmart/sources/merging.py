@@ -11,16 +11,16 @@ from starmart.runtime import checkpoint
 from starmart.sources.tables import Table
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append those ``rows`` whose key the table lacks.
+def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], **marks: int) -> None:
+    """Append those of the ``rows``, one per key, whose key the table lacks.
 
-    Rows with one key must be copies. A stored copy then lies in the same partition, so only the
-    keys of those partitions are read, and with few ``rows`` none of them is shuffled.
+    A key must always fall in the same partition, because only the keys of the rows' own
+    partitions are read.
     """
-    offered = checkpoint(rows.distinct())
+    offered = checkpoint(rows)
     if table.is_loaded():
         offered = unseen_rows(offered, table.read_partitions(table.partitions_of(offered)), key)
-    table.append(offered)
+    table.append(offered, **marks)
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **marks: int) -> None:

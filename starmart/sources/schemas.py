@@ -22,6 +22,7 @@ PRODUCT_MEASUREMENTS = (
 )
 
 ZIP = "geolocation_zip_code_prefix"
+COORDINATES = ("geolocation_lat", "geolocation_lng")
 
 CUSTOMER_COLUMNS = {
     "customer_id": "string",
@@ -124,6 +125,9 @@ FEEDS = {
     ),
 }
 
+# Of an order's updates, the last by these columns holds.
+UPDATE_ORDER = ("updated_at", "update_id")
+
 SOURCE_TABLES = RAW_TABLES | FEEDS
 
 ITEM_KEY = RAW_TABLES["raw_order_items"].key

@@ -49,6 +49,7 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
 
@@ -71,9 +72,9 @@ class Table:
         self.schema = StructType.fromDDL(schema) if schema else None
         self.partitioning = dict(partitioning or {})
 
-    def version(self) -> Version:
-        """The latest published version."""
-        text = self.folder.read_last("_versions/*.json")
+    def version(self, number: int | None = None) -> Version:
+        """A published version; by default the latest."""
+        text = self.folder.read_last(_version_file(number) if number else "_versions/*.json")
         return Version(**json.loads(text)) if text else Version()
 
     def is_loaded(self) -> bool:
@@ -95,9 +96,9 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
         return self.scan(version.folders, schema, where)
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest change wrote."""
-        version = self.version()
+    def read_change(self, number: int | None = None) -> DataFrame:
+        """Only the rows that were written for one version; by default for the latest."""
+        version = self.version(number)
         return self.scan(version.folders[-1:], StructType.fromJson(version.schema))
 
     def scan(self, folders: Collection[str], schema: StructType, where: Column | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ class Table:
         levels = [StructField("write", StringType()), *(StructField(name, IntegerType()) for name in self.partitioning)]
         reader = self.spark.read.schema(StructType(schema.fields + levels)).option("basePath", self.folder.path)
         rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
-        return (rows if where is None else rows.where(where)).drop(*(level.name for level in levels))
+        return (rows if where is None else rows.where(where)).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _partition_name(self) -> Column:
         levels = ", ".join(f"concat('{name}=', {name})" for name in self.partitioning)
@@ -137,6 +138,8 @@ class Table:
         splits a large partition over many tasks and keeps small ones from fragmenting.
         """
         base = self.version()
+        if base.folders and base.partition_by != list(self.partitioning):
+            raise ValueError(f"To write to {self.folder.path}, open it with its partitioning by {base.partition_by}.")
         if self.schema:
             rows = rows.selectExpr(*map(_conform, self.schema))
         draft = Draft(self, base, f"write={uuid.uuid4().hex}", self.schema or rows.schema)
@@ -173,8 +176,9 @@ class Table:
 
     def publish(self, base: Version, schema: StructType, folders: list[str], marks: Mapping[str, int]) -> None:
         """Store the version after ``base``; fails if another writer has stored it meanwhile."""
-        version = Version(base.number + 1, schema.jsonValue(), folders, {**base.marks, **marks})
-        self.folder.create(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        marks = {**base.marks, **marks}
+        version = Version(base.number + 1, schema.jsonValue(), list(self.partitioning), folders, marks)
+        self.folder.create(_version_file(version.number), json.dumps(asdict(version)))
 
 
 @dataclass(frozen=True)
@@ -213,6 +217,10 @@ class Draft:
         self.table.publish(self.base, self.schema, [*kept, self.name], marks)
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
 def _conform(column: StructField) -> str:
     value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
     if not column.nullable:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import whole_seconds
 from starmart.operators.combining import prefilter
-from starmart.runtime import concurrently
+from starmart.runtime import checkpoint, concurrently
 from starmart.sources.export import Sources
 from starmart.sources.merging import append_unseen
 from starmart.sources.schemas import MILESTONES, REVIEW_KEY
@@ -33,7 +33,7 @@ class ReviewMatcher(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         happened_at = f"nvl({MILESTONES['purchase']}, review_created_at) AS happened_at"
         events = within_calendar(batch).selectExpr(*REVIEW_KEY, "customer_id", "review_score", happened_at)
-        events = events.where("happened_at IS NOT NULL")
+        events = checkpoint(events.where("happened_at IS NOT NULL").distinct())
         days = events.selectExpr("date(happened_at) AS day").distinct()
         reach = F.sequence(F.date_sub("day", self.within_days), F.date_add("day", self.within_days))
         in_reach = days.select(F.explode(reach).alias("happened_at"))
@@ -49,7 +49,8 @@ class ReviewMatcher(StreamJob):
         orders = events.where("review_id IS NULL").selectExpr("order_id", "customer_id", "happened_at AS purchased_at")
         reviews = events.where("review_id IS NOT NULL").drop("customer_id")
         return (
-            reviews.join(orders.distinct(), "order_id")
+            reviews.distinct()
+            .join(orders.distinct(), "order_id")
             .where(f"happened_at BETWEEN purchased_at AND purchased_at + INTERVAL {self.within_days} DAYS")
             .withColumn("days_to_review", F.datediff("happened_at", "purchased_at"))
             .select("review_id", "order_id", "customer_id", "review_score", "days_to_review", "purchased_at")

@@ -12,7 +12,7 @@ from starmart.plans.load_facts import lines_with_business_keys
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
 from starmart.sources.merging import replace_keys
-from starmart.sources.schemas import MILESTONES, ORDER_COLUMNS
+from starmart.sources.schemas import MILESTONES, ORDER_COLUMNS, UPDATE_ORDER
 from starmart.sources.tables import by_month
 from starmart.streaming.jobs import DELIVERIES, StreamJob, deliveries, replay
 from starmart.warehouse.dimensions import load_entities
@@ -28,7 +28,7 @@ class FactLoader(StreamJob):
         self.items = items
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        staged = stage_unloaded(self.warehouse, self.items, batch, self.warehouse.lines_in_months_of(batch))
+        staged = stage_unloaded(self.warehouse, self.items, batch)
         LineBatch.of(self.warehouse, staged, self.warehouse.next_run_no()).append()
 
 
@@ -57,7 +57,7 @@ class OrderStates(StreamJob):
         received = join_for_grouping(self.received.read(), order_ids, "order_id")
         counts = received.groupBy("order_id").agg(F.count("*").alias("update_count"))
         candidates = union_all([having_keys(self.states.read(), order_ids).drop("update_count"), batch])
-        latest = latest_rows(candidates, ["order_id"], ["updated_at", "update_id"])
+        latest = latest_rows(candidates, ["order_id"], UPDATE_ORDER)
         replace_keys(self.states, order_ids, checkpoint(latest.join(counts, "order_id")))
 
 

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import ratio, sums, total
-from starmart.functions.dates import date_of_key
+from starmart.functions.dates import in_calendar
 from starmart.functions.labels import label
 from starmart.operators.combining import prefilter
+from starmart.runtime import materialize
 from starmart.sources.export import Sources
 from starmart.sources.merging import append_unseen
 from starmart.sources.schemas import ITEM_KEY, REVIEW_KEY
 from starmart.sources.tables import by_month
 from starmart.streaming.jobs import DELIVERIES, StreamJob, deliveries, replay, row_position
+from starmart.warehouse.facts import order_buyers
 from starmart.warehouse.star import SourceStar
 from starmart.warehouse.storage import Warehouse
 
@@ -23,19 +25,20 @@ from starmart.warehouse.storage import Warehouse
 class RunningTotals(StreamJob):
     """Adds each event of a stream to stored totals once, however late or often it arrives.
 
-    A ledger receives the events not seen before. The totals record up to which version of the
-    ledger they are complete, so a stop between the two writes neither loses nor doubles an event.
+    The events of a batch that were not seen before become an entry in a ledger. The totals record
+    the last entry they include, so a stop between the two writes neither loses nor doubles one.
     """
 
-    def __init__(self, warehouse: Warehouse, sources: Sources, name: str, event_key: list[str]) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, event_key: list[str], orders: DataFrame) -> None:
+        """``orders`` holds what events need to know about their order; it is computed only once."""
         super().__init__(warehouse)
-        self.sources, self.event_key = sources, event_key
+        self.event_key, self.orders = event_key, materialize(orders)
         self.ledger = warehouse.table(f"{name}_ledger", partitioning=by_month("day"))
         self.totals = warehouse.table(name)
 
     @abstractmethod
-    def events(self, batch: DataFrame, sources: Sources) -> DataFrame:
-        """The events in a batch, each with its key and the ``day`` it counts on."""
+    def events(self, batch: DataFrame, orders: DataFrame) -> DataFrame:
+        """Each event in a batch once, with its key and the ``day`` it counts on."""
 
     @abstractmethod
     def contributions(self, events: DataFrame) -> DataFrame:
@@ -47,29 +50,31 @@ class RunningTotals(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._add_last_entry()
-        of_these_orders = prefilter(batch.select("order_id"))
-        concerned = {name: of_these_orders(self.sources[name]) for name in ("raw_orders", "raw_order_payments")}
-        append_unseen(self.ledger, self.events(batch, self.sources.replacing(**concerned)), self.event_key)
+        their_orders = self.orders.transform(prefilter(batch.select("order_id")))
+        entry = self.ledger.version().number + 1
+        append_unseen(self.ledger, self.events(batch, their_orders), self.event_key, last_entry=entry)
         self._add_last_entry()
 
     def _add_last_entry(self) -> None:
-        version = self.ledger.version().number
-        if self.totals.mark("ledger_version") < version:
-            rows = self.contributions(self.ledger.read_last_write())
+        entry = self.ledger.mark("last_entry")
+        if self.totals.mark("last_entry") < entry:
+            rows = self.contributions(self.ledger.read_change(entry))
             if self.totals.is_loaded():
                 rows = rows.unionByName(self.totals.read())
-            self.totals.replace(self.combine(rows), ledger_version=version)
+            self.totals.replace(self.combine(rows), last_entry=entry)
 
 
 class DailyRevenue(RunningTotals):
     """Lines, revenue and freight by purchase date and category, from a stream of order items."""
 
     def __init__(self, warehouse: Warehouse, sources: Sources) -> None:
-        super().__init__(warehouse, sources, "daily_revenue", ITEM_KEY)
+        order_days = SourceStar(sources).loadable_orders().select("order_id", F.to_date("purchased_at").alias("day"))
+        super().__init__(warehouse, "daily_revenue", ITEM_KEY, order_days)
+        self.sources = sources
 
-    def events(self, batch: DataFrame, sources: Sources) -> DataFrame:
-        lines = SourceStar(sources.replacing(raw_order_items=batch)).lines("category")
-        return lines.selectExpr(*ITEM_KEY, "date(purchased_at) AS day", "category", "price", "freight_value")
+    def events(self, batch: DataFrame, orders: DataFrame) -> DataFrame:
+        items = SourceStar(self.sources.replacing(raw_order_items=batch)).loadable_items("category")
+        return items.join(orders, "order_id").select(*ITEM_KEY, "day", "category", "price", "freight_value")
 
     def contributions(self, events: DataFrame) -> DataFrame:
         return events.selectExpr(
@@ -86,13 +91,17 @@ class ReviewWindows(RunningTotals):
     """Review counts and scores by customer state over windows that start on every day."""
 
     def __init__(self, warehouse: Warehouse, sources: Sources, window_days: int = 7) -> None:
-        super().__init__(warehouse, sources, "review_windows", REVIEW_KEY)
+        order_states = order_buyers(sources.orders, sources.customers).select("order_id", "customer_state")
+        super().__init__(warehouse, "review_windows", REVIEW_KEY, order_states)
         self.window_days = window_days
 
-    def events(self, batch: DataFrame, sources: Sources) -> DataFrame:
-        reviews = SourceStar(sources.replacing(raw_order_reviews=batch)).reviews("customer_state")
-        return reviews.where("review_score IS NOT NULL AND review_date_fk > 0").select(
-            *REVIEW_KEY, date_of_key("review_date_fk").alias("day"), label("customer_state"), "review_score"
+    def events(self, batch: DataFrame, orders: DataFrame) -> DataFrame:
+        return (
+            batch.where(F.isnotnull("review_score") & in_calendar("review_created_at"))
+            .select(*REVIEW_KEY, F.to_date("review_created_at").alias("day"), "review_score")
+            .distinct()
+            .join(orders, "order_id", "left")
+            .withColumn("customer_state", label("customer_state"))
         )
 
     def contributions(self, events: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.amounts import ratio, sums
 from starmart.functions.dates import SENTINEL, fit_calendar, wall_clock
 from starmart.functions.labels import UNKNOWN
 from starmart.operators.constraints import missing_keys
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
-from starmart.sources.schemas import MILESTONES, PRODUCT_MEASUREMENTS, ZIP
+from starmart.sources.schemas import COORDINATES, MILESTONES, PRODUCT_MEASUREMENTS, ZIP
 
 # Orders in these states never left the seller, so no later milestone is made up for them.
 UNSHIPPED_STATUSES = ("canceled", "created")
@@ -72,16 +73,27 @@ def within_calendar(orders: DataFrame) -> DataFrame:
     return orders.where(fit_calendar(*MILESTONES.values()))
 
 
+def mean_positions(points: DataFrame) -> DataFrame:
+    """One location per zip with only its mean coordinates, which is all that the dimensions need."""
+    means = [F.avg(axis).alias(axis) for axis in COORDINATES]
+    return points.where(F.isnotnull(ZIP)).groupBy(ZIP).agg(*means, F.lit(FROM_POINTS).alias("origin"))
+
+
 def reduce_points(points: DataFrame) -> DataFrame:
-    """One location per zip: its mean coordinates, and its greatest city and greatest state."""
+    """One location per zip: its mean coordinates, and its greatest city and greatest state.
+
+    Spark can only take the maximum of text by sorting, so points are first summed per label.
+    """
+    labels = ("geolocation_city", "geolocation_state")
+    counts = [F.count(axis).alias(f"{axis}_count") for axis in COORDINATES]
     return (
         points.where(F.isnotnull(ZIP))
+        .groupBy(ZIP, *labels)
+        .agg(*sums(*COORDINATES), *counts)
         .groupBy(ZIP)
         .agg(
-            F.avg("geolocation_lat").alias("geolocation_lat"),
-            F.avg("geolocation_lng").alias("geolocation_lng"),
-            F.max("geolocation_city").alias("geolocation_city"),
-            F.max("geolocation_state").alias("geolocation_state"),
+            *(ratio(F.sum(axis), F.sum(f"{axis}_count")).alias(axis) for axis in COORDINATES),
+            *(F.max(name).alias(name) for name in labels),
             F.lit(FROM_POINTS).alias("origin"),
         )
     )

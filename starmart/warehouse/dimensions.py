@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
 from starmart.functions.labels import UNKNOWN, label
-from starmart.operators.combining import lacking_keys, prefilter, union_all
+from starmart.operators.combining import lacking_keys, union_all
 from starmart.operators.constraints import require_none, require_unique
 from starmart.operators.history import History, latest_rows
 from starmart.operators.ordering import assign_keys
@@ -17,7 +17,7 @@ from starmart.runtime import checkpoint, concurrently, materialize
 from starmart.sources.export import Sources
 from starmart.sources.schemas import PAYMENT_KEY, ZIP
 from starmart.warehouse.calendars import calendar_days, clock_seconds
-from starmart.warehouse.cleaning import FROM_POINTS, reduce_points
+from starmart.warehouse.cleaning import FROM_POINTS, mean_positions
 from starmart.warehouse.schema import STAR_TABLES
 from starmart.warehouse.storage import Warehouse
 
@@ -93,8 +93,11 @@ def extend_dimension(warehouse: Warehouse, name: str, members: DataFrame, load_n
         if members.isEmpty():
             return
     numbered, last_key = assign_keys(members, declared.key, declared.business_key, after=table.mark("last_key"))
-    draft = table.draft(numbered.withColumn("load_no", F.lit(load_no)), clustered=True)
-    require_unique(draft.rows, [declared.key], declared.business_key)
+    draft, _ = concurrently(
+        warehouse.spark,
+        lambda: table.draft(numbered.withColumn("load_no", F.lit(load_no)), clustered=True),
+        lambda: require_unique(numbered, [declared.key], declared.business_key),
+    )
     draft.append(last_key=last_key)
 
 
@@ -105,9 +108,9 @@ def load_calendar_and_clock(warehouse: Warehouse) -> None:
 
 
 def load_locations(warehouse: Warehouse, sources: Sources) -> DataFrame:
-    """The stored position of each zip, computed from the GPS points on first use."""
+    """The stored position of each zip. The GPS points are read only while that table is empty."""
     if not warehouse.locations.is_loaded():
-        warehouse.locations.replace(reduce_points(sources.geolocation))
+        warehouse.locations.replace(mean_positions(sources.geolocation))
     return warehouse.locations.read()
 
 
@@ -173,8 +176,15 @@ def merge_customer_updates(warehouse: Warehouse, updates: DataFrame, start: date
     )
     if new_last_key == last_key:
         return
-    touched = revised.where("is_current").select("customer_id")
-    draft = dimension.draft(union_all([lacking_keys(current, touched), revised]), clustered=True)
-    merged = draft.rows.unionByName(dimension.read(F.col("closed") == 1)).transform(prefilter(touched))
-    require_none(CUSTOMER_HISTORY.broken_chains(merged), "Customers have overlapping or no current versions")
+    untouched = lacking_keys(current, revised.where("is_current").select("customer_id"))
+    draft, _ = concurrently(
+        warehouse.spark,
+        lambda: dimension.draft(union_all([untouched, revised]), clustered=True),
+        lambda: require_sound_history(revised),
+    )
     draft.replace_partitions(["closed=0"], last_key=new_last_key)
+
+
+def require_sound_history(versions: DataFrame) -> None:
+    """Fail unless each customer's versions follow each other seamlessly and end in one current version."""
+    require_none(CUSTOMER_HISTORY.broken_chains(versions), "Customers have overlapping or no current versions")

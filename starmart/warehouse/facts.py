@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, time_key
-from starmart.operators.combining import prefilter, union_all, unseen_rows
+from starmart.operators.combining import having_keys, key_set, prefilter, union_all, unseen_rows
 from starmart.operators.constraints import DataQualityError
 from starmart.operators.history import latest_rows
 from starmart.operators.ordering import Numbered, assign_keys
-from starmart.runtime import concurrently
+from starmart.runtime import checkpoint, concurrently
 from starmart.sources.export import Sources
-from starmart.sources.schemas import ITEM_KEY, MILESTONES, REVIEW_KEY
+from starmart.sources.schemas import ITEM_KEY, MILESTONES, REVIEW_KEY, UPDATE_ORDER
 from starmart.sources.tables import Draft
 from starmart.warehouse.cleaning import fill_milestones
 from starmart.warehouse.dimensions import first_payments
@@ -62,10 +62,9 @@ def review_rows(reviews: DataFrame) -> DataFrame:
     return once.select("*", *role_keys(REVIEW_ROLE, "review_created_at"))
 
 
-def with_buyer(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Give each review the columns of its order's customer; null if either is unknown."""
-    buyers = orders.select("order_id", "customer_id").distinct().join(customers, "customer_id")
-    return reviews.join(buyers, "order_id", "left")
+def order_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order with a known customer once, with that customer's columns. Reviews reach theirs this way."""
+    return orders.select("order_id", "customer_id").distinct().join(customers, "customer_id")
 
 
 class Lookups(NamedTuple):
@@ -101,15 +100,14 @@ class Lookups(NamedTuple):
 def stage_items(items: DataFrame, orders: DataFrame, lookups: Lookups) -> DataFrame:
     """Each item once, with its 14 dimension keys and a ``reason`` that is null if it can be loaded.
 
-    Orders are made unique after the customer lookup, so that this shuffle also serves both joins
-    on the order. Customers, sellers and products can be hot keys; each of those joins has a
-    shuffle to itself, which adaptive execution can split.
+    Repeats are dropped before any join. Customers, sellers and products can still be hot keys, so
+    each of those joins has a shuffle to itself, which adaptive execution can split.
     """
     heads = (
         order_heads(orders)
+        .dropDuplicates(["order_id"])
         .join(lookups.customers, "customer_id", "left")
         .drop("customer_id")
-        .dropDuplicates(["order_id"])
         .join(first_payments(lookups.payments, "payment_fk").drop("payment_sequential"), "order_id", "left")
         .withColumn("has_order", F.lit(True))
     )
@@ -132,9 +130,15 @@ def stage_orders(warehouse: Warehouse, items: DataFrame, orders: DataFrame, stor
     return staged.join(of_these_orders(stored.select(*ITEM_KEY, "order_item_sk")), ITEM_KEY, "left")
 
 
-def stage_unloaded(warehouse: Warehouse, items: DataFrame, orders: DataFrame, stored: DataFrame) -> DataFrame:
-    """``stage_orders`` without the items that are among the ``stored`` lines."""
-    return stage_orders(warehouse, items, orders, stored).where("order_item_sk IS NULL")
+def stage_unloaded(warehouse: Warehouse, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """``stage_orders`` without the lines already in the fact, of which only the orders' months are read.
+
+    An order whose updates have been merged counts as it was last merged, not as it was exported.
+    """
+    if warehouse.order_changes.is_loaded():
+        changes = having_keys(warehouse.order_changes.read(), key_set(orders, "order_id"))
+        orders = checkpoint(latest_rows(union_all([orders, changes]), ["order_id"], UPDATE_ORDER))
+    return stage_orders(warehouse, items, orders, warehouse.lines_in_months_of(orders)).where("order_item_sk IS NULL")
 
 
 @dataclass(frozen=True)
@@ -220,7 +224,7 @@ def replace_orders_fact(warehouse: Warehouse, sources: Sources) -> LineBatch:
 def with_customer_key(warehouse: Warehouse, reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Give each review the key of the current version of its order's customer, if there is one."""
     customers = warehouse.current_customers().selectExpr("customer_id", "customer_sk AS customer_fk")
-    return with_buyer(reviews, orders, customers).drop("customer_id")
+    return reviews.join(order_buyers(orders, customers).drop("customer_id"), "order_id", "left")
 
 
 def number_reviews(reviews: DataFrame, after: int = 0) -> Numbered:

@@ -22,9 +22,9 @@ from starmart.operators.combining import lookup_table
 from starmart.sources.export import Sources
 from starmart.sources.files import Folder
 from starmart.warehouse.calendars import calendar_days, clock_seconds
-from starmart.warehouse.cleaning import reduce_points, within_calendar
+from starmart.warehouse.cleaning import mean_positions, within_calendar
 from starmart.warehouse.dimensions import first_payments, product_members, with_coordinates
-from starmart.warehouse.facts import distinct_items, order_heads, review_rows, with_buyer
+from starmart.warehouse.facts import distinct_items, order_buyers, order_heads, review_rows
 from starmart.warehouse.schema import ORDER_ROLES, RELATIONSHIPS, REVIEW_ROLE, STAR_TABLES, VALIDITY
 from starmart.warehouse.storage import Warehouse
 
@@ -214,37 +214,45 @@ class SourceStar(Star):
     def seller_ids(self) -> DataFrame:
         return self.sources.sellers.select("seller_id")
 
-    def _lines(self, attributes: Sequence[str], period: Period) -> DataFrame:
-        # The join on the order comes last. An order has at most 65,536 distinct items, so it cannot
-        # be skewed, and grouping the lines by order afterwards needs no shuffle.
+    def loadable_orders(self, *attributes: str, period: Period = ALL_TIME) -> DataFrame:
+        """Each order once whose items can be lines, with the customer and payment attributes asked for."""
         sources = self.sources
-        heads = (
+        return (
             order_heads(within_calendar(sources.orders))
             .where(period.selects())
-            .join(self._parties(sources.customers, "customer", attributes), "customer_id")
             .dropDuplicates(["order_id"])
+            .join(self._parties(sources.customers, "customer", attributes), "customer_id")
             .join(first_payments(sources.payments, "payment_type", "payment_installments"), "order_id")
         )
+
+    def loadable_items(self, *attributes: str) -> DataFrame:
+        """Each item once whose seller and product exist, with those of their attributes asked for."""
+        sources = self.sources
         products = sources.products.select("product_id")
         if set(_wanted("product", attributes)) - {"product_id"}:
             products = product_members(sources.products, sources.translations)
         sellers = self._parties(sources.sellers, "seller", attributes)
-        items = distinct_items(sources.items).join(sellers, "seller_id").join(products, "product_id")
-        return items.join(heads, "order_id")
+        return distinct_items(sources.items).join(sellers, "seller_id").join(products, "product_id")
+
+    def _lines(self, attributes: Sequence[str], period: Period) -> DataFrame:
+        # Repeats are dropped before any join, and the join on the order comes last. An order has at
+        # most 65,536 distinct items, so that join cannot be skewed, and grouping the lines by order
+        # afterwards needs no shuffle.
+        return self.loadable_items(*attributes).join(self.loadable_orders(*attributes, period=period), "order_id")
 
     def _reviews(self, attributes: Sequence[str], period: Period) -> DataFrame:
         reviews = review_rows(self.sources.reviews).where(period.selects(REVIEW_ROLE))
         if not any(name.startswith("customer_") for name in attributes):
             return reviews
-        return with_buyer(reviews, self.sources.orders, self._parties(self.sources.customers, "customer", attributes))
+        customers = self._parties(self.sources.customers, "customer", attributes)
+        return reviews.join(order_buyers(self.sources.orders, customers), "order_id", "left")
 
     def _parties(self, parties: DataFrame, side: str, attributes: Sequence[str]) -> DataFrame:
         """Sellers or customers, with coordinates only if they are asked for."""
         if set(_wanted(side, attributes)) <= set(parties.columns):
             return parties
         if self._locations is None:
-            positions = reduce_points(self.sources.geolocation).drop("geolocation_city", "geolocation_state")
-            self._locations = lookup_table(positions)
+            self._locations = lookup_table(mean_positions(self.sources.geolocation))
         return with_coordinates(parties, side, self._locations)
 
 

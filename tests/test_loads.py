@@ -135,6 +135,15 @@ def test_a_merge_keeps_keys_and_survives_stops_replays_and_old_updates(spark, tm
         assert february_file in lines.inputFiles()
 
 
+def test_a_refresh_does_not_bring_back_what_a_merge_moved(spark, tmp_path, warehouse):
+    moved = update(1, 1, order("a", "2023-04-01"))
+    sources = Sources(spark, write_shop(tmp_path, [order("a", "2023-01-01")], order_updates=[moved]))
+    refresh(warehouse, sources)
+    merge_order_updates(warehouse, sources, sources.order_updates)
+    refresh(warehouse, sources)
+    assert warehouse.fact_orders.read().select("order_item_sk", "purchase_date_fk").collect() == [(1, 20230401)]
+
+
 def test_a_review_gets_its_customer_once_its_order_has_arrived(spark, tmp_path, warehouse):
     orders = [order("late", "2023-05-01", arrived_at="2023-09-01")]
     shop = write_shop(tmp_path, orders, raw_order_reviews=[("r", "late", 5, None, None, datetime(2023, 5, 9))])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -23,7 +24,9 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir, odd_warehouse_di
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir, "warehouse": odd_warehouse_dir}
 
     def compare(name: str, data: str) -> None:
-        assert_matches_sql(JOBS[name](spark, folders[data]), odd_dir if data == "warehouse" else folders[data], name)
+        result = JOBS[name](spark, folders[data])
+        assert_matches_sql(result, odd_dir if data == "warehouse" else folders[data], name)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", result._jdf.queryExecution().executedPlan().toString())
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

@@ -97,16 +97,24 @@ def test_a_late_update_repairs_the_history(spark, tmp_path, warehouse, deliver,
 @pytest.mark.parametrize("stop_at", ["daily_revenue_ledger", "daily_revenue", "end"])
 def test_totals_count_each_item_once(spark, tmp_path, warehouse, deliver, stop_at):
     job = DailyRevenue(warehouse, Sources(spark, write_shop(tmp_path, [order("a", "2023-05-01")])))
-    deliver(job, raw_order_items=[item("a", 1, price=10)])
+    deliver(job, raw_order_items=[item("a", 1, price=10)] * 2)
     assert job.totals.read().collect() == [(date(2023, 5, 1), "books", 1, 10, 1)]
     deliver(job, stop_at, raw_order_items=[item("a", 1, price=10), item("a", 2, price=5)])
     assert job.totals.read().collect() == [(date(2023, 5, 1), "books", 2, 15, 2)]
 
 
+def test_compacting_the_ledger_leaves_the_totals_alone(spark, tmp_path, warehouse, deliver):
+    job = DailyRevenue(warehouse, Sources(spark, write_shop(tmp_path, [order("a", "2023-05-01")])))
+    for number in (1, 2):
+        deliver(job, raw_order_items=[item("a", number)])
+        job.ledger.compact()
+    assert job.totals.read().first().line_count == 2
+
+
 def test_a_review_years_late_still_enters_its_windows(spark, tmp_path, warehouse, deliver):
     job = ReviewWindows(warehouse, Sources(spark, write_shop(tmp_path, [order("a", "2016-01-01")])), window_days=2)
     recent = ("r1", "a", 5, None, None, datetime(2024, 6, 1))
-    deliver(job, raw_order_reviews=[recent])
+    deliver(job, raw_order_reviews=[recent, recent])
     deliver(job, "review_windows", raw_order_reviews=[recent, ("r2", "gone", 2, None, None, datetime(2016, 3, 1))])
     assert sorted(job.totals.read().collect()) == [
         (date(2016, 2, 29), "unknown", 1, 1, 2),
@@ -124,7 +132,7 @@ def test_reviews_match_whichever_side_comes_first(warehouse, deliver, stop_at):
     job = ReviewMatcher(warehouse)
     deliver(job, raw_orders=[order("a", "2023-01-31")], raw_order_reviews=[review("early", "b", "2019-04-01")])
     reviews = [review("last moment", "a", "2023-04-01"), review("too late", "a", "2023-04-01 00:00:00.1")]
-    deliver(job, stop_at, raw_orders=[order("b", "2019-01-31")], raw_order_reviews=reviews)
+    deliver(job, stop_at, raw_orders=[order("b", "2019-01-31")], raw_order_reviews=reviews * 2)
     matches = job.matches.read().select("review_id", "days_to_review")
     assert sorted(matches.collect()) == [("early", 60), ("last moment", 60)]
 

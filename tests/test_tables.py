@@ -67,8 +67,15 @@ def test_a_second_writer_is_refused(table, events):
     assert contents(table) == [(2, MARCH)]
 
 
+def test_a_table_can_be_read_but_not_written_without_its_partitioning(spark, table, events):
+    plain = Table(spark, table.append(events((1, JANUARY))).folder.path)
+    assert contents(plain) == [(1, JANUARY)]
+    with pytest.raises(ValueError, match="partitioning"):
+        plain.compact()
+
+
 def test_append_unseen_takes_each_key_once(table, events):
-    append_unseen(table, events((1, JANUARY), (1, JANUARY), (2, None)), ["id"])
+    append_unseen(table, events((1, JANUARY), (2, None)), ["id"])
     append_unseen(table, events((1, JANUARY), (2, None), (3, MARCH)), ["id"])
     assert contents(table) == [(1, JANUARY), (2, None), (3, MARCH)]
 
