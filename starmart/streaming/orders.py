@@ -21,22 +21,33 @@ from starmart.warehouse.storage import Warehouse
 
 
 class FactLoader(StreamJob):
-    """Appends the lines of arriving orders to the orders fact, each once. The dimensions must be loaded."""
+    """Appends the lines of arriving orders to the orders fact, each once.
 
-    def __init__(self, warehouse: Warehouse, items: DataFrame) -> None:
+    The other tables are taken from ``source_dir`` as they are at each batch, and the dimensions
+    are extended whenever their sources have new files. An order that arrives before its parts is
+    left to the next refresh.
+    """
+
+    def __init__(self, warehouse: Warehouse, source_dir: str) -> None:
         super().__init__(warehouse)
-        self.items = items
+        self.source_dir = source_dir
+        self._loaded_files: set[str] | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        staged = stage_unloaded(self.warehouse, self.items, batch)
-        LineBatch.of(self.warehouse, staged, self.warehouse.next_run_no()).append()
+        sources, run_no = Sources(self.warehouse.spark, self.source_dir), self.warehouse.next_run_no()
+        entities = (sources.customers, sources.sellers, sources.products, sources.payments)
+        files = {path for table in entities for path in table.inputFiles()}
+        if files != self._loaded_files:
+            load_entities(self.warehouse, sources, run_no)
+            self._loaded_files = files
+        LineBatch.of(self.warehouse, stage_unloaded(self.warehouse, sources.items, batch), run_no).append()
 
 
 class OrderStates(StreamJob):
     """Keeps the latest row of each order, whatever the order in which its updates arrive.
 
     The table is divided by purchase month, so the months whose orders are all settled are no
-    longer rewritten.
+    longer rewritten. Update ids are kept apart, so that an update sent again is not counted again.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -66,9 +77,8 @@ def stream_fact_orders(
 ) -> DataFrame:
     """Stream the orders, in order of arrival, into the orders fact and return its lines."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
-    load_entities(warehouse, sources)
     parts = deliveries(sources.orders, whole_seconds("arrived_at"), batches)
-    replay(FactLoader(warehouse, sources.items), {"raw_orders": parts})
+    replay(FactLoader(warehouse, source_dir), {"raw_orders": parts})
     return lines_with_business_keys(warehouse, ("purchase", "delivered"), "price")
 
 

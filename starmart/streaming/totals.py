@@ -30,7 +30,7 @@ class RunningTotals(StreamJob):
     """
 
     def __init__(self, warehouse: Warehouse, name: str, event_key: list[str], orders: DataFrame) -> None:
-        """``orders`` holds what events need to know about their order; it is computed only once."""
+        """``orders`` holds what events need to know about their order. It is computed now and stays fixed."""
         super().__init__(warehouse)
         self.event_key, self.orders = event_key, materialize(orders)
         self.ledger = warehouse.table(f"{name}_ledger", partitioning=by_month("day"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,6 @@ from starmart.streaming.jobs import file_stream
 from starmart.streaming.matching import ReviewMatcher
 from starmart.streaming.orders import FactLoader, OrderStates, stream_fact_orders
 from starmart.streaming.totals import DailyRevenue, ReviewWindows
-from starmart.warehouse.dimensions import load_entities
 from tests.comparison import assert_matches_sql
 from tests.exports import item, order, write_rows, write_shop
 
@@ -55,15 +56,26 @@ def test_the_streamed_fact_equals_the_full_load(spark, odd_dir):
 @pytest.mark.parametrize("stop_at", ["fact_orders", "end"])
 def test_each_line_loads_once(spark, tmp_path, warehouse, deliver, stop_at):
     first, late, bad = order("a", "2023-05-01"), order("b", "2016-01-01"), order("c", "2023-05-01", "nobody")
-    sources = Sources(spark, write_shop(tmp_path, [first, late, bad]))
-    load_entities(warehouse, sources)
-    job = FactLoader(warehouse, sources.items)
+    job = FactLoader(warehouse, write_shop(tmp_path, [first, late, bad]))
     deliver(job, raw_orders=[first, first])
     deliver(job, stop_at, raw_orders=[first, late, bad])
     assert sorted(warehouse.fact_orders.read().select("order_item_sk", "order_id").collect()) == [(1, "a"), (2, "b")]
     assert warehouse.rejected_items.read().select("order_id", "reason").collect() == [("c", "no_customer")]
 
 
+def test_a_running_loader_sees_items_and_payments_that_land_later(tmp_path, warehouse, deliver):
+    shop = tmp_path / "shop"
+    for path in Path(write_shop(tmp_path / "export", [order("a", "2023-05-01")])).iterdir():
+        (shop / path.name).mkdir(parents=True)
+        shutil.copy(path, shop / path.name)
+    job = FactLoader(warehouse, str(shop))
+    deliver(job, raw_orders=[order("a", "2023-05-01")])
+    for name, row in {"raw_order_items": item("b"), "raw_order_payments": ("b", 1)}.items():
+        write_rows(shop / f"{name}.parquet" / "later.parquet", name, [row])
+    deliver(job, raw_orders=[order("b", "2023-05-02")])
+    assert sorted(warehouse.fact_orders.read().select("order_id", "payment_fk").collect()) == [("a", 1), ("b", 2)]
+
+
 @pytest.mark.parametrize("stop_at", ["order_states", "end"])
 def test_an_older_update_is_counted_but_never_wins(spark, tmp_path, warehouse, deliver, stop_at):
     def update(update_id, day, purchase, status):
