@@ -6,10 +6,10 @@ Nothing here is broadcast before its size has been measured against the session'
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -31,19 +31,19 @@ def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_anti").selectExpr(*rows.columns)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are small enough to broadcast. They are read to find out, so that should be cheap."""
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast to have."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored or checkpointed rows and mark them for broadcast if they fit; others join by shuffle."""
     if not all(isinstance(column.dataType, AtomicType) for column in rows.schema):
-        return False
+        return rows
     texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType | BinaryType)]
     row_bytes = " + ".join([f"{8 * (len(rows.schema) + 1)}L", *(f"nvl(octet_length({name}), 0)" for name in texts)])
     (size,) = rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored or checkpointed rows for broadcast if they fit; larger ones join by shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -69,17 +69,3 @@ def join_for_grouping(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame
     the key from a copy hides that it could, so the grouping gets its own, pre-aggregated shuffle.
     """
     return rows.join(lookup.withColumn("_key", F.col(key)), key).drop(key).withColumnRenamed("_key", key)
-
-
-def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that thins out a large table before it is joined to the rows with these ``keys``.
-
-    A few keys are broadcast, so that the table is only scanned and its other rows are never
-    shuffled. With many keys the filter would cost a shuffle itself, and all rows pass.
-    """
-    return partial(having_keys, keys=F.broadcast(keys)) if fits_broadcast(keys) else lambda rows: rows
-
-
-def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The checkpointed ``rows`` whose key is not in a much larger ``stored`` table."""
-    return lacking_keys(rows, stored.select(*key).transform(prefilter(rows.select(*key))))

@@ -1,0 +1,44 @@
+"""Keeping the bulk of a large table out of the shuffle when it is joined to one batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.operators.combining import broadcast_limit, lacking_keys
+from starmart.runtime import checkpoint
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
+# A filter is a table of 64-bit words, and this is the size of one of its rows.
+BYTES_PER_WORD = 24
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The filter that lets every row pass."""
+    return rows
+
+
+def prefilter(keys: DataFrame) -> RowFilter:
+    """A filter that keeps every row with one of the ``keys`` and drops most others.
+
+    It is a blocked Bloom filter that is no larger than the session's broadcast limit, however
+    many keys there are. It stays selective for some twenty times as many ids as could be
+    broadcast themselves, and beyond that merely lets more rows pass.
+    """
+    words = broadcast_limit(keys.sparkSession) // BYTES_PER_WORD
+    if words < 1:
+        return keep_all
+    digest = f"xxhash64({', '.join(f'try_cast({name} AS {kind})' for name, kind in keys.dtypes)})"
+    word = f"pmod({digest}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (46, 52, 58))
+    filled = checkpoint(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    may_match = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return lambda rows: rows.join(F.broadcast(filled), may_match, "left_semi")
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The checkpointed ``rows`` whose key is not in a much larger ``stored`` table."""
+    return lacking_keys(rows, stored.select(*key).transform(prefilter(rows.select(*key))))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import during, wall_clock
-from starmart.operators.combining import broadcast_if_small, having_keys, prefilter
+from starmart.operators.combining import having_keys, union_all
 from starmart.operators.constraints import missing_keys
-from starmart.plans.cutoffs import CUTOFFS, Cutoff
+from starmart.operators.prefilter import prefilter
+from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
 from starmart.plans.incremental import latest_purchase
 from starmart.runtime import checkpoint, concurrently
 from starmart.sources.export import Sources
@@ -43,22 +44,26 @@ def refresh(
     if run_no <= before.run_no:
         return
 
-    def update_dimensions() -> None:
-        load_entities(warehouse, sources, run_no, history_start)
-        updates = sources.customer_updates.where(during("extracted_at", None, cutoff))
-        merge_customer_updates(warehouse, updates, history_start)
-
-    def due_orders() -> DataFrame:
-        visible = sources.orders.where(during("arrived_at", None, cutoff))
-        arrived = visible.where(during("arrived_at", before.arrived_through, None))
-        waiting = having_keys(visible, broadcast_if_small(warehouse.waiting_orders.read()))
-        return checkpoint(arrived.unionByName(waiting).distinct())
-
-    _, orders = concurrently(warehouse.spark, update_dimensions, due_orders)
+    orders = _due_orders(warehouse, arrived_before(sources, cutoff).orders, before)
+    updates = sources.customer_updates.where(during("extracted_at", None, cutoff))
+    customer_scope, order_scope = concurrently(
+        warehouse.spark,
+        lambda: prefilter(union_all([orders, updates]).select("customer_id")),
+        lambda: prefilter(orders.select("order_id")),
+    )
+    load_entities(warehouse, sources, run_no, history_start, customer_scope, order_scope)
+    merge_customer_updates(warehouse, updates, history_start)
     batch = LineBatch.of(warehouse, stage_unloaded(warehouse, sources.items, orders), run_no)
     batch.append()
-    their_items = sources.items.transform(prefilter(orders.select("order_id")))
-    finish_run(batch, sources.replacing(raw_orders=orders, raw_order_items=their_items), before)
+    finish_run(batch, sources.replacing(raw_orders=orders, raw_order_items=order_scope(sources.items)), before)
+
+
+def _due_orders(warehouse: Warehouse, visible: DataFrame, before: LoadState) -> DataFrame:
+    """The visible orders that are new since the last run or were left waiting by it."""
+    arrived = visible.where(during("arrived_at", before.arrived_through, None))
+    waiting = warehouse.waiting_orders.read()
+    retried = having_keys(visible.transform(prefilter(waiting)).distinct(), waiting)
+    return checkpoint(arrived.unionByName(retried).distinct())
 
 
 def finish_run(batch: LineBatch, seen: Sources, before: LoadState) -> None:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import during
-from starmart.operators.combining import broadcast_if_small, lacking_keys, prefilter
+from starmart.operators.combining import broadcast_if_small, lacking_keys
+from starmart.operators.prefilter import prefilter
 from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
 from starmart.plans.load_facts import reviews_with_business_keys
 from starmart.runtime import checkpoint

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.combining import broadcast_if_small, prefilter, union_all
+from starmart.operators.combining import broadcast_if_small, union_all
+from starmart.operators.prefilter import prefilter
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
 from starmart.sources.merging import replace_keys

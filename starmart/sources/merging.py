@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.combining import having_keys, lacking_keys, unseen_rows
+from starmart.operators.combining import having_keys, lacking_keys
+from starmart.operators.prefilter import unseen_rows
 from starmart.runtime import checkpoint
 from starmart.sources.tables import Table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import whole_seconds
-from starmart.operators.combining import prefilter
+from starmart.operators.prefilter import prefilter
 from starmart.runtime import checkpoint, concurrently
 from starmart.sources.export import Sources
 from starmart.sources.merging import append_unseen

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import whole_seconds
-from starmart.operators.combining import having_keys, join_for_grouping, key_set, union_all, unseen_rows
+from starmart.operators.combining import having_keys, join_for_grouping, key_set, union_all
 from starmart.operators.history import latest_rows
+from starmart.operators.prefilter import unseen_rows
 from starmart.plans.load_facts import lines_with_business_keys
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources

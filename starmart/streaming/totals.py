@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import ratio, sums, total
 from starmart.functions.dates import in_calendar
 from starmart.functions.labels import label
-from starmart.operators.combining import prefilter
+from starmart.operators.prefilter import prefilter
 from starmart.runtime import materialize
 from starmart.sources.export import Sources
 from starmart.sources.merging import append_unseen

@@ -13,6 +13,7 @@ from starmart.operators.combining import lacking_keys, union_all
 from starmart.operators.constraints import require_none, require_unique
 from starmart.operators.history import History, latest_rows
 from starmart.operators.ordering import assign_keys
+from starmart.operators.prefilter import RowFilter, keep_all, prefilter
 from starmart.runtime import checkpoint, concurrently, materialize
 from starmart.sources.export import Sources
 from starmart.sources.schemas import PAYMENT_KEY, ZIP
@@ -80,16 +81,19 @@ def update_states(updates: DataFrame) -> DataFrame:
     return latest_rows(states, ["customer_id", "start_date"], ["update_id"])
 
 
-def extend_dimension(warehouse: Warehouse, name: str, members: DataFrame, load_no: int = 1) -> None:
+def extend_dimension(
+    warehouse: Warehouse, name: str, members: DataFrame, load_no: int = 1, scope: RowFilter = keep_all
+) -> None:
     """Append the ``members`` that a dimension lacks, numbered on from its last surrogate key.
 
     Stored members never change, since facts point to them. New keys follow the business key's
-    order, so a rebuild from the same loads gives the same keys.
+    order, so a rebuild from the same loads gives the same keys. After the first load, a ``scope``
+    on the business key can limit the comparison to the members that a run needs.
     """
     table, declared = warehouse[name], STAR_TABLES[name]
     if table.is_loaded():
         stored = warehouse.current_customers() if name == "dim_customer" else table.read()
-        members = checkpoint(lacking_keys(members, stored.select(*declared.business_key)))
+        members = checkpoint(lacking_keys(scope(members), scope(stored.select(*declared.business_key))))
         if members.isEmpty():
             return
     numbered, last_key = assign_keys(members, declared.key, declared.business_key, after=table.mark("last_key"))
@@ -119,9 +123,9 @@ def load_products(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> N
     extend_dimension(warehouse, "dim_product", product_members(sources.products, sources.translations), load_no)
 
 
-def load_payments(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> None:
+def load_payments(warehouse: Warehouse, sources: Sources, load_no: int = 1, scope: RowFilter = keep_all) -> None:
     """Add unseen payments to their dimension."""
-    extend_dimension(warehouse, "dim_order_payments", payment_members(sources.payments), load_no)
+    extend_dimension(warehouse, "dim_order_payments", payment_members(sources.payments), load_no, scope)
 
 
 def load_sellers(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> None:
@@ -130,29 +134,38 @@ def load_sellers(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> No
     extend_dimension(warehouse, "dim_seller", sellers, load_no)
 
 
-def load_customers(warehouse: Warehouse, sources: Sources, start: datetime = HISTORY_START) -> None:
+def load_customers(
+    warehouse: Warehouse, sources: Sources, start: datetime = HISTORY_START, scope: RowFilter = keep_all
+) -> None:
     """Add a first version, valid from ``start``, for each unseen customer of the extract."""
     locations = load_locations(warehouse, sources)
     versions = with_coordinates(first_versions(sources.customers, start), "customer", locations)
-    extend_dimension(warehouse, "dim_customer", versions)
+    extend_dimension(warehouse, "dim_customer", versions, scope=scope)
 
 
-def load_entities(warehouse: Warehouse, sources: Sources, load_no: int = 1, start: datetime = HISTORY_START) -> None:
-    """Bring all four entity dimensions up to date with the sources."""
+def load_entities(
+    warehouse: Warehouse,
+    sources: Sources,
+    load_no: int = 1,
+    start: datetime = HISTORY_START,
+    customer_scope: RowFilter = keep_all,
+    order_scope: RowFilter = keep_all,
+) -> None:
+    """Add unseen members to all four entity dimensions. The two that grow with the orders take a scope."""
 
     def load_parties() -> None:
         load_locations(warehouse, sources)
         concurrently(
             warehouse.spark,
             lambda: load_sellers(warehouse, sources, load_no),
-            lambda: load_customers(warehouse, sources, start),
+            lambda: load_customers(warehouse, sources, start, customer_scope),
         )
 
     concurrently(
         warehouse.spark,
         load_parties,
         lambda: load_products(warehouse, sources, load_no),
-        lambda: load_payments(warehouse, sources, load_no),
+        lambda: load_payments(warehouse, sources, load_no, order_scope),
     )
 
 
@@ -164,11 +177,12 @@ def merge_customer_updates(warehouse: Warehouse, updates: DataFrame, start: date
     """
     dimension, current = warehouse.dim_customer, warehouse.current_customers()
     states = update_states(updates.where(F.col("extracted_at") > wall_clock(start))).drop("update_id")
-    pending = materialize(CUSTOMER_HISTORY.pending(current, states))
+    concerned = current.transform(prefilter(updates.select("customer_id")))
+    pending = materialize(CUSTOMER_HISTORY.pending(concerned, states))
     located = with_coordinates(pending, "customer", warehouse.locations.read())
     last_key = dimension.mark("last_key")
     revised, new_last_key = assign_keys(
-        CUSTOMER_HISTORY.revise(current, located),
+        CUSTOMER_HISTORY.revise(concerned, located),
         "customer_sk",
         ["customer_id", "start_date"],
         after=last_key,

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, time_key
-from starmart.operators.combining import having_keys, key_set, prefilter, union_all, unseen_rows
+from starmart.operators.combining import having_keys, key_set, union_all
 from starmart.operators.constraints import DataQualityError
 from starmart.operators.history import latest_rows
 from starmart.operators.ordering import Numbered, assign_keys
+from starmart.operators.prefilter import prefilter, unseen_rows
 from starmart.runtime import checkpoint, concurrently
 from starmart.sources.export import Sources
 from starmart.sources.schemas import ITEM_KEY, MILESTONES, REVIEW_KEY, UPDATE_ORDER
@@ -123,9 +124,15 @@ def stage_items(items: DataFrame, orders: DataFrame, lookups: Lookups) -> DataFr
 
 def stage_orders(warehouse: Warehouse, items: DataFrame, orders: DataFrame, stored: DataFrame) -> DataFrame:
     """``stage_items`` for the items of some orders, with the ``order_item_sk`` of those among the ``stored`` lines."""
-    of_these_orders = prefilter(orders.select("order_id"))
-    lookups = Lookups.of_warehouse(warehouse)
-    lookups = lookups._replace(payments=of_these_orders(lookups.payments))
+    of_these_orders, of_their_customers, lookups = concurrently(
+        warehouse.spark,
+        lambda: prefilter(orders.select("order_id")),
+        lambda: prefilter(orders.select("customer_id")),
+        lambda: Lookups.of_warehouse(warehouse),
+    )
+    lookups = lookups._replace(
+        customers=of_their_customers(lookups.customers), payments=of_these_orders(lookups.payments)
+    )
     staged = stage_items(of_these_orders(items), orders, lookups).where("has_order")
     return staged.join(of_these_orders(stored.select(*ITEM_KEY, "order_item_sk")), ITEM_KEY, "left")
 

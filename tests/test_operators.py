@@ -20,6 +20,7 @@ from starmart.operators.cubes import cube, cube_with_distinct
 from starmart.operators.frequent import frequent_values
 from starmart.operators.history import History
 from starmart.operators.ordering import assign_keys, running_totals, with_rank
+from starmart.operators.prefilter import prefilter
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.timelines import as_of_join, with_next, with_previous
 from tests.comparison import assert_same_rows
@@ -159,3 +160,12 @@ def test_a_lookup_table_is_broadcast_only_if_small(spark, configure, width, is_b
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     lookup = lookup_table(spark.range(100).selectExpr("id", f"repeat('x', {width}) AS text"))
     assert ("broadcast" in lookup._jdf.queryExecution().analyzed().toString()) == is_broadcast
+
+
+@pytest.mark.parametrize(("key_count", "most_strays"), [(0, 0), (3000, 5000), (60_000, 40_000)])
+def test_a_prefilter_loses_no_match_however_full_it_is(spark, configure, key_count, most_strays):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    keys = spark.range(key_count).selectExpr("int(id) AS id")
+    kept = {row.id for row in spark.range(100_000).transform(prefilter(keys)).collect()}
+    assert kept >= set(range(key_count))
+    assert len(kept) - key_count <= most_strays
