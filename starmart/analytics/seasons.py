@@ -55,5 +55,6 @@ def purchases_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
             total("revenue").alias("revenue"),
         )
     )
+    # The window covers the 168 result rows.
     all_orders = F.sum("order_count").over(Window.partitionBy())
     return week.withColumn("order_percent", percent("order_count", all_orders))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import during, wall_clock
-from starmart.operators.combining import having_keys, union_all
+from starmart.operators.combining import having_keys
 from starmart.operators.constraints import missing_keys
 from starmart.operators.prefilter import prefilter
 from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
@@ -17,7 +17,8 @@ from starmart.plans.incremental import latest_purchase
 from starmart.runtime import checkpoint, concurrently
 from starmart.sources.export import Sources
 from starmart.sources.schemas import ITEM_KEY
-from starmart.warehouse.dimensions import ADDRESS, HISTORY_START, load_entities, merge_customer_updates
+from starmart.warehouse import dimensions
+from starmart.warehouse.dimensions import ADDRESS, HISTORY_START
 from starmart.warehouse.facts import LineBatch, stage_unloaded
 from starmart.warehouse.star import StoredStar
 from starmart.warehouse.storage import LoadState, Warehouse
@@ -44,18 +45,28 @@ def refresh(
     if run_no <= before.run_no:
         return
 
-    orders = _due_orders(warehouse, arrived_before(sources, cutoff).orders, before)
-    updates = sources.customer_updates.where(during("extracted_at", None, cutoff))
-    customer_scope, order_scope = concurrently(
+    def update_customers() -> None:
+        dimensions.load_customers(warehouse, sources, history_start)
+        updates = sources.customer_updates.where(during("extracted_at", None, cutoff))
+        dimensions.merge_customer_updates(warehouse, updates, history_start)
+
+    def take_due_orders() -> Sources:
+        orders = _due_orders(warehouse, arrived_before(sources, cutoff).orders, before)
+        of_these_orders = prefilter(orders.select("order_id"))
+        dimensions.load_payments(warehouse, sources, run_no, scope=of_these_orders)
+        return sources.replacing(raw_orders=orders, raw_order_items=of_these_orders(sources.items))
+
+    dimensions.load_locations(warehouse, sources)
+    due, *_ = concurrently(
         warehouse.spark,
-        lambda: prefilter(union_all([orders, updates]).select("customer_id")),
-        lambda: prefilter(orders.select("order_id")),
+        take_due_orders,
+        update_customers,
+        lambda: dimensions.load_sellers(warehouse, sources, run_no),
+        lambda: dimensions.load_products(warehouse, sources, run_no),
     )
-    load_entities(warehouse, sources, run_no, history_start, customer_scope, order_scope)
-    merge_customer_updates(warehouse, updates, history_start)
-    batch = LineBatch.of(warehouse, stage_unloaded(warehouse, sources.items, orders), run_no)
+    batch = LineBatch.of(warehouse, stage_unloaded(warehouse, sources.items, due.orders), run_no)
     batch.append()
-    finish_run(batch, sources.replacing(raw_orders=orders, raw_order_items=order_scope(sources.items)), before)
+    finish_run(batch, due, before)
 
 
 def _due_orders(warehouse: Warehouse, visible: DataFrame, before: LoadState) -> DataFrame:

@@ -134,38 +134,29 @@ def load_sellers(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> No
     extend_dimension(warehouse, "dim_seller", sellers, load_no)
 
 
-def load_customers(
-    warehouse: Warehouse, sources: Sources, start: datetime = HISTORY_START, scope: RowFilter = keep_all
-) -> None:
+def load_customers(warehouse: Warehouse, sources: Sources, start: datetime = HISTORY_START) -> None:
     """Add a first version, valid from ``start``, for each unseen customer of the extract."""
     locations = load_locations(warehouse, sources)
     versions = with_coordinates(first_versions(sources.customers, start), "customer", locations)
-    extend_dimension(warehouse, "dim_customer", versions, scope=scope)
+    extend_dimension(warehouse, "dim_customer", versions)
 
 
-def load_entities(
-    warehouse: Warehouse,
-    sources: Sources,
-    load_no: int = 1,
-    start: datetime = HISTORY_START,
-    customer_scope: RowFilter = keep_all,
-    order_scope: RowFilter = keep_all,
-) -> None:
-    """Add unseen members to all four entity dimensions. The two that grow with the orders take a scope."""
+def load_entities(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> None:
+    """Add unseen members to all four entity dimensions."""
 
     def load_parties() -> None:
         load_locations(warehouse, sources)
         concurrently(
             warehouse.spark,
             lambda: load_sellers(warehouse, sources, load_no),
-            lambda: load_customers(warehouse, sources, start, customer_scope),
+            lambda: load_customers(warehouse, sources),
         )
 
     concurrently(
         warehouse.spark,
         load_parties,
         lambda: load_products(warehouse, sources, load_no),
-        lambda: load_payments(warehouse, sources, load_no, order_scope),
+        lambda: load_payments(warehouse, sources, load_no),
     )
 
 
