@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simple_graph(edges.toDF("a", "b"))
     merges = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+        # Keeping the hashes for a few passes lets a star collapse into its lowest node in two.
+        leaders = materialize(_leaders(edges, seed=len(merges) // 3))
         merges.append(leaders)
         relabelled = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
         edges = _simple_graph(relabelled.selectExpr("leader_a AS a", "leader_b AS b"))

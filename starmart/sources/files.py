@@ -39,12 +39,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
-        """Write a new text file that appears whole or not at all."""
+    def create(self, name: str, content: str | bytes) -> None:
+        """Write a new file that appears whole or not at all."""
         pending = self._locate(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(pending, self._locate(name)):
