@@ -60,7 +60,7 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._kinds = bytes(_kind(byte, "".join(added)) for byte in range(256))
+        self._kinds = bytes(_kind(byte, added) for byte in range(256))
         self._slots = slots
         self._clear()
         probe = " ".join([_PROBE, *(f"a{token}b {token} c" for token in added)])
@@ -150,11 +150,13 @@ def worker_encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(definition)
 
 
-def _kind(byte: int, reserved: str) -> int:
+def _kind(byte: int, added: list[str]) -> int:
+    """The flags of a byte. Added tokens are split off first, so no piece may start within one or just before it."""
     character = chr(byte)
+    opens_added = any(token.encode()[0] == byte for token in added)
     return (
         _SPACE * (character in string.whitespace)
-        | _SOLID * (byte > 0x20 and byte not in _WIDE_SPACE_LEADS)
+        | _SOLID * (byte > 0x20 and byte not in _WIDE_SPACE_LEADS and not opens_added)
         | _LETTER * (character in string.ascii_letters)
-        | _MARK * (character in string.punctuation and character not in reserved)
+        | _MARK * (character in string.punctuation and character not in "".join(added))
     )
