@@ -43,10 +43,11 @@ class RobustModel:
 
     def fit(self, points: DataFrame) -> DataFrame:
         """One estimate per cohort. Each starts from the estimate of all points, and that from their median."""
-        pooled = points.withColumn("cohort", F.lit("all"))
+        # An empty name that is no constant keeps the join with the one estimate an equi-join.
+        pooled = points.withColumn("cohort", F.substring("cohort", 1, 0))
         medians = [f"nvl(percentile_approx(round(x{i}, 2), 0.5), 0) AS m{i}" for i in self._axes]
         spreads = [f"{self._ridge(i, j)}D AS c{i}_{j}" for i, j in self._cells]
-        start = staged(self._factorise(points.selectExpr("'all' AS cohort", *medians, *spreads)))
+        start = staged(self._factorise(points.selectExpr("'' AS cohort", *medians, *spreads)))
         overall = self._concentrate(pooled, start, None).first() or start.first()
         values = [F.lit(value).alias(name) for name, value in overall.asDict().items() if name != "cohort"]
         return self._concentrate(points, staged(points.select("cohort").distinct().select("*", *values)), overall)
