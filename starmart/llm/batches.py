@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.runtime import output_folder
 from starmart.sources.files import Folder
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "starmart-code.zip"
 _SHIPPING = Lock()
 
@@ -25,7 +27,14 @@ _SHIPPING = Lock()
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` on executors that need not have this library installed."""
+    """``mapInArrow`` on executors that need not have this library installed.
+
+    Spark's default batches hold tens of megabytes of text, several copies of which lie outside the
+    executor's heap. The session's limit is therefore lowered to ``BATCH_BYTES`` unless it has been set.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, BATCH_BYTES)
     with _SHIPPING:
         _ship_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)

@@ -12,7 +12,9 @@ from typing import NamedTuple
 # Kinds of elements, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = frozenset("script style title noscript template textarea select iframe svg canvas object video audio".split())
+_UNSHOWN = frozenset(
+    "script style title noscript template textarea select iframe svg canvas object video audio".split()
+)
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture q
     rp rt ruby s samp small span strike strong sub sup time tt u var""".split()

@@ -157,7 +157,8 @@ def read_lines(transcript: str) -> Lines:
         setting = 4 * kind + 2 * after_blank + bool(markers[0] or styles[prevailing] > 1)
         features.append((speaker, setting, min((len(body).bit_length() + 1) // 2, 6), "?.:".find(body[-1:] or " ") + 1))
         after_blank = kind == 1
-    return Lines(texts, [marker.end() if marker else 0 for marker in markers], np.array(features) + _FEATURE_BOUNDS[:-1])
+    marker_ends = [marker.end() if marker else 0 for marker in markers]
+    return Lines(texts, marker_ends, np.array(features) + _FEATURE_BOUNDS[:-1])
 
 
 def _count_cells(batch: pa.RecordBatch) -> pa.RecordBatch:
