@@ -71,11 +71,12 @@ class PieceEncoder:
         """Encode non-null texts."""
         data, text_bytes = utf8(texts)
         kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
-        follows = kinds[:-1] & (kinds[1:] >> 1)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(follows)] = (follows & _SPACE) > 0
-        is_cut[1 : len(data)] |= (follows & _LETTER) > 0
         is_cut[text_bytes] = True
+        # Within a text: the flag of a space before something solid, and of a letter before a mark.
+        follows = kinds[:-1] & (kinds[1:] >> 1) * ~is_cut[1:-1]
+        is_cut[: len(follows)] |= (follows & _SPACE) > 0
+        is_cut[1:-1] |= (follows & _LETTER) > 0
         cuts = np.flatnonzero(is_cut)
         data = np.concatenate([data, np.zeros(8, np.uint8)])
         step = min(_LOOKUP_PIECES, self._slots // 4)
