@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.amounts import sums
 from starmart.functions.geo import great_circle_km
 from starmart.operators.combining import lookup_table
 from starmart.sources.export import Sources
@@ -27,7 +28,7 @@ def zip_positions(points: DataFrame) -> DataFrame:
 
 
 def with_shipment(orders: DataFrame, sources: Sources) -> DataFrame:
-    """Add each order's route, load and means of payment; what the sources lack is null.
+    """Add each order's route, load, amounts and means of payment; what the sources lack is null.
 
     An order arrives with its last parcel, so its route is the one from its farthest seller.
     """
@@ -51,6 +52,7 @@ def with_shipment(orders: DataFrame, sources: Sources) -> DataFrame:
         F.max(F.struct("km", "seller_id", "seller_state")).alias("farthest"),
         F.count("order_item_id").alias("item_count"),
         F.sum("product_weight_g").alias("grams"),
+        *sums("price", "freight_value"),
     )
-    payments = first_payments(sources.payments, "payment_type")
+    payments = first_payments(sources.payments, "payment_type", "payment_installments")
     return shipments.select("*", "farthest.*").drop("farthest").join(payments, "order_id", "left")

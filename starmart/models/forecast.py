@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import sums
@@ -15,12 +15,10 @@ from starmart.sources.export import Sources
 from starmart.sources.schemas import MILESTONES
 from starmart.warehouse.cleaning import within_calendar
 
-# Whole years of whole weeks, so that neither a season nor a weekday tilts the trend.
-HISTORY_DAYS = 2 * 364
-# A shorter history is continued flat; its slope would be mostly noise.
-MIN_TREND_DAYS = 8 * 7
-# A state's share of the orders follows its recent ones, whose weight halves in this time.
-SHARE_HALF_LIFE_DAYS = 364
+# Every past day counts, with a weight that halves in this time.
+HALF_LIFE_DAYS = 364
+# The slope of a short history is mostly noise. It is shrunk towards flat, by half for so many days.
+HALF_TRUST_DAYS = 8 * 7
 
 
 def forecast(daily: DataFrame, series: str, start: date, days: int) -> DataFrame:
@@ -28,10 +26,10 @@ def forecast(daily: DataFrame, series: str, start: date, days: int) -> DataFrame
 
     Most series are too thin to show a trend or a weekly rhythm of their own. Both are therefore
     fitted to the total, as a straight line times a factor per weekday, and each series gets its
-    share. Only days before ``start`` are used.
+    share. All days before ``start`` are used, the recent ones with more weight.
     """
     past = daily.withColumn("t", F.datediff("day", F.lit(start))).where("t < 0")
-    recency = F.expr(f"orders * pow(2, t / {SHARE_HALF_LIFE_DAYS})")
+    recency = F.expr(f"orders * pow(2, t / {HALF_LIFE_DAYS})")
     # The horizon is a fixed number of days, so every series can carry it as one small array.
     outlook = _total_outlook(past, days).agg(F.collect_list(F.struct("t", "expected"))).scalar()
     return (
@@ -45,15 +43,20 @@ def forecast(daily: DataFrame, series: str, start: date, days: int) -> DataFrame
 
 def _total_outlook(past: DataFrame, days: int) -> DataFrame:
     """The ``expected`` total on each day ``t`` of the horizon. Its windows hold one row per day."""
-    every_day = past.selectExpr(f"explode(sequence(greatest(min(t), {-HISTORY_DAYS}), {days - 1})) AS t")
+    every_day = past.selectExpr(f"explode(sequence(min(t), {days - 1})) AS t")
     quiet_days = every_day.selectExpr("t", "IF(t < 0, 0L, NULL) AS orders")
-    totals = union_all([past.where(F.col("t") >= -HISTORY_DAYS), quiet_days]).groupBy("t").agg(*sums("orders"))
-
+    totals = union_all([past, quiet_days]).groupBy("t").agg(*sums("orders"))
     whole, weekday = Window.partitionBy(), Window.partitionBy(F.pmod("t", F.lit(7)))
-    has_trend = F.count("orders").over(whole) >= MIN_TREND_DAYS
-    slope = F.when(has_trend, F.regr_slope("orders", "t").over(whole)).otherwise(0)
-    line = F.avg("orders").over(whole) + slope * (F.col("t") - F.regr_avgx("orders", "t").over(whole))
-    rhythm = F.try_divide(F.sum("orders").over(weekday), F.sum(F.expr("IF(t < 0, trend, 0)")).over(weekday))
+
+    def weighted(value: str, window: WindowSpec = whole) -> Column:
+        return F.sum(F.expr(f"IF(t < 0, pow(2, t / {HALF_LIFE_DAYS}) * {value}, 0)")).over(window)
+
+    mean_t, mean_orders = weighted("t") / weighted("1"), weighted("orders") / weighted("1")
+    # The ridge is the spread that so many consecutive days have.
+    spread = weighted("t * t") - mean_t * weighted("t") + HALF_TRUST_DAYS**3 / 12
+    slope = (weighted("t * orders") - mean_t * weighted("orders")) / spread
+    line = mean_orders + slope * (F.col("t") - mean_t)
+    rhythm = F.try_divide(weighted("orders", weekday), weighted("trend", weekday))
     return (
         totals.withColumn("trend", F.greatest(line, F.lit(0)))
         .withColumn("expected", F.col("trend") * F.coalesce(rhythm, F.lit(1)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.dates import in_calendar
 from starmart.models.features import recorded_orders, with_shipment
 from starmart.models.learning import LinearModel
+from starmart.operators.combining import lookup_table
 from starmart.runtime import output_folder
 from starmart.sources.export import Sources
 from starmart.sources.schemas import REVIEW_KEY
@@ -47,10 +48,15 @@ LOW_REVIEW = LinearModel(
     numbers={
         "days_waited": f"log1p(greatest(datediff({_WAIT_END}, purchase), 0))",
         "days_overdue": f"log1p(greatest(datediff({_WAIT_END}, estimated), 0))",
+        "value": "log1p(greatest(price, 0) / 100)",
+        "freight": "log1p(greatest(freight_value, 0) / 20)",
+        "installments": "log1p(greatest(payment_installments, 0)) / 2",
+        **{name: AT_PURCHASE_NUMBERS[name] for name in ("distance", "load", "items")},
     },
     categories={
         "experience": f"struct({_WAIT_END} <=> delivered, date({_WAIT_END}) > date(estimated))",
         "shipped": "nvl(carrier <= review_created_at, false)",
+        **AT_PURCHASE_CATEGORIES,
     },
     is_binary=True,
 )
@@ -93,7 +99,7 @@ def predict_late_delivery(
 def predict_low_review(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, split: datetime = SPLIT
 ) -> DataFrame:
-    """Score from the delivery so far the risk that each review gives 1 or 2, beside whether it did."""
+    """Score from the order and its delivery so far the risk that each review gives 1 or 2, beside whether it did."""
     sources = Sources(spark, source_dir)
     reviews = (
         sources.reviews.where(in_calendar("review_created_at"))
@@ -103,5 +109,6 @@ def predict_low_review(
     )
     is_past = f"review_created_at < TIMESTAMP_NTZ '{split}'"
     path = _new_model_path(spark, target_dir, "low_review_model")
-    scored = LOW_REVIEW.backtest(reviews.join(recorded_orders(sources), "order_id"), is_past, f"NOT {is_past}", path)
+    orders = lookup_table(with_shipment(recorded_orders(sources), sources))
+    scored = LOW_REVIEW.backtest(reviews.join(orders, "order_id"), is_past, f"NOT {is_past}", path)
     return scored.selectExpr("review_id", "order_id", "is_low", "score AS low_probability")

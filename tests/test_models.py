@@ -104,6 +104,19 @@ def test_the_forecast_continues_trend_and_rhythm_without_peeking(spark):
     assert {row[:2]: row[2] for row in predicted} == pytest.approx(expected, rel=0.01)
 
 
+def test_the_forecast_uses_its_oldest_day_and_has_no_jump_as_history_grows(spark):
+    start = date(2024, 4, 1)
+
+    def tomorrow(history):
+        rows = [(1, start + timedelta(t), orders) for t, orders in history.items()]
+        return forecast(spark.createDataFrame(rows, "size int, day date, orders long"), "size", start, 1).first()[2]
+
+    flat = dict.fromkeys(range(-1001, 0), 100)
+    assert tomorrow(flat) == pytest.approx(100) != tomorrow({**flat, -1001: 5000})
+    shorter, longer = (tomorrow({t: 1000 + 10 * t for t in range(-days, 0)}) for days in (49, 56))
+    assert 750 < shorter < 1000 and longer == pytest.approx(shorter, rel=0.02)
+
+
 def test_segments_recover_planted_groups(spark, tmp_path):
     habits = {"big": ("2024-06-01", 5000), "small": ("2024-06-01", 5), "gone": ("2016-01-01", 150)}
     customers = {f"{habit} {number}": habits[habit] for habit in habits for number in range(10)}
