@@ -11,7 +11,7 @@ from starmart.functions.amounts import money, or_zero, ratio, sums
 from starmart.functions.labels import UNKNOWN, label
 from starmart.operators.cubes import cube, cube_with_distinct
 from starmart.warehouse.schema import ORDER_ROLES, REVIEW_ROLE
-from starmart.warehouse.star import LINE_COLUMNS, REVIEW_COLUMNS, Star, open_star
+from starmart.warehouse.star import ALL_TIME, LINE_COLUMNS, REVIEW_COLUMNS, Period, Star, open_star
 from starmart.warehouse.storage import Warehouse
 
 ORDER_AXES = ("purchase_year", "customer_state", "seller_state", "category", "payment_type")
@@ -26,9 +26,9 @@ def axis_member(attribute: str) -> Column:
     return F.when(F.col(f"{role}_date_fk") > 0, label(attribute)).otherwise(UNKNOWN).alias(attribute)
 
 
-def orders_cube(star: Star, axes: Sequence[str]) -> DataFrame:
+def orders_cube(star: Star, axes: Sequence[str], period: Period = ALL_TIME) -> DataFrame:
     """Lines, distinct orders, revenue and freight for every combination of kept and totalled axes."""
-    lines = star.lines(*axes).select("order_id", "price", "freight_value", *map(axis_member, axes))
+    lines = star.lines(*axes, period=period).select("order_id", "price", "freight_value", *map(axis_member, axes))
     cells = cube_with_distinct(
         lines,
         axes,
@@ -41,10 +41,10 @@ def orders_cube(star: Star, axes: Sequence[str]) -> DataFrame:
     return cells.select("totalled_mask", *axes, "line_count", "order_count", *amounts)
 
 
-def reviews_cube(star: Star, axes: Sequence[str]) -> DataFrame:
+def reviews_cube(star: Star, axes: Sequence[str], period: Period = ALL_TIME) -> DataFrame:
     """Review counts and scores for every combination of kept and totalled axes."""
     cells = (
-        star.reviews(*axes)
+        star.reviews(*axes, period=period)
         .groupBy(*map(axis_member, axes))
         .agg(
             F.count("*").alias("review_count"),
@@ -57,17 +57,26 @@ def reviews_cube(star: Star, axes: Sequence[str]) -> DataFrame:
 
 
 def build_orders_cube(
-    spark: SparkSession, folder: str, target_dir: str | None = None, axes: Sequence[str] = ORDER_AXES
+    spark: SparkSession,
+    folder: str,
+    target_dir: str | None = None,
+    axes: Sequence[str] = ORDER_AXES,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Process the orders cube and store its cells."""
-    return Warehouse(spark, target_dir).table("orders_cube").replace(orders_cube(open_star(spark, folder), axes)).read()
+    cells = orders_cube(open_star(spark, folder), axes, period)
+    return Warehouse(spark, target_dir).table("orders_cube").replace(cells).read()
 
 
 def build_reviews_cube(
-    spark: SparkSession, folder: str, target_dir: str | None = None, axes: Sequence[str] = REVIEW_AXES
+    spark: SparkSession,
+    folder: str,
+    target_dir: str | None = None,
+    axes: Sequence[str] = REVIEW_AXES,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Process the reviews cube and store its cells. Without a 12-hour axis, the 24-hour one is ``review_hour``."""
-    cells = reviews_cube(open_star(spark, folder), axes)
+    cells = reviews_cube(open_star(spark, folder), axes, period)
     if "review_hour" not in axes:
         cells = cells.withColumnRenamed("review_military_hour", "review_hour")
     return Warehouse(spark, target_dir).table("reviews_cube").replace(cells).read()

@@ -11,12 +11,12 @@ from starmart.functions.labels import TOTALLED, UNKNOWN
 from starmart.operators.cubes import rollup
 from starmart.runtime import checkpoint
 from starmart.warehouse.schema import ORDER_ROLES
-from starmart.warehouse.star import open_star
+from starmart.warehouse.star import ALL_TIME, Period, open_star
 
 TOTALLED_LEVEL = -1
 
 
-def rollup_calendar_roles(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_calendar_roles(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Subtotal lines, orders, revenue and freight by year, quarter, month and day under each date role.
 
     An order has one date per role, so its count adds up along the hierarchy like the others.
@@ -24,7 +24,7 @@ def rollup_calendar_roles(spark: SparkSession, folder: str) -> DataFrame:
     star = open_star(spark, folder)
     measures = ("line_count", "order_count", "revenue", "freight")
     orders = (
-        star.lines()
+        star.lines(period=period)
         .groupBy("order_id", *(f"{role}_date_fk" for role in ORDER_ROLES))
         .agg(
             F.count("*").alias("line_count"),
@@ -47,7 +47,7 @@ def rollup_calendar_roles(spark: SparkSession, folder: str) -> DataFrame:
     return subtotals.fillna(TOTALLED_LEVEL, list(levels))
 
 
-def rollup_clock_roles(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_clock_roles(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Subtotal lines and revenue by hour, minute and second under each time role.
 
     A missing time has the same key as midnight, so it is recognised by its date and left out.
@@ -55,7 +55,7 @@ def rollup_clock_roles(spark: SparkSession, folder: str) -> DataFrame:
     roles = ", ".join(f"'{role}', {role}_date_fk, {role}_time_fk - 1" for role in ORDER_ROLES)
     seconds = (
         open_star(spark, folder)
-        .lines()
+        .lines(period=period)
         .selectExpr(f"stack({len(ORDER_ROLES)}, {roles}) AS (time_role, date_sk, second_of_day)", "price")
         .where(F.col("date_sk") != MISSING_DATE_KEY)
         .groupBy("time_role", "second_of_day")
@@ -71,13 +71,13 @@ def rollup_clock_roles(spark: SparkSession, folder: str) -> DataFrame:
     return subtotals.fillna(TOTALLED_LEVEL, list(levels))
 
 
-def rollup_geography(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_geography(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Subtotal revenue by state and city for customers and for sellers, with each row's share of its parent."""
     sides = {side: (f"{side}_id", f"{side}_state", f"{side}_city") for side in ("customer", "seller")}
     parties = ", ".join(f"'{side}', {', '.join(columns)}" for side, columns in sides.items())
     members = (
         open_star(spark, folder)
-        .lines(*sides["customer"], *sides["seller"])
+        .lines(*sides["customer"], *sides["seller"], period=period)
         .selectExpr(f"stack(2, {parties}) AS (side, member, state_name, city_name)", "price")
         .fillna(UNKNOWN, ["state_name", "city_name"])
         .groupBy("side", "member", "state_name", "city_name")

@@ -104,6 +104,11 @@ def test_a_sliced_report_reads_only_its_months_and_columns_and_no_dimension(spar
     assert "Join" not in plan
 
 
+def test_a_sliced_cube_reads_only_its_months(spark, odd_warehouse_dir):
+    plan = final_plan(orders_cube(open_star(spark, odd_warehouse_dir), ["category"], Period([2023], [5])))
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2023.*month#\d+ = 5", plan)
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, odd_warehouse_dir):
     assert "TakeOrderedAndProject" in final_plan(top_sellers_by_revenue(spark, odd_warehouse_dir))
     rows = spark.range(1000).selectExpr("id", "id % 2 AS half")
