@@ -14,7 +14,7 @@ from starmart.operators.history import latest_rows
 from starmart.operators.timelines import as_of_join
 from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
-from starmart.warehouse.dimensions import update_states
+from starmart.warehouse.customers import update_states
 from starmart.warehouse.star import SourceStar
 
 

@@ -1,65 +1,123 @@
-"""A stored monthly aggregate that is kept up to date instead of being rebuilt."""
+"""Stored aggregates of the facts that are kept up to date instead of being rebuilt."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import total
-from starmart.functions.dates import during, month_of_key
+from starmart.functions.amounts import money, or_zero, total
+from starmart.functions.dates import month_of_key
+from starmart.functions.labels import label
+from starmart.operators.combining import having_keys, union_all
+from starmart.plans.arrivals import load_arrivals
 from starmart.plans.cutoffs import CUTOFFS, Cutoff
+from starmart.plans.upsert import merge_new_order_updates
+from starmart.runtime import materialize
 from starmart.sources.export import Sources
-from starmart.warehouse.star import SourceStar, Star
+from starmart.sources.merging import changed_partitions
+from starmart.sources.tables import Table
+from starmart.warehouse.star import Star, StoredStar
 from starmart.warehouse.storage import Warehouse
 
-CELL = ("purchase_month", "category")
+SALES_CELL = ["purchase_month", "seller_state", "category"]
 
 
-class MonthlyAggregate:
-    """Lines, distinct customers and revenue by purchase month and category.
+@dataclass(frozen=True)
+class Aggregate:
+    """A ``table`` that ``summarise`` derives from one ``fact``, divided into the same months.
 
-    Distinct customers cannot be added up across runs, so each run's sales are also kept per
-    customer. A month that receives lines is recomputed from those; no other month is read.
+    The table notes which versions of the fact and of the ``overwritable`` entities' dimensions it shows.
+    So it follows any kind of load, however many have run since, and needs to be told nothing.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        months = {"year": F.expr("int(purchase_month div 100)"), "month": F.expr("purchase_month % 100")}
-        self.customer_sales = warehouse.table("monthly_customer_sales", partitioning=months)
-        self.cells = warehouse.table("monthly_aggregate", partitioning=months)
-
-    def add(self, new_lines: Star, run_no: int) -> None:
-        """Take in the lines of one run. What a run of that number has stored already is skipped."""
-        if self.cells.mark("run_no") >= run_no:
-            return
-        if self.customer_sales.mark("run_no") < run_no:
-            self.customer_sales.append(_customer_sales(new_lines, run_no), run_no=run_no)
-        months = self.cells.partitions_of(self.customer_sales.read_change())
-        cells = self.customer_sales.read_partitions(months).groupBy(*CELL).agg(
-            F.sum("line_count").alias("line_count"),
+    warehouse: Warehouse
+    fact: str
+    table: Table
+    summarise: Callable[[Star], DataFrame]
+    overwritable: Sequence[str] = ()
+
+    def refresh(self) -> Table:
+        """Compute the months anew whose facts or members have changed. All others keep their files."""
+        names = [self.fact, *(f"dim_{entity}" for entity in self.overwritable)]
+        versions = {name: self.warehouse[name].version().number for name in names}
+        if not self.table.is_loaded() or any(self.table.mark(name) < number for name, number in versions.items()):
+            months = self._stale_months()
+            cells = self.summarise(StoredStar(self.warehouse, months))
+            self.table.draft(cells).replace_partitions(months, **versions)
+        return self.table
+
+    def _stale_months(self) -> set[str]:
+        fact = self.warehouse[self.fact]
+        months = changed_partitions(fact, since=self.table.mark(self.fact))
+        for entity in self.overwritable:
+            dimension, shown = self.warehouse[f"dim_{entity}"], self.table.mark(f"dim_{entity}")
+            if 0 < shown < dimension.mark("revised_in"):
+                changed = dimension.read(F.col("revised_in") > shown).selectExpr(f"{entity}_sk AS {entity}_fk")
+                months.update(fact.partitions_of(having_keys(fact.read(), materialize(changed))))
+        return months
+
+
+def _by_purchase_month(warehouse: Warehouse, name: str) -> Table:
+    months = {"year": F.expr("int(nvl(purchase_month, 0) div 100)"), "month": F.expr("nvl(purchase_month, 0) % 100")}
+    return warehouse.table(name, partitioning=months)
+
+
+def monthly_aggregate(warehouse: Warehouse) -> Aggregate:
+    """Lines, distinct customers and revenue by purchase month and category, with the runs that loaded them."""
+
+    def summarise(star: Star) -> DataFrame:
+        lines = star.lines("category", "customer_id", "run_no")
+        return lines.groupBy(month_of_key("purchase_date_fk").alias("purchase_month"), "category").agg(
+            F.count("*").alias("line_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            total("revenue").alias("revenue"),
+            total("price").alias("revenue"),
             F.min("run_no").alias("first_run"),
             F.max("run_no").alias("last_run"),
         )
-        self.cells.draft(cells).replace_partitions(months, run_no=run_no)
 
+    table = _by_purchase_month(warehouse, "monthly_aggregate")
+    return Aggregate(warehouse, "fact_orders", table, summarise, ["product"])
 
-def _customer_sales(star: Star, run_no: int) -> DataFrame:
-    lines = star.lines("category", "customer_id").withColumn("purchase_month", month_of_key("purchase_date_fk"))
-    return lines.groupBy(*CELL, "customer_id").agg(
-        F.count("*").alias("line_count"), F.sum("price").alias("revenue"), F.lit(run_no).alias("run_no")
-    )
+
+def sales_cells(warehouse: Warehouse) -> Aggregate:
+    """Lines and revenue by purchase month, seller state and category."""
+
+    def summarise(star: Star) -> DataFrame:
+        month = month_of_key("purchase_date_fk").alias("purchase_month")
+        cells = star.lines("seller_state", "category").groupBy(month, label("seller_state"), "category")
+        return cells.agg(F.count("*").alias("line_count"), total("price").alias("revenue"))
+
+    table = _by_purchase_month(warehouse, "sales_cells")
+    return Aggregate(warehouse, "fact_orders", table, summarise, ["seller", "product"])
 
 
 def refresh_orders_aggregate(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, cutoffs: Sequence[Cutoff] = CUTOFFS
 ) -> DataFrame:
-    """Update the monthly aggregate once per cutoff with the orders that arrived since the one before."""
-    sources, aggregate = Sources(spark, source_dir), MonthlyAggregate(Warehouse(spark, target_dir))
-    for run_no, (since, cutoff) in enumerate(pairwise([None, *cutoffs]), 1):
-        arrived = sources.orders.where(during("arrived_at", since, cutoff))
-        aggregate.add(SourceStar(sources.replacing(raw_orders=arrived)), run_no)
-    return aggregate.cells.read()
+    """Once per cutoff, load the lines that have arrived and update their months of the monthly aggregate."""
+    sources, aggregate = Sources(spark, source_dir), monthly_aggregate(Warehouse(spark, target_dir))
+    for cutoff in cutoffs:
+        load_arrivals(aggregate.warehouse, sources, cutoff)
+        aggregate.refresh()
+    return aggregate.table.read()
+
+
+def restate_orders_cube(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Carry changed orders, sellers and products into the stored sales cells; show each cell before and after."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
+    cells = sales_cells(warehouse)
+    load_arrivals(warehouse, sources)
+    before = cells.refresh().read().toDF(*SALES_CELL, "lines_before", "revenue_before")
+    load_arrivals(warehouse, sources, feeds=["seller_updates", "product_updates"])
+    merge_new_order_updates(warehouse, sources)
+    after = cells.refresh().read().toDF(*SALES_CELL, "lines_after", "revenue_after")
+
+    lines = [or_zero(F.max(name)).alias(name) for name in ("lines_before", "lines_after")]
+    revenues = [money(F.max(name)).alias(name) for name in ("revenue_before", "revenue_after")]
+    compared = union_all([before, after]).groupBy(*SALES_CELL).agg(*lines, *revenues)
+    action = """CASE WHEN lines_before = 0 THEN 'inserted' WHEN lines_after = 0 THEN 'deleted'
+        WHEN lines_before != lines_after OR revenue_before != revenue_after THEN 'updated' ELSE 'unchanged' END"""
+    return compared.selectExpr(*SALES_CELL, f"{action} AS cell_action", *compared.columns[len(SALES_CELL) :])

@@ -11,11 +11,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from starmart.runtime import checkpoint
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer can see to be empty, so that it drops unions and joins with it."""
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

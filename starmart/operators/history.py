@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.combining import having_keys, union_all
+from starmart.operators.combining import union_all
 from starmart.operators.timelines import with_next, with_previous
 
 
@@ -43,25 +43,43 @@ class History:
 
     def versions(self, states: DataFrame) -> DataFrame:
         """Turn states, one per key and time, into versions. Further columns are carried along."""
-        openings = self.classify(states).where("route != 'unchanged'").drop("route", "previous")
-        closed = with_next(openings, self.key, "start_date", F.col("start_date"), "end_date")
-        return closed.withColumn("is_current", F.isnull("end_date"))
+        return self._closed(self.classify(states))
 
-    def pending(self, current: DataFrame, states: DataFrame) -> DataFrame:
-        """The states that are later than their member's ``current`` version, or whose member is new.
+    def rebuild(self, stored: DataFrame, states: DataFrame, surrogate: str, order_by: Sequence[str]) -> DataFrame:
+        """The versions of some members, from their ``stored`` ones and further ``states`` of any age.
 
-        Merging only these makes a merge repeatable: the second time, none of them changes anything.
+        Of the states of one member and time the last by ``order_by`` counts. ``states`` must include
+        those that changed nothing so far but follow a late one. Stored versions keep their ``surrogate``
+        key, even if a late state shows that they began earlier; new versions have a null one.
         """
-        since = current.select(self.key, F.col("start_date").alias("_since"))
-        return states.join(since, self.key, "left").where("_since IS NULL OR start_date > _since").drop("_since")
+        attributes = F.max_by(F.struct(*self.tracked), F.struct(F.isnull(surrogate), *order_by))
+        moments = (
+            union_all([stored, states])
+            .groupBy(self.key, "start_date")
+            .agg(F.max(surrogate).alias(surrogate), attributes.alias("_tracked"))
+            .select(surrogate, self.key, "start_date", "_tracked.*")
+        )
+        routed = self.classify(moments).where(f"route != 'unchanged' OR {surrogate} IS NOT NULL")
+        freed = F.expr(f"IF(route = 'unchanged', {surrogate}, NULL)")
+        heirs = with_next(routed, self.key, "start_date", freed, "_freed")
+        return self._closed(heirs.withColumn(surrogate, F.coalesce(surrogate, "_freed")).drop("_freed"))
 
-    def revise(self, current: DataFrame, pending: DataFrame) -> DataFrame:
-        """The versions that replace the ``current`` ones of the members with ``pending`` states.
+    def changes(self, stored: DataFrame, rebuilt: DataFrame, surrogate: str) -> DataFrame:
+        """The ``rebuilt`` versions that are new or differ, and the ``stored`` ones that turned out never to have held.
 
-        These are the current versions, closed if something changed, and all new versions.
+        The latter are *withdrawn*: they end where they start, so that facts which point to them stay valid.
         """
-        touched = having_keys(current, pending.select(self.key).distinct()).drop("end_date", "is_current")
-        return self.versions(union_all([touched, pending]))
+        keyed = rebuilt.where(F.isnotnull(surrogate)).select(surrogate, F.struct(*rebuilt.columns).alias("_new"))
+        old = stored.withColumn("_old", F.struct(*rebuilt.columns))
+        withdrawn = old.withColumns({"end_date": F.col("start_date"), "is_current": F.lit(False)})
+        differing = withdrawn.join(keyed, surrogate, "left").where("NOT _old <=> _new")
+        revised = differing.select(F.coalesce("_new", F.struct(*rebuilt.columns)).alias("_row")).select("_row.*")
+        return revised.unionByName(rebuilt.where(F.isnull(surrogate)))
+
+    def _closed(self, routed: DataFrame) -> DataFrame:
+        openings = routed.where("route != 'unchanged'").drop("route", "previous")
+        closed = with_next(openings, self.key, "start_date", F.col("start_date"), "end_date")
+        return closed.withColumn("is_current", F.isnull("end_date"))
 
     def broken_chains(self, versions: DataFrame) -> DataFrame:
         """The members whose versions overlap, leave a gap or do not end in one current version.

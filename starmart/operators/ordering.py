@@ -2,7 +2,7 @@
 
 A window without a partition runs in one task. These operators instead cut the order into
 ranges, work inside each range in parallel, and add what the earlier ranges hold. Range bounds
-come from a sample, so the ranges are checkpointed before anything is counted.
+come from a sample, so the ranges are stored before anything is counted.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.runtime import checkpoint
+from starmart.operators.constraints import require_unique
+from starmart.runtime import checkpoint, materialize
 
 
 class Numbered(NamedTuple):
@@ -28,27 +29,30 @@ def assign_keys(
 ) -> Numbered:
     """Number rows ``after + 1``, ``after + 2`` and so on, without gaps, in the column ``key``.
 
-    ``order_by`` must identify a row; the numbers then do not depend on partitioning or on
-    retried tasks. With ``where``, only the matching rows are numbered, and the others keep the
-    key they have, if any. The result is checkpointed and cheap to read more than once.
+    ``order_by`` must identify a row, so that the numbers depend neither on partitioning nor on
+    retried tasks. The sort brings equal rows together, so this is checked without a further shuffle.
+    With ``where``, only the matching rows are numbered, and the others keep the key they have, if
+    any. The result is stored as Parquet and cheap to read more than once.
     """
     order = order_by if where is None else ["_numbered", *order_by]
-    ranged = checkpoint(
+    ranged = materialize(
         rows.withColumn("_numbered", F.lit(True) if where is None else where)
         .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(*order).orderBy(order[-1])))
         .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
     )
     # One row per range, however large the table is.
-    sizes = ranged.where("_numbered").groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()
+    sizes = ranged.where("_numbered").groupBy("_range").agg(F.min("_slot"), F.count("*"), F.max("_copy")).collect()
     shifts, last_key = {}, after
-    for index, first_slot, size in sorted(sizes):
+    for index, first_slot, size, copies in sorted(sizes):
+        if copies > 1:
+            require_unique(ranged.where(f"_numbered AND _range = {index}"), order_by)
         shifts[index] = last_key + 1 - first_slot
         last_key += size
     shift_list = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
     present_key = key if key in rows.columns else "NULL"
     number = F.expr(f"IF(_numbered, _slot + get(array({shift_list}), _range), {present_key})")
-    return Numbered(ranged.withColumn(key, number).drop("_numbered", "_range", "_slot"), last_key)
+    return Numbered(ranged.withColumn(key, number).drop("_numbered", "_copy", "_range", "_slot"), last_key)
 
 
 def running_totals(rows: DataFrame, order_by: Sequence[Column | str], values: Mapping[str, Column]) -> DataFrame:

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import or_zero, total
 from starmart.operators.combining import union_all
 from starmart.operators.constraints import require_none
+from starmart.plans.arrivals import LINE_SOURCES, star_intake
 from starmart.plans.refresh import finish_run
+from starmart.plans.reviews import review_intake
 from starmart.runtime import checkpoint, concurrently
 from starmart.sources.export import Sources
 from starmart.warehouse.cleaning import clean_sources
-from starmart.warehouse.dimensions import load_calendar_and_clock, load_entities
-from starmart.warehouse.facts import replace_orders_fact, replace_reviews_fact
+from starmart.warehouse.dimensions import load_entities
+from starmart.warehouse.facts import forget_recurring_loads, replace_orders_fact, replace_reviews_fact
 from starmart.warehouse.schema import STAR_TABLES
-from starmart.warehouse.storage import LoadState, Warehouse
+from starmart.warehouse.staging import StagingArea
+from starmart.warehouse.storage import Warehouse
 from starmart.warehouse.validation import broken_foreign_keys, broken_primary_keys
 
 # The column of each fact whose total shows that its load is complete.
@@ -27,27 +30,42 @@ def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None
 
     The first watermark is stored only once the star is valid. Until then a rerun completes the
     dimensions and replaces the facts. After that a rerun only validates, so that it cannot undo
-    what later refreshes have added.
+    what later refreshes have added. Those start from the files that come after the build's.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
     if warehouse.watermark.is_loaded():
         return _summary(warehouse, _validate(warehouse))
 
-    sources.check_schemas()
+    # The files are listed before they are read, so one that lands meanwhile is offered to the next refresh.
+    *intakes, _ = concurrently(
+        spark,
+        lambda: star_intake(warehouse, sources, LINE_SOURCES),
+        lambda: review_intake(warehouse, sources),
+        sources.check_schemas,
+    )
     for name in STAR_TABLES:
         warehouse[name].create()
 
     def load_cleaned_entities() -> None:
-        cleaned = clean_sources(sources)
+        # Products stay raw, since their label in reports depends on whether the category was missing.
+        cleaned = clean_sources(sources).replacing(raw_products=sources.products)
         warehouse.locations.replace(cleaned.geolocation)
         load_entities(warehouse, cleaned)
 
-    concurrently(spark, load_cleaned_entities, lambda: load_calendar_and_clock(warehouse))
-    batch, _ = concurrently(
-        spark, lambda: replace_orders_fact(warehouse, sources), lambda: replace_reviews_fact(warehouse, sources)
+    concurrently(spark, load_cleaned_entities, lambda: warehouse.translations.replace(sources.translations))
+    forget_recurring_loads(warehouse)
+    area = StagingArea(warehouse)
+    batch, _, dossiers = concurrently(
+        spark,
+        lambda: replace_orders_fact(warehouse, sources),
+        lambda: replace_reviews_fact(warehouse, sources),
+        lambda: area.gather({name: sources[name] for name in ("raw_orders", "raw_order_items")}, load_no=1),
     )
-    broken = _validate(warehouse)
-    finish_run(batch, sources, LoadState())
+    broken, leftovers = concurrently(spark, lambda: _validate(warehouse), lambda: area.draft_leftovers(dossiers, batch))
+    area.keep(leftovers, full_load=batch.run_no)
+    for intake in intakes:
+        intake.commit()
+    finish_run(warehouse)
     return _summary(warehouse, broken)
 
 

@@ -1,8 +1,13 @@
-"""The points in time at which a backfill divides history into runs."""
+"""The points at which a backfill divides history into runs."""
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.dates import during
 from starmart.sources.export import Sources
@@ -17,3 +22,10 @@ CUTOFFS: tuple[Cutoff, ...] = (datetime(2023, 1, 1), datetime(2023, 7, 1), datet
 def arrived_before(sources: Sources, cutoff: Cutoff) -> Sources:
     """The sources as a run sees them: only the orders that arrived before its cutoff."""
     return sources.replacing(raw_orders=sources.orders.where(during("arrived_at", None, cutoff)))
+
+
+def deliveries(rows: DataFrame, sent: Column, count: int) -> list[DataFrame]:
+    """Divide all ``rows`` into ``count`` parts of about equal size, in order of the number ``sent``."""
+    ends = rows.agg(F.percentile_approx(sent, [step / count for step in range(1, count + 1)], 100)).first()[0]
+    cuts = (ends or [0] * count)[:-1]
+    return [rows.where((sent > low) & (sent <= high)) for low, high in pairwise([-math.inf, *cuts, math.inf])]

@@ -12,63 +12,66 @@ from starmart.functions.amounts import total
 from starmart.functions.dates import wall_clock
 from starmart.operators.combining import lacking_keys, union_all
 from starmart.operators.constraints import require_unique
+from starmart.plans.arrivals import LINE_SOURCES, Run, star_intake
 from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
+from starmart.runtime import concurrently
 from starmart.sources.export import Sources
-from starmart.sources.schemas import ITEM_KEY, MILESTONES
-from starmart.warehouse.dimensions import load_entities
-from starmart.warehouse.facts import LineBatch, stage_unloaded
+from starmart.sources.schemas import ITEM_KEY
+from starmart.warehouse.facts import LineBatch
 from starmart.warehouse.star import SourceStar
 from starmart.warehouse.storage import Warehouse
 
 NO_LOOKBACK = timedelta(0)
 
 
-def latest_purchase(warehouse: Warehouse, at_least: datetime | None) -> datetime | None:
-    """The fact's latest purchase time, but never less than ``at_least``."""
-    return warehouse.lines_since(at_least).agg(F.greatest(F.max("purchased_at"), wall_clock(at_least))).first()[0]
-
-
 class IncrementalRun:
     """The next run of the incremental load, or the last one again if that did not finish.
 
-    A run takes the orders bought strictly after the watermark. That skips an order which arrives
-    after a later purchase was loaded; a ``lookback`` reaches back for those.
+    A run takes the new source files, as far as their orders arrived before ``cutoff``, and loads the
+    items bought strictly after the watermark. An order that arrives after a later purchase was loaded
+    is left waiting as ``behind_watermark``; a ``lookback`` reaches back for those, and a refresh takes all.
 
     The fact and the log record the run's number together with its rows, and the control table is
     written last. So a restart needs nothing but the warehouse, and skips exactly the steps that
     were completed.
     """
 
-    def __init__(self, warehouse: Warehouse, sources: Sources, lookback: timedelta = NO_LOOKBACK) -> None:
-        self.warehouse, self.sources = warehouse, sources
-        self.before = warehouse.load_state()
+    def __init__(
+        self, warehouse: Warehouse, sources: Sources, lookback: timedelta = NO_LOOKBACK, cutoff: Cutoff = None
+    ) -> None:
+        self.warehouse, self.sources, self.cutoff = warehouse, sources, cutoff
+        self.before, self.intake = concurrently(
+            warehouse.spark, warehouse.load_state, lambda: star_intake(warehouse, sources, LINE_SOURCES, cutoff)
+        )
         self.bought_after = self.before.high_water and self.before.high_water - lookback
         last_appended = warehouse.fact_orders.mark("incremental_run")
-        self.run_no = last_appended if last_appended > self.before.run_no else warehouse.next_run_no()
+        is_unfinished = self.before.run_no < last_appended == warehouse.fact_orders.mark("run_no")
+        self.run_no = last_appended if is_unfinished else warehouse.next_run_no()
+        self._run = Run(warehouse, self.intake.delivery, self.run_no)
 
     def stage(self) -> LineBatch:
         """Look up and number the items that this run takes."""
-        orders = self.sources.orders
-        if self.bought_after:
-            orders = orders.where(F.col(MILESTONES["purchase"]) > wall_clock(self.bought_after))
-        return LineBatch.of(self.warehouse, stage_unloaded(self.warehouse, self.sources.items, orders), self.run_no)
+        _, batch = self._run.stage(self.bought_after)
+        return batch
 
     def append(self) -> None:
-        """Add this run's lines and rejects, unless the fact has them already."""
-        if self.warehouse.fact_orders.mark("incremental_run") < self.run_no:
-            self.stage().append(incremental_run=self.run_no)
+        """Add this run's lines and rejects, unless the warehouse has them already."""
+        if self.warehouse.waiting_orders.mark("incremental_run") < self.run_no:
+            self._run.load(self.bought_after, incremental_run=self.run_no)
+            self.intake.commit()
 
     def complete(self, audit: bool = False) -> None:
         """Do whatever is left of the run. An ``audit`` logs it, at the cost of reading all orders."""
         self.append()
-        high_water = latest_purchase(self.warehouse, self.before.high_water)
+        high_water = self.warehouse.latest_purchase(self.before)
         if audit and self.warehouse.run_log.mark("run_no") < self.run_no:
             self.warehouse.run_log.append(self._log_entry(high_water), run_no=self.run_no)
         self.warehouse.store_load_state(self.before._replace(run_no=self.run_no, high_water=high_water))
 
     def _log_entry(self, high_water: datetime | None) -> DataFrame:
         fact = self.warehouse.fact_orders.read()
-        missed = lacking_keys(SourceStar(self.sources).lines(), fact.select(*ITEM_KEY)).selectExpr("true AS is_missed")
+        visible = SourceStar(arrived_before(self.sources, self.cutoff)).lines()
+        missed = lacking_keys(visible, fact.select(*ITEM_KEY)).selectExpr("true AS is_missed")
         is_added = F.col("run_no") == self.run_no
         figures = union_all([fact.select("run_no", "price"), missed]).agg(
             F.count_if(is_added).alias("lines_added"),
@@ -94,9 +97,8 @@ def load_fact_orders_incremental(
 ) -> DataFrame:
     """Append the orders bought after the watermark, one run per cutoff; show which run loaded each line."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
-    load_entities(warehouse, sources)
     for cutoff in cutoffs:
-        IncrementalRun(warehouse, arrived_before(sources, cutoff), lookback).complete()
+        IncrementalRun(warehouse, sources, lookback, cutoff).complete()
     return warehouse.fact_orders.read().select(
         "order_item_sk", *ITEM_KEY, "run_no", "purchase_date_fk", "purchase_time_fk", "price"
     )
@@ -122,13 +124,11 @@ def resume_incremental_load(
     with its files written but not published. The log must read as if neither had stopped.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
-    load_entities(warehouse, sources)
     for position, cutoff in enumerate(cutoffs, 1):
-        visible = arrived_before(sources, cutoff)
         if position == 2:
-            IncrementalRun(warehouse, visible).append()
+            IncrementalRun(warehouse, sources, cutoff=cutoff).append()
         elif position == 3:
-            IncrementalRun(warehouse, visible).stage().draft()
-        IncrementalRun(Warehouse(spark, warehouse.path), visible).complete(audit=True)
+            IncrementalRun(warehouse, sources, cutoff=cutoff).stage().draft()
+        IncrementalRun(Warehouse(spark, warehouse.path), sources, cutoff=cutoff).complete(audit=True)
     require_unique(warehouse.fact_orders.read(), ["order_item_sk"], ITEM_KEY)
     return warehouse.run_log.read()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +12,41 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import during
 from starmart.operators.combining import having_keys, union_all
-from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
+from starmart.operators.constraints import require_unique
+from starmart.operators.history import latest_rows
+from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before, deliveries
+from starmart.runtime import concurrently, materialize
 from starmart.sources.export import Sources
-from starmart.warehouse import dimensions
-from starmart.warehouse.dimensions import ADDRESS, CUSTOMER_HISTORY, HISTORY_START
+from starmart.warehouse import customers, dimensions
+from starmart.warehouse.customers import CUSTOMER_HISTORY
+from starmart.warehouse.dimensions import ADDRESS, HISTORY_START
+from starmart.warehouse.schema import OVERWRITE
 from starmart.warehouse.storage import Warehouse
 
+EXTRACT_DATES = (*CUTOFFS[:-1], datetime(2024, 7, 2))
+
+# For each entity that is overwritten: the attributes that updates give, and those derived from them.
+_TYPE_1_ATTRIBUTES = {
+    "seller": (
+        ["seller_zip_code_prefix", "seller_city", "seller_state"],
+        ["seller_geolocation_lat", "seller_geolocation_lng"],
+    ),
+    "product": (["product_category_name"], ["product_category_name_english"]),
+}
+
 
 def load_dim_product(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the products, with surrogate keys and their category in both languages."""
     warehouse = Warehouse(spark, target_dir)
     dimensions.load_products(warehouse, Sources(spark, source_dir))
-    return warehouse.dim_product.read().drop("category", "load_no")
+    return warehouse.dim_product.read().drop("category", "load_no", *OVERWRITE)
 
 
 def load_dim_seller(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the sellers, with surrogate keys and the coordinates of their zips."""
     warehouse = Warehouse(spark, target_dir)
     dimensions.load_sellers(warehouse, Sources(spark, source_dir))
-    return warehouse.dim_seller.read().drop("seller_zip_is_placeholder", "load_no")
+    return warehouse.dim_seller.read().drop("seller_zip_is_placeholder", "load_no", *OVERWRITE)
 
 
 def load_dim_payment(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -76,9 +93,67 @@ def merge_customer_history(
     dimensions.load_customers(warehouse, sources, start)
     for since, cutoff in pairwise([None, *cutoffs]):
         extracts = sources.customer_updates.where(during("extracted_at", since, cutoff))
-        dimensions.merge_customer_updates(warehouse, extracts, start)
-    dimensions.require_sound_history(warehouse.dim_customer.read())
-    return warehouse.dim_customer.read().drop("customer_zip_is_placeholder")
+        customers.merge_customer_updates(warehouse, extracts, start)
+    return _checked_history(warehouse)
+
+
+def customers_as_of(sources: Sources, moment: datetime | None) -> DataFrame:
+    """The full extract of the customers as they stood before ``moment``, or after all updates."""
+    rows = union_all([sources.customers, sources.customer_updates.where(during("extracted_at", None, moment))])
+    return latest_rows(rows, ["customer_id"], ["extracted_at", "update_id"]).select(*sources.customers.columns)
+
+
+def merge_full_customer_extracts(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, dates: Sequence[datetime] = EXTRACT_DATES
+) -> DataFrame:
+    """Build Type 2 history from a full extract at each date, of which the last shows all updates."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
+    dimensions.load_customers(warehouse, sources)
+    for date, moment in zip(dates, [*dates[:-1], None]):
+        customers.merge_customer_extract(warehouse, materialize(customers_as_of(sources, moment)), date)
+    return _checked_history(warehouse)
+
+
+def _checked_history(warehouse: Warehouse) -> DataFrame:
+    history = warehouse.customer_history()
+    customers.require_sound_history(history)
+    return history.drop("customer_zip_is_placeholder")
+
+
+def update_seller_and_product_attributes(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Load sellers and products, overwrite them from their updates in order of arrival, and show what changed."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
+
+    def update(entity: str, load: Callable[..., None], overwrite: Callable[..., None]) -> DataFrame:
+        table, member_id, key = warehouse[f"dim_{entity}"], f"{entity}_id", f"{entity}_sk"
+        given, derived = _TYPE_1_ATTRIBUTES[entity]
+        load(warehouse, sources)
+        before = table.read().select(member_id, F.col(key).alias("sk_before"), F.struct(*given).alias("before"))
+        for load_no, updates in enumerate(deliveries(sources[f"{entity}_updates"], F.col("update_id"), runs), 2):
+            overwrite(warehouse, updates, load_no=load_no)
+        require_unique(table.read(), [key], [member_id])
+        is_same = F.struct(*given).eqNullSafe(F.col("before"))
+        action = F.when(F.isnull("sk_before"), "inserted").when(is_same, "unchanged").otherwise("updated")
+        return table.read().join(before, member_id, "left").select(
+            F.lit(f"dim_{entity}").alias("dimension_name"),
+            F.col(member_id).alias("member_id"),
+            F.col(key).alias("member_sk"),
+            "sk_before",
+            action.alias("merge_action"),
+            *given,
+            *derived,
+        )
+
+    overwrite_products = partial(dimensions.overwrite_products, translations=sources.translations)
+    return union_all(
+        concurrently(
+            spark,
+            lambda: update("seller", dimensions.load_sellers, dimensions.overwrite_sellers),
+            lambda: update("product", dimensions.load_products, overwrite_products),
+        )
+    )
 
 
 def classify_customer_updates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +164,7 @@ def classify_customer_updates(spark: SparkSession, source_dir: str) -> DataFrame
     """
     sources = Sources(spark, source_dir)
     updates = sources.customer_updates
-    states = union_all([dimensions.update_states(updates), sources.customers.select("customer_id", *ADDRESS)])
+    states = union_all([customers.update_states(updates), sources.customers.select("customer_id", *ADDRESS)])
     routed = CUSTOMER_HISTORY.classify(states).drop("customer_id")
     flags = zip(("zip_changed", "city_changed", "state_changed"), ADDRESS)
     received = updates.select("update_id", "customer_id", "extracted_at").distinct()

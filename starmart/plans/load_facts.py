@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.runtime import concurrently
 from starmart.sources.export import Sources
 from starmart.sources.schemas import ITEM_KEY
-from starmart.warehouse.dimensions import load_customers, load_entities
+from starmart.warehouse.dimensions import load_calendar_and_clock, load_customers, load_entities
 from starmart.warehouse.facts import Lookups, replace_orders_fact, replace_reviews_fact, stage_items
 from starmart.warehouse.schema import ORDER_ROLES
 from starmart.warehouse.star import StoredStar
@@ -38,7 +39,7 @@ def load_fact_orders(spark: SparkSession, source_dir: str, target_dir: str | Non
 def load_fact_reviews(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the customer dimension, then replace the reviews fact from all reviews."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
-    load_customers(warehouse, sources)
+    concurrently(spark, lambda: load_customers(warehouse, sources), lambda: load_calendar_and_clock(warehouse))
     replace_reviews_fact(warehouse, sources)
     return reviews_with_business_keys(warehouse)
 

@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.functions.dates import during, wall_clock
-from starmart.operators.combining import having_keys
-from starmart.operators.constraints import missing_keys
-from starmart.operators.prefilter import prefilter
-from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
-from starmart.plans.incremental import latest_purchase
-from starmart.runtime import checkpoint, concurrently
+from starmart.plans.arrivals import load_arrivals
+from starmart.plans.cutoffs import CUTOFFS, Cutoff
 from starmart.sources.export import Sources
-from starmart.sources.schemas import ITEM_KEY
-from starmart.warehouse import dimensions
+from starmart.sources.schemas import ITEM_KEY, MEMBER_FEEDS
 from starmart.warehouse.dimensions import ADDRESS, HISTORY_START
-from starmart.warehouse.facts import LineBatch, stage_unloaded
 from starmart.warehouse.star import StoredStar
 from starmart.warehouse.storage import LoadState, Warehouse
 
@@ -28,67 +20,24 @@ def refresh(
     warehouse: Warehouse,
     sources: Sources,
     cutoff: Cutoff = None,
-    run_no: int | None = None,
+    feeds: Collection[str] = tuple(MEMBER_FEEDS),
     history_start: datetime = HISTORY_START,
+    extracted_at: datetime | None = None,
 ) -> None:
-    """Run one refresh with what arrived before ``cutoff``.
+    """Load the source files that are new, as far as their rows arrived before ``cutoff``.
 
-    Orders are taken by arrival, so none is too late. An order with a rejected item, or with no
-    items yet, waits and is tried again in every later run. A line keeps the customer version that
-    was current when it loaded.
-
-    Every step leaves out what is stored already, so a run that stopped can simply be repeated.
-    One whose ``run_no`` has finished returns at once.
+    No row is too late or too early: what lacks a part waits, and is tried again in later runs. A new
+    file of customers is an extract of ``extracted_at``. With nothing new, nothing is written.
     """
-    before = warehouse.load_state()
-    run_no = run_no or warehouse.next_run_no()
-    if run_no <= before.run_no:
-        return
-
-    def update_customers() -> None:
-        dimensions.load_customers(warehouse, sources, history_start)
-        updates = sources.customer_updates.where(during("extracted_at", None, cutoff))
-        dimensions.merge_customer_updates(warehouse, updates, history_start)
-
-    def take_due_orders() -> Sources:
-        orders = _due_orders(warehouse, arrived_before(sources, cutoff).orders, before)
-        of_these_orders = prefilter(orders.select("order_id"))
-        dimensions.load_payments(warehouse, sources, run_no, scope=of_these_orders)
-        return sources.replacing(raw_orders=orders, raw_order_items=of_these_orders(sources.items))
-
-    dimensions.load_locations(warehouse, sources)
-    due, *_ = concurrently(
-        warehouse.spark,
-        take_due_orders,
-        update_customers,
-        lambda: dimensions.load_sellers(warehouse, sources, run_no),
-        lambda: dimensions.load_products(warehouse, sources, run_no),
-    )
-    batch = LineBatch.of(warehouse, stage_unloaded(warehouse, sources.items, due.orders), run_no)
-    batch.append()
-    finish_run(batch, due, before)
-
-
-def _due_orders(warehouse: Warehouse, visible: DataFrame, before: LoadState) -> DataFrame:
-    """The visible orders that are new since the last run or were left waiting by it."""
-    arrived = visible.where(during("arrived_at", before.arrived_through, None))
-    waiting = warehouse.waiting_orders.read()
-    retried = having_keys(visible.transform(prefilter(waiting)).distinct(), waiting)
-    return checkpoint(arrived.unionByName(retried).distinct())
+    load_arrivals(warehouse, sources, cutoff, feeds, history_start, extracted_at)
+    finish_run(warehouse)
 
 
-def finish_run(batch: LineBatch, seen: Sources, before: LoadState) -> None:
-    """Store which of the ``seen`` orders must wait, and then the watermark."""
-    warehouse = batch.warehouse
-    without_items = missing_keys(seen.orders, "order_id", seen.items, "order_id").select("order_id")
-    waiting = batch.rejects.select("order_id").distinct().unionByName(without_items)
-    _, high_water, (arrived_through,) = concurrently(
-        warehouse.spark,
-        lambda: warehouse.waiting_orders.replace(waiting),
-        lambda: latest_purchase(warehouse, before.high_water),
-        seen.orders.agg(F.greatest(F.max("arrived_at"), wall_clock(before.arrived_through))).first,
-    )
-    warehouse.store_load_state(LoadState(batch.run_no, high_water, arrived_through))
+def finish_run(warehouse: Warehouse) -> None:
+    """Advance the watermark to the last load of the orders fact."""
+    run_no = warehouse.fact_orders.mark("run_no")
+    if warehouse.watermark.mark("run_no") < run_no:
+        warehouse.store_load_state(LoadState(run_no, warehouse.latest_purchase(warehouse.load_state())))
 
 
 def refresh_warehouse(
@@ -99,7 +48,7 @@ def refresh_warehouse(
     The first customer extract is taken to precede every update.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
-    for run_no, cutoff in enumerate(cutoffs, 1):
-        refresh(warehouse, sources, cutoff, run_no, history_start=datetime.min)
+    for cutoff in cutoffs:
+        refresh(warehouse, sources, cutoff, feeds=["customer_updates"], history_start=datetime.min)
     columns = (*ITEM_KEY, "run_no", "customer_id", *ADDRESS, "price")
     return StoredStar(warehouse).lines(*columns).select(*columns)

@@ -5,40 +5,87 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.functions.dates import during
-from starmart.operators.combining import broadcast_if_small, lacking_keys
-from starmart.operators.prefilter import prefilter
+from starmart.operators.combining import having_keys, lacking_keys, union_all
+from starmart.plans.arrivals import Run, star_intake
 from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
 from starmart.plans.load_facts import reviews_with_business_keys
-from starmart.runtime import checkpoint
+from starmart.runtime import concurrently, materialize
 from starmart.sources.export import Sources
-from starmart.sources.merging import replace_keys
-from starmart.sources.schemas import REVIEW_KEY
-from starmart.warehouse.dimensions import load_customers
-from starmart.warehouse.facts import number_reviews, review_rows, with_customer_key
+from starmart.sources.intake import Delivery, Intake
+from starmart.sources.merging import replace_keys, unseen_rows
+from starmart.sources.schemas import MILESTONES, REVIEW_KEY
+from starmart.sources.tables import Table
+from starmart.warehouse.facts import member_keys, number_reviews, review_rows
 from starmart.warehouse.storage import Warehouse
+from starmart.warehouse.validation import require_valid_rows
 
+# Most reviews follow their purchase within this time. Older orders are read only if one of them is needed.
+USUAL_DELAY_MONTHS = 3
 
-def attach_late_customers(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Give stored reviews the customer key they lack because their order or customer came after them."""
-    fact = warehouse.fact_reviews
-    unattached = fact.read().where("customer_fk IS NULL").drop("customer_fk")
-    their_orders = orders.transform(prefilter(unattached.select("order_id")))
-    attached = checkpoint(with_customer_key(warehouse, unattached, their_orders).where("customer_fk IS NOT NULL"))
-    if not attached.isEmpty():
-        replace_keys(fact, broadcast_if_small(attached.select("review_sk")), attached)
 
+def review_intake(warehouse: Warehouse, sources: Sources, cutoff: Cutoff = None) -> Intake:
+    """The reviews, and the orders, that the reviews fact has not yet seen."""
+    return Intake(warehouse.taken_files, "reviews", sources, ("raw_order_reviews", "raw_orders"), cutoff)
 
-def refresh_reviews(warehouse: Warehouse, sources: Sources) -> None:
-    """Complete the stored reviews and append the unseen ones. Repeating this changes nothing."""
-    fact = warehouse.fact_reviews
-    if fact.is_loaded():
-        attach_late_customers(warehouse, sources.orders)
-    unseen = checkpoint(lacking_keys(review_rows(sources.reviews), fact.read().select(*REVIEW_KEY)))
-    their_orders = sources.orders.transform(prefilter(unseen.select("order_id")))
-    numbered, last_key = number_reviews(with_customer_key(warehouse, unseen, their_orders), fact.mark("last_key"))
-    fact.draft(numbered, clustered=True).append(last_key=last_key)
+
+def refresh_reviews(warehouse: Warehouse, sources: Sources, cutoff: Cutoff = None) -> None:
+    """Take in new customers and the reviews written before ``cutoff``. With nothing new, nothing is written."""
+    members, intake = concurrently(
+        warehouse.spark,
+        lambda: star_intake(warehouse, sources, ("raw_customers", "raw_geolocation")),
+        lambda: review_intake(warehouse, sources, cutoff),
+    )
+    Run(warehouse, members.delivery, warehouse.next_run_no()).load_members()
+    members.commit()
+    if intake.delivery or warehouse.fact_reviews.mark("customers") < warehouse.dim_customer.mark("last_key"):
+        load_reviews(warehouse, intake.delivery, arrived_before(sources.replacing(), cutoff).orders)
+        intake.commit()
+
+
+def load_reviews(warehouse: Warehouse, delivery: Delivery, orders: DataFrame) -> None:
+    """Append the delivered reviews that the fact lacks, and give waiting ones their customer if it has come.
+
+    New reviews look for their order among all ``orders``, and waiting ones only among those delivered.
+    """
+    fact, waiting = warehouse.fact_reviews, warehouse.waiting_reviews
+    after, seen, earlier = fact.mark("last_key"), waiting.mark("last_key"), waiting.read()
+    # Stored by a full load or by a run that stopped, and not yet noted as waiting.
+    unsought = fact.read(F.expr(f"{after} > {seen} AND review_sk > {seen} AND customer_fk IS NULL"))
+    if "raw_order_reviews" in delivery:
+        unseen = unseen_rows(fact, review_rows(delivery["raw_order_reviews"]), REVIEW_KEY)
+        unsought = materialize(union_all([unsought, unseen]))
+    reviews, found = union_all([unsought, earlier]).drop("customer_id", "customer_fk"), [earlier]
+    if "raw_orders" in delivery:
+        found.append(having_keys(delivery["raw_orders"], reviews.select("order_id").distinct()))
+    found = _find_orders(warehouse.order_log, orders, unsought, found)
+    buyers = materialize(union_all(found).groupBy("order_id").agg(F.max("customer_id").alias("customer_id")))
+    keys = materialize(having_keys(member_keys(warehouse, "customer"), buyers.select("customer_id").distinct()))
+    keyed = reviews.join(buyers.join(keys, "customer_id", "left"), "order_id", "left")
+    numbered, last_key = number_reviews(keyed, after)
+
+    attached = numbered.where(f"review_sk <= {after} AND customer_fk IS NOT NULL")
+    months, _ = concurrently(
+        warehouse.spark,
+        lambda: fact.partitions_of(attached),
+        lambda: require_valid_rows(warehouse, "fact_reviews", numbered),
+    )
+    if months:
+        replace_keys(fact, months, attached.select("review_sk"), attached)
+    added = fact.draft(numbered.where(F.col("review_sk") > after), clustered=True)
+    added.append(last_key=last_key, customers=warehouse.dim_customer.mark("last_key"))
+    waiting.replace(numbered.where("customer_fk IS NULL"), last_key=last_key)
+
+
+def _find_orders(log: Table, orders: DataFrame, reviews: DataFrame, found: list[DataFrame]) -> list[DataFrame]:
+    """Add to the orders ``found`` so far: from the log's months just before the reviews, and if need be from all."""
+    months = F.explode(F.expr(f"transform(sequence(0, {USUAL_DELAY_MONTHS}), n -> add_months(review_created_at, -n))"))
+    recent = log.read(log.in_partitions(log.partitions_of(reviews.select(months.alias(MILESTONES["purchase"])))))
+    wanted = reviews.select("order_id").distinct()
+    near = materialize(union_all([*found, having_keys(recent, wanted)]).select("order_id", "customer_id").distinct())
+    missing = materialize(lacking_keys(wanted, near.select("order_id")))
+    return [near] if missing.isEmpty() else [near, having_keys(orders, missing)]
 
 
 def refresh_fact_reviews(
@@ -46,8 +93,6 @@ def refresh_fact_reviews(
 ) -> DataFrame:
     """Grow the reviews fact, one run per cutoff; apart from its surrogate keys it ends up as a full load would."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
-    load_customers(warehouse, sources)
     for cutoff in cutoffs:
-        written = sources.reviews.where(during("review_created_at", None, cutoff))
-        refresh_reviews(warehouse, arrived_before(sources, cutoff).replacing(raw_order_reviews=written))
+        refresh_reviews(warehouse, sources, cutoff)
     return reviews_with_business_keys(warehouse)

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.combining import broadcast_if_small, union_all
-from starmart.operators.prefilter import prefilter
-from starmart.runtime import checkpoint
+from starmart.operators.combining import having_keys, lacking_keys, union_all
+from starmart.plans.arrivals import load_arrivals, star_intake
+from starmart.plans.cutoffs import Cutoff
+from starmart.runtime import concurrently, materialize
 from starmart.sources.export import Sources
 from starmart.sources.merging import replace_keys
 from starmart.sources.schemas import ITEM_KEY, ORDER_COLUMNS
-from starmart.warehouse.dimensions import load_entities
-from starmart.warehouse.facts import LineBatch, replace_orders_fact, stage_orders
+from starmart.warehouse.facts import LineBatch
+from starmart.warehouse.staging import PURCHASE, StagingArea
 from starmart.warehouse.star import StoredStar
 from starmart.warehouse.storage import Warehouse
+from starmart.warehouse.validation import require_valid_rows
 
 
-def winning_updates(orders: DataFrame, merged: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each order, the one of ``updates`` that is newer than all else known about it, if any.
+def winning_updates(known: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each order, the one of ``updates`` that is newer than its ``known`` rows, if any.
 
-    ``is_change`` says whether it differs from the order as known so far: the latest of the
-    ``merged`` updates, or else the exported row.
+    ``is_change`` says whether it differs from the latest known row, and ``purchased_at`` is that row's.
     """
-    known = union_all([orders.select(*ORDER_COLUMNS), merged]).transform(prefilter(updates.select("order_id")))
     rows = union_all([known.withColumn("is_known", F.lit(True)), updates.withColumn("is_known", F.lit(False))])
     content = f"struct({', '.join(ORDER_COLUMNS)})"
     # An exported row has no update time and sorts first; a known update beats its own copy.
@@ -34,34 +34,77 @@ def winning_updates(orders: DataFrame, merged: DataFrame, updates: DataFrame) ->
         F.expr(f"max_by({content}, {age}) FILTER (WHERE is_known) AS old"),
     )
     return latest.where("NOT age.is_known").selectExpr(
-        "new.*", "age.update_id", "age.updated_at", "NOT new <=> old AS is_change"
+        "new.*", "age.update_id", "age.updated_at", "NOT new <=> old AS is_change", f"old.{PURCHASE} AS purchased_at"
     )
 
 
-def merge_order_updates(warehouse: Warehouse, sources: Sources, updates: DataFrame) -> LineBatch:
-    """Restate the lines of every order that ``updates`` changes or adds.
+def merge_order_updates(warehouse: Warehouse, sources: Sources, updates: DataFrame, cutoff: Cutoff = None) -> LineBatch:
+    """Load what is new in ``sources``, then restate the lines of every order that ``updates`` changes or adds.
 
-    Lines that remain keep their surrogate keys, and lines that no longer qualify move to the
-    rejects. Only the purchase months concerned are rewritten, in one change. The updates are
-    recorded last, so a merge that stopped is done again, and one that finished finds no change.
+    Lines that remain keep their surrogate key and, unless the order has another customer now, their
+    customer version. Lines that no longer qualify move to the rejects. Only the purchase months
+    concerned are read and rewritten, in one change. The updates are stored before it but count only
+    once the fact names their entry, so a merge that stopped is done again, and one that finished is not.
     """
-    fact = warehouse.fact_orders
-    winners = checkpoint(winning_updates(sources.orders, warehouse.order_changes.read(), updates))
+    load_arrivals(warehouse, sources, cutoff)
+    fact, area = warehouse.fact_orders, StagingArea(warehouse)
+    dossiers = area.dossiers_of(materialize(updates.groupBy("order_id").agg(F.min(PURCHASE).alias(PURCHASE))))
+    merged = having_keys(warehouse.merged_order_updates(), dossiers.select("order_id"))
+    known = union_all([dossiers.where("has_order").select(*ORDER_COLUMNS), merged])
+    winners = materialize(winning_updates(known, updates).join(dossiers.select("order_id", "payments"), "order_id"))
     changed = winners.where("is_change")
-    staged = stage_orders(warehouse, sources.items, changed, fact.read())
-    batch = LineBatch.of(warehouse, staged, warehouse.next_run_no())
-    batch.record_rejects()
-    replace_keys(fact, broadcast_if_small(changed.select("order_id")), batch.lines, **batch.marks)
-    warehouse.order_changes.append(winners)
+    changed_ids = changed.select("order_id")
+    stale = materialize(having_keys(fact.read(fact.in_partitions(fact.partitions_of(changed))), changed_ids))
+    batch = LineBatch.of(warehouse, _restage(area, changed, stale), warehouse.next_run_no())
+    months, rejects, entry, _ = concurrently(
+        warehouse.spark,
+        lambda: fact.partitions_of(union_all([stale, batch.lines])),
+        lambda: warehouse.rejected_items.draft(batch.rejects.where("NOT reason <=> last_reason")),
+        lambda: _store_updates(warehouse, winners),
+        lambda: require_valid_rows(warehouse, "fact_orders", batch.lines),
+    )
+    rejects.append(run_no=batch.run_no)
+    replace_keys(fact, months, changed_ids, batch.lines, **batch.marks, merged_entry=entry)
     return batch
 
 
+def merge_new_order_updates(warehouse: Warehouse, sources: Sources, cutoff: Cutoff = None) -> None:
+    """``merge_order_updates`` for those files of the sources' order updates that are new."""
+    intake = star_intake(warehouse, sources, ["order_updates"], cutoff)
+    if intake.delivery:
+        merge_order_updates(warehouse, sources, intake.delivery["order_updates"], cutoff)
+        intake.commit()
+
+
+def _store_updates(warehouse: Warehouse, updates: DataFrame) -> int:
+    """Store updates as a new entry, in place of any that a stopped merge left behind, and return its number."""
+    table = warehouse.order_changes
+    if table.mark("entry") > warehouse.fact_orders.mark("merged_entry"):
+        table.replace(warehouse.merged_order_updates())
+    entry = table.version().number + 1
+    table.append(updates.withColumn("entry", F.lit(entry)), entry=entry)
+    return entry
+
+
+def _restage(area: StagingArea, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored ``lines`` and the waiting items of some orders, looked up with the orders as they are now."""
+    loaded = lines
+    for entity in ("seller", "product", "customer"):
+        members = area.warehouse[f"dim_{entity}"].read().selectExpr(f"{entity}_sk AS {entity}_fk", f"{entity}_id")
+        used = materialize(having_keys(members, lines.select(f"{entity}_fk").distinct()))
+        loaded = loaded.join(used, f"{entity}_fk", "left")
+    buyer = F.struct("customer_id", "customer_fk").alias("buyer")
+    loaded = loaded.select("order_item_sk", *ITEM_KEY, "product_id", "seller_id", "price", "freight_value", buyer)
+    waiting = lacking_keys(having_keys(area.unloaded_items({}), orders.select("order_id")), lines.select(*ITEM_KEY))
+    staged = area.look_up(union_all([loaded, waiting]), orders.withColumn("has_order", F.lit(True)))
+    customer_fk = F.expr("IF(buyer.customer_id = customer_id, buyer.customer_fk, customer_fk)")
+    return staged.withColumn("customer_fk", customer_fk).drop("buyer")
+
+
 def upsert_fact_orders(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge the order updates into the fact, loading it first if need be; show what befell each line."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
-    load_entities(warehouse, sources)
-    if not warehouse.fact_orders.is_loaded():
-        replace_orders_fact(warehouse, sources)
+    load_arrivals(warehouse, sources)
     last_key = warehouse.fact_orders.mark("last_key")
     batch = merge_order_updates(warehouse, sources, sources.order_updates)
 

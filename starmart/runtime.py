@@ -27,6 +27,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For folders that nobody looks at until their writer names them.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Results are the same on any other session."""
@@ -68,7 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     estimates multiply with every pass until planning takes longer than the work.
     """
     path = output_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -41,7 +41,8 @@ class Sources:
     def __init__(self, spark: SparkSession, path: str, **tables: DataFrame) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._tables = tables
+        self.given = tables
+        self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -53,9 +54,18 @@ class Sources:
             return self.spark.read.load(f"{self.folder.path}/{name}.parquet", "parquet", schema)
         return Table(self.spark, f"{self.folder.path}/{name}", schema if name in FEEDS else None).read()
 
+    def paths(self, name: str) -> list[str]:
+        """The files or folders that hold a table at this moment."""
+        if self.folder.has(f"{name}.parquet"):
+            return [f"{self.folder.path}/{name}.parquet"]
+        version = Table(self.spark, f"{self.folder.path}/{name}").version()
+        if not version.number and name not in FEEDS:
+            raise FileNotFoundError(f"{self.folder.path} has no table {name}.")
+        return [f"{self.folder.path}/{name}/{folder}" for folder in version.folders]
+
     def replacing(self, **tables: DataFrame) -> Sources:
-        """The same sources with some tables exchanged, such as only the orders of one run."""
-        return Sources(self.spark, self.folder.path, **{**self._tables, **tables})
+        """The same folder, opened afresh, with some tables exchanged, such as only the orders of one batch."""
+        return Sources(self.spark, self.folder.path, **{**self.given, **tables})
 
     def check_schemas(self) -> None:
         """Fail unless the files of the nine raw tables have their declared columns and types.

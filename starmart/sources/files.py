@@ -28,12 +28,13 @@ class Folder:
         found = self._system.globStatus(self._locate(pattern)) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the last file, by name, that matches a glob pattern."""
-        found = self._system.globStatus(self._locate(pattern))
-        if not found:
-            return None
-        stream = self._system.open(found[len(found) - 1].getPath())
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._system.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -1,37 +1,89 @@
-"""Repeatable changes to partitioned tables, which touch only the partitions concerned."""
+"""Repeatable changes to stored tables, which write only the rows or partitions concerned."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.operators.combining import having_keys, lacking_keys
-from starmart.operators.prefilter import unseen_rows
-from starmart.runtime import checkpoint
-from starmart.sources.tables import Table
+from starmart.operators.combining import having_keys, lacking_keys, union_all
+from starmart.operators.history import latest_rows
+from starmart.runtime import materialize
+from starmart.sources.tables import Table, Version
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], **marks: int) -> None:
-    """Append those of the ``rows``, one per key, whose key the table lacks.
+class RevisedTable(Table):
+    """A table with one row per ``key``, whose changes are scattered too widely to rewrite partitions.
+
+    ``revise`` only appends the changed rows, and reading takes the last row of each key. Compaction
+    folds them into the older rows. With ``combine``, a key's rows are instead reduced by that function.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.key, self.combine = key, combine
+
+    def revise(self, rows: DataFrame, **marks: int) -> None:
+        """Add rows, one per key, that supersede the stored ones."""
+        draft = self.draft(rows)
+        draft.append(revised_from=draft.base.marks.get("revised_from") or len(draft.base.folders), **marks)
+
+    def publish(self, base: Version, schema: StructType, folders: list[str], marks: Mapping[str, int]) -> None:
+        # The first folder that may supersede earlier ones, or 0 if there is none.
+        revised_from = min({**base.marks, **marks}.get("revised_from", 0), max(len(folders) - 1, 0))
+        super().publish(base, schema, folders, {**marks, "revised_from": revised_from})
+
+    def _rows(self, version: Version, first_folder: int, where: Column | None = None) -> DataFrame:
+        if not version.marks.get("revised_from"):
+            return super()._rows(version, first_folder, where)
+        split = max(version.marks["revised_from"], first_folder)
+        older, folders = self.scan(version.folders[first_folder:split], self.schema), version.folders[split:]
+        turn = F.expr(f"find_in_set('write=' || write, '{','.join(folders)}')")
+        newer = self._open(folders, self.schema).withColumn("write", turn)
+        keys = newer.select(self.key)
+        if self.combine:
+            revised = self.combine(union_all([having_keys(older, keys), newer.drop("write")]))
+        else:
+            revised = latest_rows(newer, [self.key], ["write"]) if len(folders) > 1 else newer
+        rows = lacking_keys(older, keys).unionByName(revised.select(*older.columns))
+        return rows if where is None else rows.where(where)
+
+
+def unseen_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of the ``rows``, one per key, whose key a partitioned table lacks.
 
     A key must always fall in the same partition, because only the keys of the rows' own
     partitions are read.
     """
-    offered = checkpoint(rows)
-    if table.is_loaded():
-        offered = unseen_rows(offered, table.read_partitions(table.partitions_of(offered)), key)
-    table.append(offered, **marks)
+    offered = materialize(rows)
+    if not table.is_loaded():
+        return offered
+    stored = table.read(table.in_partitions(table.partitions_of(offered))).select(*key)
+    return lacking_keys(offered, having_keys(stored, offered.select(*key)))
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **marks: int) -> None:
-    """Exchange all stored rows that have one of the ``keys`` for ``rows``, in one change.
+def replace_keys(table: Table, partitions: Collection[str], keys: DataFrame, rows: DataFrame, **marks: int) -> None:
+    """Exchange the stored rows that have one of the ``keys`` for ``rows``, in one change.
 
-    This inserts, updates and deletes. Only partitions that lose or gain a row are rewritten, and
-    a row may move between them. ``rows`` is read twice and should be checkpointed.
+    This inserts, updates, deletes and moves rows. Only the ``partitions`` are read and rewritten, so
+    they must hold both the old rows and the new ones.
     """
-    stale = having_keys(table.read(), keys)
-    rows = rows.select(*stale.columns)
-    partitions = table.partitions_of(stale.unionByName(rows))
-    kept = lacking_keys(table.read_partitions(partitions), keys)
-    table.draft(kept.unionByName(rows)).replace_partitions(partitions, **marks)
+    kept = lacking_keys(table.read(table.in_partitions(partitions)), keys)
+    table.draft(kept.unionByName(rows.select(*kept.columns))).replace_partitions(partitions, **marks)
+
+
+def changed_partitions(table: Table, since: int) -> set[str]:
+    """The partitions whose files are not those of version ``since``. No row is read."""
+    before, now = set(table.version(since).folders), set(table.version().folders)
+    gone = {part for name in before - now for part in table.partition_folders(name)}
+    added = {part for name in now - before for part in table.partition_folders(name)}
+    return {part.split("/", 1)[1] for part in gone ^ added}

@@ -111,11 +111,18 @@ RAW_TABLES = {
     ),
 }
 
-# What arrives after the export: changed customers, changed orders and further CSV records.
+# Whole rows of customers, sellers and products from later extracts.
+MEMBER_FEEDS = {
+    f"{entity}_updates": SourceTable(
+        {"update_id": "bigint", **RAW_TABLES[f"raw_{entity}s"].columns, "extracted_at": "timestamp_ntz"},
+        key=["update_id"],
+    )
+    for entity in ("customer", "seller", "product")
+}
+
+# What arrives after the export: changed members and orders, further CSV records, and when rows came in.
 FEEDS = {
-    "customer_updates": SourceTable(
-        {"update_id": "bigint", **CUSTOMER_COLUMNS, "extracted_at": "timestamp_ntz"}, key=["update_id"]
-    ),
+    **MEMBER_FEEDS,
     "order_updates": SourceTable(
         {"update_id": "bigint", **ORDER_COLUMNS, "updated_at": "timestamp_ntz"}, key=["update_id"]
     ),
@@ -123,6 +130,26 @@ FEEDS = {
         {"record_id": "bigint", "source_name": "string", "file_name": "string", "record_text": "string"},
         key=["record_id"],
     ),
+    "arrival_log": SourceTable(
+        {
+            "order_id": "string",
+            "source_name": "string",
+            "order_item_id": "smallint",
+            "payment_sequential": "smallint",
+            "review_id": "string",
+            "arrived_at": "timestamp_ntz",
+        },
+        key=[],
+    ),
+}
+
+# The time that a run's cutoff applies to, for the tables that have one.
+VISIBLE_FROM = {
+    "raw_orders": "arrived_at",
+    "raw_order_reviews": "review_created_at",
+    "order_updates": "updated_at",
+    "arrival_log": "arrived_at",
+    **dict.fromkeys(MEMBER_FEEDS, "extracted_at"),
 }
 
 # Of an order's updates, the last by these columns holds.

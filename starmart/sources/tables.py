@@ -17,17 +17,23 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starmart.functions.dates import in_calendar
+from starmart.operators.combining import no_rows
+from starmart.runtime import NO_SUCCESS_FILE
 from starmart.sources.files import Folder
 
 # Integer partition columns by name, each with the expression that derives it from a row.
 Partitioning = Mapping[str, Column]
 
+# An append that leaves a table with more writes than this merges the small ones.
+MAX_WRITES = 16
+
 
 def by_month(timestamp: str) -> Partitioning:
     """Divide a table by year and month. Rows without a calendar date share year 0, month 0."""
@@ -38,11 +44,6 @@ def by_month(timestamp: str) -> Partitioning:
     }
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """Divide a table that has no useful date into a fixed number of buckets of its key."""
-    return {"bucket": F.pmod(F.hash(key), F.lit(buckets))}
-
-
 @dataclass(frozen=True)
 class Version:
     """What a table consists of after one change."""
@@ -71,11 +72,21 @@ class Table:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if schema else None
         self.partitioning = dict(partitioning or {})
+        self._latest = Version()
 
     def version(self, number: int | None = None) -> Version:
         """A published version; by default the latest."""
-        text = self.folder.read_last(_version_file(number) if number else "_versions/*.json")
-        return Version(**json.loads(text)) if text else Version()
+        if number is not None:
+            return Version(**json.loads(self.folder.read(_version_file(number)))) if number else Version()
+        # Versions are numbered without gaps, so the last is found by doubling and halving, not by listing.
+        number, step = self._latest.number, 1
+        while self.folder.has(_version_file(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self.folder.has(_version_file(number + step))
+        if number > self._latest.number:
+            self._latest = self.version(number)
+        return self._latest
 
     def is_loaded(self) -> bool:
         """Whether any write has been published."""
@@ -90,40 +101,47 @@ class Table:
 
         ``where`` may use the partition columns, which the result itself leaves out.
         """
-        version = self.version()
+        return self._rows(self.version(), 0, where)
+
+    def _rows(self, version: Version, first_folder: int, where: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(version.schema) if version.schema else self.schema
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
-        return self.scan(version.folders, schema, where)
+        return self.scan(version.folders[first_folder:], schema, where)
 
-    def read_change(self, number: int | None = None) -> DataFrame:
-        """Only the rows that were written for one version; by default for the latest."""
+    def read_change(self, number: int) -> DataFrame:
+        """Only the rows that were written for one version."""
         version = self.version(number)
         return self.scan(version.folders[-1:], StructType.fromJson(version.schema))
 
     def scan(self, folders: Collection[str], schema: StructType, where: Column | None = None) -> DataFrame:
         """The rows in some of the table's folders, published or not."""
         if not folders:
-            # The optimizer can see that this has no rows, and drops joins with it.
-            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
-            return self.spark.range(0).limit(0).selectExpr(*nulls)
+            return no_rows(self.spark, schema)
+        rows = self._open(folders, schema)
+        return (rows if where is None else rows.where(where)).selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _open(self, folders: Collection[str], schema: StructType) -> DataFrame:
         levels = [StructField("write", StringType()), *(StructField(name, IntegerType()) for name in self.partitioning)]
         reader = self.spark.read.schema(StructType(schema.fields + levels)).option("basePath", self.folder.path)
-        rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
-        return (rows if where is None else rows.where(where)).selectExpr(*(f"`{name}`" for name in schema.names))
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
 
     def _partition_name(self) -> Column:
         levels = ", ".join(f"concat('{name}=', {name})" for name in self.partitioning)
         return F.expr(f"concat_ws('/', {levels})")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong in: at most the calendar's months, or the buckets."""
+        """The partitions that ``rows`` belong in: at most the calendar's months."""
         present = rows.select(*(value.alias(name) for name, value in self.partitioning.items())).distinct()
         return [name for (name,) in present.select(self._partition_name()).collect()]
 
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The rows of the named partitions; no other file is opened."""
-        return self.read(F.find_in_set(self._partition_name(), F.lit(",".join(partitions))) > 0)
+    def in_partitions(self, partitions: Collection[str]) -> Column:
+        """The condition for ``read`` that opens only the files of the named partitions."""
+        return F.find_in_set(self._partition_name(), F.lit(",".join(partitions))) > 0
+
+    def partition_folders(self, folder: str) -> list[str]:
+        """One of a version's folders, as one folder for each partition in it."""
+        return [folder] if "/" in folder else self.folder.matching(folder + "/*=*" * len(self.partitioning))
 
     def create(self) -> None:
         """Publish the declared schema without rows, unless the table exists already."""
@@ -147,7 +165,8 @@ class Table:
             rows = rows.withColumns(self.partitioning)
             if not clustered:
                 rows = rows.hint("rebalance", *self.partitioning)
-        rows.write.partitionBy(*self.partitioning).parquet(f"{self.folder.path}/{draft.name}")
+        writer = rows.write.options(**NO_SUCCESS_FILE).partitionBy(*self.partitioning)
+        writer.parquet(f"{self.folder.path}/{draft.name}")
         return draft
 
     def append(self, rows: DataFrame, **marks: int) -> Table:
@@ -161,13 +180,28 @@ class Table:
         return self
 
     def truncate(self) -> None:
-        """Leave the table with its declared schema and no rows."""
-        self.publish(self.version(), self.schema, [], {})
+        """Leave the table with its declared schema, no rows, and all marks at 0."""
+        base = self.version()
+        self.publish(base, self.schema, [], dict.fromkeys(base.marks, 0))
 
-    def compact(self) -> Table:
-        """Rewrite the table as one write, after many small appends."""
-        rows = self.read()
-        return self.replace(rows if self.partitioning else rows.hint("rebalance"))
+    def compact(self, first_folder: int = 0) -> Table:
+        """Rewrite the table, or its folders from some one on, as a single write."""
+        base = self.version()
+        rows = self._rows(base, first_folder)
+        draft = self.draft(rows if self.partitioning else rows.hint("rebalance"))
+        self.publish(base, draft.schema, [*base.folders[:first_folder], draft.name], {})
+        return self
+
+    def merge_small_writes(self) -> None:
+        """Beyond ``MAX_WRITES``, compact from the first write that is no larger than all later ones together.
+
+        A row then at least doubles the size of its write whenever it is moved, so it is moved only a few times.
+        """
+        writes = [list(folders) for _, folders in groupby(self.version().folders, lambda name: name.split("/")[0])]
+        if len(writes) > MAX_WRITES:
+            sizes = [sum(map(self.folder.size, folders)) for folders in writes]
+            first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+            self.compact(sum(map(len, writes[:first])))
 
     def unused_folders(self) -> list[str]:
         """Superseded writes and abandoned drafts, for whoever manages retention to remove."""
@@ -198,6 +232,7 @@ class Draft:
     def append(self, **marks: int) -> None:
         """Publish the draft in addition to the table's rows."""
         self._publish(self.base.folders, marks)
+        self.table.merge_small_writes()
 
     def replace(self, **marks: int) -> None:
         """Publish the draft instead of the table's rows."""
@@ -205,12 +240,11 @@ class Draft:
 
     def replace_partitions(self, partitions: Collection[str], **marks: int) -> None:
         """Publish the draft instead of the named partitions; all others keep their files."""
-        depth = len(self.table.partitioning)
         kept = []
         for folder in self.base.folders:
-            parts = [folder] if "/" in folder else self.table.folder.matching(folder + "/*=*" * depth)
+            parts = self.table.partition_folders(folder)
             remaining = [part for part in parts if part.split("/", 1)[1] not in partitions]
-            kept += [folder] if remaining == parts else remaining
+            kept += [folder] if parts and remaining == parts else remaining
         self._publish(kept, marks)
 
     def _publish(self, kept: list[str], marks: Mapping[str, int]) -> None:

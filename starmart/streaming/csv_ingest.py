@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import sums
 from starmart.operators.combining import lacking_keys
+from starmart.plans.cutoffs import deliveries
 from starmart.runtime import checkpoint, concurrently
 from starmart.sources.csv_files import loadable, quarantined, read_records, write_records
 from starmart.sources.export import Sources
 from starmart.sources.schemas import MILESTONES, RAW_TABLES
-from starmart.streaming.jobs import DELIVERIES, StreamJob, deliveries
+from starmart.streaming.jobs import DELIVERIES, StreamJob
 from starmart.warehouse.storage import Warehouse
 
 ORDERS = RAW_TABLES["raw_orders"]

@@ -7,54 +7,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import wall_clock
-from starmart.operators.combining import having_keys, join_for_grouping, key_set, union_all
-from starmart.runtime import checkpoint
+from starmart.plans.cutoffs import deliveries
 from starmart.sources.export import Sources
-from starmart.sources.merging import replace_keys
-from starmart.sources.tables import by_hash
-from starmart.streaming.jobs import DELIVERIES, StreamJob, deliveries, replay
-from starmart.warehouse.dimensions import ADDRESS, CUSTOMER_HISTORY, HISTORY_START, first_versions, update_states
+from starmart.streaming.jobs import DELIVERIES, StreamJob, replay
+from starmart.warehouse.customers import merge_customer_updates
+from starmart.warehouse.dimensions import ADDRESS, HISTORY_START, load_customers
 from starmart.warehouse.schema import VALIDITY
 from starmart.warehouse.storage import Warehouse
 
 
 class CustomerHistory(StreamJob):
-    """Rebuilds the versions of the customers in each batch from all updates they ever received.
+    """Merges each batch of updates into the customer dimension, exactly as a batch load would."""
 
-    A late update can make an earlier one count that changed nothing at the time. So every update
-    is logged, and the history alone is not enough. A copy in the log has no effect.
-    """
-
-    def __init__(
-        self, warehouse: Warehouse, customers: DataFrame, start: datetime = HISTORY_START, buckets: int = 8
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, start: datetime = HISTORY_START) -> None:
         super().__init__(warehouse)
         self.start_date = start
-        self.first_versions = first_versions(customers, start)
-        self.log = warehouse.table("customer_update_log")
-        self.history = warehouse.table("customer_history", partitioning=by_hash("customer_id", buckets))
 
-    def seed(self) -> None:
-        """Start from the first extract, unless the history has been started already."""
-        if not self.history.is_loaded():
-            self.history.replace(self.first_versions)
+    def seed(self, sources: Sources) -> None:
+        """Start from the first extract, unless the dimension has been started already."""
+        if not self.warehouse.dim_customer.is_loaded():
+            load_customers(self.warehouse, sources, self.start_date)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        updates = batch.where(F.col("extracted_at") > wall_clock(self.start_date)).drop("customer_unique_id")
-        customer_ids = key_set(updates, "customer_id")
-        self.log.append(updates)
-        logged = update_states(join_for_grouping(self.log.read(), customer_ids, "customer_id"))
-        states = union_all([having_keys(self.first_versions, customer_ids), logged])
-        replace_keys(self.history, customer_ids, checkpoint(CUSTOMER_HISTORY.versions(states)))
+        merge_customer_updates(self.warehouse, batch, self.start_date)
 
 
 def stream_customer_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = DELIVERIES
 ) -> DataFrame:
     """Stream the customer updates, in order of arrival, onto the first extract and return the history."""
-    sources = Sources(spark, source_dir)
-    job = CustomerHistory(Warehouse(spark, target_dir), sources.customers)
-    job.seed()
+    sources, job = Sources(spark, source_dir), CustomerHistory(Warehouse(spark, target_dir))
+    job.seed(sources)
     replay(job, {"customer_updates": deliveries(sources.customer_updates, F.col("update_id"), batches)})
-    return job.history.read().select("customer_id", *VALIDITY, *ADDRESS)
+    return job.warehouse.customer_history().select("customer_id", *VALIDITY, *ADDRESS)

@@ -1,17 +1,14 @@
 """What all streaming jobs share: how they start, and how a stored table is replayed through them.
 
 No row may be dropped for being late, so a watermark could never clear a state store. The jobs
-keep what they must remember in partitioned tables instead, and read only the partitions that a
-batch concerns. Spark may deliver a batch twice after a failure; every job is written so that
-this changes nothing, wherever the first attempt stopped.
+keep what they must remember in tables instead. Spark may deliver a batch twice after a failure;
+every job is written so that this changes nothing, wherever the first attempt stopped.
 """
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +52,6 @@ def row_position() -> Column:
     return F.col("_metadata.row_index")
 
 
-def deliveries(rows: DataFrame, sent: Column, count: int) -> list[DataFrame]:
-    """Divide all ``rows`` into ``count`` parts of about equal size, in order of the number ``sent``."""
-    ends = rows.agg(F.percentile_approx(sent, [step / count for step in range(1, count + 1)], 100)).first()[0]
-    cuts = (ends or [0] * count)[:-1]
-    return [rows.where((sent > low) & (sent <= high)) for low, high in pairwise([-math.inf, *cuts, math.inf])]
-
-
 def replay(job: StreamJob, parts: Mapping[str, list[DataFrame]]) -> None:
     """Backfill through a job: deliver each table's parts as files, one after the other.
 

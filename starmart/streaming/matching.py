@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import whole_seconds
-from starmart.operators.prefilter import prefilter
+from starmart.operators.combining import having_keys, key_set
+from starmart.plans.cutoffs import deliveries
 from starmart.runtime import checkpoint, concurrently
 from starmart.sources.export import Sources
-from starmart.sources.merging import append_unseen
+from starmart.sources.merging import unseen_rows
 from starmart.sources.schemas import MILESTONES, REVIEW_KEY
 from starmart.sources.tables import by_month
-from starmart.streaming.jobs import DELIVERIES, StreamJob, deliveries, replay, row_position
+from starmart.streaming.jobs import DELIVERIES, StreamJob, replay, row_position
 from starmart.warehouse.cleaning import within_calendar
 from starmart.warehouse.storage import Warehouse
 
@@ -37,13 +38,14 @@ class ReviewMatcher(StreamJob):
         days = events.selectExpr("date(happened_at) AS day").distinct()
         reach = F.sequence(F.date_sub("day", self.within_days), F.date_add("day", self.within_days))
         in_reach = days.select(F.explode(reach).alias("happened_at"))
-        _, months, of_these_orders = concurrently(
+        _, months, order_ids = concurrently(
             batch.sparkSession,
             lambda: self.log.append(events),
             lambda: self.log.partitions_of(in_reach),
-            lambda: prefilter(events.select("order_id")),
+            lambda: key_set(events, "order_id"),
         )
-        append_unseen(self.matches, self._match(of_these_orders(self.log.read_partitions(months))), REVIEW_KEY)
+        matches = self._match(having_keys(self.log.read(self.log.in_partitions(months)), order_ids))
+        self.matches.append(unseen_rows(self.matches, matches, REVIEW_KEY))
 
     def _match(self, events: DataFrame) -> DataFrame:
         orders = events.where("review_id IS NULL").selectExpr("order_id", "customer_id", "happened_at AS purchased_at")

@@ -6,55 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import whole_seconds
-from starmart.operators.combining import having_keys, join_for_grouping, key_set, union_all
-from starmart.operators.history import latest_rows
-from starmart.operators.prefilter import unseen_rows
+from starmart.operators.combining import lacking_keys
+from starmart.plans.arrivals import load_arrivals
+from starmart.plans.cutoffs import deliveries
 from starmart.plans.load_facts import lines_with_business_keys
-from starmart.runtime import checkpoint
 from starmart.sources.export import Sources
-from starmart.sources.merging import replace_keys
-from starmart.sources.schemas import MILESTONES, ORDER_COLUMNS, UPDATE_ORDER
-from starmart.sources.tables import by_month
-from starmart.streaming.jobs import DELIVERIES, StreamJob, deliveries, replay
-from starmart.warehouse.dimensions import load_entities
-from starmart.warehouse.facts import LineBatch, stage_unloaded
+from starmart.sources.merging import RevisedTable
+from starmart.sources.schemas import FEEDS, MILESTONES, ORDER_COLUMNS, UPDATE_ORDER
+from starmart.streaming.jobs import DELIVERIES, StreamJob, replay
 from starmart.warehouse.storage import Warehouse
 
+UPDATES = FEEDS["order_updates"]
+
 
 class FactLoader(StreamJob):
     """Appends the lines of arriving orders to the orders fact, each once.
 
-    The other tables are taken from ``source_dir`` as they are at each batch, and the dimensions
-    are extended whenever their sources have new files. An order that arrives before its parts is
-    left to the next refresh.
+    The other tables are taken from the new files of ``source_dir`` at each batch. An order and its
+    parts wait for each other in the warehouse, whichever comes first.
     """
 
     def __init__(self, warehouse: Warehouse, source_dir: str) -> None:
         super().__init__(warehouse)
         self.source_dir = source_dir
-        self._loaded_files: set[str] | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sources, run_no = Sources(self.warehouse.spark, self.source_dir), self.warehouse.next_run_no()
-        entities = (sources.customers, sources.sellers, sources.products, sources.payments)
-        files = {path for table in entities for path in table.inputFiles()}
-        if files != self._loaded_files:
-            load_entities(self.warehouse, sources, run_no)
-            self._loaded_files = files
-        LineBatch.of(self.warehouse, stage_unloaded(self.warehouse, sources.items, batch), run_no).append()
+        load_arrivals(self.warehouse, Sources(self.warehouse.spark, self.source_dir, raw_orders=batch))
 
 
 class OrderStates(StreamJob):
     """Keeps the latest row of each order, whatever the order in which its updates arrive.
 
-    The table is divided by purchase month, so the months whose orders are all settled are no
-    longer rewritten. Update ids are kept apart, so that an update sent again is not counted again.
+    The updates of a batch that were not received before become an entry of a ledger, of which only
+    the batch's range of ids is read. The entry is then appended to the states, which reduce each
+    order's rows when they are read or compacted. So a batch neither reads nor rewrites them.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.states = warehouse.table("order_states", partitioning=by_month(MILESTONES["purchase"]))
-        self.received = warehouse.table("received_order_updates", "order_id string, update_id bigint")
+        path, schema = f"{warehouse.path}/order_states", f"{UPDATES.ddl}, update_count bigint"
+        self.states = RevisedTable(warehouse.spark, path, schema, "order_id", _latest_states)
+        self.received = warehouse.table("received_order_updates", UPDATES.ddl)
 
     def seed(self, orders: DataFrame) -> None:
         """Start from the exported orders, unless the table has been started already."""
@@ -63,14 +55,23 @@ class OrderStates(StreamJob):
             self.states.replace(orders.select(*ORDER_COLUMNS).distinct().selectExpr("*", *never_updated))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sent = checkpoint(batch.select("order_id", "update_id").distinct())
-        self.received.append(unseen_rows(sent, self.received.read(), ["update_id"]))
-        order_ids = key_set(sent, "order_id")
-        received = join_for_grouping(self.received.read(), order_ids, "order_id")
-        counts = received.groupBy("order_id").agg(F.count("*").alias("update_count"))
-        candidates = union_all([having_keys(self.states.read(), order_ids).drop("update_count"), batch])
-        latest = latest_rows(candidates, ["order_id"], UPDATE_ORDER)
-        replace_keys(self.states, order_ids, checkpoint(latest.join(counts, "order_id")))
+        self._apply_last_entry()
+        lowest, highest = batch.agg(F.min("update_id"), F.max("update_id")).first()
+        known = self.received.read(F.col("update_id").between(lowest, highest)).select("update_id")
+        self.received.append(lacking_keys(batch.distinct(), known), last_entry=self.received.version().number + 1)
+        self._apply_last_entry()
+
+    def _apply_last_entry(self) -> None:
+        entry = self.received.mark("last_entry")
+        if self.states.mark("last_entry") < entry:
+            updates = self.received.read_change(entry).withColumn("update_count", F.lit(1))
+            self.states.revise(_latest_states(updates), last_entry=entry)
+
+
+def _latest_states(rows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*UPDATES.columns), F.struct(*UPDATE_ORDER)).alias("latest")
+    counted = rows.groupBy("order_id").agg(latest, F.sum("update_count").alias("update_count"))
+    return counted.select("latest.*", "update_count")
 
 
 def stream_fact_orders(

@@ -1,120 +1,78 @@
-"""Live totals of revenue and of review scores."""
+"""Live totals of revenue and of review scores.
 
-from __future__ import annotations
+Each batch goes into its fact, which takes every row once and keeps those waiting whose order has
+not come. The totals of the months that changed are then computed from the fact.
+"""
 
-from abc import abstractmethod
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import ratio, sums, total
-from starmart.functions.dates import in_calendar
+from starmart.functions.dates import date_of_key
 from starmart.functions.labels import label
-from starmart.operators.prefilter import prefilter
-from starmart.runtime import materialize
+from starmart.olap.aggregates import Aggregate
+from starmart.plans.arrivals import load_arrivals
+from starmart.plans.cutoffs import deliveries
+from starmart.plans.reviews import refresh_reviews
 from starmart.sources.export import Sources
-from starmart.sources.merging import append_unseen
-from starmart.sources.schemas import ITEM_KEY, REVIEW_KEY
 from starmart.sources.tables import by_month
-from starmart.streaming.jobs import DELIVERIES, StreamJob, deliveries, replay, row_position
-from starmart.warehouse.facts import order_buyers
-from starmart.warehouse.star import SourceStar
+from starmart.streaming.jobs import DELIVERIES, StreamJob, replay, row_position
+from starmart.warehouse.star import Star
 from starmart.warehouse.storage import Warehouse
 
 
-class RunningTotals(StreamJob):
-    """Adds each event of a stream to stored totals once, however late or often it arrives.
+class DailyRevenue(StreamJob):
+    """Lines, revenue and freight by purchase date and category, from a stream of order items.
 
-    The events of a batch that were not seen before become an entry in a ledger. The totals record
-    the last entry they include, so a stop between the two writes neither loses nor doubles one.
+    The other tables are taken from the new files of ``sources`` at each batch.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, event_key: list[str], orders: DataFrame) -> None:
-        """``orders`` holds what events need to know about their order. It is computed now and stays fixed."""
-        super().__init__(warehouse)
-        self.event_key, self.orders = event_key, materialize(orders)
-        self.ledger = warehouse.table(f"{name}_ledger", partitioning=by_month("day"))
-        self.totals = warehouse.table(name)
-
-    @abstractmethod
-    def events(self, batch: DataFrame, orders: DataFrame) -> DataFrame:
-        """Each event in a batch once, with its key and the ``day`` it counts on."""
-
-    @abstractmethod
-    def contributions(self, events: DataFrame) -> DataFrame:
-        """What the events add, as rows with the columns of the totals."""
-
-    @abstractmethod
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """Add up rows with the columns of the totals."""
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._add_last_entry()
-        their_orders = self.orders.transform(prefilter(batch.select("order_id")))
-        entry = self.ledger.version().number + 1
-        append_unseen(self.ledger, self.events(batch, their_orders), self.event_key, last_entry=entry)
-        self._add_last_entry()
-
-    def _add_last_entry(self) -> None:
-        entry = self.ledger.mark("last_entry")
-        if self.totals.mark("last_entry") < entry:
-            rows = self.contributions(self.ledger.read_change(entry))
-            if self.totals.is_loaded():
-                rows = rows.unionByName(self.totals.read())
-            self.totals.replace(self.combine(rows), last_entry=entry)
-
-
-class DailyRevenue(RunningTotals):
-    """Lines, revenue and freight by purchase date and category, from a stream of order items."""
-
     def __init__(self, warehouse: Warehouse, sources: Sources) -> None:
-        order_days = SourceStar(sources).loadable_orders().select("order_id", F.to_date("purchased_at").alias("day"))
-        super().__init__(warehouse, "daily_revenue", ITEM_KEY, order_days)
+        super().__init__(warehouse)
         self.sources = sources
+        self.totals = warehouse.table("daily_revenue", partitioning=by_month("purchase_date"))
 
-    def events(self, batch: DataFrame, orders: DataFrame) -> DataFrame:
-        items = SourceStar(self.sources.replacing(raw_order_items=batch)).loadable_items("category")
-        return items.join(orders, "order_id").select(*ITEM_KEY, "day", "category", "price", "freight_value")
-
-    def contributions(self, events: DataFrame) -> DataFrame:
-        return events.selectExpr(
-            "day AS purchase_date", "category", "1L AS line_count", "price AS revenue", "freight_value AS freight"
-        )
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        load_arrivals(self.warehouse, self.sources.replacing(raw_order_items=batch))
+        Aggregate(self.warehouse, "fact_orders", self.totals, _daily_revenue, ["product"]).refresh()
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("purchase_date", "category").agg(
-            *sums("line_count"), total("revenue").alias("revenue"), total("freight").alias("freight")
-        )
 
+class ReviewWindows(StreamJob):
+    """Review counts and scores by customer state over windows that start on every day.
 
-class ReviewWindows(RunningTotals):
-    """Review counts and scores by customer state over windows that start on every day."""
+    A review that comes before its order counts under 'unknown' until a later batch finds that order.
+    """
 
     def __init__(self, warehouse: Warehouse, sources: Sources, window_days: int = 7) -> None:
-        order_states = order_buyers(sources.orders, sources.customers).select("order_id", "customer_state")
-        super().__init__(warehouse, "review_windows", REVIEW_KEY, order_states)
-        self.window_days = window_days
-
-    def events(self, batch: DataFrame, orders: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.isnotnull("review_score") & in_calendar("review_created_at"))
-            .select(*REVIEW_KEY, F.to_date("review_created_at").alias("day"), "review_score")
-            .distinct()
-            .join(orders, "order_id", "left")
-            .withColumn("customer_state", label("customer_state"))
-        )
-
-    def contributions(self, events: DataFrame) -> DataFrame:
-        days = events.groupBy("day", "customer_state").agg(
-            F.count("*").alias("review_count"),
-            F.expr("count_if(review_score <= 2) AS low_score_count"),
-            F.sum("review_score").alias("score_sum"),
-        )
-        starts = F.sequence(F.date_sub("day", self.window_days - 1), "day")
-        return days.withColumn("window_start", F.explode(starts)).drop("day")
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "customer_state").agg(*sums("review_count", "low_score_count", "score_sum"))
+        super().__init__(warehouse)
+        self.sources, self.window_days = sources, window_days
+        self.days = warehouse.table("daily_review_scores", partitioning=by_month("day"))
+        self.totals = warehouse.table("review_windows")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        refresh_reviews(self.warehouse, self.sources.replacing(raw_order_reviews=batch))
+        days = Aggregate(self.warehouse, "fact_reviews", self.days, _daily_scores).refresh().read()
+        starts = F.explode(F.sequence(F.date_sub("day", self.window_days - 1), "day"))
+        windows = days.withColumn("window_start", starts).groupBy("window_start", "customer_state")
+        self.totals.replace(windows.agg(*sums("review_count", "low_score_count", "score_sum")))
+
+
+def _daily_revenue(star: Star) -> DataFrame:
+    days = star.lines("category").groupBy(F.to_date("purchased_at").alias("purchase_date"), "category")
+    return days.agg(
+        F.count("*").alias("line_count"), total("price").alias("revenue"), total("freight_value").alias("freight")
+    )
+
+
+def _daily_scores(star: Star) -> DataFrame:
+    scored = star.reviews("customer_state").where("review_score IS NOT NULL AND review_date_fk > 0")
+    return scored.groupBy(date_of_key("review_date_fk").alias("day"), label("customer_state")).agg(
+        F.count("*").alias("review_count"),
+        F.expr("count_if(review_score <= 2) AS low_score_count"),
+        F.sum("review_score").alias("score_sum"),
+    )
 
 
 def stream_daily_revenue(

@@ -1,4 +1,4 @@
-"""Members of the entity dimensions, and how they are added and versioned."""
+"""Members of the entity dimensions, and how they are added and overwritten."""
 
 from __future__ import annotations
 
@@ -9,37 +9,37 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
 from starmart.functions.labels import UNKNOWN, label
-from starmart.operators.combining import lacking_keys, union_all
-from starmart.operators.constraints import require_none, require_unique
-from starmart.operators.history import History, latest_rows
+from starmart.operators.combining import having_keys, lacking_keys
+from starmart.operators.history import latest_rows
 from starmart.operators.ordering import assign_keys
-from starmart.operators.prefilter import RowFilter, keep_all, prefilter
-from starmart.runtime import checkpoint, concurrently, materialize
+from starmart.runtime import concurrently, materialize
 from starmart.sources.export import Sources
 from starmart.sources.schemas import PAYMENT_KEY, ZIP
 from starmart.warehouse.calendars import calendar_days, clock_seconds
 from starmart.warehouse.cleaning import FROM_POINTS, mean_positions
-from starmart.warehouse.schema import STAR_TABLES
+from starmart.warehouse.schema import OVERWRITE, STAR_TABLES
 from starmart.warehouse.storage import Warehouse
 
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
-CUSTOMER_HISTORY = History("customer_id", tracked=ADDRESS)
 
 # When the versions of the first customer extract begin, unless a job is told otherwise.
 HISTORY_START = datetime(2015, 1, 1)
 
+# Of the updates of a seller or product, the last by these columns holds.
+_UPDATE_AGE = ("extracted_at", "update_id")
 
-def product_members(products: DataFrame, translations: DataFrame) -> DataFrame:
+
+def product_members(products: DataFrame, translations: DataFrame, *carried: str) -> DataFrame:
     """Each product with its category in both languages, and the ``category`` that reports show."""
     english = "product_category_name_english"
-    named = products.select(
-        "product_id", label("product_category_name"), F.isnotnull("product_category_name").alias("has_category")
-    )
+    has_category = F.isnotnull("product_category_name").alias("has_category")
+    named = products.select("product_id", label("product_category_name"), has_category, *carried)
     return named.join(translations.withColumn("is_listed", F.lit(True)), "product_category_name", "left").selectExpr(
         "product_id",
         "product_category_name",
         f"IF(is_listed, {english}, '{UNKNOWN}') AS {english}",
         f"IF(has_category AND {english} IS NOT NULL, {english}, '{UNKNOWN}') AS category",
+        *carried,
     )
 
 
@@ -75,40 +75,71 @@ def first_versions(customers: DataFrame, start: datetime) -> DataFrame:
     )
 
 
-def update_states(updates: DataFrame) -> DataFrame:
-    """The address that holds from each extract on; within one extract the last row sent wins."""
-    states = updates.select("customer_id", F.col("extracted_at").alias("start_date"), "update_id", *ADDRESS)
-    return latest_rows(states, ["customer_id", "start_date"], ["update_id"])
-
-
 def extend_dimension(
-    warehouse: Warehouse, name: str, members: DataFrame, load_no: int = 1, scope: RowFilter = keep_all
+    warehouse: Warehouse, name: str, members: DataFrame, load_no: int = 1, stored: DataFrame | None = None
 ) -> None:
     """Append the ``members`` that a dimension lacks, numbered on from its last surrogate key.
 
-    Stored members never change, since facts point to them. New keys follow the business key's
-    order, so a rebuild from the same loads gives the same keys. After the first load, a ``scope``
-    on the business key can limit the comparison to the members that a run needs.
+    Stored members keep their keys, since facts point to them. New keys follow the business key's
+    order, so a rebuild from the same loads gives the same keys. A caller that knows which of the
+    members are ``stored`` already can pass their business keys, and the dimension is not read.
     """
     table, declared = warehouse[name], STAR_TABLES[name]
     if table.is_loaded():
-        stored = warehouse.current_customers() if name == "dim_customer" else table.read()
-        members = checkpoint(lacking_keys(scope(members), scope(stored.select(*declared.business_key))))
-        if members.isEmpty():
-            return
-    numbered, last_key = assign_keys(members, declared.key, declared.business_key, after=table.mark("last_key"))
-    draft, _ = concurrently(
-        warehouse.spark,
-        lambda: table.draft(numbered.withColumn("load_no", F.lit(load_no)), clustered=True),
-        lambda: require_unique(numbered, [declared.key], declared.business_key),
+        members = lacking_keys(members, (table.read() if stored is None else stored).select(*declared.business_key))
+    after = table.mark("last_key")
+    numbered, last_key = assign_keys(members, declared.key, declared.business_key, after)
+    if last_key > after or not table.is_loaded():
+        rows = numbered.withColumns({"load_no": F.lit(load_no), **dict.fromkeys(OVERWRITE, F.lit(None))})
+        table.draft(rows, clustered=True).append(last_key=last_key)
+
+
+def overwrite_sellers(warehouse: Warehouse, updates: DataFrame, load_no: int = 1) -> None:
+    """Give sellers the address of their latest update (Type 1), and add those that are new."""
+    latest = latest_rows(updates, ["seller_id"], _UPDATE_AGE)
+    _overwrite(warehouse, "dim_seller", with_coordinates(latest, "seller", warehouse.locations.read()), load_no)
+
+
+def overwrite_products(warehouse: Warehouse, updates: DataFrame, translations: DataFrame, load_no: int = 1) -> None:
+    """Give products the category of their latest update (Type 1), and add those that are new."""
+    latest = latest_rows(updates, ["product_id"], _UPDATE_AGE)
+    _overwrite(warehouse, "dim_product", product_members(latest, translations, *_UPDATE_AGE), load_no)
+
+
+def _overwrite(warehouse: Warehouse, name: str, members: DataFrame, load_no: int) -> None:
+    """A member remembers the update it holds, so that neither an older one nor a replay changes it."""
+    table, declared = warehouse[name], STAR_TABLES[name]
+    offered = materialize(members)
+    age = F.struct(*_UPDATE_AGE)
+    stored = having_keys(table.read(), offered.select(*declared.business_key))
+    held = stored.select(declared.key, *declared.business_key, age.alias("held"))
+    newer = offered.join(held, declared.business_key, "left").where(F.isnull("held") | (age > F.col("held")))
+    numbered, last_key = assign_keys(
+        newer, declared.key, declared.business_key, table.mark("last_key"), where=F.isnull(declared.key)
     )
-    draft.append(last_key=last_key)
+    if not numbered.isEmpty():
+        version = table.version().number + 1
+        stamped = numbered.withColumns({"load_no": F.lit(load_no), "revised_in": F.lit(version)})
+        table.revise(stamped, last_key=last_key, revised_in=version)
 
 
 def load_calendar_and_clock(warehouse: Warehouse) -> None:
-    """Generate the date and time dimensions."""
-    warehouse.dim_date.replace(calendar_days(warehouse.spark))
-    warehouse.dim_time.replace(clock_seconds(warehouse.spark))
+    """Generate the date and time dimensions, unless they are there."""
+    for table, members in ((warehouse.dim_date, calendar_days), (warehouse.dim_time, clock_seconds)):
+        if not table.is_loaded():
+            table.replace(members(warehouse.spark))
+
+
+def extend_locations(warehouse: Warehouse, points: DataFrame) -> None:
+    """Store the position of each zip that gets its first GPS points. There is at most one row per zip."""
+    measured = warehouse.locations.read(F.col("origin") == FROM_POINTS)
+    warehouse.locations.replace(measured.unionByName(lacking_keys(mean_positions(points), measured.select(ZIP))))
+
+
+def extend_translations(warehouse: Warehouse, translations: DataFrame) -> None:
+    """Store translations, in place of earlier ones of the same categories."""
+    others = lacking_keys(warehouse.translations.read(), translations.select("product_category_name"))
+    warehouse.translations.replace(others.unionByName(translations.select(*others.columns)))
 
 
 def load_locations(warehouse: Warehouse, sources: Sources) -> DataFrame:
@@ -123,9 +154,9 @@ def load_products(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> N
     extend_dimension(warehouse, "dim_product", product_members(sources.products, sources.translations), load_no)
 
 
-def load_payments(warehouse: Warehouse, sources: Sources, load_no: int = 1, scope: RowFilter = keep_all) -> None:
+def load_payments(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> None:
     """Add unseen payments to their dimension."""
-    extend_dimension(warehouse, "dim_order_payments", payment_members(sources.payments), load_no, scope)
+    extend_dimension(warehouse, "dim_order_payments", payment_members(sources.payments), load_no)
 
 
 def load_sellers(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> None:
@@ -142,7 +173,7 @@ def load_customers(warehouse: Warehouse, sources: Sources, start: datetime = HIS
 
 
 def load_entities(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> None:
-    """Add unseen members to all four entity dimensions."""
+    """Add unseen members to all four entity dimensions, and see that calendar and clock are there."""
 
     def load_parties() -> None:
         load_locations(warehouse, sources)
@@ -157,39 +188,5 @@ def load_entities(warehouse: Warehouse, sources: Sources, load_no: int = 1) -> N
         load_parties,
         lambda: load_products(warehouse, sources, load_no),
         lambda: load_payments(warehouse, sources, load_no),
+        lambda: load_calendar_and_clock(warehouse),
     )
-
-
-def merge_customer_updates(warehouse: Warehouse, updates: DataFrame, start: datetime = HISTORY_START) -> None:
-    """Merge the updates extracted after ``start`` into the stored customer dimension as Type 2 history.
-
-    Changed versions are closed and keep their keys; new versions and new customers get the next
-    ones. The result is checked before it replaces the current versions, all in one change.
-    """
-    dimension, current = warehouse.dim_customer, warehouse.current_customers()
-    states = update_states(updates.where(F.col("extracted_at") > wall_clock(start))).drop("update_id")
-    concerned = current.transform(prefilter(updates.select("customer_id")))
-    pending = materialize(CUSTOMER_HISTORY.pending(concerned, states))
-    located = with_coordinates(pending, "customer", warehouse.locations.read())
-    last_key = dimension.mark("last_key")
-    revised, new_last_key = assign_keys(
-        CUSTOMER_HISTORY.revise(concerned, located),
-        "customer_sk",
-        ["customer_id", "start_date"],
-        after=last_key,
-        where=F.isnull("customer_sk"),
-    )
-    if new_last_key == last_key:
-        return
-    untouched = lacking_keys(current, revised.where("is_current").select("customer_id"))
-    draft, _ = concurrently(
-        warehouse.spark,
-        lambda: dimension.draft(union_all([untouched, revised]), clustered=True),
-        lambda: require_sound_history(revised),
-    )
-    draft.replace_partitions(["closed=0"], last_key=new_last_key)
-
-
-def require_sound_history(versions: DataFrame) -> None:
-    """Fail unless each customer's versions follow each other seamlessly and end in one current version."""
-    require_none(CUSTOMER_HISTORY.broken_chains(versions), "Customers have overlapping or no current versions")

@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, time_key
-from starmart.operators.combining import having_keys, key_set, union_all
+from starmart.operators.combining import union_all
 from starmart.operators.constraints import DataQualityError
 from starmart.operators.history import latest_rows
 from starmart.operators.ordering import Numbered, assign_keys
-from starmart.operators.prefilter import prefilter, unseen_rows
-from starmart.runtime import checkpoint, concurrently
+from starmart.runtime import concurrently
 from starmart.sources.export import Sources
-from starmart.sources.schemas import ITEM_KEY, MILESTONES, REVIEW_KEY, UPDATE_ORDER
+from starmart.sources.schemas import ITEM_KEY, MILESTONES, REVIEW_KEY
 from starmart.sources.tables import Draft
 from starmart.warehouse.cleaning import fill_milestones
 from starmart.warehouse.dimensions import first_payments
@@ -44,12 +43,12 @@ def role_keys(role: str, timestamp: str) -> list[Column]:
     return [date_key(timestamp).alias(f"{role}_date_fk"), time_key(timestamp).alias(f"{role}_time_fk")]
 
 
-def order_heads(orders: DataFrame) -> DataFrame:
+def order_heads(orders: DataFrame, *carried: str) -> DataFrame:
     """What the lines of an order share: its customer, its status and the keys of its filled milestones."""
     recorded = {"purchased_at": F.col(MILESTONES["purchase"]), "delivered_at": F.col(MILESTONES["delivered"])}
     keys = [key for role, timestamp in MILESTONES.items() for key in role_keys(role, timestamp)]
     filled = fill_milestones(orders.withColumns(recorded))
-    return filled.select("order_id", "customer_id", "order_status", *recorded, *keys)
+    return filled.select("order_id", "customer_id", "order_status", *recorded, *keys, *carried)
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -68,6 +67,12 @@ def order_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.select("order_id", "customer_id").distinct().join(customers, "customer_id")
 
 
+def member_keys(warehouse: Warehouse, entity: str) -> DataFrame:
+    """The id of each customer, seller or product, with the ``_fk`` that a new fact row stores for it."""
+    members = warehouse.current_customers() if entity == "customer" else warehouse[f"dim_{entity}"].read()
+    return members.selectExpr(f"{entity}_id", f"{entity}_sk AS {entity}_fk")
+
+
 class Lookups(NamedTuple):
     """For each entity, its business key and the ``_fk`` that a line stores for it."""
 
@@ -81,9 +86,7 @@ class Lookups(NamedTuple):
         """The stored dimensions' surrogate keys; for customers, those of the current versions."""
         payments = warehouse.dim_order_payments.read()
         return cls(
-            warehouse.current_customers().selectExpr("customer_id", "customer_sk AS customer_fk"),
-            warehouse.dim_seller.read().selectExpr("seller_id", "seller_sk AS seller_fk"),
-            warehouse.dim_product.read().selectExpr("product_id", "product_sk AS product_fk"),
+            *(member_keys(warehouse, entity) for entity in ("customer", "seller", "product")),
             payments.selectExpr("order_id", "payment_sequential", "payment_sk AS payment_fk"),
         )
 
@@ -112,45 +115,23 @@ def stage_items(items: DataFrame, orders: DataFrame, lookups: Lookups) -> DataFr
         .join(first_payments(lookups.payments, "payment_fk").drop("payment_sequential"), "order_id", "left")
         .withColumn("has_order", F.lit(True))
     )
+    return key_items(distinct_items(items), heads, lookups.sellers, lookups.products)
+
+
+def key_items(items: DataFrame, heads: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
+    """The second half of ``stage_items``, for distinct items and ``heads`` that have their keys already."""
     reasons = " ".join(f"WHEN {failure} THEN '{reason}'" for reason, failure in REJECT_REASONS.items())
     return (
-        distinct_items(items)
-        .join(lookups.sellers, "seller_id", "left")
-        .join(lookups.products, "product_id", "left")
+        items.join(sellers, "seller_id", "left")
+        .join(products, "product_id", "left")
         .join(heads, "order_id", "left")
         .withColumn("reason", F.expr(f"CASE {reasons} END"))
     )
 
 
-def stage_orders(warehouse: Warehouse, items: DataFrame, orders: DataFrame, stored: DataFrame) -> DataFrame:
-    """``stage_items`` for the items of some orders, with the ``order_item_sk`` of those among the ``stored`` lines."""
-    of_these_orders, of_their_customers, lookups = concurrently(
-        warehouse.spark,
-        lambda: prefilter(orders.select("order_id")),
-        lambda: prefilter(orders.select("customer_id")),
-        lambda: Lookups.of_warehouse(warehouse),
-    )
-    lookups = lookups._replace(
-        customers=of_their_customers(lookups.customers), payments=of_these_orders(lookups.payments)
-    )
-    staged = stage_items(of_these_orders(items), orders, lookups).where("has_order")
-    return staged.join(of_these_orders(stored.select(*ITEM_KEY, "order_item_sk")), ITEM_KEY, "left")
-
-
-def stage_unloaded(warehouse: Warehouse, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """``stage_orders`` without the lines already in the fact, of which only the orders' months are read.
-
-    An order whose updates have been merged counts as it was last merged, not as it was exported.
-    """
-    if warehouse.order_changes.is_loaded():
-        changes = having_keys(warehouse.order_changes.read(), key_set(orders, "order_id"))
-        orders = checkpoint(latest_rows(union_all([orders, changes]), ["order_id"], UPDATE_ORDER))
-    return stage_orders(warehouse, items, orders, warehouse.lines_in_months_of(orders)).where("order_item_sk IS NULL")
-
-
 @dataclass(frozen=True)
 class LineBatch:
-    """The staged items of one run, checkpointed and with surrogate keys on those that load."""
+    """The staged items of one run, stored and with surrogate keys on those that load."""
 
     warehouse: Warehouse
     staged: DataFrame
@@ -195,48 +176,42 @@ class LineBatch:
         """Write the lines without publishing them."""
         return self.warehouse.fact_orders.draft(self.lines, clustered=True)
 
-    def record_rejects(self) -> None:
-        """Append the rejects, except those that are stored already with the same reason."""
-        table = self.warehouse.rejected_items
-        rejects = self.rejects.select(*table.schema.names)
-        table.append(unseen_rows(rejects, table.read(), [*ITEM_KEY, "reason"]) if table.is_loaded() else rejects)
-
-    def append(self, **marks: int) -> None:
-        """Add the batch to the warehouse. The fact is published last, and whole or not at all."""
-        draft, _ = concurrently(self.warehouse.spark, self.draft, self.record_rejects)
-        draft.append(**self.marks, **marks)
-
 
 def open_rejects(warehouse: Warehouse) -> DataFrame:
     """The latest rejection of each item that no later run has loaded."""
     latest = latest_rows(warehouse.rejected_items.read(), ITEM_KEY, ["run_no"])
     lines = warehouse.fact_orders.read()
-    is_loaded_later = [*(latest[name] == lines[name] for name in ITEM_KEY), latest["run_no"] < lines["run_no"]]
+    is_loaded_later = [*(latest[name] == lines[name] for name in ITEM_KEY), latest["run_no"] <= lines["run_no"]]
     return latest.join(lines, is_loaded_later, "left_anti")
 
 
+def forget_recurring_loads(warehouse: Warehouse) -> None:
+    """Make the next recurring load take every file anew, because a full load shows just one export."""
+    warehouse.clear("taken_files", "waiting_orders", "waiting_items", "order_log", "order_changes")
+
+
 def replace_orders_fact(warehouse: Warehouse, sources: Sources) -> LineBatch:
     """Load all items into the orders fact or the rejects, replacing both."""
     staged = stage_items(sources.items, sources.orders, Lookups.of_warehouse(warehouse))
     batch = LineBatch.of(warehouse, staged, warehouse.next_run_no(), after=0)
     lines, rejects = concurrently(warehouse.spark, batch.draft, lambda: warehouse.rejected_items.draft(batch.rejects))
     _require_all_written(sources.items.select(*ITEM_KEY), lines, rejects)
-    # The new fact shows the orders as exported, so their updates have to be merged anew.
-    warehouse.order_changes.truncate()
-    rejects.replace()
-    lines.replace(**batch.marks)
+    forget_recurring_loads(warehouse)
+    rejects.replace(run_no=batch.run_no)
+    lines.replace(**batch.marks, full_load=batch.run_no, merged_entry=0)
     return batch
 
 
 def with_customer_key(warehouse: Warehouse, reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Give each review the key of the current version of its order's customer, if there is one."""
-    customers = warehouse.current_customers().selectExpr("customer_id", "customer_sk AS customer_fk")
-    return reviews.join(order_buyers(orders, customers).drop("customer_id"), "order_id", "left")
+    buyers = order_buyers(orders, member_keys(warehouse, "customer"))
+    return reviews.join(buyers.drop("customer_id"), "order_id", "left")
 
 
 def number_reviews(reviews: DataFrame, after: int = 0) -> Numbered:
-    """Give reviews their surrogate keys in date order, which also lays them out for the fact."""
-    return assign_keys(reviews, "review_sk", ["review_date_fk", *REVIEW_KEY], after)
+    """Give the reviews that lack one a surrogate key, in date order, which also lays them out for the fact."""
+    lacks_key = F.isnull("review_sk") if "review_sk" in reviews.columns else None
+    return assign_keys(reviews, "review_sk", ["review_date_fk", *REVIEW_KEY], after, lacks_key)
 
 
 def replace_reviews_fact(warehouse: Warehouse, sources: Sources) -> None:
@@ -244,7 +219,8 @@ def replace_reviews_fact(warehouse: Warehouse, sources: Sources) -> None:
     numbered, last_key = number_reviews(with_customer_key(warehouse, review_rows(sources.reviews), sources.orders))
     draft = warehouse.fact_reviews.draft(numbered, clustered=True)
     _require_all_written(sources.reviews.select(*REVIEW_KEY), draft)
-    draft.replace(last_key=last_key)
+    warehouse.clear("waiting_reviews")
+    draft.replace(last_key=last_key, customers=warehouse.dim_customer.mark("last_key"))
 
 
 def _require_all_written(source_keys: DataFrame, *drafts: Draft) -> None:

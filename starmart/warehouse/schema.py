@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from starmart.sources.schemas import ITEM_KEY, MILESTONES, PAYMENT_KEY, REVIEW_KEY
+from starmart.sources.schemas import ITEM_KEY, MILESTONES, ORDER_COLUMNS, PAYMENT_KEY, REVIEW_KEY
 
 ORDER_ROLES = tuple(MILESTONES)
 REVIEW_ROLE = "review"
@@ -67,6 +67,9 @@ RELATIONSHIPS = {
 
 VALIDITY = {"start_date": "timestamp_ntz NOT NULL", "end_date": "timestamp_ntz", "is_current": "boolean NOT NULL"}
 
+# Of a member that has been overwritten: the update that did so, and the version of the table that took it.
+OVERWRITE = {"extracted_at": "timestamp_ntz", "update_id": "bigint", "revised_in": "int"}
+
 STAR_TABLES = {
     "dim_date": StarTable(
         {
@@ -106,10 +109,11 @@ STAR_TABLES = {
             # The label that reports show: the English name, or 'unknown'.
             "category": "string NOT NULL",
             "load_no": "int NOT NULL",
+            **OVERWRITE,
         },
         business_key=["product_id"],
     ),
-    "dim_seller": StarTable({**_party("seller"), "load_no": "int NOT NULL"}, business_key=["seller_id"]),
+    "dim_seller": StarTable({**_party("seller"), "load_no": "int NOT NULL", **OVERWRITE}, business_key=["seller_id"]),
     "dim_customer": StarTable({**_party("customer"), **VALIDITY}, business_key=["customer_id"]),
     "dim_order_payments": StarTable(
         {
@@ -134,7 +138,7 @@ STAR_TABLES = {
             "order_status": "string",
             # The purchase and delivery exactly as recorded. The keys are cut to seconds, and those of
             # the delivery may stand for the estimate.
-            "purchased_at": "timestamp_ntz NOT NULL",
+            "purchased_at": "timestamp_ntz",
             "delivered_at": "timestamp_ntz",
             "run_no": "int NOT NULL",
         },
@@ -163,7 +167,19 @@ REJECTED_ITEMS = """order_id string, order_item_id smallint, product_id string,
 LOCATIONS = """geolocation_zip_code_prefix bigint NOT NULL, geolocation_lat double, geolocation_lng double,
     origin string NOT NULL"""
 
-WATERMARK = "run_no int NOT NULL, high_water timestamp_ntz, arrived_through timestamp_ntz"
+# What is known under an order id: the order as it was delivered, if it has been, and the keys of its payments.
+STAGED_ORDERS = ", ".join(f"{name} {kind}" for name, kind in ORDER_COLUMNS.items()) + (
+    ", has_order boolean NOT NULL, payments array<struct<payment_sequential: smallint, payment_fk: bigint>>"
+)
+
+WAITING_REVIEWS = f"{STAR_TABLES['fact_reviews'].ddl}, customer_id string"
+
+# Rows of a full extract have no update id. ``entry`` numbers the merges. ``start_day`` is there
+# because Spark skips row groups by a date, but not by a timestamp without a zone.
+CUSTOMER_STATES = """customer_id string NOT NULL, start_date timestamp_ntz NOT NULL, update_id bigint,
+    customer_zip_code_prefix bigint, customer_city string, customer_state string, entry int NOT NULL, start_day date"""
+
+WATERMARK = "run_no int NOT NULL, high_water timestamp_ntz"
 
 RUN_LOG = """run_no int NOT NULL, watermark_before timestamp_ntz, watermark_after timestamp_ntz,
     lines_added bigint, revenue_added decimal(28,2), fact_lines bigint, lines_missed bigint"""

@@ -25,10 +25,10 @@ from starmart.warehouse.calendars import calendar_days, clock_seconds
 from starmart.warehouse.cleaning import mean_positions, within_calendar
 from starmart.warehouse.dimensions import first_payments, product_members, with_coordinates
 from starmart.warehouse.facts import distinct_items, order_buyers, order_heads, review_rows
-from starmart.warehouse.schema import ORDER_ROLES, RELATIONSHIPS, REVIEW_ROLE, STAR_TABLES, VALIDITY
+from starmart.warehouse.schema import ORDER_ROLES, OVERWRITE, RELATIONSHIPS, REVIEW_ROLE, STAR_TABLES, VALIDITY
 from starmart.warehouse.storage import Warehouse
 
-_BOOKKEEPING = {"order_id", "load_no", *VALIDITY}
+_BOOKKEEPING = {"order_id", "load_no", *VALIDITY, *OVERWRITE}
 
 # The attributes that each entity dimension offers.
 ENTITY_ATTRIBUTES = {
@@ -157,35 +157,38 @@ class StoredStar(Star):
     """The star of a loaded warehouse. A fact shows the customer version it was loaded with.
 
     Other columns of the stored facts, such as surrogate keys, can be asked for like attributes.
+    With ``months``, the star holds only those partitions of the facts.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, months: Collection[str] | None = None) -> None:
+        self.warehouse, self.months = warehouse, months
 
     def varies_within_order(self, attribute: str) -> bool:
         # A line that had to wait may have been loaded with a later version of the customer.
         return super().varies_within_order(attribute) or attribute in ENTITY_ATTRIBUTES["customer"]
 
     def calendar(self) -> DataFrame:
-        table = self.warehouse.dim_date
-        return table.read() if table.is_loaded() else calendar_days(table.spark)
+        return self.warehouse.dim_date.read()
 
     def clock(self) -> DataFrame:
-        table = self.warehouse.dim_time
-        return table.read() if table.is_loaded() else clock_seconds(table.spark)
+        return self.warehouse.dim_time.read()
 
     def seller_ids(self) -> DataFrame:
         return self.warehouse.dim_seller.read().select("seller_id")
 
     def _lines(self, attributes: Sequence[str], period: Period) -> DataFrame:
         selected = period.selects_partition() if period.role == "purchase" else period.selects()
-        lines = self.warehouse.fact_orders.read(selected)
+        lines = self._fact("fact_orders", selected)
         for entity in ENTITY_ATTRIBUTES:
             lines = self._with_entity(lines, entity, attributes)
         return lines
 
     def _reviews(self, attributes: Sequence[str], period: Period) -> DataFrame:
-        return self._with_entity(self.warehouse.fact_reviews.read(period.selects_partition()), "customer", attributes)
+        return self._with_entity(self._fact("fact_reviews", period.selects_partition()), "customer", attributes)
+
+    def _fact(self, name: str, selected: Column) -> DataFrame:
+        table = self.warehouse[name]
+        return table.read(selected if self.months is None else selected & table.in_partitions(self.months))
 
     def _with_entity(self, rows: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
         wanted = _wanted(entity, attributes)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
 from starmart.runtime import output_folder
-from starmart.sources.schemas import FEEDS, MILESTONES
+from starmart.sources.intake import TAKEN_FILES
+from starmart.sources.merging import RevisedTable
+from starmart.sources.schemas import FEEDS, RAW_TABLES
 from starmart.sources.tables import Partitioning, Table, by_month
 from starmart.warehouse import schema
 
@@ -22,8 +24,6 @@ class LoadState(NamedTuple):
     run_no: int = 0
     # The latest purchase time in the fact.
     high_water: datetime | None = None
-    # The arrival time up to which every order has been looked at.
-    arrived_through: datetime | None = None
 
 
 class Warehouse:
@@ -43,6 +43,10 @@ class Warehouse:
     def _star_table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         return self.table(name, schema.STAR_TABLES[name].ddl, partitioning)
 
+    def _revised_dimension(self, name: str) -> RevisedTable:
+        declared = schema.STAR_TABLES[name]
+        return RevisedTable(self.spark, f"{self.path}/{name}", declared.ddl, declared.key)
+
     @cached_property
     def dim_date(self) -> Table:
         """One row per day, and the sentinel."""
@@ -54,19 +58,19 @@ class Warehouse:
         return self._star_table("dim_time")
 
     @cached_property
-    def dim_product(self) -> Table:
+    def dim_product(self) -> RevisedTable:
         """One row per product."""
-        return self._star_table("dim_product")
+        return self._revised_dimension("dim_product")
 
     @cached_property
-    def dim_seller(self) -> Table:
+    def dim_seller(self) -> RevisedTable:
         """One row per seller."""
-        return self._star_table("dim_seller")
+        return self._revised_dimension("dim_seller")
 
     @cached_property
-    def dim_customer(self) -> Table:
-        """One row per customer version. Closed versions lie apart and are never rewritten."""
-        return self._star_table("dim_customer", {"closed": F.expr("int(NOT is_current)")})
+    def dim_customer(self) -> RevisedTable:
+        """One row per customer version that ever had a key."""
+        return self._revised_dimension("dim_customer")
 
     @cached_property
     def dim_order_payments(self) -> Table:
@@ -88,6 +92,21 @@ class Warehouse:
         """The position of each zip, kept so that later loads need not read the GPS points."""
         return self.table("locations", schema.LOCATIONS)
 
+    @cached_property
+    def translations(self) -> Table:
+        """The category translations, kept for products that arrive without them."""
+        return self.table("translations", RAW_TABLES["raw_category_translation"].ddl)
+
+    @cached_property
+    def customer_states(self) -> Table:
+        """Every address reported after the first extract, including those that changed nothing when they came."""
+        return self.table("customer_states", schema.CUSTOMER_STATES)
+
+    @cached_property
+    def taken_files(self) -> Table:
+        """The source files that recurring loads have taken in."""
+        return self.table("taken_files", TAKEN_FILES)
+
     @cached_property
     def rejected_items(self) -> Table:
         """A log of the items that runs could not load, and why."""
@@ -95,13 +114,28 @@ class Warehouse:
 
     @cached_property
     def waiting_orders(self) -> Table:
-        """The orders that the next refresh tries again."""
-        return self.table("waiting_orders", "order_id string")
+        """The orders that have no items yet or a waiting one, and the payments whose order has not come."""
+        return self.table("waiting_orders", schema.STAGED_ORDERS)
+
+    @cached_property
+    def waiting_items(self) -> Table:
+        """The items that the next run tries again, each with what it lacks."""
+        return self.table("waiting_items", schema.REJECTED_ITEMS)
+
+    @cached_property
+    def waiting_reviews(self) -> Table:
+        """The stored reviews that still lack their customer."""
+        return self.table("waiting_reviews", schema.WAITING_REVIEWS)
+
+    @cached_property
+    def order_log(self) -> Table:
+        """Every order that has been delivered, by purchase month, for the parts and repeats that follow it."""
+        return self.table("order_log", schema.STAGED_ORDERS, by_month("order_purchase_timestamp"))
 
     @cached_property
     def order_changes(self) -> Table:
-        """The order updates that have been merged into the fact."""
-        return self.table("order_changes", FEEDS["order_updates"].ddl)
+        """The order updates that merges have stored, each under its own ``entry``."""
+        return self.table("order_changes", f"{FEEDS['order_updates'].ddl}, entry int NOT NULL")
 
     @cached_property
     def watermark(self) -> Table:
@@ -120,18 +154,30 @@ class Warehouse:
 
     def current_customers(self) -> DataFrame:
         """The current version of each customer."""
-        return self.dim_customer.read(F.col("closed") == 0)
+        return self.dim_customer.read(F.col("is_current"))
+
+    def customer_history(self) -> DataFrame:
+        """The versions of each customer, without those that a late correction has withdrawn."""
+        return self.dim_customer.read(F.expr("NOT end_date <=> start_date"))
+
+    def merged_order_updates(self) -> DataFrame:
+        """The order updates that the fact shows."""
+        return self.order_changes.read(F.col("entry") <= self.fact_orders.mark("merged_entry"))
+
+    def latest_purchase(self, before: LoadState) -> datetime | None:
+        """The latest purchase time ever loaded. Only the lines of the runs after ``before`` are read."""
+        newer = self.fact_orders.read(F.col("run_no") > before.run_no)
+        return newer.agg(F.greatest(F.max("purchased_at"), wall_clock(before.high_water))).first()[0]
 
-    def lines_since(self, moment: datetime | None) -> DataFrame:
-        """The stored lines of the month of ``moment`` and later; all of them for ``None``."""
-        recent = F.expr("year * 100 + month") >= moment.year * 100 + moment.month if moment else None
-        return self.fact_orders.read(recent)
+    def clear(self, *names: str) -> None:
+        """Empty those of the named tables that have been written to."""
+        for name in names:
+            if self[name].is_loaded():
+                self[name].truncate()
 
-    def lines_in_months_of(self, orders: DataFrame) -> DataFrame:
-        """The stored lines of the months in which any of the ``orders`` were bought."""
-        fact = self.fact_orders
-        purchases = orders.withColumnRenamed(MILESTONES["purchase"], "purchased_at")
-        return fact.read_partitions(fact.partitions_of(purchases)) if fact.is_loaded() else fact.read()
+    def change_count(self, *names: str) -> int:
+        """A number that grows whenever one of the named tables changes."""
+        return sum(self[name].version().number for name in names)
 
     def next_run_no(self) -> int:
         """A run number above those of all loads of the orders fact so far, whatever their kind."""
@@ -147,7 +193,6 @@ class Warehouse:
             self.spark.range(0, 1, numPartitions=1).select(
                 F.lit(state.run_no).alias("run_no"),
                 wall_clock(state.high_water).alias("high_water"),
-                wall_clock(state.arrived_through).alias("arrived_through"),
             ),
             run_no=state.run_no,
         )

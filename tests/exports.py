@@ -55,19 +55,48 @@ def item(order_id: str, number: int = 1, price: int = 10, product_id: str = "p",
     return order_id, number, product_id, seller_id, Decimal(price), Decimal(1)
 
 
+def move(update_id: int, customer_id: str, city: str, day: str) -> tuple:
+    """A customer update."""
+    return update_id, customer_id, None, 1, city, "AA", datetime.fromisoformat(day)
+
+
+def update(update_id: int, day: int, row: dict) -> dict:
+    """An order row as an update on a day of July 2024."""
+    return {**row, "update_id": update_id, "updated_at": datetime(2024, 7, day)}
+
+
+def land(folder: Path | str, **tables: Rows) -> str:
+    """Add one file to each of the given tables of an export."""
+    for name, rows in tables.items():
+        table = Path(folder, f"{name}.parquet")
+        if table.is_file():
+            first = table.rename(table.with_suffix(".first"))
+            table.mkdir()
+            first.rename(table / "0.parquet")
+        write_rows(table / f"{len(list(table.iterdir()))}.parquet", name, rows)
+    return str(folder)
+
+
+def sales(orders: Sequence[dict]) -> dict[str, Rows]:
+    """The orders with one loadable item and one payment each."""
+    order_ids = dict.fromkeys(row["order_id"] for row in orders)
+    return {
+        "raw_orders": orders,
+        "raw_order_items": [item(order_id) for order_id in order_ids],
+        "raw_order_payments": [(order_id, 1, "card", 1, Decimal(11)) for order_id in order_ids],
+    }
+
+
 def write_shop(folder: Path, orders: Sequence[dict], **tables: Rows) -> str:
     """An export in which, unless ``tables`` says otherwise, each order has one loadable item."""
-    order_ids = dict.fromkeys(row["order_id"] for row in orders)
     defaults = {
         "raw_customers": [("c", "u", 1, "alba", "AA")],
         "raw_sellers": [("s", 1, "alba", "AA")],
         "raw_products": [("p", "livros")],
         "raw_category_translation": [("livros", "books")],
         "raw_geolocation": [(1, -10.0, -40.0, "alba", "AA")],
-        "raw_order_items": [item(order_id) for order_id in order_ids],
-        "raw_order_payments": [(order_id, 1, "card", 1, Decimal(11)) for order_id in order_ids],
     }
-    return write_export(folder, raw_orders=orders, **{**defaults, **tables})
+    return write_export(folder, **{**defaults, **sales(orders), **tables})
 
 
 # Labels that collide with the reports' own, differ only in case or spacing, or sort unusually.
@@ -170,7 +199,7 @@ def odd_tables(seed: int, size: int = 400) -> dict[str, Rows]:
     categories = [None, "k0 ", "K0", *(f"k{number}" for number in range(20))]
     lone_points = [(0, 0, 0), (1, None, 1), (2, math.nan, 1), (3, 95, math.inf)]
     landed = odd.choices([name for name in RAW_TABLES if name != "raw_sellers"], k=4 * size)
-    return {
+    tables = {
         "raw_customers": [
             (f"c{number}", pick([None, f"c{number + 1}", odd.member("u", 90)]), *pick([homes[0], odd.address()]))
             for number in range(60)
@@ -203,4 +232,44 @@ def odd_tables(seed: int, size: int = 400) -> dict[str, Rows]:
             (number, *row, datetime(2024, 7, pick([1, 2, 3]))) for number, row in enumerate(changed)
         ),
         "landing_records": [(number, *odd.record(name)) for number, name in enumerate(landed)],
+        "seller_updates": odd.repeated((n, f"s{odd.randrange(33)}", *odd.address(), odd.moment()) for n in range(40)),
+        "product_updates": odd.repeated(
+            (n, f"p{pick([60, odd.randrange(64)])}", pick(categories), *[None] * 5, odd.moment()) for n in range(80)
+        ),
+    }
+    tables["raw_category_translation"].append(("unknown", "misc"))
+    return {
+        **tables,
+        "arrival_log": _arrival_log(odd, tables),
+        "landing_records": tables["landing_records"] + _rival_records(odd, tables, first_id=len(landed)),
     }
+
+
+def _arrival_log(odd: OddValues, tables: dict[str, Rows]) -> Rows:
+    """Each item, payment and review logged never, once or twice, with noise in the other tables' key columns."""
+    noise = {"order_item_id": 1, "payment_sequential": 1, "review_id": "r1"}
+    return [
+        {**noise, **dict(zip(RAW_TABLES[name].columns, row)), "source_name": name, "arrived_at": odd.moment()}
+        for name in ("raw_order_items", "raw_order_payments", "raw_order_reviews")
+        for row in tables[name]
+        for _ in range(odd.choice([0, 1, 1, 2]))
+    ]
+
+
+def _rival_records(odd: OddValues, tables: dict[str, Rows], first_id: int) -> Rows:
+    """Sound CSV records that complete the export, or contradict it and each other."""
+    order_ids = [row[0] for row in odd.sample(tables["raw_order_items"], 60)] + [f"d{n}" for n in range(20)]
+    rows = [("raw_customers", ("c60", None, zip_code, "city", "AA")) for zip_code in range(2)]
+    rows.append(("raw_products", ("p60", *[None] * 6)))
+    for order_id in odd.choices(order_ids, k=200):
+        _, customer_id, status, purchase, *later = odd.order(order_id, odd.moment())
+        rows += [
+            ("raw_orders", (order_id, customer_id, status, odd.sometimes(0.1, [None], purchase), *later, None)),
+            ("raw_order_items", (odd.choice(order_ids), odd.choice([None, 1, 2]), "p0", "s0", odd.amount(), None)),
+            ("raw_order_payments", (odd.choice(order_ids), odd.choice([None, -1, 1]), None, None, None)),
+        ]
+
+    def field(value: object) -> str:
+        return "" if value is None else f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else str(value)
+
+    return [(n, name, "rivals.csv", ",".join(map(field, row))) for n, (name, row) in enumerate(rows, first_id)]

@@ -10,7 +10,6 @@ import pytest
 
 from starmart.operators.constraints import DataQualityError
 from starmart.plans.build import build_warehouse
-from starmart.plans.cutoffs import arrived_before
 from starmart.plans.incremental import IncrementalRun
 from starmart.plans.load_dimensions import extend_dim_payment, merge_customer_history
 from starmart.plans.load_facts import load_fact_orders
@@ -21,14 +20,17 @@ from starmart.plans.upsert import merge_order_updates
 from starmart.quality.load_checks import monthly_balance
 from starmart.sources.export import Sources
 from starmart.warehouse import cleaning
-from starmart.warehouse.dimensions import load_entities, merge_customer_updates
+from starmart.warehouse.customers import merge_customer_updates
+from starmart.warehouse.dimensions import load_entities
 from starmart.warehouse.facts import open_rejects
 from starmart.warehouse.star import StoredStar
 from starmart.warehouse.validation import broken_foreign_keys
 from tests.comparison import assert_same_rows
-from tests.exports import item, order, write_shop
+from tests.exports import item, move, order, update, write_shop
 
 JUNE = datetime(2023, 6, 1)
+# The items whose orders the first run of ``around_the_watermark`` does not see yet.
+EARLY_ITEMS = [(name, "no_order") for name in ("after", "bad", "before", "tie")]
 
 
 def keys_by_order(warehouse):
@@ -39,14 +41,6 @@ def rejects(warehouse):
     return sorted(warehouse.rejected_items.read().select("order_id", "reason").collect())
 
 
-def move(update_id, customer_id, city, day):
-    return update_id, customer_id, None, 1, city, "AA", datetime.fromisoformat(day)
-
-
-def update(update_id, day, row):
-    return {**row, "update_id": update_id, "updated_at": datetime(2024, 7, day)}
-
-
 @pytest.fixture
 def around_the_watermark(spark, tmp_path, warehouse):
     """After a first run up to 10:00:00, orders bought just before, at and after that time are waiting."""
@@ -54,8 +48,7 @@ def around_the_watermark(spark, tmp_path, warehouse):
     late = [order(name, f"2023-05-01 {time}", arrived_at="2023-06-02") for name, time in times.items()]
     orders = [order("first", "2023-05-01 10:00:00"), *late, order("bad", "2023-08-01", customer_id="nobody")]
     sources = Sources(spark, write_shop(tmp_path, orders))
-    load_entities(warehouse, sources)
-    IncrementalRun(warehouse, arrived_before(sources, JUNE)).complete()
+    IncrementalRun(warehouse, sources, cutoff=JUNE).complete()
     return sources
 
 
@@ -68,7 +61,8 @@ def test_an_increment_recovers_from_a_stop_at_any_write(warehouse, around_the_wa
     IncrementalRun(warehouse, around_the_watermark).complete(audit=True)
 
     assert keys_by_order(warehouse) == [("after", 2), ("first", 1)]
-    assert rejects(warehouse) == [("bad", "no_customer")]
+    skipped = [("before", "behind_watermark"), ("tie", "behind_watermark")]
+    assert rejects(warehouse) == sorted([*EARLY_ITEMS, ("bad", "no_customer"), *skipped])
     assert first_files < set(warehouse.fact_orders.read().inputFiles())
     before = datetime(2023, 5, 1, 10)
     assert warehouse.run_log.read().collect() == [(2, before, before + timedelta(seconds=0.5), 1, 10, 2, 2)]
@@ -78,10 +72,10 @@ def test_a_lookback_recovers_late_orders_once(warehouse, around_the_watermark):
     for _ in range(2):
         IncrementalRun(warehouse, around_the_watermark, timedelta(days=1)).complete()
         assert keys_by_order(warehouse) == [("after", 2), ("before", 3), ("first", 1), ("tie", 4)]
-        assert rejects(warehouse) == [("bad", "no_customer")]
+        assert rejects(warehouse) == sorted([*EARLY_ITEMS, ("bad", "no_customer")])
 
 
-@pytest.mark.parametrize("table", ["dim_customer", "fact_orders", "waiting_orders", "watermark"])
+@pytest.mark.parametrize("table", ["dim_customer", "fact_orders", "order_log", "waiting_orders", "watermark"])
 def test_a_refresh_retries_waiting_orders_and_recovers_from_any_stop(spark, tmp_path, warehouse, fail_once, table):
     orders = [order("early", "2023-01-01"), order("no items", "2023-01-02"), order("new buyer", "2023-01-03", "n")]
     so_far = write_shop(tmp_path / "january", orders, raw_order_items=[item("early"), item("new buyer")])

@@ -20,7 +20,6 @@ from starmart.operators.cubes import cube, cube_with_distinct
 from starmart.operators.frequent import frequent_values
 from starmart.operators.history import History
 from starmart.operators.ordering import assign_keys, running_totals, with_rank
-from starmart.operators.prefilter import prefilter
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.timelines import as_of_join, with_next, with_previous
 from tests.comparison import assert_same_rows
@@ -92,14 +91,14 @@ def test_as_of_join_finds_the_latest_change(spark, timeline, probes):
 
 
 @few_examples
-@given(timeline=timelines, split=moments)
-def test_merging_in_two_steps_equals_one(spark, timeline, split):
-    everything = states(spark, timeline)
-    first = HISTORY.versions(everything.where(f"start_date < TIMESTAMP_NTZ '{split}'")).checkpoint()
-    current = first.where("is_current")
-    revised = HISTORY.revise(current, HISTORY.pending(current, everything)).collect()
-    merged = {(row.key, row.start_date): row for row in first.collect() + revised}
-    assert_same_rows(merged.values(), HISTORY.versions(everything).collect())
+@given(timeline=timelines, rng=st.randoms(use_true_random=False))
+def test_merging_in_any_two_steps_equals_one(spark, timeline, rng):
+    early = {when: value for when, value in timeline.items() if rng.random() < 0.5}
+    stored = HISTORY.versions(states(spark, early)).withColumn("sk", F.monotonically_increasing_id()).checkpoint()
+    rebuilt = HISTORY.rebuild(stored, states(spark, timeline), "sk", order_by=[]).checkpoint()
+    assert_same_rows(rebuilt.drop("sk").collect(), HISTORY.versions(states(spark, timeline)).collect())
+    members = {row.sk: (row.key, row.value) for row in stored.collect()}
+    assert all(members.pop(row.sk) == (row.key, row.value) for row in rebuilt.where("sk IS NOT NULL").collect())
 
 
 def test_broken_chains_are_found(spark):
@@ -160,12 +159,3 @@ def test_a_lookup_table_is_broadcast_only_if_small(spark, configure, width, is_b
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     lookup = lookup_table(spark.range(100).selectExpr("id", f"repeat('x', {width}) AS text"))
     assert ("broadcast" in lookup._jdf.queryExecution().analyzed().toString()) == is_broadcast
-
-
-@pytest.mark.parametrize(("key_count", "most_strays"), [(0, 0), (3000, 5000), (60_000, 40_000)])
-def test_a_prefilter_loses_no_match_however_full_it_is(spark, configure, key_count, most_strays):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
-    keys = spark.range(key_count).selectExpr("int(id) AS id")
-    kept = {row.id for row in spark.range(100_000).transform(prefilter(keys)).collect()}
-    assert kept >= set(range(key_count))
-    assert len(kept) - key_count <= most_strays

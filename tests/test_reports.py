@@ -1,17 +1,20 @@
 """Hand-worked cases for the measures, slicers and cubes."""
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from starmart.analytics.payments import order_lines_per_payment
-from starmart.olap.cubes import orders_cube
-from starmart.olap.views import drill_across_facts
+from starmart.olap.cubes import build_reviews_cube, orders_cube
+from starmart.olap.hierarchies import rollup_geography
+from starmart.olap.views import drill_across_facts, orders_star_view
 from starmart.reports import measures, pages, selections
+from starmart.reports.publishing import PUBLICATIONS, publish_dashboards
 from starmart.reports.widgets import MONTH, Chart, page, series
 from starmart.warehouse.star import Period, open_star
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.exports import item, order, write_shop
 
 
@@ -93,3 +96,28 @@ def test_a_cube_takes_any_role_and_keeps_missing_times_from_midnight(spark, tmp_
         ("Christmas Day", "AM", 1),
         ("unknown", "unknown", 1),
     ]
+
+
+def test_selections_axes_and_attributes_are_the_users_choice(spark, tmp_path):
+    orders = [order("a", "2019-12-30", delivered="2020-01-02 13:00"), order("b", "2020-01-05", delivered="2020-02-01")]
+    shop = write_shop(
+        tmp_path,
+        orders,
+        raw_order_items=[item("a", 1, price=10), item("a", 2, price=20), item("b", price=5)],
+        raw_order_reviews=[("r", name, n, None, None, datetime(2020, n, 3)) for n, name in enumerate("ab", 1)],
+    )
+    january = Period([2020], [1], role="delivered")
+    kpis = selections.kpis_for_selection(spark, shop, [2020], [1], ["purchase", "delivered"])
+    assert dict(kpis.select("date_role", "revenue").collect()) == {"purchase": 5, "delivered": 30}
+    assert {row.revenue for row in rollup_geography(spark, shop, january).collect()} == {30}
+    cells = build_reviews_cube(spark, shop, axes=["review_weekday"], period=january)
+    assert sorted(cells.collect()) == [(0, "Friday", 1, 1, 1, 1.0), (1, "ALL", 1, 1, 1, 1.0)]
+    wide = orders_star_view(spark, shop, ["seller_city", "delivered_am_pm", "purchase_day_suffix"])
+    assert sorted(wide.collect())[1:] == [("a", 2, "alba", "PM", "30th", 20), ("b", 1, "alba", "AM", "5th", 5)]
+
+
+def test_published_tables_hold_what_their_jobs_return(spark, odd_dir, odd_warehouse_dir, warehouse):
+    shutil.copytree(odd_warehouse_dir, warehouse.path)
+    publish_dashboards(spark, odd_dir, warehouse.path)
+    for name, job in PUBLICATIONS.items():
+        assert_matches_sql(warehouse.table(name).read(), odd_dir, job.__name__)

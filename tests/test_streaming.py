@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import shutil
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +15,7 @@ from starmart.streaming.matching import ReviewMatcher
 from starmart.streaming.orders import FactLoader, OrderStates, stream_fact_orders
 from starmart.streaming.totals import DailyRevenue, ReviewWindows
 from tests.comparison import assert_matches_sql
-from tests.exports import item, order, write_rows, write_shop
+from tests.exports import item, land, order, write_rows, write_shop
 
 
 @pytest.fixture
@@ -64,16 +62,13 @@ def test_each_line_loads_once(spark, tmp_path, warehouse, deliver, stop_at):
 
 
 def test_a_running_loader_sees_items_and_payments_that_land_later(tmp_path, warehouse, deliver):
-    shop = tmp_path / "shop"
-    for path in Path(write_shop(tmp_path / "export", [order("a", "2023-05-01")])).iterdir():
-        (shop / path.name).mkdir(parents=True)
-        shutil.copy(path, shop / path.name)
-    job = FactLoader(warehouse, str(shop))
-    deliver(job, raw_orders=[order("a", "2023-05-01")])
-    for name, row in {"raw_order_items": item("b"), "raw_order_payments": ("b", 1)}.items():
-        write_rows(shop / f"{name}.parquet" / "later.parquet", name, [row])
+    job = FactLoader(warehouse, write_shop(tmp_path, [order("a", "2023-05-01")]))
+    deliver(job, raw_orders=[order("a", "2023-05-01"), order("early", "2023-05-01")])
+    assert warehouse.waiting_orders.read().select("order_id").collect() == [("early",)]
+    land(tmp_path, raw_order_items=[item("b"), item("early")], raw_order_payments=[("b", 1), ("early", 1)])
     deliver(job, raw_orders=[order("b", "2023-05-02")])
-    assert sorted(warehouse.fact_orders.read().select("order_id", "payment_fk").collect()) == [("a", 1), ("b", 2)]
+    lines = warehouse.fact_orders.read().select("order_id", "payment_fk")
+    assert sorted(lines.collect()) == [("a", 1), ("b", 2), ("early", 3)]
 
 
 @pytest.mark.parametrize("stop_at", ["order_states", "end"])
@@ -89,16 +84,17 @@ def test_an_older_update_is_counted_but_never_wins(spark, tmp_path, warehouse, d
     assert sorted(states.collect()) == [("a", None, 1, 2), ("b", "delivered", None, 0)]
 
 
-@pytest.mark.parametrize("stop_at", ["customer_history", "end"])
+@pytest.mark.parametrize("stop_at", ["dim_customer", "end"])
 def test_a_late_update_repairs_the_history(spark, tmp_path, warehouse, deliver, stop_at):
     def move(update_id, city, year):
         return update_id, "c", None, 1, city, "AA", datetime(year, 1, 1)
 
-    job = CustomerHistory(warehouse, Sources(spark, write_shop(tmp_path, [])).customers)
-    job.seed()
+    job = CustomerHistory(warehouse)
+    job.seed(Sources(spark, write_shop(tmp_path, [])))
     deliver(job, customer_updates=[move(1, "alba", 2020), move(2, "cedro", 2023)])
     deliver(job, stop_at, customer_updates=[move(3, "brava", 2018), move(4, "cedro", 2022)])
-    assert sorted(job.history.read().selectExpr("year(start_date)", "year(end_date)", "customer_city").collect()) == [
+    history = warehouse.customer_history()
+    assert sorted(history.selectExpr("year(start_date)", "year(end_date)", "customer_city").collect()) == [
         (2015, 2018, "alba"),
         (2018, 2020, "brava"),
         (2020, 2022, "alba"),
@@ -106,7 +102,7 @@ def test_a_late_update_repairs_the_history(spark, tmp_path, warehouse, deliver,
     ]
 
 
-@pytest.mark.parametrize("stop_at", ["daily_revenue_ledger", "daily_revenue", "end"])
+@pytest.mark.parametrize("stop_at", ["fact_orders", "daily_revenue", "end"])
 def test_totals_count_each_item_once(spark, tmp_path, warehouse, deliver, stop_at):
     job = DailyRevenue(warehouse, Sources(spark, write_shop(tmp_path, [order("a", "2023-05-01")])))
     deliver(job, raw_order_items=[item("a", 1, price=10)] * 2)
@@ -115,11 +111,19 @@ def test_totals_count_each_item_once(spark, tmp_path, warehouse, deliver, stop_a
     assert job.totals.read().collect() == [(date(2023, 5, 1), "books", 2, 15, 2)]
 
 
-def test_compacting_the_ledger_leaves_the_totals_alone(spark, tmp_path, warehouse, deliver):
+def test_an_item_that_comes_before_its_order_is_counted_later(spark, tmp_path, warehouse, deliver):
+    job = DailyRevenue(warehouse, Sources(spark, write_shop(tmp_path, [])))
+    deliver(job, raw_order_items=[item("a", 1)])
+    land(tmp_path, raw_orders=[order("a", "2023-05-01")], raw_order_payments=[("a", 1)])
+    deliver(job, raw_order_items=[item("a", 2)])
+    assert job.totals.read().collect() == [(date(2023, 5, 1), "books", 2, 20, 2)]
+
+
+def test_compacting_the_fact_leaves_the_totals_alone(spark, tmp_path, warehouse, deliver):
     job = DailyRevenue(warehouse, Sources(spark, write_shop(tmp_path, [order("a", "2023-05-01")])))
     for number in (1, 2):
         deliver(job, raw_order_items=[item("a", number)])
-        job.ledger.compact()
+        warehouse.fact_orders.compact()
     assert job.totals.read().first().line_count == 2
 
 

@@ -2,8 +2,10 @@ from datetime import datetime
 
 import pytest
 
-from starmart.sources.merging import append_unseen, replace_keys
-from starmart.sources.tables import Table, by_month
+from starmart.sources import tables
+from starmart.sources.files import Folder
+from starmart.sources.merging import RevisedTable, changed_partitions, replace_keys, unseen_rows
+from starmart.sources.tables import MAX_WRITES, Table, by_month
 
 SCHEMA = "id bigint NOT NULL, at timestamp_ntz"
 JANUARY, FEBRUARY, MARCH = (datetime(2023, month, 5) for month in (1, 2, 3))
@@ -74,16 +76,18 @@ def test_a_table_can_be_read_but_not_written_without_its_partitioning(spark, tab
         plain.compact()
 
 
-def test_append_unseen_takes_each_key_once(table, events):
-    append_unseen(table, events((1, JANUARY), (2, None)), ["id"])
-    append_unseen(table, events((1, JANUARY), (2, None), (3, MARCH)), ["id"])
+def test_appending_unseen_rows_takes_each_key_once(table, events):
+    table.append(unseen_rows(table, events((1, JANUARY), (2, None)), ["id"]))
+    table.append(unseen_rows(table, events((1, JANUARY), (2, None), (3, MARCH)), ["id"]))
     assert contents(table) == [(1, JANUARY), (2, None), (3, MARCH)]
 
 
 def test_replace_keys_moves_and_deletes_rows_without_touching_other_months(spark, table, events):
     table.append(events((1, JANUARY), (2, FEBRUARY), (3, MARCH), (4, MARCH)))
     february_files = {path for path in table.read().inputFiles() if "month=2" in path}
-    replace_keys(table, spark.createDataFrame([(1,), (3,), (5,)], "id long"), events((1, MARCH), (5, None)))
+    months = {"year=2023/month=1", "year=2023/month=3", "year=0/month=0"}
+    replace_keys(table, months, spark.createDataFrame([(1,), (3,), (5,)], "id long"), events((1, MARCH), (5, None)))
+    assert changed_partitions(table, since=1) == months
     assert contents(table) == [(1, MARCH), (2, FEBRUARY), (4, MARCH), (5, None)]
     assert february_files and february_files <= set(table.read().inputFiles())
 
@@ -93,3 +97,31 @@ def test_compaction_keeps_rows_and_marks(table, events):
         table.append(events((number, JANUARY)), last_key=number)
     table.compact()
     assert (len(contents(table)), len(table.read().inputFiles()), table.mark("last_key")) == (3, 1, 2)
+
+
+def test_a_hundred_appends_leave_a_short_list_that_is_found_without_listing(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path / "log")).append(spark.range(100, 100_000))
+    large_files = set(table.read().inputFiles())
+    for number in range(100):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        assert len(table.version().folders) <= MAX_WRITES
+    assert large_files < set(table.read().inputFiles())
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (100_000, 100_000)
+
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.delattr(Folder, "matching")
+    assert Table(spark, table.folder.path).version().number > 100
+    assert len(probes) < 16
+
+
+def test_revisions_supersede_rows_through_any_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES", 3)
+    table = RevisedTable(spark, str(tmp_path / "members"), "id bigint, turn int", "id")
+    expected = {}
+    for turn, ids in enumerate([range(9000), range(5), range(3, 8), range(9000, 9002), range(4), range(2, 30_000)]):
+        table.revise(spark.range(ids.start, ids.stop).selectExpr("id", f"{turn} AS turn"))
+        expected |= dict.fromkeys(ids, turn)
+        assert contents(table) == sorted(expected.items())
+    assert len(table.version().folders) <= 3
+    assert contents(table.compact()) == sorted(expected.items())
