@@ -14,7 +14,7 @@ from starmart.runtime import checkpoint, concurrently, output_folder
 from starmart.sources.csv_files import loadable, quarantined, read_records, write_records
 from starmart.sources.export import Sources
 from starmart.sources.files import Folder
-from starmart.sources.schemas import RAW_TABLES
+from starmart.sources.schemas import FEEDS, RAW_TABLES, SOURCE_TABLES
 from starmart.sources.tables import Table
 
 QUARANTINE = "source_name string NOT NULL, file_path string, record_text string, reason string NOT NULL"
@@ -32,24 +32,24 @@ def ingest_csv_files(
     multi_line: Collection[str] = ("raw_order_reviews",),
     line_end: str = "\n",
 ) -> Sources:
-    """Read CSV files into typed tables and a quarantine, replacing those of an earlier run.
+    """Read CSV files into typed tables and a quarantine. Raw tables are replaced, and update feeds grow.
 
-    ``paths`` gives the file or folder of each raw table, or ``None`` if nothing was delivered.
+    ``paths`` gives the file or folder of each table, or ``None`` for a raw table that has no rows.
     Only the tables in ``multi_line`` may have line breaks inside quoted fields.
     """
 
     def ingest(name: str, path: str | None) -> list[DataFrame]:
-        table = Table(spark, f"{target_dir}/{name}", RAW_TABLES[name].ddl)
+        table = Table(spark, f"{target_dir}/{name}", SOURCE_TABLES[name].ddl)
         if path is None:
             table.truncate()
             return []
-        records = checkpoint(read_records(spark.read, path, RAW_TABLES[name], name in multi_line, line_end))
-        table.replace(loadable(records))
+        records = checkpoint(read_records(spark.read, path, SOURCE_TABLES[name], name in multi_line, line_end))
+        (table.append if name in FEEDS else table.replace)(loadable(records))
         return [quarantined(records).withColumn("source_name", F.lit(name))]
 
     bad_records = concurrently(spark, *(partial(ingest, name, path) for name, path in paths.items()))
     quarantine = quarantine_table(spark, target_dir)
-    of_other_sources = quarantine.read(~F.col("source_name").isin(*paths))
+    of_other_sources = quarantine.read(~F.col("source_name").isin(list(paths.keys() - FEEDS)))
     quarantine.replace(union_all([of_other_sources, *(records for found in bad_records for records in found)]))
     return Sources(spark, target_dir)
 
@@ -74,13 +74,28 @@ def ingestion_report(ingested: Sources, names: Collection[str] = tuple(RAW_TABLE
     )
 
 
+def drop_paths(spark: SparkSession, drop_dir: str) -> dict[str, str]:
+    """The raw tables in a drop, each as ``<name>.csv`` or as a folder ``<name>`` or ``source_name=<name>``."""
+    drop = Folder(spark, drop_dir)
+    entries = {entry.removesuffix(".csv").removeprefix("source_name="): entry for entry in drop.matching("*")}
+    return {name: f"{drop.path}/{entries[name]}" for name in RAW_TABLES if name in entries}
+
+
+def lay_out_records(landed: DataFrame, names: Collection[str], in_order: bool = False) -> tuple[str, list[str]]:
+    """Write the landed records of the named sources as a drop of CSV files, if asked ``in_order`` of their ids.
+
+    Returns its folder, and the sources with a line break in some record. All others can be read line by line.
+    """
+    spark, records = landed.sparkSession, landed.where(F.col("source_name").isin(*names))
+    spanning = records.where(F.col("record_text").rlike("[\r\n]")).select("source_name").distinct()
+    ordered, drop_dir = records.orderBy("source_name", "record_id") if in_order else records, output_folder(spark)
+    found, _ = concurrently(spark, spanning.collect, lambda: write_records(ordered, drop_dir, "source_name"))
+    return drop_dir, [name for (name,) in found]
+
+
 def _ingest_landing_records(spark: SparkSession, source_dir: str, names: Collection[str], target_dir: str) -> Sources:
-    """Lay the landed records of the named sources out as CSV files, and ingest those."""
-    records = Sources(spark, source_dir).landing_records.where(F.col("source_name").isin(*names))
-    drop = Folder(spark, output_folder(spark))
-    write_records(records, drop.path, "source_name")
-    paths = {name: f"{drop.path}/source_name={name}" if drop.has(f"source_name={name}") else None for name in names}
-    return ingest_csv_files(spark, paths, target_dir, multi_line=names)
+    drop_dir, multi_line = lay_out_records(Sources(spark, source_dir).landing_records, names)
+    return ingest_csv_files(spark, dict.fromkeys(names) | drop_paths(spark, drop_dir), target_dir, multi_line)
 
 
 def ingest_source_csv(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

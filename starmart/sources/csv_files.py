@@ -28,7 +28,8 @@ VALUE_PATTERNS = {
 # The quantifiers are possessive, so a field of any length matches without backtracking.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _BLANK = r"\A\s*+\z"
-_DIALECT = {"quote": '"', "escape": '"'}
+_DIALECT = {"quote": '"', "escape": '"', "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE"}
+_PLACE = ("_metadata.file_path", "_metadata.file_block_start AS split_start")
 _READER_FIELD_LIMIT = 20_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -75,20 +76,31 @@ def write_records(records: DataFrame, path: str, folder_by: str) -> None:
 
 
 def read_records(
-    reader: DataFrameReader | DataStreamReader, path: str, table: SourceTable, multi_line: bool, line_end: str = "\n"
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    table: SourceTable,
+    multi_line: bool,
+    line_end: str = "\n",
+    needs_key: bool = False,
 ) -> DataFrame:
     """Read CSV files, in batch or as a stream, as the typed columns of ``table``.
 
     Blank and header records are skipped, and an empty field is null. Each other record gives one
-    row, with its ``file_path``. If it cannot be loaded, ``reason`` says why and ``record_text``
-    holds it; otherwise both are null.
+    row, with its ``file_path`` and the ``split_start`` from which a task read that file. If it cannot
+    be loaded, or ``needs_key`` and has a null in it, ``reason`` says why and ``record_text`` holds it;
+    otherwise both are null.
 
     Ask for ``multi_line`` only if quoted fields can hold line breaks, because such files cannot
     be split between tasks. Their records must all end in ``line_end``.
     """
-    texts = _spanning_texts(reader, path, line_end) if multi_line else _line_texts(reader, path)
+    separators = f"{{{len(table.columns) - 1}}}"
+    written = _spanning_texts(reader, path, separators, line_end) if multi_line else _line_texts(reader, path)
     text = F.col("text")
-    is_sound = F.col("is_verbatim") & _is_record(text, f"{{{len(table.columns) - 1}}}")
+    # A record of one quoted field stands for its content, which is how ``write_records`` passes on a broken one.
+    is_wrapped = text.startswith('"') & _is_record(text, "{0}")
+    unwrapped = F.when(is_wrapped, F.coalesce(_content(text), F.lit(""))).otherwise(text)
+    texts = written.withColumns({"is_verbatim": ~is_wrapped, "text": unwrapped})
+    is_sound = F.col("is_verbatim") & _is_record(text, separators)
     fields = {name: F.get("fields", place) for place, name in enumerate(table.columns)}
     unsplit = F.when(F.isnull("fields"), F.when(_is_record(text), "wrong_field_count").otherwise("broken_quoting"))
     misfits = [
@@ -96,6 +108,7 @@ def read_records(
         for name, kind in table.columns.items()
         if kind != "string"
     ]
+    misfits += [F.when(F.isnull(name), f"null_key: {name}") for name in table.key if needs_key]
     return (
         texts.where(~(F.col("is_verbatim") & text.rlike(_BLANK)))
         # As the output of a generator a record is split once, not again in each later filter.
@@ -103,13 +116,14 @@ def read_records(
         .where(~F.col("fields").eqNullSafe(F.lit(list(table.columns))))
         .withColumns({name: _typed(fields[name], kind) for name, kind in table.columns.items()})
         .withColumn("reason", F.get(F.array_compact(F.array(unsplit, *misfits)), 0))
-        .select(*table.columns, "file_path", "reason", F.when(F.isnotnull("reason"), text).alias("record_text"))
+        .withColumn("record_text", F.when(F.isnotnull("reason"), text))
+        .select(*table.columns, "file_path", "split_start", "reason", "record_text")
     )
 
 
 def loadable(records: DataFrame) -> DataFrame:
     """The typed rows among the result of ``read_records``."""
-    return records.where("reason IS NULL").drop("file_path", "reason", "record_text")
+    return records.where("reason IS NULL").drop("file_path", "split_start", "reason", "record_text")
 
 
 def quarantined(records: DataFrame) -> DataFrame:
@@ -126,22 +140,25 @@ def _typed(text: Column, kind: str) -> Column:
 
 
 def _line_texts(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.text(path).selectExpr("_metadata.file_path", "value AS text", "true AS is_verbatim")
+    return reader.text(path).selectExpr(*_PLACE, "value AS text")
 
 
-def _spanning_texts(reader: DataFrameReader | DataStreamReader, path: str, line_end: str) -> DataFrame:
+def _spanning_texts(reader: DataFrameReader | DataStreamReader, path: str, separators: str, line_end: str) -> DataFrame:
     """The text of each record, however many lines it has.
 
-    Told to expect one field, the CSV reader hands over every longer record as it was written.
+    Told to expect a single truth value, the CSV reader hands over every real record as it was written.
+    An unclosed quote makes it run on to the next closing one. Such a text is split again, into the sound
+    records that it swallowed and single lines for what is left, so that one bad record costs no other.
     """
     records = reader.csv(
         path,
-        schema="only_field string, verbatim string",
+        schema="only_field boolean, verbatim string",
         columnNameOfCorruptRecord="verbatim",
         multiLine=True,
         lineSep=line_end,
         **_DIALECT,
     )
-    return records.selectExpr(
-        "_metadata.file_path", "coalesce(verbatim, only_field, '') AS text", "verbatim IS NOT NULL AS is_verbatim"
-    )
+    text = F.coalesce("verbatim", F.col("only_field").cast("string"), F.lit('""'))
+    pieces = F.regexp_extract_all(text, F.lit(rf"({_FIELD}(?:,{_FIELD}){separators}+|[^\n]+?)(?:\r?\n|\z)"))
+    texts = F.when(~text.contains("\n") | _is_record(text), F.array(text)).otherwise(pieces)
+    return records.select(*map(F.expr, _PLACE), F.explode(texts).alias("text"))

@@ -58,3 +58,19 @@ def test_files_without_line_breaks_in_fields_are_split_and_just_as_strict(spark,
     ingested = ingest_csv_files(spark, {"raw_order_reviews": str(tmp_path / "reviews.csv")}, target_dir, multi_line=())
     assert_same_rows(ingested.reviews.collect(), [(f"r{n}", "o", 1, ' a "b", c', None, None) for n in range(500)])
     assert_same_rows(quarantined(spark, target_dir), BAD_REVIEWS.items())
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_unclosed_quote_in_a_real_file_costs_only_its_own_record(spark, tmp_path, line_end):
+    comments = [None] * 600 + [None, "two\nlines", "a, b", 'said "so"'] * 100
+    fields = ['"' + comment.replace('"', '""') + '"' if comment else "" for comment in comments]
+    lines = [f"r{number},o,5,,{field}," for number, field in enumerate(fields)] + ["last,o,1,,,"] * 2
+    broken = {10: 'x,o,5,,"never closed,', 700: 'y,o,5,"nor this,,', 1002: '"z,o,5,,,'}
+    for place, line in broken.items():
+        lines.insert(place, line)
+    (tmp_path / "reviews.csv").write_text(line_end.join([*lines, ""]), newline="")
+    paths, target_dir = {"raw_order_reviews": str(tmp_path / "reviews.csv")}, str(tmp_path / "typed")
+    loaded = ingest_csv_files(spark, paths, target_dir, line_end=line_end).reviews
+    expected = [(f"r{number}", comment) for number, comment in enumerate(comments)] + [("last", None)] * 2
+    assert_same_rows(loaded.select("review_id", "review_comment_message").collect(), expected)
+    assert_same_rows(quarantined(spark, target_dir), [(line, "broken_quoting") for line in broken.values()])
