@@ -9,15 +9,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from starmart.catalog import jobs, parameters
+from starmart.olap.browsing import CUBES, browse
+from starmart.plans.drops import load_csv_drop
 from starmart.plans.incremental import IncrementalRun
 from starmart.plans.ingest import ingest_csv_files, ingestion_report
 from starmart.plans.refresh import refresh
 from starmart.plans.reviews import refresh_reviews
+from starmart.plans.upsert import merge_new_order_updates
 from starmart.runtime import build_session
 from starmart.sources.export import Sources
-from starmart.sources.schemas import RAW_TABLES
-from starmart.warehouse.dimensions import load_entities
-from starmart.warehouse.star import Period
+from starmart.sources.schemas import SOURCE_TABLES
+from starmart.warehouse.schema import ORDER_ROLES
+from starmart.warehouse.star import Period, open_star
 from starmart.warehouse.storage import Warehouse
 
 
@@ -38,10 +41,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("folder", help="the source tables or, for cubes and reports, also a loaded warehouse")
     run.add_argument("--target", help="where the job keeps its tables; by default a new folder")
     run.add_argument("--output", help="save the result as Parquet in this new folder instead of showing it")
-    run.add_argument("--years", type=int, nargs="+", default=(), help="the Year slicer")
-    run.add_argument("--months", type=int, nargs="+", default=(), help="the Month slicer")
     run.set_defaults(command=_run)
 
+    pivot = commands.add_parser("browse", help="show a cube along chosen axes, with all subtotals")
+    pivot.add_argument("cube", choices=CUBES)
+    pivot.add_argument("folder", help="a loaded warehouse, or the source tables")
+    pivot.set_defaults(command=_browse)
+
+    for query in (run, pivot):
+        query.add_argument("--axes", nargs="+", required=query is pivot, help="the attributes that span a cube")
+        query.add_argument("--years", type=int, nargs="+", default=(), help="the Year slicer")
+        query.add_argument("--months", type=int, nargs="+", default=(), help="the Month slicer")
+        query.add_argument("--role", choices=ORDER_ROLES, help="the date that is sliced; by default the purchase")
+
     sql = commands.add_parser("sql", help="run a SQL query on the tables of a warehouse")
     sql.add_argument("warehouse", help="the folder of the warehouse")
     sql.add_argument("query")
@@ -50,10 +62,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", help="read CSV files into typed source tables")
     ingest.add_argument("target", help="the folder for the source tables")
     ingest.add_argument("files", nargs="+", type=_table_and_path, metavar="table=path")
-    ingest.add_argument("--crlf", action="store_true", help="review records end in CR LF instead of LF")
     ingest.set_defaults(command=_ingest)
 
-    by_arrival = commands.add_parser("refresh", help="merge customer history and load new orders and reviews")
+    drop = commands.add_parser("load-drop", help="take a folder of CSV files straight into a warehouse")
+    drop.add_argument("drop", help="the folder with a file or folder for each raw table that was delivered")
+    drop.add_argument("warehouse", help="the folder of the warehouse")
+    drop.set_defaults(command=_load_drop)
+
+    by_arrival = commands.add_parser("refresh", help="load the source files that are new, updates included")
     by_arrival.add_argument("--cutoff", type=datetime.fromisoformat, help="leave out later orders and updates")
     by_arrival.set_defaults(command=_refresh)
 
@@ -64,13 +80,17 @@ def _parser() -> argparse.ArgumentParser:
     for load in (by_arrival, by_purchase):
         load.add_argument("sources", help="the folder of the source tables")
         load.add_argument("warehouse", help="the folder of the warehouse")
+    for reader in (ingest, drop):
+        reader.add_argument("--crlf", action="store_true", help="review records end in CR LF instead of LF")
+    for load in (by_arrival, drop):
+        load.add_argument("--extracted-at", type=datetime.fromisoformat, help="the date of the customers; default now")
     return parser
 
 
 def _table_and_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
-    if name not in RAW_TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected table=path, with one of the tables {', '.join(RAW_TABLES)}")
+    if name not in SOURCE_TABLES or not path:
+        raise argparse.ArgumentTypeError(f"expected table=path, with one of the tables {', '.join(SOURCE_TABLES)}")
     return name, path
 
 
@@ -85,10 +105,12 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    given = {"target_dir": options.target} if options.target else {}
-    if options.years or options.months:
-        slicers = {"years": options.years, "months": options.months}
-        given |= {"period": Period(**slicers)} if "period" in parameters(job) else slicers
+    given = {name: value for name, value in {"target_dir": options.target, "axes": options.axes}.items() if value}
+    if "period" in parameters(job):
+        given["period"] = _period(options)
+    else:
+        given |= {"years": options.years, "months": options.months} if options.years or options.months else {}
+        given |= {"roles": [options.role]} if options.role else {}
     if unsupported := sorted(set(given) - set(parameters(job))):
         raise SystemExit(f"{options.job} takes no {' or '.join(unsupported)}.")
     result = job(build_session(), options.folder, **given)
@@ -98,6 +120,15 @@ def _run(options: argparse.Namespace) -> None:
         _show(result)
 
 
+def _period(options: argparse.Namespace) -> Period:
+    return Period(options.years, options.months, options.role or "purchase")
+
+
+def _browse(options: argparse.Namespace) -> None:
+    cells = browse(open_star(build_session(), options.folder), options.cube, options.axes, _period(options))
+    _show(cells.orderBy(cells.totalled_mask.desc(), *cells.columns[1:]))
+
+
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session()
     Warehouse(spark, options.warehouse).create_views()
@@ -106,24 +137,33 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     paths = dict(options.files)
-    ingested = ingest_csv_files(build_session(), paths, options.target, line_end="\r\n" if options.crlf else "\n")
+    ingested = ingest_csv_files(build_session(), paths, options.target, line_end=_line_end(options))
     _show(ingestion_report(ingested, paths))
 
 
+def _line_end(options: argparse.Namespace) -> str:
+    return "\r\n" if options.crlf else "\n"
+
+
+def _load_drop(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    load_csv_drop(warehouse, options.drop, options.extracted_at, line_end=_line_end(options))
+    _print_state(warehouse)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     sources, warehouse = Sources(spark, options.sources), Warehouse(spark, options.warehouse)
-    refresh(warehouse, sources, options.cutoff)
-    refresh_reviews(warehouse, sources)
+    refresh(warehouse, sources, options.cutoff, extracted_at=options.extracted_at)
+    merge_new_order_updates(warehouse, sources, options.cutoff)
+    refresh_reviews(warehouse, sources, options.cutoff)
     _print_state(warehouse)
 
 
 def _increment(options: argparse.Namespace) -> None:
     spark = build_session()
     sources, warehouse = Sources(spark, options.sources), Warehouse(spark, options.warehouse)
-    run = IncrementalRun(warehouse, sources, timedelta(days=options.lookback_days))
-    load_entities(warehouse, sources, run.run_no)
-    run.complete()
+    IncrementalRun(warehouse, sources, timedelta(days=options.lookback_days)).complete()
     _print_state(warehouse)
 
 

@@ -1,4 +1,5 @@
 import csv
+from datetime import datetime
 
 import pytest
 
@@ -6,6 +7,7 @@ from starmart.catalog import jobs
 from starmart.cli import main
 from starmart.sources.export import Sources
 from starmart.sources.schemas import RAW_TABLES
+from starmart.warehouse.storage import Warehouse
 from tests.exports import order, write_shop
 
 
@@ -36,3 +38,33 @@ def test_from_csv_files_to_a_report(spark, tmp_path, capsys):
 
     main(["sql", warehouse, "SELECT max(holiday_name) FROM fact_orders JOIN dim_date ON purchase_date_fk = date_sk"])
     assert "New Year's Day" in capsys.readouterr().out
+
+    main(["browse", "orders", warehouse, "--axes", "weekday", "--role", "approved", "--years", "2022"])
+    assert "|0|Tuesday|1|1|10.00|1.00|" in capsys.readouterr().out.replace(" ", "")
+    main(["run", "build_orders_cube", warehouse, "--axes", "category", "--months", "3"])
+    assert "|0|books|2|2|20.00|2.00|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_later_csv_drops_give_customer_history_and_order_changes(spark, tmp_path):
+    def ingest(**records):
+        """All records are made up."""
+        for name, text in records.items():
+            (tmp_path / f"{name}.csv").write_text(text + "\n")
+        main(["ingest", sources, *(f"{name}={tmp_path / name}.csv" for name in records)])
+
+    sources, warehouse = str(tmp_path / "sources"), Warehouse(spark, str(tmp_path / "warehouse"))
+    exported = Sources(spark, write_shop(tmp_path / "export", [order("a", "2022-03-01")]))
+    ingest(**{name: ",".join(str(value or "") for value in exported[name].first() or ()) for name in RAW_TABLES})
+    main(["refresh", sources, warehouse.path])
+    ingest(
+        raw_customers="c,u,1,brava,AA",
+        customer_updates="1,n,u,1,cedro,AA,2023-01-01 00:00:00",
+        order_updates="1,a,c,canceled,2022-03-01 00:00:00,,,,,2023-01-01 00:00:00",
+    )
+    main(["refresh", sources, warehouse.path, "--extracted-at", "2023-06-01"])
+    assert sorted(warehouse.customer_history().select("customer_id", "customer_city", "end_date").collect()) == [
+        ("c", "alba", datetime(2023, 6, 1)),
+        ("c", "brava", None),
+        ("n", "cedro", None),
+    ]
+    assert warehouse.fact_orders.read().select("order_status", "customer_fk").collect() == [("canceled", 1)]
