@@ -58,7 +58,9 @@ def test_each_line_loads_once(spark, tmp_path, warehouse, deliver, stop_at):
     deliver(job, raw_orders=[first, first])
     deliver(job, stop_at, raw_orders=[first, late, bad])
     assert sorted(warehouse.fact_orders.read().select("order_item_sk", "order_id").collect()) == [(1, "a"), (2, "b")]
-    assert warehouse.rejected_items.read().select("order_id", "reason").collect() == [("c", "no_customer")]
+    rejects = warehouse.rejected_items.read().select("order_id", "reason")
+    assert sorted(rejects.collect()) == [("b", "no_order"), ("c", "no_customer"), ("c", "no_order")]
+    assert warehouse.waiting_items.read().select("order_id", "reason").collect() == [("c", "no_customer")]
 
 
 def test_a_running_loader_sees_items_and_payments_that_land_later(tmp_path, warehouse, deliver):
