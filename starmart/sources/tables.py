@@ -107,6 +107,8 @@ class Table:
         schema = StructType.fromJson(version.schema) if version.schema else self.schema
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
+        if version.marks.get("revised_from"):
+            raise ValueError(f"{self.folder.path} holds superseded rows; open it as a RevisedTable.")
         return self.scan(version.folders[first_folder:], schema, where)
 
     def read_change(self, number: int) -> DataFrame:
