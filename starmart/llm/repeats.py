@@ -1,8 +1,8 @@
 """Finding, among one hash per word of a corpus, those that occur more than once.
 
 A shuffle of one row per hash would be several times the size of the text. Hashes therefore travel
-in arrays, one for each slice of text and bucket of hashes, and a task sorts one bucket. A hash
-that repeats within a slice is sent to its bucket only once, so a passage that a third of all
+in arrays, one for each slice of text and bucket of hashes, and a task sorts one bucket at a time. A
+hash that repeats within a slice is sent to its bucket only once, so a passage that a third of all
 documents share does not flood it.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from starmart.llm.batches import lists, map_batches, map_texts, run_bounds
 from starmart.llm.words import scramble
 
 KEYS_PER_BUCKET = 1_000_000
+# A slice is dealt to at most this many places, so that its arrays stay long.
+FAN_OUT = 8192
 
 
 class Keys(NamedTuple):
@@ -40,46 +43,94 @@ def repeated_positions(
 
     No repeated key is ever missed. A single key is mistaken for a repeated one about once in 2**44
     times, at any corpus size. ``screening`` sends only half of each check and errs once in 4,000.
+    A retried task must see its rows in the same order, as it does when ``texts`` are read from files.
     """
     buckets = max(math.ceil(expected_keys / KEYS_PER_BUCKET), texts.sparkSession.sparkContext.defaultParallelism)
-    places = "bucket int, owner array<long>, position array<int>"
-    check_type, check_name = (np.int32, "int") if screening else (np.int64, "long")
-    sent = map_texts(
-        texts, lambda batch: _send(keys_of(batch), buckets, check_type), f"{places}, check array<{check_name}>"
-    )
-    found = map_batches(sent.repartitionById(buckets, "bucket"), partial(_compare, buckets=buckets), places)
-    return map_batches(found.repartitionById(buckets, "bucket"), _by_owner, "owner long, positions array<int>")
-
-
-def _send(keys: Keys, buckets: int, check_type: type) -> pa.RecordBatch:
-    """Deal out the distinct keys. Places known to repeat within the slice go along without a check."""
-    repeated, distinct = _find_equal(keys.check)
-    owner, position, check = keys.owner, keys.position.astype(np.int32), keys.check.astype(check_type)
-    asked = _deal(
-        keys.route[distinct], buckets, owner=owner[distinct], position=position[distinct], check=check[distinct]
-    )
-    known = _deal_by_owner(owner[repeated], position[repeated], buckets)
-    return pa.concat_batches([asked, known.append_column("check", pa.nulls(len(known), asked["check"].type))])
-
+    dealer = _Dealer(buckets, math.ceil(buckets / FAN_OUT), np.int32 if screening else np.int64)
+    places = "bucket int, target array<int>, owner array<long>, position array<int>"
+    checks = f"check array<{'int' if screening else 'long'}>"
+    sent = map_texts(texts, lambda batch: dealer.send(keys_of(batch)), f"{places}, {checks}")
+    found = map_batches(dealer.exchange(sent), dealer.compare, places)
+    return map_batches(dealer.exchange(found), _by_owner, "owner long, positions array<int>")
+
+
+@dataclass(frozen=True)
+class _Dealer:
+    """Deals values to ``buckets``. If there are too many, values first go to groups of ``stride`` of them."""
+
+    buckets: int
+    stride: int
+    check_type: type
+
+    def send(self, keys: Keys) -> pa.RecordBatch:
+        """Deal out the distinct keys. Places known to repeat within the slice go along without a check."""
+        repeated, distinct = _find_equal(keys.check)
+        owner, position, check = keys.owner, keys.position.astype(np.int32), keys.check.astype(self.check_type)
+        asked = self._deal(
+            keys.route[distinct], owner=owner[distinct], position=position[distinct], check=check[distinct]
+        )
+        known = self._deal_by_owner(owner[repeated], position[repeated])
+        return pa.concat_batches([asked, _without_checks(known, like=asked)])
+
+    def exchange(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each bucket together."""
+        if self.stride > 1:
+            rows = map_batches(rows.hint("rebalance", "bucket"), _deal_on, rows.drop("target").schema.toDDL())
+        tasks = min(self.buckets, max(FAN_OUT, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        dealt = rows.drop("target").repartitionById(tasks, "bucket")
+        return dealt if tasks == self.buckets else dealt.sortWithinPartitions("bucket")
+
+    def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Deal the places of the repeated keys to their owners."""
+        for bucket in _buckets(batches):
+            asked = [batch.filter(batch["check"].is_valid()) for batch in bucket]
+            repeated, _ = _find_equal(_values(asked, "check"))
+            yield self._deal_by_owner(_values(asked, "owner")[repeated], _values(asked, "position")[repeated])
+            known = [batch.filter(batch["check"].is_null()) for batch in bucket]
+            yield self._deal_by_owner(_values(known, "owner"), _values(known, "position"))
+
+    def _deal_by_owner(self, owner: np.ndarray, position: np.ndarray) -> pa.RecordBatch:
+        return self._deal(scramble(owner.view(np.uint64)), owner=owner, position=position)
+
+    def _deal(self, route: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        bucket = (((route >> 32) * self.buckets) >> 32).astype(np.int32)
+        if self.stride > 1:
+            return _pack(bucket // self.stride, target=bucket, **columns)
+        packed = _pack(bucket, **columns)
+        return packed.add_column(1, "target", pa.nulls(len(packed), pa.list_(pa.int32())))
+
+
+def _deal_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal the values of a group to their own buckets."""
+
+    def repack(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return _pack(_values([rows], "target"), **{name: _values([rows], name) for name in rows.schema.names[2:]})
 
-def _compare(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    asked = []
     for batch in batches:
-        yield batch.filter(batch["check"].is_null()).drop_columns("check")
-        asked.append(batch.filter(batch["check"].is_valid()))
-    if asked:
-        repeated, _ = _find_equal(_values(asked, "check"))
-        yield _deal_by_owner(_values(asked, "owner")[repeated], _values(asked, "position")[repeated], buckets)
+        if "check" in batch.schema.names:
+            yield repack(batch.filter(batch["check"].is_valid()))
+            yield _without_checks(repack(batch.filter(batch["check"].is_null()).drop_columns("check")), like=batch)
+        else:
+            yield repack(batch)
 
 
 def _by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if found := list(batches):
+    for found in _buckets(batches):
         owners, owner_index = np.unique(_values(found, "owner"), return_inverse=True)
         places = np.sort(owner_index << 32 | _values(found, "position"))
         places = places[run_bounds(places)[:-1]]
         yield pa.record_batch({"owner": owners, "positions": lists(run_bounds(places >> 32), places.astype(np.int32))})
 
 
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise(run_bounds(batch["bucket"].to_numpy()))
+    )
+    return (list(bucket) for _, bucket in groupby(runs, lambda run: run["bucket"][0].as_py()))
+
+
 def _find_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two masks: of the values that occur twice or more, and of one occurrence of each value."""
     order = np.argsort(values)
@@ -92,18 +143,17 @@ def _find_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, distinct
 
 
-def _deal_by_owner(owner: np.ndarray, position: np.ndarray, buckets: int) -> pa.RecordBatch:
-    return _deal(scramble(owner.view(np.uint64)), buckets, owner=owner, position=position)
-
-
-def _deal(route: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row of arrays per bucket. Values keep their order, in which they compress well."""
-    bucket = (((route >> 32) * buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bucket = bucket[order]
     bounds = run_bounds(bucket)
     arrays = {name: lists(bounds, values[order]) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[bounds[:-1]].astype(np.int32), **arrays})
+    return pa.record_batch({"bucket": bucket[bounds[:-1]], **arrays})
+
+
+def _without_checks(places: pa.RecordBatch, like: pa.RecordBatch) -> pa.RecordBatch:
+    return places.append_column("check", pa.nulls(len(places), like["check"].type))
 
 
 def _values(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
