@@ -1,7 +1,11 @@
-"""The queries whose result SQL can state return what DuckDB computes."""
+"""The queries on a realistic corpus, against SQL where it can state their result."""
+
+import html
+import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import queries
 from starmart.statements import statement
@@ -23,3 +27,18 @@ def test_result_matches_sql(spark, sample_dir, name):
         connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
     expected = connection.sql(statement(name))
     assert_same_rows(STATEMENTS[name](spark, sample_dir).select(expected.columns).collect(), expected.fetchall())
+
+
+def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir):
+    judged = queries.quality_verdicts(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+def test_page_texts_are_the_text_of_the_article_element(spark, sample_dir):
+    def article(source):
+        inner = source.partition("<article>")[2].partition("</article>")[0]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+    expected = [(row.page_id, article(row.html)) for row in queries.read_table(spark, sample_dir, "pages").collect()]
+    assert_same_rows(queries.page_texts(spark, sample_dir).select("page_id", "text").collect(), expected)
