@@ -119,6 +119,7 @@ def _outside_furniture(paths: list[TagPath]) -> list[TagPath]:
     """
     chars = {path: path.chars for path in paths}
     around_article = {path for path in paths if path.tag == "h1" or path.tag in _LANDMARKS}
+    around_article = around_article or {path for path in paths if not path.names.isdisjoint(_CONTENT_WORDS)}
     for path in reversed(paths[1:]):
         chars[path.parent] += chars[path]
         if path in around_article:

@@ -31,8 +31,10 @@ _FURNITURE_WORDS = frozenset(
     footer contentinfo copyright sidebar side aside complementary widget related recommended share social
     notice alert cookie cookies consent gdpr disclaimer popup modal dialog ad ads adv advert advertisement
     advertising sponsor sponsored promo form search login signup subscribe newsletter comment comments reply
-    replies responses discussion hidden""".split()
+    replies responses discussion hidden hdr ftr foot""".split()
 )
+# Those that are also recognised inside a name, as in "mainmenu" or "commentlist".
+_FURNITURE_STEM = re.compile("menu|sidebar|footer|cookie|notice|advert|comment(?!ary)|nav(?![a-z])")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""", re.S
@@ -149,7 +151,7 @@ class Page:
 
 @lru_cache(maxsize=1024)
 def _name_words(value: str) -> frozenset[str]:
-    return frozenset(word.lower() for word in _NAME_WORD.findall(value))
+    return frozenset(word.lower() for word in _NAME_WORD.findall(value) + _FURNITURE_STEM.findall(value))
 
 
 def _names(attributes: str) -> frozenset[str]:

@@ -27,6 +27,8 @@ LAYOUTS = {
         <td>Title<br>{"<br><br>".join(PARAGRAPHS)}</table>""",
     "form around all": f"""<form><div class="nav">{MENU}</div><div><h1>Title</h1>{BODY}</div>
         <button>Go</button></form>""",
+    "run-together names": f"""<div id=mainmenu>{NOTE}</div><div class="content side-left"><h2>Title</h2>{BODY}
+        <div id=commentlist><p>{NOTE}</div></div><div class=sitefooter><p>{NOTE}</div>""",
     "unclosed": f"""<title>Site</title><nav>{MENU}</nav><div><H1>Title{BODY.replace("</p>", "<b>")}""",
 }
 
