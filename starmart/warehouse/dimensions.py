@@ -127,7 +127,7 @@ def load_calendar_and_clock(warehouse: Warehouse) -> None:
     """Generate the date and time dimensions, unless they are there."""
     for table, members in ((warehouse.dim_date, calendar_days), (warehouse.dim_time, clock_seconds)):
         if not table.is_loaded():
-            table.replace(members(warehouse.spark))
+            table.replace(members(warehouse.spark), generated_in=table.version().number + 1)
 
 
 def extend_locations(warehouse: Warehouse, points: DataFrame) -> None:

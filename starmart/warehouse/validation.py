@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import SECONDS_PER_DAY
 from starmart.operators.combining import having_keys, lacking_keys, union_all
 from starmart.operators.constraints import DataQualityError, key_violations, require_none
 from starmart.runtime import materialize
@@ -46,23 +47,26 @@ def require_valid_rows(warehouse: Warehouse, fact: str, rows: DataFrame, after:
     """Fail unless rows for a fact have distinct surrogate keys above ``after`` and all their foreign keys hold.
 
     The stored fact is not read, and of each dimension only the keys in the range that the rows use.
+    The clock is not read either, as long as it is exactly as it was generated.
     """
     columns = [(fact, STAR_TABLES[fact].key), *((table, f"{name}_fk") for name, table in RELATIONSHIPS[fact].items())]
     keys = ", ".join(f"'{table}', bigint({column})" for table, column in columns)
     stacked = rows.selectExpr(f"stack({len(columns)}, {keys}) AS (table_name, key)").where("key IS NOT NULL")
     used = materialize(stacked.groupBy("table_name", "key").count())
     figures = used.groupBy("table_name").agg(F.min("key"), F.max("key"), F.count("*"), F.max("count")).collect()
+    is_clock_whole = 0 < warehouse.dim_time.mark("generated_in") == warehouse.dim_time.version().number
     spans, needed = {}, 0
     for table, lowest, highest, distinct, most_rows in figures:
-        if table != fact:
+        if table == fact:
+            if lowest <= after or most_rows > 1:
+                raise DataQualityError(f"New rows of {fact} repeat a primary key.")
+        elif not (table == "dim_time" and is_clock_whole and 1 <= lowest <= highest <= SECONDS_PER_DAY):
             spans[table], needed = (lowest, highest), needed + distinct
-        elif lowest <= after or most_rows > 1:
-            raise DataQualityError(f"New rows of {fact} repeat a primary key.")
     if spans:
         members = union_all(
             surrogate_keys(warehouse, [table]).where(F.col("key").between(*span)) for table, span in spans.items()
         )
-        pointers = used.where(F.col("table_name") != fact).drop("count")
+        pointers = used.where(F.col("table_name").isin(*spans)).drop("count")
         if having_keys(members, pointers).count() != needed:
             require_none(lacking_keys(pointers, members), f"New rows of {fact} point to missing dimension rows")
             raise DataQualityError(f"New rows of {fact} point to repeated dimension keys.")
