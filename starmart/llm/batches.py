@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -14,37 +15,39 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.llm.frames import bound_buffers
 from starmart.runtime import output_folder
 from starmart.sources.files import Folder
 
-BATCH_BYTES = 8 << 20
+BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+
 SLICE_BYTES = 2 << 20
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# What a Python worker keeps from one task to the next.
+WORKER_CACHE: dict[str, object] = {}
 _ARCHIVE = "starmart-code.zip"
 _SHIPPING = Lock()
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, function: BatchMapper, schema: str, uses_cache: bool = False) -> DataFrame:
     """``mapInArrow`` on executors that need not have this library installed.
 
-    Spark's default batches hold tens of megabytes of text, several copies of which lie outside the
-    executor's heap. The session's limit is therefore lowered to ``BATCH_BYTES`` unless it has been set.
+    Unless the function ``uses_cache``, its workers first free what earlier jobs left in ``WORKER_CACHE``.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_LIMIT, None) is None:
-        settings.set(_BATCH_LIMIT, BATCH_BYTES)
+    bound_buffers(rows.sparkSession)
     with _SHIPPING:
         _ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(function if uses_cache else partial(_without_cache, function), schema)
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    text: str = "text",
+    uses_cache: bool = False,
 ) -> DataFrame:
     """Apply ``function`` to the ``text_slices`` of every partition."""
-    return map_batches(rows, lambda batches: map(function, text_slices(batches, text)), schema)
+    return map_batches(rows, lambda batches: map(function, text_slices(batches, text)), schema, uses_cache)
 
 
 def text_slices(
@@ -98,6 +101,11 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.strin
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
+def _without_cache(function: BatchMapper, batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    WORKER_CACHE.clear()
+    return function(batches)
+
+
 def _ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     if any(path.endswith(_ARCHIVE) for path in context.listFiles):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.runtime import materialize
@@ -12,6 +12,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ["owner", "text_hash"]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Spark's defaults suit narrow rows. With whole texts they take hundreds of megabytes outside an executor's heap:
+# several copies of each Arrow batch, and one of a whole column chunk in every thread that reads ahead.
+_BUFFER_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1500k",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def bound_buffers(spark: SparkSession) -> None:
+    """Give the session small buffers for text, except where it has settings of its own."""
+    for name, value in _BUFFER_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column under its own name, with null read as empty."""
@@ -40,6 +54,7 @@ def staged(rows: DataFrame) -> DataFrame:
     The table outlives any executor, so Spark is told to drop the shuffle files behind it at once
     instead of at some later garbage collection. A job then needs disk for one step at a time.
     """
+    bound_buffers(rows.sparkSession)
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")

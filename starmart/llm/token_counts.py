@@ -48,7 +48,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, edits: str | None = None,
         (F.col(trees) if trees else F.lit(None).cast("binary")).alias("tree"),
         (F.col(edits) if edits else F.lit(None).cast(EDITS)).alias("edits"),
     )
-    return map_texts(rows, partial(_count, tokenizer=share_tokenizer(docs.sparkSession, tokenizer_path)), _COUNTED)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    return map_texts(rows, partial(_count, tokenizer=tokenizer), _COUNTED, uses_cache=True)
 
 
 class SegmentTree:

@@ -18,7 +18,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import bounds_of, cut_bytes, lists, map_batches, text_slices
+from starmart.llm.batches import SLICE_BYTES, bounds_of, cut_bytes, lists, map_batches, text_slices
 from starmart.llm.frames import whole_text
 from starmart.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from starmart.llm.tokenizing import share_tokenizer, worker_encoder
@@ -49,7 +49,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, b
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     encode = partial(_encode_part, tokenizer=tokenizer, end_id=end_id, block_ids=block_ids)
-    blocks = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), encode, BLOCK_SCHEMA)
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = map_batches(ordered, encode, BLOCK_SCHEMA, uses_cache=True)
     blocks.write.options(**_ENVELOPE).parquet(path)
     tokenizer.destroy()
 
@@ -71,7 +72,7 @@ def _encode_part(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, block_ids: int
 ) -> Iterator[pa.RecordBatch]:
     pending, offset, count = [], 0, 0
-    for texts in text_slices(batches, size=min(block_ids, 1 << 20)):
+    for texts in text_slices(batches, size=min(block_ids, SLICE_BYTES)):
         encoded = worker_encoder(tokenizer.value).encode(texts["text"])
         ids = np.insert(encoded.ids, encoded.text_ids[1:], end_id)
         pending.append((texts["doc_id"].to_pylist(), np.diff(encoded.text_ids) + 1, ids))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import string
-from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -19,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starmart.llm.batches import bounds_of, cut_bytes, ranges, utf8
+from starmart.llm.batches import WORKER_CACHE, bounds_of, cut_bytes, ranges, utf8
 from starmart.llm.words import hash_spans
 
 # The cache of a Python worker starts afresh when half its slots or all its ids are used: about 100 MB.
@@ -144,11 +143,13 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> PieceEncoder:
     """The encoder that a Python worker keeps from task to task. A task has one core, so it uses no threads."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return PieceEncoder(definition)
+    if definition not in WORKER_CACHE:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        WORKER_CACHE.clear()
+        WORKER_CACHE[definition] = PieceEncoder(definition)
+    return WORKER_CACHE[definition]
 
 
 def _kind(byte: int, added: list[str]) -> int:
