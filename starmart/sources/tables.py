@@ -31,6 +31,9 @@ from starmart.sources.files import Folder
 # Integer partition columns by name, each with the expression that derives it from a row.
 Partitioning = Mapping[str, Column]
 
+# Where ``by_month`` puts the rows without a calendar date.
+UNDATED = "year=0/month=0"
+
 # An append that leaves a table with more writes than this merges the small ones.
 MAX_WRITES = 16
 

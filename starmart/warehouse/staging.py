@@ -21,7 +21,7 @@ from starmart.operators.history import latest_rows
 from starmart.runtime import concurrently, materialize
 from starmart.sources.intake import Delivery
 from starmart.sources.schemas import ITEM_KEY, MILESTONES, ORDER_COLUMNS, UPDATE_ORDER
-from starmart.sources.tables import Draft
+from starmart.sources.tables import UNDATED, Draft
 from starmart.warehouse.dimensions import extend_dimension, payment_members
 from starmart.warehouse.facts import LineBatch, key_items, member_keys, order_heads
 from starmart.warehouse.storage import Warehouse
@@ -175,7 +175,7 @@ class StagingArea:
         found = [materialize(having_keys(log.read(log.in_partitions(months)), sought.select("order_id")))]
         doubtful = sought.where(F.isnull(PURCHASE)) if is_dated_surely else sought
         missing = lacking_keys(doubtful.select("order_id"), found[0].select("order_id"))
-        if not missing.isEmpty():
+        if (UNDATED in months or not is_dated_surely) and not missing.isEmpty():
             found.append(materialize(having_keys(log.read(~log.in_partitions(months)), missing)))
         return [rows.withColumn("is_waiting", F.lit(False)) for rows in found]
 
