@@ -26,6 +26,9 @@ CACHE_SLOTS = 1 << 22
 CACHE_IDS = 10_000_000
 _LOOKUP_PIECES = 1 << 18
 _ENCODE_PIECES = 1 << 11
+# Half the cost of encoding a short text is fixed, so unseen pieces are encoded in runs, with a rare piece after each.
+_RUN_PIECES = 64
+_DIVIDER = " ~"
 
 _SPACE, _SOLID, _LETTER, _MARK = 1, 2, 4, 8
 # The first bytes of the white space characters beyond ASCII.
@@ -60,6 +63,7 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._kinds = bytes(_kind(byte, added) for byte in range(256))
+        self._divider_ids = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
         self._slots = slots
         self._clear()
         probe = " ".join([_PROBE, *(f"a{token}b {token} c" for token in added)])
@@ -94,10 +98,13 @@ class PieceEncoder:
         if 2 * self._n_pieces > self._slots or self._n_pooled >= CACHE_IDS:
             self._clear()
         slots, unseen = self._claim_slots(data, cuts)
-        pieces = cut_bytes(data, cuts)
-        for first in range(0, len(unseen), _ENCODE_PIECES):
-            some = unseen[first : first + _ENCODE_PIECES]
-            self._remember(slots[some], pieces.take(some).to_pylist())
+        pieces, kinds, starts = cut_bytes(data, cuts), np.frombuffer(self._kinds, np.uint8), cuts[unseen]
+        # A piece that opens with a space and something solid is a piece whatever comes before it.
+        can_follow = (kinds[data[starts]] & kinds[data[starts + 1]] >> 1 & _SPACE > 0) & (cuts[unseen + 1] > starts + 1)
+        for chosen, encode in ((unseen[can_follow], self._encode_in_runs), (unseen[~can_follow], self._encode_each)):
+            for first in range(0, len(chosen), _ENCODE_PIECES):
+                some = chosen[first : first + _ENCODE_PIECES]
+                self._remember(slots[some], *encode(pieces.take(some).to_numpy(zero_copy_only=False).tolist()))
         places = self._places[slots].astype(np.int64)
         counts = self._pool[places]
         return self._pool[ranges(places + 1, counts)], counts
@@ -121,15 +128,27 @@ class PieceEncoder:
             slots[waiting] = (slots[waiting] + 1) & (self._slots - 1)
         return slots, np.concatenate(unseen)
 
-    def _remember(self, slots: np.ndarray, pieces: list[str]) -> None:
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        entries = [[len(encoding), *encoding.ids] for encoding in encodings]
-        places = self._n_pooled + bounds_of(np.fromiter(map(len, entries), np.int64))
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, end to end, and how many each has."""
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+    def _encode_in_runs(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_each``, which takes over if the dividers cannot be told from the pieces."""
+        runs = [pieces[first : first + _RUN_PIECES] for first in range(0, len(pieces), _RUN_PIECES)]
+        ids, _ = self._encode_each([_DIVIDER.join(run) + _DIVIDER for run in runs])
+        is_divider = np.isin(ids, self._divider_ids)
+        if len(self._divider_ids) != 1 or is_divider.sum() != len(pieces):
+            return self._encode_each(pieces)
+        return ids[~is_divider], np.diff(np.flatnonzero(is_divider), prepend=-1) - 1
+
+    def _remember(self, slots: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        places = self._n_pooled + bounds_of(counts + 1)
         if places[-1] > len(self._pool):
             self._pool = np.concatenate([self._pool, np.empty(places[-1] - len(self._pool) + CACHE_IDS // 4, np.int32)])
-        self._pool[places[0] : places[-1]] = np.fromiter(chain.from_iterable(entries), np.int32)
+        self._pool[places[0] : places[-1]] = np.insert(ids, bounds_of(counts)[:-1], counts)
         self._places[slots] = places[:-1]
-        self._n_pieces, self._n_pooled = self._n_pieces + len(pieces), places[-1]
+        self._n_pieces, self._n_pooled = self._n_pieces + len(slots), places[-1]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -16,7 +16,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import Writer, documents, odd_rows
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = [*"aZ9 \n\t\r.,'|<>=\xa0\x85\x1c\x00 　̸́Σİ漢\U0001f600", "  ", "'s", "'re", "<|endoftext|>", "word"]
+TRICKY = [*"aZ9 \n\t\r.,'|<>~=\xa0\x85\x1c\x00 　̸́Σİ漢\U0001f600", "  ", "'s", "'re", "<|endoftext|>", "word"]
 
 
 def tricky_text(writer, most=40):
