@@ -11,6 +11,7 @@ a line that countless documents share does not pair them up.
 
 from __future__ import annotations
 
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -47,14 +48,27 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two classes: ``class_a``, the greater ``class_b``, ``n_common`` and ``jaccard``."""
-        links = self._verify(self._rivals(self._postings(self._profiles).withColumn("label", F.col("node"))))
         names = self._classes.select("node", "class_id")
         return (
-            links.join(names.toDF("a", "id_a"), "a")
+            self._all_links.join(names.toDF("a", "id_a"), "a")
             .join(names.toDF("b", "id_b"), "b")
             .selectExpr("least(id_a, id_b) AS class_a", "greatest(id_a, id_b) AS class_b", "n_common", "jaccard")
         )
 
+    def link_counts(self) -> DataFrame:
+        """For each row: ``doc_id``, ``class_id`` and ``n_links``, the number of other rows that it links with.
+
+        Copies are counted by class and never paired. Unlike ``components``, this needs every link between classes.
+        """
+        sizes = staged(self._rows.groupBy("digest").count().join(self._classes, "digest"))
+        ends = self._all_links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        partners = ends.join(sizes.selectExpr("node AS other", "count"), "other")
+        around = partners.groupBy("node").agg(F.sum("count").alias("n_around")).join(sizes, "node")
+        counted = staged(sizes.join(around.select("digest", "n_around"), "digest", "left"))
+        return self._rows.join(counted, "digest", "left").selectExpr(
+            "doc_id", "coalesce(class_id, doc_id) AS class_id", "nvl(count - 1, 0) + nvl(n_around, 0) AS n_links"
+        )
+
     def components(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``class_id`` and the ``ROW_KEY``.
 
@@ -73,6 +87,10 @@ class JaccardJoin:
             *ROW_KEY,
         )
 
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        return self._verify(self._rivals(self._postings(self._profiles).withColumn("label", F.col("node"))))
+
     def _spanning_links(self) -> DataFrame:
         """First each set meets the most typical holder of each prefix shingle; then all that this left apart."""
         postings = self._postings(self._profiles)

@@ -39,6 +39,12 @@ def brute_force(rows, similarity):
     ], pairs
 
 
+def brute_force_link_counts(rows, similarity):
+    sets = [shingles(text, similarity.shingle_words) for _, text in rows]
+    linked = [sum(100 * len(a & b) >= similarity.percent * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    return [(doc_id, count) for (doc_id, _), count in zip(rows, linked)]
+
+
 def families(writer):
     """Stars and chains of edited copies, and texts that share little but a boilerplate passage."""
     texts, boilerplate = [], writer.words(40)
@@ -62,6 +68,7 @@ def test_components_and_pairs_equal_brute_force(spark, monkeypatch, similarity):
     assert len(pairs) > 100
     assert_same_rows([row[:4] for row in join.components().collect()], components)
     assert_same_rows(join.pairs().collect(), pairs)
+    assert_same_rows(join.link_counts().drop("class_id").collect(), brute_force_link_counts(rows, similarity))
 
 
 def test_a_tie_with_the_threshold_links_and_one_row_of_each_group_stays(spark):
