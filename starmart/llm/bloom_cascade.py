@@ -3,12 +3,14 @@
 Follows Larisch et al., "CRLite" (IEEE S&P 2017). The first level holds the listed keys, the second
 the other keys of the universe that the first lets through, the third the listed keys that the second
 lets through, and so on until a level makes no mistake. The cascade takes a few bits per listed key,
-however long the keys are, and is exact for every key of the universe.
+however long the keys are, and is exact for every key of the universe. A list that is too long for
+one cascade is divided by hash, together with the universe, into shares that each get their own.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +21,32 @@ from starmart.llm.frames import staged
 
 # The cascade is part of the plan and so reaches every executor. This holds some twenty million keys.
 MAX_BYTES = 64 << 20
+# Below this, even a share with a single listed key might not fit.
+_MIN_BYTES = 64
 # Filters of one half would make the smallest cascade, but each level is a pass over the remaining keys.
 _MAX_FALSE_SHARE = 1 / 16
 
 
+class CascadeTooLargeError(ValueError):
+    """The listed keys do not fit in one cascade of the allowed size."""
+
+
+@dataclass(frozen=True)
+class Share:
+    """The keys whose hash has this ``ending`` in its last ``n_bits``; by default all keys."""
+
+    n_bits: int = 0
+    ending: int = 0
+
+    def has(self, key: Column) -> Column:
+        """Whether a key belongs to this share."""
+        return F.pmod(F.xxhash64(key), F.lit(1 << self.n_bits)) == self.ending if self.n_bits else F.lit(True)
+
+    def halves(self) -> list[Share]:
+        """The two shares that together make up this one."""
+        return [Share(self.n_bits + 1, self.ending + (bit << self.n_bits)) for bit in (0, 1)]
+
+
 @dataclass(frozen=True)
 class Level:
     """One Bloom filter: its bits in 64-bit ``words``, and how many of them a key sets."""
@@ -51,38 +75,61 @@ class Level:
 
 @dataclass(frozen=True)
 class Cascade:
-    """The levels, from the one that holds the listed keys."""
+    """The levels for a ``share`` of the keys, from the one that holds the listed keys."""
 
     levels: list[Level]
+    share: Share = Share()
 
     def contains(self, key: Column) -> Column:
-        """Whether a key of the universe is listed. The first level that lacks it decides."""
+        """Whether a key of the universe is listed and in the share. The first level that lacks it decides."""
         answer = F.lit(len(self.levels) % 2 == 1)
         for depth, level in reversed(list(enumerate(self.levels))):
             answer = F.when(level.admits(key), answer).otherwise(depth % 2 == 1)
-        return answer
+        return self.share.has(key) & answer
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> Cascade:
-    """The cascade that tells the ``key`` values of ``listed`` from all others of ``universe``.
+def build_cascades(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> Iterator[Cascade]:
+    """Cascades of at most ``max_bytes`` each, of which exactly one contains any listed key of the universe.
+
+    A share that does not fit is halved. Each cascade is built when it is asked for, so a caller that
+    uses them in turn needs no more memory for a list of any length.
+    """
+    if max_bytes < _MIN_BYTES:
+        raise ValueError(f"A cascade needs room for at least {_MIN_BYTES} bytes.")
+    shares = [Share()]
+    while shares:
+        share = shares.pop()
+        try:
+            cascade = build_cascade(listed, universe, max_bytes, share)
+        except CascadeTooLargeError:
+            shares += share.halves()
+        else:
+            yield cascade
+
+
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES, share: Share = Share()
+) -> Cascade:
+    """The cascade that tells the ``key`` values of ``listed`` from all others of ``universe``, within a ``share``.
 
     Both may repeat keys. The universe is filtered where it lies, and only the few keys that pass the
-    first level are shuffled. Raises ``ValueError``, before collecting it, for a cascade above ``max_bytes``.
+    first level are shuffled. Raises ``CascadeTooLargeError`` before collecting more than ``max_bytes``.
     """
-    inside, outside = staged(listed.select("key").distinct()), universe.select("key")
+    inside, outside = (keys.select("key").where(share.has(F.col("key"))) for keys in (listed, universe))
+    inside = staged(inside.distinct())
     n_inside, n_outside = inside.count(), outside.count()
     levels = []
     while n_inside:
         probes = math.ceil(-math.log2(min(n_inside / max(n_outside, 1), _MAX_FALSE_SHARE)))
         n_words = math.ceil(n_inside * probes / math.log(2) / 64)
         if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
-            raise ValueError(f"The cascade needs more than {max_bytes} bytes; raise the limit or split the list.")
+            raise CascadeTooLargeError(f"The cascade needs more than {max_bytes} bytes.")
         levels.append(_fill(Level(len(levels), probes, np.zeros(n_words, np.int64)), inside))
         passing = outside.where(levels[-1].admits(F.col("key"))).withColumn("held", F.lit(False))
         keys = passing.union(inside.withColumn("held", F.lit(True))).groupBy("key").agg(F.max("held").alias("held"))
         inside, outside = staged(keys.where("NOT held").select("key")), inside
         n_inside, n_outside = inside.count(), n_inside
-    return Cascade(levels)
+    return Cascade(levels, share)
 
 
 def _fill(level: Level, keys: DataFrame) -> Level:

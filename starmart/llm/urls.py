@@ -8,19 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.bloom_cascade import build_cascade
+from starmart.llm.bloom_cascade import MAX_BYTES, build_cascades
 from starmart.llm.frames import staged, whole_text
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_bytes: int = MAX_BYTES) -> DataFrame:
     """For each row of ``pages``: ``page_id``, ``host``, ``path``, the ``rule`` that decides, and its ``verdict``.
 
     ``rules`` have a ``host``, a ``path`` and a ``verdict``, "allow" or "block". A rule fits its host and
     all subdomains if the URL's path starts with its own, and the longest rule wins. Hosts are compared
     with A-Z lower-cased. Every rule that could fit some page is a key of the universe of a Bloom filter
-    cascade, so each page is judged where it lies, however many pages one host has.
+    cascade, so each page is judged where it lies, however many pages one host has. Rules that do not
+    fit in a cascade of ``max_bytes`` are divided among several, each with its own pass over the URLs.
 
     A URL that is null or lacks ``://`` has an empty host and path. A page that no rule fits gets a null
     rule and ``default``. Of equally long rules the longer host wins, and then "block". A rule's null
@@ -37,11 +38,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     # One number per length that a rule's path has.
     labels, lengths = usable.selectExpr("max(size(split(host, '[.]')))", "collect_set(length(path))").first()
     keys = _possible_rules(labels or 1, lengths or [0])
-    cascade = build_cascade(
+    cascades = build_cascades(
         usable.select(_key(F.col("host"), F.col("path"), F.col("verdict")).alias("key")),
         urls.select(F.explode(keys).alias("key")),
+        max_bytes,
     )
-    best = urls.withColumn("best", F.array_max(F.filter(keys, lambda key: cascade.contains(key))))
+    best_of_shares = (F.array_max(F.filter(keys, cascade.contains)) for cascade in cascades)
+    best = urls.withColumn("best", next(best_of_shares))
+    for rival in best_of_shares:
+        best = staged(best).withColumn("best", F.greatest("best", rival))
     return best.select(
         *urls.columns,
         F.concat("best.host", "best.path").alias("rule"),

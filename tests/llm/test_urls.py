@@ -6,15 +6,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.bloom_cascade import build_cascade
+from starmart.llm.bloom_cascade import build_cascade, build_cascades
 from starmart.llm.urls import judge_urls
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import lower, with_clashing_columns
 
 
-def judged(spark, pages, rules):
+def judged(spark, pages, rules, **options):
     tables = (pages, "page_id long, url string"), (rules, "host string, path string, verdict string")
-    return judge_urls(*(with_clashing_columns(spark.createDataFrame(*table).checkpoint()) for table in tables))
+    frames = (with_clashing_columns(spark.createDataFrame(*table).checkpoint()) for table in tables)
+    return judge_urls(*frames, **options)
 
 
 def brute_force(url, rules):
@@ -60,6 +61,26 @@ def test_a_cascade_is_exact_over_its_universe_and_small(spark):
         build_cascade(listed, universe, max_bytes=100)
 
 
+def test_a_long_list_is_divided_among_cascades_that_each_fit(spark):
+    universe, listed = spark.range(4000).toDF("key"), spark.range(0, 4000, 8).toDF("key")
+    cascades = list(build_cascades(listed, universe, max_bytes=450))
+    assert len(cascades) > 1
+    assert all(sum(level.words.nbytes for level in cascade.levels) <= 450 for cascade in cascades)
+    holders = sum(cascade.contains(F.col("key")).cast("int") for cascade in cascades)
+    assert universe.where(holders != F.expr("int(key % 8 = 0)")).isEmpty()
+    with pytest.raises(ValueError, match="at least"):
+        next(build_cascades(listed, universe, max_bytes=1))
+
+
+def test_the_longest_rule_wins_across_cascades(spark):
+    verdicts = {"/": "block", "/a/": "allow", "/a/b/": "block"}
+    rules = [(f"h{number}.test", *rule) for number in range(160) for rule in verdicts.items()]
+    pages = [*enumerate([None, *(f"x://w.h{number}.test{path}c" for number in range(200) for path in verdicts)])]
+    result = judged(spark, pages, rules, max_bytes=224)
+    assert "greatest" in result._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(result.collect(), [(page_id, *brute_force(url, rules)) for page_id, url in pages])
+
+
 def test_either_table_may_be_empty(spark):
     assert judged(spark, [], [("a.test", "/", "block")]).collect() == []
     assert judged(spark, [(1, "x://a.test/")], []).collect() == [(1, "a.test", "/", None, "allow")]
