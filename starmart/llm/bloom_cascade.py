@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.frames import staged
 
-# The cascade is part of the plan and so reaches every executor. This holds some twenty million keys.
-MAX_BYTES = 64 << 20
+# A cascade reaches every executor as part of the plan, where it takes several times its size.
+# This holds three million keys or so.
+MAX_BYTES = 8 << 20
 # Below this, even a share with a single listed key might not fit.
 _MIN_BYTES = 64
 # Filters of one half would make the smallest cascade, but each level is a pass over the remaining keys.
