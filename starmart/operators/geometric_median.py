@@ -7,7 +7,8 @@ number of points, so a task can solve each condensed group.
 
 Distances to the cells' centroids bound the best possible mean distance from below, and with the
 cells' variances they bound the mean distance achieved from above. The rare group whose bounds
-are too far apart is condensed again, on a finer grid around the position found.
+are too far apart is condensed again, around the position found and on a finer grid. The tolerance
+alone sets the finest grid: from there on, further passes only move the grid's middle.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float) -> DataFram
     is_proven = F.col("upper") <= F.col("lower") * (1 + tolerance) + 2 * RESOLUTION
     settled = []
     for refinement in range(MAX_REFINEMENTS):
-        groups = _condense(join_for_grouping(points, anchors, key), key, SECTORS << refinement)
+        sectors = min(SECTORS << refinement, finest_sectors(tolerance))
+        groups = _condense(join_for_grouping(points, anchors, key), key, sectors)
         solved = checkpoint(_solve_groups(groups, key, tolerance / 4))
         settled.append(solved.where(is_proven).drop("lower", "upper"))
         unproven = solved.where(~is_proven).drop("lower", "upper")
@@ -55,6 +57,17 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float) -> DataFram
     raise ArithmeticError(f"A tolerance of {tolerance} could not be reached for every {key}.")
 
 
+def finest_sectors(tolerance: float) -> int:
+    """The sectors of a grid that uses up at most half of ``tolerance`` once its middle is the median.
+
+    A cell that spans the angle ``a`` at distance ``d`` has a variance below ``(a * d) ** 2``, and so
+    adds less than the share ``a ** 2 / 2`` to the upper bound.
+    """
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive.")
+    return max(SECTORS, math.ceil(2 * math.pi / math.sqrt(tolerance)))
+
+
 def _condense(points: DataFrame, key: str, sectors: int) -> DataFrame:
     """One row per group with four numbers per cell: its offset from the anchor, size and variance."""
     step = 2 * math.pi / sectors

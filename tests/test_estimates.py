@@ -12,6 +12,7 @@ from starmart.analytics.customers import resolve_customer_identities
 from starmart.analytics.deliveries import approx_delivery_percentiles
 from starmart.analytics.places import cluster_delivery_regions, robust_zip_centres
 from starmart.olap.sketches import approx_distinct_cube
+from starmart.operators import geometric_median
 from tests.comparison import assert_same_rows, connect, sql_rows
 from tests.exports import write_export
 
@@ -81,6 +82,25 @@ def test_zip_centres_of_awkward_shapes(spark, tmp_path, tolerance):
     assert_centres_are_nearly_optimal(spark, write_export(tmp_path, raw_geolocation=points), tolerance)
 
 
+def test_a_zip_that_never_settles_gets_no_grid_finer_than_its_tolerance_needs(spark, monkeypatch):
+    condense, grids = geometric_median._condense, []
+
+    def recording(points, key, sectors):
+        grids.append(sectors)
+        return condense(points, key, sectors)
+
+    def unproven(groups, key, tolerance):
+        return groups.selectExpr(key, "centre_x", "centre_y", "1D AS lower", "2D AS upper")
+
+    monkeypatch.setattr(geometric_median, "_condense", recording)
+    monkeypatch.setattr(geometric_median, "_solve_groups", unproven)
+    monkeypatch.setattr(geometric_median, "MAX_REFINEMENTS", 4)
+    points = spark.range(9).selectExpr("id DIV 9 AS zip", "double(id) AS x", "double(id % 3) AS y")
+    with pytest.raises(ArithmeticError, match="could not be reached"):
+        geometric_median.geometric_medians(points, "zip", tolerance=0.001)
+    assert grids == [64, 128, 199, 199]
+
+
 def assert_identities_match_a_search(spark, source_dir):
     held = "SELECT customer_id, customer_unique_id FROM (FROM raw_customers UNION BY NAME FROM customer_updates)"
     groups, holders = {}, {}
