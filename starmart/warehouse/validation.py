@@ -47,20 +47,21 @@ def require_valid_rows(warehouse: Warehouse, fact: str, rows: DataFrame, after:
     """Fail unless rows for a fact have distinct surrogate keys above ``after`` and all their foreign keys hold.
 
     The stored fact is not read, and of each dimension only the keys in the range that the rows use.
-    The clock is not read either, as long as it is exactly as it was generated.
+    While the clock is exactly as it was generated, time keys are checked by their range and never shuffled.
     """
     columns = [(fact, STAR_TABLES[fact].key), *((table, f"{name}_fk") for name, table in RELATIONSHIPS[fact].items())]
     keys = ", ".join(f"'{table}', bigint({column})" for table, column in columns)
     stacked = rows.selectExpr(f"stack({len(columns)}, {keys}) AS (table_name, key)").where("key IS NOT NULL")
+    if 0 < warehouse.dim_time.mark("generated_in") == warehouse.dim_time.version().number:
+        stacked = stacked.where(f"table_name != 'dim_time' OR key NOT BETWEEN 1 AND {SECONDS_PER_DAY}")
     used = materialize(stacked.groupBy("table_name", "key").count())
     figures = used.groupBy("table_name").agg(F.min("key"), F.max("key"), F.count("*"), F.max("count")).collect()
-    is_clock_whole = 0 < warehouse.dim_time.mark("generated_in") == warehouse.dim_time.version().number
     spans, needed = {}, 0
     for table, lowest, highest, distinct, most_rows in figures:
         if table == fact:
             if lowest <= after or most_rows > 1:
                 raise DataQualityError(f"New rows of {fact} repeat a primary key.")
-        elif not (table == "dim_time" and is_clock_whole and 1 <= lowest <= highest <= SECONDS_PER_DAY):
+        else:
             spans[table], needed = (lowest, highest), needed + distinct
     if spans:
         members = union_all(
