@@ -14,9 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.batches import WORKER_CACHE, bounds_of, cut_bytes, ranges, utf8
 from starmart.llm.words import hash_spans
@@ -26,7 +28,8 @@ CACHE_SLOTS = 1 << 22
 CACHE_IDS = 10_000_000
 _LOOKUP_PIECES = 1 << 18
 _ENCODE_PIECES = 1 << 11
-# Half the cost of encoding a short text is fixed, so unseen pieces are encoded in runs, with a rare piece after each.
+# Half the cost of encoding a short text is fixed, so unseen pieces are encoded in runs. Where the ids do not show
+# the end of a piece, a rare piece follows each.
 _RUN_PIECES = 64
 _DIVIDER = " ~"
 
@@ -64,6 +67,7 @@ class PieceEncoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._kinds = bytes(_kind(byte, added) for byte in range(256))
         self._divider_ids = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        self._ends_word = _word_ends(self._tokenizer)
         self._slots = slots
         self._clear()
         probe = " ".join([_PROBE, *(f"a{token}b {token} c" for token in added)])
@@ -101,7 +105,13 @@ class PieceEncoder:
         pieces, kinds, starts = cut_bytes(data, cuts), np.frombuffer(self._kinds, np.uint8), cuts[unseen]
         # A piece that opens with a space and something solid is a piece whatever comes before it.
         can_follow = (kinds[data[starts]] & kinds[data[starts + 1]] >> 1 & _SPACE > 0) & (cuts[unseen + 1] > starts + 1)
-        for chosen, encode in ((unseen[can_follow], self._encode_in_runs), (unseen[~can_follow], self._encode_each)):
+        is_letters = pc.utf8_is_alpha(pc.utf8_slice_codeunits(pieces.take(unseen), 1)).to_numpy(zero_copy_only=False)
+        is_word = can_follow & is_letters & self._ends_word.any()
+        for chosen, encode in (
+            (unseen[is_word], self._encode_words),
+            (unseen[can_follow & ~is_word], self._encode_in_runs),
+            (unseen[~can_follow], self._encode_each),
+        ):
             for first in range(0, len(chosen), _ENCODE_PIECES):
                 some = chosen[first : first + _ENCODE_PIECES]
                 self._remember(slots[some], *encode(pieces.take(some).to_numpy(zero_copy_only=False).tolist()))
@@ -133,10 +143,15 @@ class PieceEncoder:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
 
+    def _encode_words(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_in_runs``, without dividers. Each piece ends a word, so a count shows that none ends two."""
+        ids, _ = self._encode_each(_runs(pieces, ""))
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(pieces) else self._encode_in_runs(pieces)
+
     def _encode_in_runs(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Like ``_encode_each``, which takes over if the dividers cannot be told from the pieces."""
-        runs = [pieces[first : first + _RUN_PIECES] for first in range(0, len(pieces), _RUN_PIECES)]
-        ids, _ = self._encode_each([_DIVIDER.join(run) + _DIVIDER for run in runs])
+        ids, _ = self._encode_each(_runs(pieces, _DIVIDER))
         is_divider = np.isin(ids, self._divider_ids)
         if len(self._divider_ids) != 1 or is_divider.sum() != len(pieces):
             return self._encode_each(pieces)
@@ -171,6 +186,19 @@ def worker_encoder(definition: str) -> PieceEncoder:
     return WORKER_CACHE[definition]
 
 
+def _runs(pieces: list[str], divider: str) -> list[str]:
+    return [divider.join(pieces[first : first + _RUN_PIECES]) + divider for first in range(0, len(pieces), _RUN_PIECES)]
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Which ids end a word. None is said to, unless the vocabulary can end a word with every byte."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix and all(symbol + suffix in vocabulary for symbol in ByteLevel.alphabet()):
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends_word
+
+
 def _kind(byte: int, added: list[str]) -> int:
     """The flags of a byte. Added tokens are split off first, so no piece may start within one or just before it."""
     character = chr(byte)

@@ -35,6 +35,14 @@ def test_pieces_give_the_tokenizers_own_ids_even_when_the_cache_overflows(name):
     assert_encodes_like(Tokenizer.from_file(tokenizer_file(name)), [tricky_text(writer) for _ in range(5000)])
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_words_with_any_letter_give_the_tokenizers_own_ids(name):
+    # Some of these letters, such as the dotted capital I, fall apart when normalised and make several words of one.
+    letters = [chr(point) for point in [*range(0x3400), *range(0xF900, 0x12000)] if chr(point).isalpha()]
+    texts = [f"a {letter}\nb{letter}c {letter}d" for letter in letters]
+    assert_encodes_like(Tokenizer.from_file(tokenizer_file(name)), texts)
+
+
 def test_a_tokenizer_that_merges_across_pieces_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZERS[0]))
     tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(".{1,7}"), "isolated")
