@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import or_zero, total
 from starmart.functions.labels import key_text
-from starmart.operators.combining import having_keys, union_all
+from starmart.operators.combining import candidates, having_few_keys, lacking_keys, union_all
 from starmart.plans.arrivals import star_intake
 from starmart.plans.cutoffs import CUTOFFS, Cutoff
 from starmart.plans.refresh import refresh
@@ -20,11 +20,16 @@ from starmart.runtime import concurrently, materialize
 from starmart.sources.export import Sources
 from starmart.sources.schemas import RAW_TABLES
 from starmart.sources.tables import Table
+from starmart.warehouse.cleaning import COMMENT_DEFAULTS
 from starmart.warehouse.schema import STAR_TABLES
+from starmart.warehouse.staging import StagingArea
 from starmart.warehouse.storage import Warehouse
 from starmart.warehouse.validation import broken_foreign_keys
 
 ORDER_PARTS = ("raw_order_items", "raw_order_payments", "raw_order_reviews")
+# The tables that hold loaded items and payments, and the columns of the parts that no table holds.
+_STORED_IN = {"raw_order_items": "fact_orders", "raw_order_payments": "dim_order_payments"}
+_NOT_STORED = (*COMMENT_DEFAULTS, "payment_value")
 CYCLE_LOG = """run_no int NOT NULL, table_name string NOT NULL, member_count bigint, held_items bigint,
     revenue decimal(28,2), broken_references bigint"""
 
@@ -46,7 +51,11 @@ def run_cycle(warehouse: Warehouse, sources: Sources, cutoff: Cutoff = None) ->
         entries = arrivals.delivery.get("arrival_log", sources["arrival_log"].limit(0))
         parts = concurrently(warehouse.spark, *(partial(_logged_rows, sources, entries, name) for name in ORDER_PARTS))
         sources = sources.replacing(**dict(zip(ORDER_PARTS, parts)))
-    refresh(warehouse, sources, cutoff, history_start=datetime.min)
+    # Without a cutoff the files are taken whole. Each row that an earlier run loaded would reopen its order.
+    whole = star_intake(warehouse, sources, _STORED_IN if not cutoff and StagingArea(warehouse).is_settled() else ())
+    rests = concurrently(warehouse.spark, *(partial(_new_rows, warehouse, *part) for part in whole.delivery.items()))
+    refresh(warehouse, sources.replacing(**dict(zip(whole.delivery, rests))), cutoff, history_start=datetime.min)
+    whole.commit()
     refresh_reviews(warehouse, sources, cutoff)
     arrivals.commit()
     log, changes = cycle_log(warehouse), warehouse.change_count("taken_files", *STAR_TABLES)
@@ -56,25 +65,48 @@ def run_cycle(warehouse: Warehouse, sources: Sources, cutoff: Cutoff = None) ->
 
 
 def _logged_rows(sources: Sources, entries: DataFrame, name: str) -> DataFrame:
-    keys = entries.where(F.col("source_name") == name).select(*RAW_TABLES[name].key).distinct()
-    return materialize(having_keys(sources[name], keys))
+    keys = entries.where(F.col("source_name") == name).select(*RAW_TABLES[name].key)
+    return materialize(having_few_keys(sources[name].drop(*_NOT_STORED), keys))
 
 
-def _audit(warehouse: Warehouse) -> DataFrame:
-    rows = union_all(
-        warehouse[name].read().select(
-            F.lit(name).alias("table_name"),
-            key_text(table.business_key).alias("member"),
-            *table.columns.keys() & {"price"},
+def _new_rows(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    key = RAW_TABLES[name].key
+    stored = candidates(warehouse[_STORED_IN[name]].read().select(*key), rows.select(*key))
+    return materialize(lacking_keys(rows.drop(*_NOT_STORED), stored))
+
+
+def _member_counts(warehouse: Warehouse) -> DataFrame:
+    """Each table's exact number of distinct business keys.
+
+    Keys with different hashes differ, so the keys themselves are shuffled only for the customers,
+    who have several versions, and for a table in which a hash repeats.
+    """
+
+    def count(names: Sequence[str], member: Callable[[Sequence[str]], Column]) -> DataFrame:
+        rows = union_all(
+            warehouse[name].read().select(
+                F.lit(name).alias("table_name"), member(STAR_TABLES[name].business_key).alias("member")
+            )
+            for name in names
         )
-        for name, table in STAR_TABLES.items()
+        members = rows.groupBy("table_name", "member").count()
+        return members.groupBy("table_name").agg(F.count("*").alias("members"), F.max("count").alias("copies"))
+
+    hashed = materialize(count([name for name in STAR_TABLES if name != "dim_customer"], lambda key: F.xxhash64(*key)))
+    doubtful = [row.table_name for row in hashed.where("copies > 1").collect()]
+    return hashed.where("copies = 1").unionByName(count(["dim_customer", *doubtful], key_text))
+
+
+def _audit(warehouse: Warehouse) -> DataFrame:
+    members, dangling = concurrently(
+        warehouse.spark, lambda: _member_counts(warehouse), lambda: broken_foreign_keys(warehouse)
     )
-    members = rows.groupBy("table_name", "member").agg(F.sum("price").alias("price"))
+    prices = warehouse.fact_orders.read().selectExpr("'fact_orders' AS table_name", "price")
     held = warehouse.waiting_items.read().selectExpr("'fact_orders' AS table_name", "reason")
-    broken = broken_foreign_keys(warehouse).selectExpr("fact_name AS table_name", "violations")
+    broken = dangling.selectExpr("fact_name AS table_name", "violations")
     names = warehouse.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(STAR_TABLES))).alias("table_name"))
-    return union_all([members, held, broken, names]).groupBy("table_name").agg(
-        F.count("member").alias("member_count"),
+    return union_all([members, prices, held, broken, names]).groupBy("table_name").agg(
+        or_zero(F.sum("members")).alias("member_count"),
         F.count("reason").alias("held_items"),
         total("price").alias("revenue"),
         or_zero(F.sum("violations")).alias("broken_references"),

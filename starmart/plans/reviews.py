@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.combining import having_keys, lacking_keys, union_all
+from starmart.operators.combining import candidates, having_few_keys, union_all
 from starmart.plans.arrivals import Run, star_intake
 from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
 from starmart.plans.load_facts import reviews_with_business_keys
@@ -58,11 +58,13 @@ def load_reviews(warehouse: Warehouse, delivery: Delivery, orders: DataFrame) ->
         unsought = materialize(union_all([unsought, unseen]))
     reviews, found = union_all([unsought, earlier]).drop("customer_id", "customer_fk"), [earlier]
     if "raw_orders" in delivery:
-        found.append(having_keys(delivery["raw_orders"], reviews.select("order_id").distinct()))
-    found = _find_orders(warehouse.order_log, orders, unsought, found)
-    buyers = materialize(union_all(found).groupBy("order_id").agg(F.max("customer_id").alias("customer_id")))
-    keys = materialize(having_keys(member_keys(warehouse, "customer"), buyers.select("customer_id").distinct()))
-    keyed = reviews.join(buyers.join(keys, "customer_id", "left"), "order_id", "left")
+        found.append(candidates(delivery["raw_orders"], reviews.select("order_id")))
+    buyers = _find_buyers(warehouse.order_log, orders, unsought, found)
+    keys = candidates(member_keys(warehouse, "customer"), buyers.select("customer_id"))
+    # Only a review that has to wait needs its customer's id any further.
+    awaited = F.when(F.isnull("customer_fk"), F.col("customer_id"))
+    keyed_buyers = buyers.join(keys, "customer_id", "left").withColumn("customer_id", awaited)
+    keyed = reviews.join(keyed_buyers, "order_id", "left")
     numbered, last_key = number_reviews(keyed, after)
 
     attached = numbered.where(f"review_sk <= {after} AND customer_fk IS NOT NULL")
@@ -78,14 +80,27 @@ def load_reviews(warehouse: Warehouse, delivery: Delivery, orders: DataFrame) ->
     waiting.replace(numbered.where("customer_fk IS NULL"), last_key=last_key)
 
 
-def _find_orders(log: Table, orders: DataFrame, reviews: DataFrame, found: list[DataFrame]) -> list[DataFrame]:
-    """Add to the orders ``found`` so far: from the log's months just before the reviews, and if need be from all."""
+def _find_buyers(log: Table, orders: DataFrame, reviews: DataFrame, found: list[DataFrame]) -> DataFrame:
+    """The ``customer_id`` of each order that was ``found`` so far or has one of the ``reviews``.
+
+    The latter are looked for in the log's months just before the reviews, and if need be among all ``orders``.
+    """
     months = F.explode(F.expr(f"transform(sequence(0, {USUAL_DELAY_MONTHS}), n -> add_months(review_created_at, -n))"))
     recent = log.read(log.in_partitions(log.partitions_of(reviews.select(months.alias(MILESTONES["purchase"])))))
-    wanted = reviews.select("order_id").distinct()
-    near = materialize(union_all([*found, having_keys(recent, wanted)]).select("order_id", "customer_id").distinct())
-    missing = materialize(lacking_keys(wanted, near.select("order_id")))
-    return [near] if missing.isEmpty() else [near, having_keys(orders, missing)]
+    wanted = reviews.select("order_id")
+    traces = [
+        *(rows.selectExpr("order_id", "customer_id", "true AS is_found") for rows in found),
+        candidates(recent, wanted).selectExpr("order_id", "customer_id AS logged_id", "true AS is_logged"),
+        wanted.selectExpr("order_id", "true AS is_wanted"),
+    ]
+    buyer = F.expr("greatest(max(customer_id), IF(any(is_wanted), max(logged_id), NULL)) AS customer_id")
+    is_missing = F.expr("count(is_found) + count(is_logged) = 0 AS is_missing")
+    near = materialize(union_all(traces).groupBy("order_id").agg(buyer, is_missing))
+    buyers, missing = near.where("customer_id IS NOT NULL").drop("is_missing"), near.where("is_missing")
+    if missing.isEmpty():
+        return buyers
+    far = having_few_keys(orders, missing.select("order_id")).groupBy("order_id")
+    return buyers.unionByName(materialize(far.agg(F.max("customer_id").alias("customer_id"))))
 
 
 def refresh_fact_reviews(

@@ -30,17 +30,27 @@ def broken_primary_keys(warehouse: Warehouse) -> DataFrame:
 def broken_foreign_keys(warehouse: Warehouse) -> DataFrame:
     """For each ``fact_name`` and ``relationship`` with any, the non-null keys that lack a dimension row.
 
-    Each fact is read once and reduced to its distinct keys, which one join then checks for all
-    17 relationships together.
+    The keys of all 17 relationships and of the dimensions are folded into bitmaps of 64 consecutive
+    keys, and only those are shuffled. The facts are read a second time only if a key is missing.
     """
     used = []
     for fact, relationships in RELATIONSHIPS.items():
         keys = ", ".join(f"'{name}', '{dimension}', bigint({name}_fk)" for name, dimension in relationships.items())
         stacked = f"stack({len(relationships)}, {keys}) AS (relationship, table_name, key)"
         used.append(warehouse[fact].read().selectExpr(f"'{fact}' AS fact_name", stacked))
-    counted = union_all(used).where("key IS NOT NULL").groupBy("fact_name", "relationship", "table_name", "key").count()
-    members = surrogate_keys(warehouse, [name for name in STAR_TABLES if name not in RELATIONSHIPS])
-    return lacking_keys(counted, members).groupBy("fact_name", "relationship").agg(F.sum("count").alias("violations"))
+    pointers = _as_bits(union_all(used), "used")
+    members = _as_bits(surrogate_keys(warehouse, [name for name in STAR_TABLES if name not in RELATIONSHIPS]), "held")
+    blocks = union_all([pointers, members]).groupBy("table_name", "block")
+    gaps = materialize(blocks.agg(F.expr("bit_or(used) & ~nvl(bit_or(held), 0) AS missing")).where("missing != 0"))
+    suspects = pointers.limit(0) if gaps.isEmpty() else pointers
+    broken = suspects.join(gaps, ["table_name", "block"]).where("(used & missing) != 0")
+    return broken.groupBy("fact_name", "relationship").agg(F.count("*").alias("violations"))
+
+
+def _as_bits(keys: DataFrame, name: str) -> DataFrame:
+    """Each non-null ``key`` as its ``block`` of 64 keys and, under ``name``, its bit in that block."""
+    place = {"block": F.shiftright("key", 6), name: F.expr("shiftleft(1L, int(key & 63))")}
+    return keys.where("key IS NOT NULL").withColumns(place)
 
 
 def require_valid_rows(warehouse: Warehouse, fact: str, rows: DataFrame, after: int = 0) -> None:
