@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import total
 from starmart.functions.dates import wall_clock
-from starmart.operators.combining import lacking_keys, union_all
+from starmart.operators.combining import union_all
 from starmart.operators.constraints import require_unique
 from starmart.plans.arrivals import LINE_SOURCES, Run, star_intake
-from starmart.plans.cutoffs import CUTOFFS, Cutoff, arrived_before
+from starmart.plans.cutoffs import CUTOFFS, Cutoff
 from starmart.runtime import concurrently
 from starmart.sources.export import Sources
 from starmart.sources.schemas import ITEM_KEY
 from starmart.warehouse.facts import LineBatch
-from starmart.warehouse.star import SourceStar
+from starmart.warehouse.staging import BEHIND_WATERMARK
 from starmart.warehouse.storage import Warehouse
 
 NO_LOOKBACK = timedelta(0)
@@ -39,7 +39,7 @@ class IncrementalRun:
     def __init__(
         self, warehouse: Warehouse, sources: Sources, lookback: timedelta = NO_LOOKBACK, cutoff: Cutoff = None
     ) -> None:
-        self.warehouse, self.sources, self.cutoff = warehouse, sources, cutoff
+        self.warehouse = warehouse
         self.before, self.intake = concurrently(
             warehouse.spark, warehouse.load_state, lambda: star_intake(warehouse, sources, LINE_SOURCES, cutoff)
         )
@@ -61,7 +61,7 @@ class IncrementalRun:
             self.intake.commit()
 
     def complete(self, audit: bool = False) -> None:
-        """Do whatever is left of the run. An ``audit`` logs it, at the cost of reading all orders."""
+        """Do whatever is left of the run. An ``audit`` logs it, at the cost of reading the whole fact."""
         self.append()
         high_water = self.warehouse.latest_purchase(self.before)
         if audit and self.warehouse.run_log.mark("run_no") < self.run_no:
@@ -70,8 +70,8 @@ class IncrementalRun:
 
     def _log_entry(self, high_water: datetime | None) -> DataFrame:
         fact = self.warehouse.fact_orders.read()
-        visible = SourceStar(arrived_before(self.sources, self.cutoff)).lines()
-        missed = lacking_keys(visible, fact.select(*ITEM_KEY)).selectExpr("true AS is_missed")
+        # The run has looked up every item that the fact lacks, and only a line that passed all checks has this reason.
+        missed = self.warehouse.waiting_items.read(F.col("reason") == BEHIND_WATERMARK).selectExpr("true AS is_missed")
         is_added = F.col("run_no") == self.run_no
         figures = union_all([fact.select("run_no", "price"), missed]).agg(
             F.count_if(is_added).alias("lines_added"),

@@ -28,6 +28,7 @@ from starmart.warehouse.storage import Warehouse
 from starmart.warehouse.validation import require_valid_rows
 
 PURCHASE = MILESTONES["purchase"]
+BEHIND_WATERMARK = "behind_watermark"
 _CONTENT = [name for name in ORDER_COLUMNS if name != "order_id"]
 
 # Tables that other jobs, or a run that stopped, may have added to: a rising column, and the mark of its last value.
@@ -99,7 +100,7 @@ class StagingArea:
         staged = self.look_up(items, dossiers)
         if bought_after:
             is_behind = ~F.coalesce(F.col("purchased_at") > wall_clock(bought_after), F.lit(False))
-            staged = staged.withColumn("reason", F.coalesce("reason", F.when(is_behind, "behind_watermark")))
+            staged = staged.withColumn("reason", F.coalesce("reason", F.when(is_behind, BEHIND_WATERMARK)))
         return LineBatch.of(self.warehouse, staged, run_no)
 
     def look_up(self, items: DataFrame, dossiers: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 
 from starmart.operators import combining
 from starmart.plans.cycle import cycle_log, run_validated_load_cycle
+from starmart.plans.incremental import IncrementalRun
+from starmart.sources.export import Sources
 from tests.exports import order, write_shop
 
 ORDERS = 200
@@ -61,3 +63,11 @@ def test_the_last_run_of_the_cycle_reopens_no_loaded_order_and_counts_members_on
     assert trips(spark, lambda: run_validated_load_cycle(spark, shop, warehouse.path, [None])) < 0.5
     members = dict(cycle_log(warehouse).read().where("run_no = 2").select("table_name", "member_count").collect())
     assert (members["dim_date"], members["fact_orders"], members["dim_order_payments"]) == (3654, ORDERS, ORDERS)
+
+
+def test_logging_a_run_shuffles_no_lines(spark, tmp_path, warehouse):
+    shop = write_shop(tmp_path, [order(name, "2023-01-01") for name in LONG_IDS])
+    run = IncrementalRun(warehouse, Sources(spark, shop))
+    run.append()
+    assert trips(spark, lambda: run.complete(audit=True)) < 0.5
+    assert warehouse.run_log.read().select("fact_lines", "lines_missed").collect() == [(ORDERS, 0)]
