@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
-from starmart.operators.combining import having_keys, lacking_keys, union_all
+from starmart.operators.combining import having_few_keys, having_keys, lacking_keys, union_all
 from starmart.operators.constraints import require_none
 from starmart.operators.history import History, latest_rows
 from starmart.operators.ordering import assign_keys
@@ -85,7 +85,7 @@ def _merge_states(warehouse: Warehouse, states: DataFrame) -> None:
     versions = warehouse.customer_history().select("customer_sk", "customer_id", *ADDRESS, *VALIDITY)
     # Before the earliest of the states nothing can change, so older parts of the log are skipped.
     past = union_all([versions, log.read(F.col("start_day") >= wall_clock(earliest).cast("date"))])
-    concerned = materialize(having_keys(past, customer_ids))
+    concerned = materialize(having_few_keys(past, customer_ids))
     stored, logged = concerned.where("entry IS NULL"), concerned.where("entry IS NOT NULL")
     rebuilt, _ = concurrently(
         warehouse.spark,

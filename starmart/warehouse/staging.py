@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
-from starmart.operators.combining import having_keys, lacking_keys, union_all
+from starmart.operators.combining import candidates, having_keys, lacking_keys, union_all
 from starmart.operators.history import latest_rows
 from starmart.runtime import concurrently, materialize
 from starmart.sources.intake import Delivery
@@ -97,7 +97,7 @@ class StagingArea:
         dossiers, items = self._with_changes(dossiers), self.unloaded_items(delivery)
         if stored := self._lines_loaded_before(dossiers, has_new_items=bool(self._new_items(delivery))):
             items = lacking_keys(items, having_keys(union_all(stored).select(*ITEM_KEY), dossiers.select("order_id")))
-        staged = self.look_up(items, dossiers)
+        staged = self.look_up(items, dossiers).drop("customer_id")
         if bought_after:
             is_behind = ~F.coalesce(F.col("purchased_at") > wall_clock(bought_after), F.lit(False))
             staged = staged.withColumn("reason", F.coalesce("reason", F.when(is_behind, BEHIND_WATERMARK)))
@@ -106,8 +106,8 @@ class StagingArea:
     def look_up(self, items: DataFrame, dossiers: DataFrame) -> DataFrame:
         """Distinct items with their dimension keys and the ``reason``, if any, why they cannot be loaded."""
         orders = dossiers.where("has_order").withColumn("payment_fk", F.array_min("payments")["payment_fk"])
-        buyers = having_keys(member_keys(self.warehouse, "customer"), orders.select("customer_id").distinct())
-        heads = order_heads(orders, "has_order", "payment_fk").join(materialize(buyers), "customer_id", "left")
+        buyers = candidates(member_keys(self.warehouse, "customer"), orders.select("customer_id"))
+        heads = order_heads(orders.join(buyers, "customer_id", "left"), "has_order", "payment_fk", "customer_fk")
         return key_items(items, heads, member_keys(self.warehouse, "seller"), member_keys(self.warehouse, "product"))
 
     def publish(self, dossiers: DataFrame, batch: LineBatch, is_final: bool = True, **marks: int) -> None:

@@ -12,6 +12,7 @@ from starmart.operators import combining
 from starmart.plans.cycle import cycle_log, run_validated_load_cycle
 from starmart.plans.incremental import IncrementalRun
 from starmart.sources.export import Sources
+from starmart.sources.merging import RevisedTable
 from tests.exports import order, write_shop
 
 ORDERS = 200
@@ -71,3 +72,11 @@ def test_logging_a_run_shuffles_no_lines(spark, tmp_path, warehouse):
     run.append()
     assert trips(spark, lambda: run.complete(audit=True)) < 0.5
     assert warehouse.run_log.read().select("fact_lines", "lines_missed").collect() == [(ORDERS, 0)]
+
+
+def test_reading_a_revised_table_shuffles_only_the_revised_rows(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path / "members"), "key int, name string", "key")
+    table.append(spark.createDataFrame(enumerate(LONG_IDS), table.schema))
+    table.revise(spark.createDataFrame([(0, "renamed")], table.schema))
+    assert trips(spark, table.read().collect) < 0.5
+    assert sorted(table.read().collect()) == list(enumerate(["renamed", *LONG_IDS[1:]]))
