@@ -30,7 +30,8 @@ def orders_cube(star: Star, axes: Sequence[str], period: Period = ALL_TIME) -> D
     """Lines, distinct orders, revenue and freight for every combination of kept and totalled axes."""
     lines = star.lines(*axes, period=period).select("order_id", "price", "freight_value", *map(axis_member, axes))
     cells = cube_with_distinct(
-        lines,
+        # An order's lines meet before they are repeated for each choice of totalled axes.
+        lines.repartition("order_id"),
         axes,
         additive={"line_count": F.lit(1), "revenue": F.col("price"), "freight": F.col("freight_value")},
         member="order_id",

@@ -8,11 +8,14 @@ from datetime import datetime
 
 import pytest
 
+from starmart.olap.cubes import orders_cube
 from starmart.operators import combining
 from starmart.plans.cycle import cycle_log, run_validated_load_cycle
 from starmart.plans.incremental import IncrementalRun
+from starmart.plans.load_facts import load_fact_orders
 from starmart.sources.export import Sources
 from starmart.sources.merging import RevisedTable
+from starmart.warehouse.star import StoredStar
 from tests.exports import order, write_shop
 
 ORDERS = 200
@@ -80,3 +83,10 @@ def test_reading_a_revised_table_shuffles_only_the_revised_rows(spark, tmp_path)
     table.revise(spark.createDataFrame([(0, "renamed")], table.schema))
     assert trips(spark, table.read().collect) < 0.5
     assert sorted(table.read().collect()) == list(enumerate(["renamed", *LONG_IDS[1:]]))
+
+
+def test_the_stored_cube_does_not_shuffle_a_line_for_each_choice_of_totals(spark, tmp_path, warehouse):
+    load_fact_orders(spark, write_shop(tmp_path, [order(f"o{n}", "2023-01-01") for n in range(ORDERS)]), warehouse.path)
+    cube = orders_cube(StoredStar(warehouse), ["seller_id", "seller_city", "seller_state"])
+    assert sum(stage.shuffleWriteRecords() for stage in stages_of(spark, cube.collect)) < 3 * ORDERS
+    assert [row.order_count for row in cube.collect()] == [ORDERS] * 8
