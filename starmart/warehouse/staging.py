@@ -9,6 +9,7 @@ further items, and the payment dimension only from the last key that this area h
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
-from starmart.operators.combining import candidates, having_keys, lacking_keys, union_all
+from starmart.operators.combining import candidates, having_keys, lacking_keys, sift, union_all
 from starmart.operators.history import latest_rows
 from starmart.runtime import concurrently, materialize
 from starmart.sources.intake import Delivery
@@ -88,20 +89,29 @@ class StagingArea:
 
     def unloaded_items(self, delivery: Delivery) -> DataFrame:
         """Each waiting or delivered item once, with the ``last_reason`` for which it was rejected, if it was."""
-        items = union_all([self.warehouse.waiting_items.read(), *self._new_items(delivery)])
-        latest = latest_rows(items.drop("order_item_sk"), ITEM_KEY, ["run_no"])
-        return latest.drop("run_no").withColumnRenamed("reason", "last_reason")
+        return _once(self._offered_items(delivery))
 
     def stage(self, dossiers: DataFrame, delivery: Delivery, run_no: int, bought_after: datetime | None) -> LineBatch:
-        """Look up and number the items that the fact lacks. Those not ``bought_after`` a time have to wait."""
-        dossiers, items = self._with_changes(dossiers), self.unloaded_items(delivery)
-        if stored := self._lines_loaded_before(dossiers, has_new_items=bool(self._new_items(delivery))):
-            items = lacking_keys(items, having_keys(union_all(stored).select(*ITEM_KEY), dossiers.select("order_id")))
-        staged = self.look_up(items, dossiers).drop("customer_id")
+        """Look up and number the items that the fact lacks. Those not ``bought_after`` a time have to wait.
+
+        Items whose order has certainly not come are set aside first, so that a backlog is not shuffled by every run.
+        """
+        dossiers, has_new_items = self._with_changes(dossiers), bool(self._new_items(delivery))
+        items = self._offered_items(delivery)
+        stored = self._lines_loaded_before(dossiers, has_new_items)
+        loaded = [having_keys(lines.select(*ITEM_KEY), dossiers.select("order_id")) for lines in stored]
+        due, early = sift(items, dossiers.where("has_order").select("order_id"))
+        staged = self.look_up(_once(due, loaded), dossiers).drop("customer_id")
         if bought_after:
             is_behind = ~F.coalesce(F.col("purchased_at") > wall_clock(bought_after), F.lit(False))
             staged = staged.withColumn("reason", F.coalesce("reason", F.when(is_behind, BEHIND_WATERMARK)))
-        return LineBatch.of(self.warehouse, staged, run_no)
+        batch, orphans = concurrently(
+            self.warehouse.spark,
+            lambda: LineBatch.of(self.warehouse, staged, run_no),
+            # Unless items have come or been loaded meanwhile, those that wait are distinct and not in the fact.
+            lambda: materialize(_once(early, loaded)) if has_new_items or loaded else early,
+        )
+        return batch.with_rejects(orphans, "no_order")
 
     def look_up(self, items: DataFrame, dossiers: DataFrame) -> DataFrame:
         """Distinct items with their dimension keys and the ``reason``, if any, why they cannot be loaded."""
@@ -152,6 +162,10 @@ class StagingArea:
     def _new_items(self, delivery: Delivery) -> list[DataFrame]:
         return _delivered(delivery, "raw_order_items") + self._added("rejected_items")
 
+    def _offered_items(self, delivery: Delivery) -> DataFrame:
+        items = union_all([self.warehouse.waiting_items.read(), *self._new_items(delivery)])
+        return items.drop("order_item_sk").withColumnRenamed("reason", "last_reason")
+
     def _new_payment_keys(self) -> list[DataFrame]:
         keys = "array(struct(payment_sequential, payment_sk AS payment_fk)) AS payments"
         return [rows.selectExpr("order_id", keys) for rows in self._added("dim_order_payments")]
@@ -208,6 +222,12 @@ def _delivered(delivery: Delivery, name: str) -> list[DataFrame]:
     return [delivery[name]] if name in delivery else []
 
 
+def _once(items: DataFrame, loaded: Sequence[DataFrame] = ()) -> DataFrame:
+    """The row of each item that the latest run rejected, or else any, unless its key is among the ``loaded``."""
+    latest = latest_rows(items, ITEM_KEY, ["run_no"])
+    return lacking_keys(latest, union_all(loaded)) if loaded else latest
+
+
 def _as_dossiers(*parts: DataFrame) -> DataFrame:
     """One row per order id. Rows from earlier runs have ``is_waiting`` set, and those of items ``is_new_item``.
 

@@ -10,13 +10,14 @@ import pytest
 
 from starmart.olap.cubes import orders_cube
 from starmart.operators import combining
+from starmart.plans.arrivals import load_arrivals
 from starmart.plans.cycle import cycle_log, run_validated_load_cycle
 from starmart.plans.incremental import IncrementalRun
 from starmart.plans.load_facts import load_fact_orders
 from starmart.sources.export import Sources
 from starmart.sources.merging import RevisedTable
 from starmart.warehouse.star import StoredStar
-from tests.exports import order, write_shop
+from tests.exports import item, land, order, write_shop
 
 ORDERS = 200
 # Made-up ids so long that the bytes shuffled tell how often they travelled.
@@ -90,3 +91,14 @@ def test_the_stored_cube_does_not_shuffle_a_line_for_each_choice_of_totals(spark
     cube = orders_cube(StoredStar(warehouse), ["seller_id", "seller_city", "seller_state"])
     assert sum(stage.shuffleWriteRecords() for stage in stages_of(spark, cube.collect)) < 3 * ORDERS
     assert [row.order_count for row in cube.collect()] == [ORDERS] * 8
+
+
+def test_items_that_wait_for_their_order_are_not_shuffled_again(spark, tmp_path, warehouse):
+    early = [item(f"o{n}", product_id=name) for n, name in enumerate(LONG_IDS)]
+    sources = Sources(spark, land(write_shop(tmp_path, []), raw_order_items=early + early[:5]))
+    load_arrivals(warehouse, sources)
+    land(tmp_path, raw_orders=[order("o0", "2023-01-01")])
+    assert trips(spark, lambda: load_arrivals(warehouse, sources)) < 0.5
+    reasons = warehouse.waiting_items.read().groupBy("reason").count()
+    assert dict(reasons.collect()) == {"no_product": 1, "no_order": ORDERS - 1}
+    assert warehouse.rejected_items.read().count() == ORDERS + 1
