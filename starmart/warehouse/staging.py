@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
-from starmart.operators.combining import candidates, having_keys, lacking_keys, sift, union_all
+from starmart.operators.combining import candidates, having_few_keys, having_keys, lacking_keys, sift, union_all
 from starmart.operators.history import latest_rows
 from starmart.runtime import concurrently, materialize
 from starmart.sources.intake import Delivery
@@ -140,8 +140,9 @@ class StagingArea:
 
     def draft_leftovers(self, dossiers: DataFrame, batch: LineBatch) -> list[Draft]:
         """Write what is new for the order log, the items that wait and the orders that wait."""
-        held = batch.rejects.select("order_id", F.lit(True).alias("is_held")).distinct()
-        waiting = dossiers.join(held, "order_id", "left").where("is_held OR NOT has_order OR NOT had_items")
+        held = batch.rejects.where("reason != 'no_order'").select("order_id")
+        is_complete = F.expr("has_order AND had_items")
+        waiting = dossiers.where(~is_complete).unionByName(having_few_keys(dossiers.where(is_complete), held))
         tables = {"order_log": dossiers.where("has_news"), "waiting_items": batch.rejects, "waiting_orders": waiting}
         steps = [partial(self.warehouse[name].draft, rows) for name, rows in tables.items()]
         return concurrently(self.warehouse.spark, *steps)

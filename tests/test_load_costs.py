@@ -10,12 +10,13 @@ import pytest
 
 from starmart.olap.cubes import orders_cube
 from starmart.operators import combining
-from starmart.plans.arrivals import load_arrivals
+from starmart.plans.arrivals import LINE_SOURCES, Run, load_arrivals
 from starmart.plans.cycle import cycle_log, run_validated_load_cycle
 from starmart.plans.incremental import IncrementalRun
 from starmart.plans.load_facts import load_fact_orders
 from starmart.sources.export import Sources
 from starmart.sources.merging import RevisedTable
+from starmart.warehouse.staging import StagingArea
 from starmart.warehouse.star import StoredStar
 from tests.exports import item, land, order, write_shop
 
@@ -102,3 +103,11 @@ def test_items_that_wait_for_their_order_are_not_shuffled_again(spark, tmp_path,
     reasons = warehouse.waiting_items.read().groupBy("reason").count()
     assert dict(reasons.collect()) == {"no_product": 1, "no_order": ORDERS - 1}
     assert warehouse.rejected_items.read().count() == ORDERS + 1
+
+
+def test_finished_orders_are_shuffled_only_into_the_log(spark, tmp_path, warehouse):
+    orders = [order("held", "2023-01-01", "nobody"), *(order(name, "2023-01-01") for name in LONG_IDS)]
+    sources, area = Sources(spark, write_shop(tmp_path, orders)), StagingArea(warehouse)
+    dossiers, batch = Run(warehouse, {name: sources[name] for name in LINE_SOURCES}, 1).stage()
+    assert trips(spark, lambda: area.keep(area.draft_leftovers(dossiers, batch))) < 1.5
+    assert warehouse.waiting_orders.read().select("order_id").collect() == [("held",)]
