@@ -24,7 +24,7 @@ from starmart.sources.intake import Delivery
 from starmart.sources.schemas import ITEM_KEY, MILESTONES, ORDER_COLUMNS, UPDATE_ORDER
 from starmart.sources.tables import UNDATED, Draft
 from starmart.warehouse.dimensions import extend_dimension, payment_members
-from starmart.warehouse.facts import LineBatch, key_items, member_keys, order_heads
+from starmart.warehouse.facts import LineBatch, key_items, member_keys, order_heads, with_heads
 from starmart.warehouse.storage import Warehouse
 from starmart.warehouse.validation import require_valid_rows
 
@@ -88,7 +88,7 @@ class StagingArea:
         return _as_dossiers(waiting, *recalled, order_ids.withColumn("is_new_item", F.lit(False)))
 
     def unloaded_items(self, delivery: Delivery) -> DataFrame:
-        """Each waiting or delivered item once, with the ``last_reason`` for which it was rejected, if it was."""
+        """Each waiting or delivered item once, with the ``last_reason`` and ``run_no`` of its rejection, if any."""
         return _once(self._offered_items(delivery))
 
     def stage(self, dossiers: DataFrame, delivery: Delivery, run_no: int, bought_after: datetime | None) -> LineBatch:
@@ -101,7 +101,7 @@ class StagingArea:
         stored = self._lines_loaded_before(dossiers, has_new_items)
         loaded = [having_keys(lines.select(*ITEM_KEY), dossiers.select("order_id")) for lines in stored]
         due, early = sift(items, dossiers.where("has_order").select("order_id"))
-        staged = self.look_up(_once(due, loaded), dossiers).drop("customer_id")
+        staged = self.look_up(due, dossiers, loaded).drop("customer_id")
         if bought_after:
             is_behind = ~F.coalesce(F.col("purchased_at") > wall_clock(bought_after), F.lit(False))
             staged = staged.withColumn("reason", F.coalesce("reason", F.when(is_behind, BEHIND_WATERMARK)))
@@ -113,12 +113,16 @@ class StagingArea:
         )
         return batch.with_rejects(orphans, "no_order")
 
-    def look_up(self, items: DataFrame, dossiers: DataFrame) -> DataFrame:
-        """Distinct items with their dimension keys and the ``reason``, if any, why they cannot be loaded."""
+    def look_up(self, items: DataFrame, dossiers: DataFrame, loaded: Sequence[DataFrame] = ()) -> DataFrame:
+        """Each item once, with its dimension keys and the ``reason``, if any, why it cannot be loaded.
+
+        Repeats and the items that are ``loaded`` already drop out in the shuffle that brings items to their order.
+        """
         orders = dossiers.where("has_order").withColumn("payment_fk", F.array_min("payments")["payment_fk"])
         buyers = candidates(member_keys(self.warehouse, "customer"), orders.select("customer_id"))
         heads = order_heads(orders.join(buyers, "customer_id", "left"), "has_order", "payment_fk", "customer_fk")
-        return key_items(items, heads, member_keys(self.warehouse, "seller"), member_keys(self.warehouse, "product"))
+        keyed = key_items(items, member_keys(self.warehouse, "seller"), member_keys(self.warehouse, "product"))
+        return with_heads(_once(keyed, loaded).drop("run_no"), heads)
 
     def publish(self, dossiers: DataFrame, batch: LineBatch, is_final: bool = True, **marks: int) -> None:
         """Check the batch's keys, then add it to the fact and store what is left waiting.
@@ -225,8 +229,9 @@ def _delivered(delivery: Delivery, name: str) -> list[DataFrame]:
 
 def _once(items: DataFrame, loaded: Sequence[DataFrame] = ()) -> DataFrame:
     """The row of each item that the latest run rejected, or else any, unless its key is among the ``loaded``."""
-    latest = latest_rows(items, ITEM_KEY, ["run_no"])
-    return lacking_keys(latest, union_all(loaded)) if loaded else latest
+    marked = [keys.withColumn("is_loaded", F.lit(True)) for keys in loaded]
+    rows = union_all([items.withColumn("is_loaded", F.lit(False)), *marked]).repartition("order_id")
+    return latest_rows(rows, ITEM_KEY, ["is_loaded", "run_no"]).where("NOT is_loaded").drop("is_loaded")
 
 
 def _as_dossiers(*parts: DataFrame) -> DataFrame:

@@ -111,3 +111,13 @@ def test_finished_orders_are_shuffled_only_into_the_log(spark, tmp_path, warehou
     dossiers, batch = Run(warehouse, {name: sources[name] for name in LINE_SOURCES}, 1).stage()
     assert trips(spark, lambda: area.keep(area.draft_leftovers(dossiers, batch))) < 1.5
     assert warehouse.waiting_orders.read().select("order_id").collect() == [("held",)]
+
+
+def test_a_run_needs_no_shuffle_of_its_own_to_drop_repeated_items(spark, tmp_path, warehouse):
+    items = [item(f"o{n}", product_id=name) for n, name in enumerate(LONG_IDS)]
+    shop = write_shop(tmp_path, [order(row[0], "2023-01-01") for row in items], raw_order_items=items + items[:5])
+    delivery = {name: Sources(spark, shop)[name] for name in LINE_SOURCES}
+    dossiers, batch = Run(warehouse, delivery, 1).stage()
+    # By seller, by product, by order and into key order.
+    assert trips(spark, lambda: StagingArea(warehouse).stage(dossiers, delivery, 1, None)) < 4.6
+    assert batch.rejects.count() == ORDERS
