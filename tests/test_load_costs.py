@@ -121,3 +121,9 @@ def test_a_run_needs_no_shuffle_of_its_own_to_drop_repeated_items(spark, tmp_pat
     # By seller, by product, by order and into key order.
     assert trips(spark, lambda: StagingArea(warehouse).stage(dossiers, delivery, 1, None)) < 4.6
     assert batch.rejects.count() == ORDERS
+
+
+def test_stored_ids_are_compressed(spark, tmp_path, warehouse):
+    table = warehouse.table("ids").replace(spark.createDataFrame(enumerate(LONG_IDS), "key int, name string"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.7 * ORDERS * ID_LENGTH
+    assert sorted(table.read().collect()) == list(enumerate(LONG_IDS))
