@@ -16,6 +16,7 @@ from starmart.plans.incremental import IncrementalRun
 from starmart.plans.load_facts import load_fact_orders
 from starmart.sources.export import Sources
 from starmart.sources.merging import RevisedTable
+from starmart.warehouse.facts import Lookups, stage_items
 from starmart.warehouse.staging import StagingArea
 from starmart.warehouse.star import StoredStar
 from tests.exports import item, land, order, write_shop
@@ -127,3 +128,12 @@ def test_stored_ids_are_compressed(spark, tmp_path, warehouse):
     table = warehouse.table("ids").replace(spark.createDataFrame(enumerate(LONG_IDS), "key int, name string"))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.7 * ORDERS * ID_LENGTH
     assert sorted(table.read().collect()) == list(enumerate(LONG_IDS))
+
+
+def test_a_full_load_needs_no_shuffle_of_its_own_to_drop_repeated_items(spark, tmp_path):
+    items = [item(f"o{n}", product_id=name) for n, name in enumerate(LONG_IDS)]
+    sources = Sources(spark, write_shop(tmp_path, [order("o0", "2023-01-01")], raw_order_items=items + items[:5]))
+    staged = stage_items(sources.items, sources.orders, Lookups.of_sources(sources))
+    # By seller, by product and by order.
+    assert trips(spark, staged.collect) < 3.6
+    assert staged.count() == ORDERS
