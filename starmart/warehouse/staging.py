@@ -99,7 +99,7 @@ class StagingArea:
         dossiers, has_new_items = self._with_changes(dossiers), bool(self._new_items(delivery))
         items = self._offered_items(delivery)
         stored = self._lines_loaded_before(dossiers, has_new_items)
-        loaded = [having_keys(lines.select(*ITEM_KEY), dossiers.select("order_id")) for lines in stored]
+        loaded = [candidates(lines.select(*ITEM_KEY), items.select(*ITEM_KEY)) for lines in stored]
         due, early = sift(items, dossiers.where("has_order").select("order_id"))
         staged = self.look_up(due, dossiers, loaded).drop("customer_id")
         if bought_after:
@@ -192,11 +192,11 @@ class StagingArea:
         )
         if not (months := log.partitions_of(sought)):
             return []
-        found = [materialize(having_keys(log.read(log.in_partitions(months)), sought.select("order_id")))]
+        found = [materialize(having_few_keys(log.read(log.in_partitions(months)), sought.select("order_id")))]
         doubtful = sought.where(F.isnull(PURCHASE)) if is_dated_surely else sought
         missing = lacking_keys(doubtful.select("order_id"), found[0].select("order_id"))
         if (UNDATED in months or not is_dated_surely) and not missing.isEmpty():
-            found.append(materialize(having_keys(log.read(~log.in_partitions(months)), missing)))
+            found.append(materialize(having_few_keys(log.read(~log.in_partitions(months)), missing)))
         return [rows.withColumn("is_waiting", F.lit(False)) for rows in found]
 
     def _with_changes(self, dossiers: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from starmart.sources.merging import RevisedTable
 from starmart.warehouse.facts import Lookups, stage_items
 from starmart.warehouse.staging import StagingArea
 from starmart.warehouse.star import StoredStar
-from tests.exports import item, land, order, write_shop
+from tests.exports import item, land, order, sales, write_shop
 
 ORDERS = 200
 # Made-up ids so long that the bytes shuffled tell how often they travelled.
@@ -137,3 +137,12 @@ def test_a_full_load_needs_no_shuffle_of_its_own_to_drop_repeated_items(spark, t
     # By seller, by product and by order.
     assert trips(spark, staged.collect) < 3.6
     assert staged.count() == ORDERS
+
+
+def test_a_late_item_does_not_shuffle_the_other_orders(spark, tmp_path, warehouse):
+    orders = [order(name, "2023-01-01") for name in ("a", *LONG_IDS)]
+    sources = Sources(spark, land(write_shop(tmp_path, []), **sales(orders)))
+    load_arrivals(warehouse, sources)
+    land(tmp_path, raw_order_items=[item("a", 1), item("a", 2)])
+    assert trips(spark, lambda: load_arrivals(warehouse, sources)) < 0.5
+    assert warehouse.fact_orders.read().count() == ORDERS + 2
